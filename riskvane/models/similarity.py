@@ -47,7 +47,7 @@ def _tiled(bucketed: DataFrame, block_size: int) -> DataFrame:
     )
     blocks = F.coalesce("blocks", F.lit(1))
     return (
-        salted_join(bucketed, crowded, _BUCKET, "left", rows_per_slice=block_size)
+        salted_join(bucketed, crowded, _BUCKET, "left")
         .withColumn("block", F.pmod(F.xxhash64("indicator_id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})

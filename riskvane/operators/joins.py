@@ -11,34 +11,39 @@ MAX_SLICES = 4096
 HOT_KEYS = 10_000
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str = "inner",
-    *,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Equi-join that spreads each hot key of `rows` over many tasks.
+def hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """The keys with more than `rows_per_slice` rows, and into how many `_slices` to cut each.
 
-    `lookup` has few rows per key, and those of a hot key are repeated for each of its slices. Only
-    the `HOT_KEYS` largest keys are broadcast; any other holds too small a share to matter, and
-    joins unsplit. `how` is one of inner, left, left_semi and left_anti.
+    Only the `HOT_KEYS` largest are listed, which bounds the result. Any other key holds too small a
+    share of the rows to hold up a stage.
     """
-    hot = (
+    return (
         rows.groupBy(keys)
         .agg(F.count("*").alias("_size"))
         .where(F.col("_size") > rows_per_slice)
         .orderBy(F.desc("_size"), *keys)
         .limit(HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_size") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
+        .selectExpr(*keys, f"least(ceil(_size / {rows_per_slice}), {MAX_SLICES}) AS _slices")
     )
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", *, hot: DataFrame | None = None
+) -> DataFrame:
+    """Equi-join that spreads each hot key of `rows` over many tasks, with the result of a plain join.
+
+    `lookup` has few rows per key, and those of a hot key are repeated for each of its slices. `how`
+    is inner, left, left_semi or left_anti. `hot` defaults to the `hot_keys` of `rows`; pass it if a
+    cheaper table tells the same, by all of the keys or only some.
+    """
+    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
+    counted = [key for key in keys if key in hot.columns]
     slices = F.coalesce("_slices", F.lit(1))
     # The partition number separates identical rows, and unlike a random salt it survives a retry.
     spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
     every_slice = F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
-    left = rows.join(F.broadcast(hot), keys, "left").withColumn("_slice", spread).drop("_slices")
-    right = lookup.join(F.broadcast(hot), keys, "left").withColumn("_slice", every_slice).drop("_slices")
+    left = rows.join(hot, counted, "left").withColumn("_slice", spread).drop("_slices")
+    right = lookup.join(hot, counted, "left").withColumn("_slice", every_slice).drop("_slices")
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 
 

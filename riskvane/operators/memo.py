@@ -46,16 +46,20 @@ def _caveat() -> Column:
     return F.when(F.col("unmeasured_count") > 0, sentence)
 
 
+def _movement(column: str, previous: Column, number_format: str) -> Column:
+    now, before = F.col(column), previous[column]
+    moved = F.format_string(f"%s from {number_format}", F.when(now > before, "up").otherwise("down"), before)
+    return F.when(now == before, "unchanged").otherwise(moved)
+
+
 def _change_since(previous: Column) -> Column:
-    regime_change = F.when(previous["regime"] == F.col("regime"), "the regime has held").otherwise(
-        F.concat(F.lit("the regime has turned from "), _in_words(previous["regime"]))
-    )
+    turned = F.concat(F.lit("turned from "), _in_words(previous["regime"]))
     sentence = F.format_string(
-        "Since %s %s; the score has moved by %+.2f and the number of adverse indicators by %+d.",
+        "Since %s the regime has %s; the score is %s and the number of adverse indicators is %s.",
         _month_name(previous["month"]),
-        regime_change,
-        F.col("avg_risk_score") - previous["avg_risk_score"],
-        F.col("adverse_count") - previous["adverse_count"],
+        F.when(previous["regime"] == F.col("regime"), "held").otherwise(turned),
+        _movement("avg_risk_score", previous, "%.2f"),
+        _movement("adverse_count", previous, "%d"),
     )
     return F.when(previous.isNull(), "This is the list's first decision.").otherwise(sentence)
 
@@ -90,5 +94,5 @@ def monthly_memos(scores: DataFrame, members: DataFrame, rules: Rules = DEFAULT_
         _change_since(F.col("previous")),
     )
     return facts.withColumn("previous", previous).select(
-        *DECISION, "regime", "confidence", "avg_risk_score", memo.alias("memo")
+        *DECISION, "avg_risk_score", "regime", "confidence", memo.alias("memo")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskvane.functions.scoring import confidence, regime, rounded_ratio
-from riskvane.operators.joins import salted_join
+from riskvane.operators.joins import hot_keys, salted_join
 from riskvane.rules import DEFAULT_RULES, Rules
 
 DECISION = ["watchlist_id", "month"]
@@ -95,7 +95,7 @@ def pivotal_indicators(scores: DataFrame, members: DataFrame, rules: Rules = DEF
     score = rounded_ratio(F.col("total_points"), F.col("total_weight"))
     without = rounded_ratio(F.expr("total_points - points"), F.expr("nullif(total_weight - weight, 0)"))
     return (
-        salted_join(shares, totals, DECISION)
+        salted_join(shares, totals, DECISION, hot=hot_keys(members, ["watchlist_id"]))
         .select(
             *DECISION,
             "indicator_id",
