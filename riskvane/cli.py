@@ -113,9 +113,11 @@ def _watchlists(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     query = all_queries()[args.name]
-    if args.as_of and "as_of" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} does not depend on a run date")
-    rows = query(spark, args.data, as_of=args.as_of) if args.as_of else query(spark, args.data)
+    given = {"as_of": args.as_of, "store": args.store and Store(spark, args.store, prefix=args.prefix)}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    rows = query(spark, args.data, **options)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -172,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("--as-of", type=date.fromisoformat, help="run date, if not the query's default")
+    query.add_argument("--store", help="shared folder in which to keep the tables that the query writes")
+    query.add_argument("--prefix", default="", help="put before each layer's name in the catalog")
     query.add_argument("--output", help="new folder for the result; without it the first rows are shown")
     return parser
 

@@ -31,6 +31,12 @@ def rows_back(column: str, rows: int) -> str:
     return f"lag({column}, {rows}) OVER (PARTITION BY indicator_id ORDER BY month)"
 
 
+def over_months(aggregate: str, first: int, last: int, key: str = "indicator_id") -> str:
+    """The aggregate over the series' calendar months from `first` to `last`, counted from the row's own."""
+    frame = f"RANGE BETWEEN INTERVAL {first} MONTHS FOLLOWING AND INTERVAL {last} MONTHS FOLLOWING"
+    return f"{aggregate} OVER (PARTITION BY {key} ORDER BY month {frame})"
+
+
 def exact_sum_terms(value: str) -> tuple[str, str, str]:
     """Cut a finite value, rounded to six decimals, into whole blocks, units and millionths.
 

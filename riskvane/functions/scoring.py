@@ -38,11 +38,6 @@ def rounded_ratio(points: Column, weight: Column) -> Column:
     return hundredths / 100
 
 
-def two_decimals(number: Column) -> Column:
-    """The number as text with exactly two decimals; null stays null."""
-    return F.when(number.isNotNull(), F.format_string("%.2f", number))
-
-
 def regime(score: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The regime of a rounded mean score; null without a score."""
     return (

@@ -1,6 +1,6 @@
-"""Aggregates that stay defined when a column is constant."""
+"""Statistical aggregates: correlations that allow for constant columns, and quantiles of counts."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,15 @@ def varies(column: Column | str) -> Column:
 def correlation(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation, or null if either side is constant."""
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def cumulative_share(count: str, value: str, *, within: str) -> Column:
+    """Over a table of counts by value: the share of a group's total up to and including this value."""
+    by_value = Window.partitionBy(within).orderBy(value)
+    whole_group = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.try_divide(F.sum(count).over(by_value), F.sum(count).over(whole_group))
+
+
+def lower_quantile(value: str, share: str, level: float) -> Column:
+    """Aggregate: the least value whose `cumulative_share` reaches the level."""
+    return F.min(F.when(F.col(share) >= level, F.col(value)))

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 Labeller = Callable[[np.ndarray], np.ndarray]
 
 _SEED_CELL_BITS = 10
-_SEED_RESTARTS = 10
+_SEED_RESTARTS = 20
 _SEED_STEPS = 25
 _MAX_PASSES = 100
 # Centres are rounded to this many decimals, so that summation order cannot decide a label.

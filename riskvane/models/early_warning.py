@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskvane.functions.dates import month_from_number, month_number, month_number_of
-from riskvane.functions.expressions import pct_change, rows_back
+from riskvane.functions.dates import month_from_number, month_number_of
+from riskvane.functions.expressions import over_months, pct_change, rows_back
 from riskvane.functions.scoring import risk_direction
 from riskvane.models.logistic import fit_probability
 from riskvane.operators.scoring import active_listings, weighted_scores
@@ -18,26 +18,23 @@ _CHANGES = ("yoy_change_pct", "standstill_change_pct", "qoq_change_pct")
 _BREADTH_LAGS = (3, 6, 12)
 
 
-def _calendar_window():
-    return Window.partitionBy("indicator_id").orderBy(month_number("month"))
-
-
 def _graded(change: Column) -> Column:
     """A percent change on a grid of 33 steps that is fine near zero; 0 if it is missing."""
-    step = F.round(4 * F.asinh(F.coalesce(change, F.lit(0.0))))
+    step = F.rint(4 * F.asinh(F.coalesce(change, F.lit(0.0))))
     return F.greatest(F.least(step, F.lit(16.0)), F.lit(-16.0)) / 4
 
 
 def _warning_signals(means: DataFrame) -> DataFrame:
     """Recent changes, and the yearly change that a series would show at the horizon if it stood still."""
-    recent_rows = F.count("*").over(_calendar_window().rangeBetween(1 - HORIZON_MONTHS, 0))
+    recent_rows = over_months("count(*)", 1 - HORIZON_MONTHS, 0)
     bases = ", ".join(rows_back("current_value", 12 - rows) for rows in range(1, HORIZON_MONTHS + 1))
-    return means.withColumn("recent_rows", recent_rows.cast("int")).selectExpr(
+    later_base = f"element_at(array({bases}), int({recent_rows}))"
+    return means.selectExpr(
         "indicator_id",
         "month",
         f"{pct_change('current_value', rows_back('current_value', 12))} AS yoy_change_pct",
         f"{pct_change('current_value', rows_back('current_value', 3))} AS qoq_change_pct",
-        f"{pct_change('current_value', f'element_at(array({bases}), recent_rows)')} AS standstill_change_pct",
+        f"{pct_change('current_value', later_base)} AS standstill_change_pct",
     )
 
 
@@ -50,7 +47,6 @@ def score_risk_model(
     `predict_from`. A series with several listings is judged by the worst of them.
     """
     direction = risk_direction(F.col("interpretation"))
-    at_horizon = _calendar_window().rangeBetween(HORIZON_MONTHS, HORIZON_MONTHS)
     examples = materialize(
         weighted_scores(_warning_signals(means), config, rules)
         .where("yoy_change_pct IS NOT NULL")
@@ -60,7 +56,7 @@ def score_risk_model(
             (F.count(direction) == 0).cast("int").alias("undirected"),
             *(_graded(F.max(direction * F.col(change))).alias(change) for change in _CHANGES),
         )
-        .withColumn("outcome", F.max("adverse_now").over(at_horizon))
+        .withColumn("outcome", F.expr(over_months("max(adverse_now)", HORIZON_MONTHS, HORIZON_MONTHS)))
         .where("outcome IS NOT NULL")
     )
     training = examples.where(F.col("month") < F.add_months(F.lit(predict_from), -HORIZON_MONTHS))

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskvane.functions.dates import month_start, periods
+from riskvane.functions.expressions import pct_change, rows_back
 from riskvane.functions.scoring import confidence, regime, risk_direction, risk_score, rounded
-from riskvane.operators.scoring import active_listings, mean_score, score_listings
+from riskvane.operators.scoring import active_listings, mean_score, score_listings, weighted_scores
 from riskvane.operators.signals import CHANGE_LAGS, retained, series_window
 from riskvane.rules import DEFAULT_RULES, Rules
 
@@ -61,6 +62,39 @@ def decision_lineage(
     )
 
 
+def decision_caveats(means: DataFrame, config: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many series are scored on a doubtful yearly change each month, and the regime without them.
+
+    The method scores a missing change as favourable, reverses the direction of a change from a
+    negative base, and after a gap compares with a base that is more than a year old.
+    """
+    lag = CHANGE_LAGS["yoy_change_pct"]
+    signals = means.selectExpr(
+        "indicator_id",
+        "month",
+        f"{pct_change('current_value', rows_back('current_value', lag))} AS yoy_change_pct",
+        f"{rows_back('current_value', lag)} < 0 AS negative_base",
+        f"{rows_back('month', lag)} < add_months(month, {-lag}) AS old_base",
+    ).where(retained(as_of, rules))
+    series, points = F.col("first_listing"), F.col("risk_score")
+    sound = F.expr("yoy_change_pct IS NOT NULL AND NOT negative_base AND NOT old_base")
+    score, sound_score = rounded(mean_score(points)), rounded(mean_score(F.when(sound, points)))
+    return (
+        weighted_scores(signals, config, rules)
+        .groupBy("month")
+        .agg(
+            F.count_if(series).alias("indicator_count"),
+            F.count_if(series & F.isnull("yoy_change_pct")).alias("without_change"),
+            F.count_if(series & F.col("negative_base")).alias("with_negative_base"),
+            F.count_if(series & F.col("old_base")).alias("with_old_base"),
+            score.alias("avg_risk_score"),
+            regime(score, rules).alias("regime"),
+            sound_score.alias("sound_score"),
+            regime(sound_score, rules).alias("sound_regime"),
+        )
+    )
+
+
 def threshold_sweep(
     scores: DataFrame, bands: Sequence[int] = (2, 5, 10, 15, 20), rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

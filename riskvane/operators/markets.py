@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskvane.functions.dates import month_number, month_start, utc_day
-from riskvane.functions.expressions import pct_change
+from riskvane.functions.dates import month_start, utc_day
+from riskvane.functions.expressions import over_months, pct_change
 from riskvane.functions.statistics import correlation
 from riskvane.operators.joins import lookup_join
 from riskvane.rules import DEFAULT_RULES, Rules
@@ -51,13 +51,11 @@ def monthly_returns(prices: DataFrame, tickers: DataFrame) -> DataFrame:
 
 def ticker_risk(returns: DataFrame, min_returns: int = 6) -> DataFrame:
     """Drawdown from the running peak, and annualised volatility over twelve calendar months."""
-    so_far = Window.partitionBy("ticker").orderBy("month_number")
-    last_year = so_far.rangeBetween(-11, 0)
-    enough = F.count("return_pct").over(last_year) >= min_returns
-    volatility = F.stddev_samp("return_pct").over(last_year) * math.sqrt(12)
+    so_far = Window.partitionBy("ticker").orderBy("month")
+    enough = F.expr(over_months("count(return_pct)", -11, 0, key="ticker")) >= min_returns
+    volatility = F.expr(over_months("stddev_samp(return_pct)", -11, 0, key="ticker")) * math.sqrt(12)
     return (
-        returns.withColumn("month_number", month_number("month"))
-        .withColumn("peak_close", F.max("month_close").over(so_far))
+        returns.withColumn("peak_close", F.max("month_close").over(so_far))
         .withColumn("drawdown_pct", F.expr(pct_change("month_close", "peak_close")))
         .select(
             "ticker",

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskvane.functions.dates import month_number, month_start, periods
+from riskvane.functions.dates import month_number, month_start, periods, utc_day
+from riskvane.functions.statistics import cumulative_share, lower_quantile
 from riskvane.operators.signals import series_window
 
 
@@ -34,22 +35,57 @@ def config_coverage(cleaned: DataFrame, config: DataFrame) -> DataFrame:
 def series_freshness(measurements: DataFrame, as_of: date, missed_releases: int = 3) -> DataFrame:
     """Span and usual gap of each series. It is `stale` once `missed_releases` usual gaps have passed."""
     by_date = Window.partitionBy("indicator_id").orderBy("observation_date")
-    return (
+    gaps = (
         measurements.select("indicator_id", "observation_date")
         .distinct()
         .withColumn("gap", F.datediff("observation_date", F.lag("observation_date").over(by_date)))
-        .groupBy("indicator_id")
+        .groupBy("indicator_id", "gap")
         .agg(
             F.min("observation_date").alias("first_date"),
             F.max("observation_date").alias("last_date"),
-            F.count("*").alias("date_count"),
-            F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY gap))").alias("usual_gap_days"),
+            F.count("gap").alias("count"),
+        )
+    )
+    return (
+        gaps.withColumn("share", cumulative_share("count", "gap", within="indicator_id"))
+        .groupBy("indicator_id")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            (F.sum("count") + 1).alias("date_count"),
+            lower_quantile("gap", "share", 0.5).alias("usual_gap_days"),
         )
         .withColumn("age_days", F.datediff(F.lit(as_of), "last_date"))
         .withColumn("stale", F.col("age_days") > missed_releases * F.col("usual_gap_days"))
     )
 
 
+def publication_lags(measurements: DataFrame) -> DataFrame:
+    """Per series, the days from the start of a month until its first figure is loaded.
+
+    The usual, the slow (ninth decile) and the worst lag tell how long to wait before a month's
+    decision can be trusted. Rows without a load time are ignored.
+    """
+    lag = F.datediff(utc_day(F.min("loaded_at")), "month")
+    return (
+        measurements.where("loaded_at IS NOT NULL")
+        .withColumn("month", month_start("observation_date"))
+        .groupBy("indicator_id", "month")
+        .agg(lag.alias("lag"))
+        .repartition("indicator_id")
+        .groupBy("indicator_id", "lag")
+        .count()
+        .withColumn("share", cumulative_share("count", "lag", within="indicator_id"))
+        .groupBy("indicator_id")
+        .agg(
+            F.sum("count").alias("month_count"),
+            lower_quantile("lag", "share", 0.5).alias("usual_lag_days"),
+            lower_quantile("lag", "share", 0.9).alias("slow_lag_days"),
+            F.max("lag").alias("worst_lag_days"),
+        )
+    )
+
+
 def series_gaps(means: DataFrame) -> DataFrame:
     """Each run of calendar months that a series lacks between two months that it has."""
     return (

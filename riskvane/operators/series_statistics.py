@@ -3,32 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskvane.functions.dates import month_number
+from riskvane.functions.expressions import over_months
 from riskvane.functions.statistics import correlation
 from riskvane.operators.signals import series_window
 
 
 def standardized_signals(means: DataFrame, baseline_months: int = 36, min_values: int = 12) -> DataFrame:
     """Measure each month against the series' own values in the `baseline_months` before it."""
-    value, baseline = F.col("current_value"), F.col("baseline")
-    before = Window.partitionBy("indicator_id").orderBy(month_number("month")).rangeBetween(-baseline_months, -1)
+    value, baseline, mean = F.col("current_value"), F.col("baseline"), F.col("mean")
     count = F.size(baseline)
-    mean = F.aggregate(baseline, F.lit(0.0), lambda total, x: total + x) / count
-    squares = F.aggregate(
-        baseline, F.lit(0.0), lambda total, x: total + (x - F.col("mean")) * (x - F.col("mean"))
-    )
-    z_score = F.try_divide(value - F.col("mean"), F.sqrt(squares / (count - 1)))
+    squares = F.aggregate(baseline, F.lit(0.0), lambda total, x: total + (x - mean) ** 2)
+    z_score = F.try_divide(value - mean, F.sqrt(squares / (count - 1)))
+    count_below = F.size(F.filter(baseline, lambda x: x < value))
     return (
-        means.withColumn("baseline", F.collect_list(value).over(before))
+        means.withColumn("baseline", F.expr(over_months("collect_list(current_value)", -baseline_months, -1)))
         .where(count >= min_values)
-        .withColumn("mean", mean)
+        .withColumn("mean", F.aggregate(baseline, F.lit(0.0), lambda total, x: total + x) / count)
         .select(
             "indicator_id",
             "month",
             value,
             count.alias("baseline_count"),
             F.when(F.array_min(baseline) < F.array_max(baseline), z_score).alias("z_score"),
-            (F.size(F.filter(baseline, lambda x: x < value)) / count).alias("share_below"),
+            (count_below / count).alias("share_below"),
         )
     )
 

@@ -32,7 +32,7 @@ def _unrevised(rows: DataFrame) -> DataFrame:
 
 def _not_yet_applied(batch: DataFrame, table: KeyedTable) -> DataFrame:
     last = revisions.last_revisions(revisions.clean_revisions(batch))
-    return revisions.newer_than_stored(last, table.read(), FIGURE, RELEASE_ORDER)
+    return revisions.newer_than_stored(last, table.read_unmerged(), FIGURE, RELEASE_ORDER)
 
 
 class RevisedObservations:
@@ -92,7 +92,8 @@ class RevisedSignals:
         return self._signals.read()
 
     def _signals_of(self, figures: DataFrame) -> DataFrame:
-        return monthly_signals(monthly_means_of_totals(figures), self._as_of, self._rules)
+        means = monthly_means_of_totals(figures.repartition("indicator_id"))
+        return monthly_signals(means, self._as_of, self._rules)
 
 
 def store_observation_versions(store: Store, feed: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
-Those that write tables do so in a scratch store; call the jobs in `riskvane.plans` and
-`riskvane.streaming` with a store of your own to keep the results.
+Those that write tables also take a `store`. Pass one to keep the tables, and to resume after a
+stop; without it they work in a scratch store that lasts until the application ends.
 """

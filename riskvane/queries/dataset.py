@@ -28,13 +28,13 @@ class Dataset:
         """An input table as stored."""
         return read_table(self.spark, self.folder, name)
 
-    def stream(self, name: str) -> DataFrame:
-        """An input table replayed as a stream."""
-        return replay(self.spark, name, table_path(self.folder, name))
+    def stream(self, name: str, store: Store) -> DataFrame:
+        """An input table replayed as a stream into that store."""
+        return replay(store, name, table_path(self.folder, name))
 
-    def store(self, *raw_tables: Relation) -> Store:
-        """A scratch store whose raw layer starts with these input tables."""
-        store = Store.scratch(self.spark)
+    def open(self, store: Store | None, *raw_tables: Relation) -> Store:
+        """The given store, or else a scratch one, with these input tables as its first raw tables."""
+        store = store or Store.scratch(self.spark)
         for relation in raw_tables:
             store.adopt(relation, table_path(self.folder, relation.name))
         return store

@@ -22,6 +22,12 @@ def decision_lineage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return explain.decision_lineage(data.measurements(), data.table("config_indicators"), as_of)
 
 
+def decision_caveats(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How far each decision rests on missing or misleading yearly changes, and its regime without them."""
+    data = Dataset(spark, data_dir)
+    return explain.decision_caveats(data.means(), data.table("config_indicators"), as_of)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The decisions under three lags and five bands, against the standard ones."""
     return explain.threshold_sweep(Dataset(spark, data_dir).scores(as_of))

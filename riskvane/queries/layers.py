@@ -9,21 +9,24 @@ from riskvane.plans import layers
 from riskvane.queries.dataset import AS_OF, Dataset
 from riskvane.rules import Rules
 from riskvane.storage.relations import CONFIG_INDICATORS, MARKET_PRICES, MONTHLY_DECISIONS, OBSERVATIONS
+from riskvane.storage.store import Store
 
 
-def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_observations(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The bronze view of observations: normalised ids, and no row without a date or a value."""
-    return layers.publish_clean_observations(Dataset(spark, data_dir).store(OBSERVATIONS))
+    return layers.publish_clean_observations(Dataset(spark, data_dir).open(store, OBSERVATIONS))
 
 
-def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_prices(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The bronze view of prices: normalised tickers, and only dated closes above zero."""
-    return layers.publish_clean_prices(Dataset(spark, data_dir).store(MARKET_PRICES))
+    return layers.publish_clean_prices(Dataset(spark, data_dir).open(store, MARKET_PRICES))
 
 
-def monthly_signals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_signals(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The silver view: three years of monthly means with their changes and a rolling mean."""
-    view = layers.publish_views(Dataset(spark, data_dir).store(OBSERVATIONS), as_of)
+    view = layers.publish_views(Dataset(spark, data_dir).open(store, OBSERVATIONS), as_of)
     return view.orderBy("indicator_id", "month")
 
 
@@ -38,22 +41,28 @@ def risk_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     return scoring.risk_scores(data.signals(as_of), data.table("config_indicators"))
 
 
-def monthly_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_scorecard(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The gold table: mean score, category scores and headline figures, newest month first."""
-    store = Dataset(spark, data_dir).store(OBSERVATIONS, CONFIG_INDICATORS)
+    store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
     layers.publish_views(store, as_of)
     return decisions.newest_first(layers.publish_scorecard(store))
 
 
-def monthly_decisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_decisions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The decisions table: regime, confidence and rationale, newest month first."""
-    store = Dataset(spark, data_dir).store(OBSERVATIONS, CONFIG_INDICATORS)
+    store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
     return decisions.newest_first(layers.publish_layers(store, as_of))
 
 
-def latest_decisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def latest_decisions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The three newest rows of the stored decisions table."""
-    store = Dataset(spark, data_dir).store(OBSERVATIONS, CONFIG_INDICATORS)
+    store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
     layers.publish_layers(store, as_of)
     return decisions.latest_decisions(store.read(MONTHLY_DECISIONS))
 
@@ -63,8 +72,10 @@ def five_year_decisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return decisions.newest_first(Dataset(spark, data_dir).decisions(as_of, Rules(signal_months=None)))
 
 
-def publish_layers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def publish_layers(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """Publish all five models, and describe each as a reader finds it under its name."""
-    store = Dataset(spark, data_dir).store(OBSERVATIONS, MARKET_PRICES, CONFIG_INDICATORS)
+    store = Dataset(spark, data_dir).open(store, OBSERVATIONS, MARKET_PRICES, CONFIG_INDICATORS)
     layers.publish_layers(store, as_of)
     return layers.describe_layers(store)

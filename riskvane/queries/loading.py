@@ -11,20 +11,21 @@ from riskvane.operators.decisions import newest_first
 from riskvane.plans import build, config, ingest, layers
 from riskvane.queries.dataset import AS_OF, REFRESH_AS_OF, Dataset
 from riskvane.sources.config_files import INDICATOR_LIST, TICKER_LIST, parse_lines, rejected_lines
-from riskvane.storage.relations import CONFIG_INDICATORS, OBSERVATIONS
+from riskvane.storage.relations import CONFIG_INDICATORS, MONTHLY_DECISIONS, OBSERVATIONS
 from riskvane.storage.scratch import materialize
+from riskvane.storage.store import Store
 
 
-def load_indicator_config(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_indicator_config(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The indicator list, loaded from its CSV lines into a typed table and read back."""
     data = Dataset(spark, data_dir)
-    return config.load_indicator_config(data.store(), data.table("config_lines"))
+    return config.load_indicator_config(data.open(store), data.table("config_lines"))
 
 
-def load_ticker_config(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_ticker_config(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The ticker list, loaded from its CSV lines into a typed table and read back."""
     data = Dataset(spark, data_dir)
-    return config.load_ticker_config(data.store(), data.table("config_lines"))
+    return config.load_ticker_config(data.open(store), data.table("config_lines"))
 
 
 def rejected_config_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +39,21 @@ def rejected_config_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_full_refresh(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF) -> DataFrame:
+def ingest_full_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, store: Store | None = None
+) -> DataFrame:
     """The raw observations after they are reloaded from the provider's replies."""
     data = Dataset(spark, data_dir)
-    store = data.store(CONFIG_INDICATORS, OBSERVATIONS)
+    store = data.open(store, CONFIG_INDICATORS, OBSERVATIONS)
     return ingest.full_refresh(store, data.table("provider_responses"), as_of)
 
 
-def ingest_audit(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF) -> DataFrame:
+def ingest_audit(
+    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, store: Store | None = None
+) -> DataFrame:
     """For each active series, whether its fetch worked and how many observations it gave."""
     data = Dataset(spark, data_dir)
-    return ingest.audit_replies(data.store(CONFIG_INDICATORS), data.table("provider_responses"), as_of)
+    return ingest.audit_replies(data.open(store, CONFIG_INDICATORS), data.table("provider_responses"), as_of)
 
 
 def refresh_diff(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF) -> DataFrame:
@@ -62,18 +67,25 @@ def refresh_diff(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF
     return extract.refresh_diff(old, new)
 
 
-def initial_build(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF) -> DataFrame:
+def initial_build(
+    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, store: Store | None = None
+) -> DataFrame:
     """The decisions of a store that is built from nothing but CSV lines and provider replies."""
     data = Dataset(spark, data_dir)
     lines, responses = data.table("config_lines"), data.table("provider_responses")
-    return newest_first(build.initial_build(data.store(), lines, responses, as_of).decisions)
+    return newest_first(build.initial_build(data.open(store), lines, responses, as_of).decisions)
 
 
 def monthly_update(
-    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, published_as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REFRESH_AS_OF,
+    published_as_of: date = AS_OF,
+    store: Store | None = None,
 ) -> DataFrame:
     """Publish the stored observations, update them from the replies, and show how the decisions moved."""
     data = Dataset(spark, data_dir)
-    store = data.store(CONFIG_INDICATORS, OBSERVATIONS)
-    layers.publish_layers(store, published_as_of)
+    store = data.open(store, CONFIG_INDICATORS, OBSERVATIONS)
+    if not store.has(MONTHLY_DECISIONS):
+        layers.publish_layers(store, published_as_of)
     return build.monthly_update(store, data.table("provider_responses"), as_of)

@@ -11,11 +11,14 @@ from riskvane.plans.quality import check_layers
 from riskvane.queries.dataset import AS_OF, Dataset
 from riskvane.rules import CATEGORIES, INTERPRETATIONS, PROVIDER_SOURCE
 from riskvane.storage.relations import CONFIG_INDICATORS, OBSERVATIONS
+from riskvane.storage.store import Store
 
 
-def quality_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The outcome of the twelve standing checks on the published layers."""
-    store = Dataset(spark, data_dir).store(OBSERVATIONS, CONFIG_INDICATORS)
+    store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
     publish_layers(store, as_of)
     return check_layers(store).report
 
@@ -67,6 +70,11 @@ def series_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return profiling.series_freshness(Dataset(spark, data_dir).measurements(), as_of)
 
 
+def publication_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days into a month each series usually, and at worst, delivers its first figure."""
+    return profiling.publication_lags(Dataset(spark, data_dir).measurements())
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing months, after which twelve rows back is no longer a year back."""
     return profiling.series_gaps(Dataset(spark, data_dir).means())

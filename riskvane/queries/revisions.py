@@ -14,34 +14,39 @@ from riskvane.plans.revisions import (
     store_observation_versions,
 )
 from riskvane.queries.dataset import AS_OF, Dataset
+from riskvane.storage.store import Store
 
 YEARLY_BATCHES = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
 
 
-def merge_revisions(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = YEARLY_BATCHES) -> DataFrame:
+def merge_revisions(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = YEARLY_BATCHES, store: Store | None = None
+) -> DataFrame:
     """The stored observations after the revision feed is merged in, one batch of arrivals at a time."""
     data = Dataset(spark, data_dir)
-    table = RevisedObservations(data.store())
+    table = RevisedObservations(data.open(store))
     table.initialize(data.table("observations"))
     for batch in split_by_arrival(data.table("revisions"), cuts):
         table.apply(batch)
     return table.read()
 
 
-def incremental_signals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def incremental_signals(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The stored signals after two batches of revisions: those received before `as_of`, and the rest."""
     data = Dataset(spark, data_dir)
-    table = RevisedSignals(data.store(), as_of)
+    table = RevisedSignals(data.open(store), as_of)
     table.initialize(data.table("observations"))
     for batch in split_by_arrival(data.table("revisions"), [datetime.combine(as_of, time(), UTC)]):
         table.apply(batch)
     return table.read()
 
 
-def observation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def observation_versions(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Every value that each figure has had, and from when to when."""
     data = Dataset(spark, data_dir)
-    return store_observation_versions(data.store(), data.table("revisions"))
+    return store_observation_versions(data.open(store), data.table("revisions"))
 
 
 def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_sizes(revisions.clean_revisions(Dataset(spark, data_dir).table("revisions")))
 
 
-def compact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_observations(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The observations reduced to one standing row per series and date."""
     data = Dataset(spark, data_dir)
-    return store_compact_observations(data.store(), data.table("observations"))
+    return store_compact_observations(data.open(store), data.table("observations"))

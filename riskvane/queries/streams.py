@@ -7,69 +7,74 @@ from pyspark.sql import DataFrame, SparkSession
 from riskvane.operators.decisions import newest_first
 from riskvane.queries.dataset import AS_OF, REFRESH_AS_OF, Dataset
 from riskvane.storage import relations
+from riskvane.storage.store import Store
 from riskvane.streaming import observations, prices, replies, revisions
 
 
-def stream_ingest_responses(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF) -> DataFrame:
+def stream_ingest_responses(
+    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, store: Store | None = None
+) -> DataFrame:
     """The observations after replies are ingested as they land; failed series keep their history."""
     data = Dataset(spark, data_dir)
-    store, config, stored = data.store(), data.table("config_indicators"), data.table("observations")
-    replies.start_ingest(data.stream("provider_responses"), config, stored, store, as_of).awaitTermination()
+    store, config, stored = data.open(store), data.table("config_indicators"), data.table("observations")
+    replies.start_ingest(data.stream("provider_responses", store), config, stored, store, as_of).awaitTermination()
     return replies.live_observations(store)
 
 
-def stream_clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_observations(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The bronze table that continuous cleaning builds; unusable rows go to a second table."""
     data = Dataset(spark, data_dir)
-    store = data.store()
-    for query in observations.start_cleaning(data.stream("observations"), store):
+    store = data.open(store)
+    for query in observations.start_cleaning(data.stream("observations", store), store):
         query.awaitTermination()
     return observations.read_appended(store, relations.STREAMED_OBSERVATIONS)
 
 
-def stream_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_means(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The monthly means, kept current as observations arrive, however late."""
     data = Dataset(spark, data_dir)
-    store = data.store()
-    observations.start_monthly_means(data.stream("observations"), store).awaitTermination()
+    store = data.open(store)
+    observations.start_monthly_means(data.stream("observations", store), store).awaitTermination()
     return store.read(relations.LIVE_MONTHLY_MEANS)
 
 
-def stream_decisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def stream_decisions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The decisions, brought up to date after every batch of observations."""
     data = Dataset(spark, data_dir)
-    store, config = data.store(), data.table("config_indicators")
-    observations.start_decisions(data.stream("observations"), config, store, as_of).awaitTermination()
+    store, config = data.open(store), data.table("config_indicators")
+    observations.start_decisions(data.stream("observations", store), config, store, as_of).awaitTermination()
     return newest_first(store.read(relations.MONTHLY_DECISIONS))
 
 
-def stream_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_values(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The live board of each series' newest figure that has not been withdrawn."""
     data = Dataset(spark, data_dir)
-    store = data.store()
-    revisions.start_current_values(data.stream("revisions"), store).awaitTermination()
+    store = data.open(store)
+    revisions.start_current_values(data.stream("revisions", store), store).awaitTermination()
     return store.read(relations.CURRENT_VALUES)
 
 
-def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_alerts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Alerts for corrections of more than ten percent, in whatever order the releases arrive."""
     data = Dataset(spark, data_dir)
-    store = data.store()
-    revisions.start_revision_alerts(data.stream("revisions"), store).awaitTermination()
+    store = data.open(store)
+    revisions.start_revision_alerts(data.stream("revisions", store), store).awaitTermination()
     return store.read(relations.REVISION_ALERTS)
 
 
-def stream_release_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_release_delays(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Volume, redeliveries and delays of the revision feed by day."""
     data = Dataset(spark, data_dir)
-    store = data.store()
-    revisions.start_release_delays(data.stream("revisions"), store).awaitTermination()
+    store = data.open(store)
+    revisions.start_release_delays(data.stream("revisions", store), store).awaitTermination()
     return store.read(relations.RELEASE_DELAYS)
 
 
-def stream_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_bars(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Monthly open, high, low and close of every ticker, from a stream of raw quotes."""
     data = Dataset(spark, data_dir)
-    store = data.store()
-    prices.start_price_bars(data.stream("market_prices"), store).awaitTermination()
+    store = data.open(store)
+    prices.start_price_bars(data.stream("market_prices", store), store).awaitTermination()
     return store.read(relations.LIVE_PRICE_BARS)

@@ -9,19 +9,24 @@ from riskvane.operators import memo, watchlists
 from riskvane.plans.watchlists import publish_watchlist_decisions, raise_regime_alerts
 from riskvane.queries.dataset import AS_OF, Dataset
 from riskvane.storage.relations import CONFIG_INDICATORS, OBSERVATIONS, REGIME_ALERTS
+from riskvane.storage.store import Store
 
 
-def watchlist_decisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def watchlist_decisions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The stored monthly regime and confidence of every watchlist."""
     data = Dataset(spark, data_dir)
-    store = data.store(OBSERVATIONS, CONFIG_INDICATORS)
+    store = data.open(store, OBSERVATIONS, CONFIG_INDICATORS)
     return publish_watchlist_decisions(store, data.table("watchlist_members"), as_of)
 
 
-def regime_change_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def regime_change_alerts(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+) -> DataFrame:
     """The alerts table: one row for each time that a watchlist's regime changed."""
     data = Dataset(spark, data_dir)
-    store = data.store(OBSERVATIONS, CONFIG_INDICATORS)
+    store = data.open(store, OBSERVATIONS, CONFIG_INDICATORS)
     publish_watchlist_decisions(store, data.table("watchlist_members"), as_of)
     raise_regime_alerts(store)
     return store.read(REGIME_ALERTS)

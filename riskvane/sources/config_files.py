@@ -54,10 +54,9 @@ def read_lines(spark: SparkSession, path: str, list_format: ListFormat) -> DataF
 def _rejection_reason(list_format: ListFormat) -> Column:
     columns = schemas.column_names(list_format.schema)
     key, limit = columns[0], list_format.max_key_length
-    unquoted = F.regexp_replace("line_text", _QUOTED_FIELD, "")
-    field_count = F.size(F.split(unquoted, ","))
+    field_count = F.size(F.split("unquoted", ","))
     return (
-        F.when(unquoted.rlike(_OPENING_QUOTE), "unclosed quote")
+        F.when(F.col("unquoted").rlike(_OPENING_QUOTE), "unclosed quote")
         .when(field_count != len(columns), F.format_string(f"%d fields, not {len(columns)}", field_count))
         .when(~F.lower("is_active").isin("true", "false"), "is_active is not true or false")
         .when(F.length(key) > limit, f"{key} is longer than {limit} characters")
@@ -70,18 +69,16 @@ def parse_lines(lines: DataFrame, list_format: ListFormat) -> DataFrame:
     Headers and empty lines are skipped. Fields are not trimmed, and an empty one is null.
     """
     columns = schemas.column_names(list_format.schema)
-    as_text = ", ".join(f"{column} string" for column in columns)
+    fields = F.from_csv("line_text", ", ".join(f"{column} string" for column in columns), _CSV_OPTIONS)
+    unquoted = F.regexp_replace("line_text", _QUOTED_FIELD, "")
+    # Generating the fields keeps a later filter from parsing the line again for each of its tests.
+    parsed_once = F.inline(F.array(F.struct(fields.alias("fields"), unquoted.alias("unquoted"))))
     return (
         lines.where((F.col("file_kind") == list_format.kind) & F.expr("line_no != 1 AND line_text != ''"))
-        .withColumn("fields", F.from_csv("line_text", as_text, _CSV_OPTIONS))
-        .select(
-            "file_name",
-            "line_no",
-            "line_text",
-            *(F.nullif(F.col("fields")[column], F.lit("")).alias(column) for column in columns),
-        )
-        .withColumn("reason", _rejection_reason(list_format))
-        .withColumn("is_active", F.lower("is_active") == "true")
+        .select("file_name", "line_no", "line_text", parsed_once)
+        .withColumns({column: F.nullif(F.col("fields")[column], F.lit("")) for column in columns})
+        .withColumns({"reason": _rejection_reason(list_format), "is_active": F.lower("is_active") == "true"})
+        .drop("fields", "unquoted")
     )
 
 

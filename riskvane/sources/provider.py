@@ -97,6 +97,6 @@ def fetch_replies(
         series.select("fred_series_id")
         .dropna()
         .distinct()
-        .repartition(connections, "fred_series_id")
+        .repartition(connections)
         .mapInPandas(call_provider, schemas.PROVIDER_RESPONSES)
     )

@@ -15,6 +15,7 @@ from riskvane.storage import files
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 _FOLDER_NAME = re.compile(rf"\d{{10}}-({SNAPSHOT}|{CHANGES})")
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,10 @@ class Commits:
         names = self._names()
         return int(names[-1].partition("-")[0]) + 1 if names else 1
 
-    def write(self, rows: DataFrame, kind: str) -> str:
+    def write(self, rows: DataFrame, kind: str, **options: int | str) -> str:
         """Commit the rows as a whole `SNAPSHOT` or as `CHANGES`, and return their folder."""
         folder = f"{self.path}/{self.next_number():010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        rows.write.options(**options).option(_WRITE_SUCCESS_MARKER, "true").parquet(folder)
         return folder
 
     def current(self) -> tuple[str | None, list[str]]:

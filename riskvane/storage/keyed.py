@@ -51,22 +51,27 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
-        spark = self._commits.spark
         snapshot, folders = self._commits.current()
-        if snapshot:
-            base = spark.read.schema(self._relation.schema).parquet(snapshot)
-        else:
-            base = self._relation.empty(spark)
         if not folders:
-            return base
+            return self._scan([snapshot] if snapshot else [])
 
-        changes = self._scan_changes(folders)
-        newest = changes.withColumn("_newest", F.max("_commit").over(Window.partitionBy(self.key)))
-        changed = self._live_rows(newest.where("_commit = _newest"))
+        changes = newest = self._scan_changes(folders)
+        if len(folders) > 1:
+            last_commit = F.max("_commit").over(Window.partitionBy(self.key))
+            newest = changes.withColumn("_last", last_commit).where("_commit = _last")
         if not snapshot:
-            return changed
-        unchanged = lookup_join(base, changes.select(self.key).distinct(), self.key, "left_anti")
-        return changed.unionByName(unchanged)
+            return self._live_rows(newest)
+        unchanged = lookup_join(self._scan([snapshot]), changes.select(self.key).distinct(), self.key, "left_anti")
+        return self._live_rows(newest).unionByName(unchanged)
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows along with some that were replaced. Cheaper to read, and enough for a maximum."""
+        snapshot, folders = self._commits.current()
+        return self._scan([snapshot, *folders] if snapshot else folders)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        spark = self._commits.spark
+        return spark.read.schema(self._relation.schema).parquet(*folders) if folders else self._relation.empty(spark)
 
     def _scan_changes(self, folders: list[str]) -> DataFrame:
         schema = f"{self._relation.schema}, _deleted boolean, _commit bigint"

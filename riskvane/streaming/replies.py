@@ -52,7 +52,7 @@ def start_ingest(
         try:
             failures.upsert(replies.where("error IS NOT NULL"))
             last = _last_good_reply(replies, config, as_of, rules)
-            newer = newer_than_stored(last, table.read(), ["indicator_id"], ["response_id"])
+            newer = newer_than_stored(last, table.read_unmerged(), ["indicator_id"], ["response_id"])
             # A reply without usable entries leaves one empty row, which remembers that it was applied.
             entries = F.inline_outer(kept_entries(F.col("entries")))
             source = F.lit(PROVIDER_SOURCE).alias("source")

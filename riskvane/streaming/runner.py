@@ -8,24 +8,32 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskvane.schemas import INPUT_TABLES
 from riskvane.sources.tables import read_feeds
-from riskvane.storage.scratch import scratch_folder
+from riskvane.storage.commits import SNAPSHOT, Commits
 from riskvane.storage.store import Store
 
+_LEAST_ROWS_PER_FILE = 25_000
+
 
 def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the schema of the named input table."""
     return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(spark: SparkSession, name: str, path: str, batches: int = 3) -> DataFrame:
+def replay(store: Store, name: str, path: str, batches: int = 3) -> DataFrame:
     """Stream a stored input table in several batches, to backfill a streaming job.
 
-    Batches are made of whole files, so a table with too few files is first spread over more.
+    Batches are made of whole files, so a table with too few is first copied into more. The copy is
+    made once and kept in the store: a restarted job must find the files that it has already read.
     """
+    spark = store.spark
     table = read_feeds(spark, name, path)
     if len(table.inputFiles()) < batches:
-        path = f"{scratch_folder(spark)}/{name}"
-        table.repartition(batches).write.parquet(path)
+        copies = Commits(spark, f"{store.location}/replay/{name}")
+        path, _ = copies.current()
+        if not path:
+            per_batch = math.ceil(table.count() / batches)
+            files = min(spark.sparkContext.defaultParallelism, per_batch // _LEAST_ROWS_PER_FILE) or 1
+            path = copies.write(table, SNAPSHOT, maxRecordsPerFile=math.ceil(per_batch / files))
         table = read_feeds(spark, name, path)
     return read_stream(spark, name, path, math.ceil(len(table.inputFiles()) / batches))
 

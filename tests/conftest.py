@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone or the locale, so both are set to awkward ones.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR -XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR -XX:+UseParallelGC",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

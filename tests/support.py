@@ -133,11 +133,11 @@ def stopped_before_write(number):
     """Expect the block to die just before its table write of that number, counted from 1."""
     write, calls = Commits.write, []
 
-    def failing_write(commits, rows, kind):
+    def failing_write(commits, rows, kind, **options):
         calls.append(kind)
         if len(calls) == number:
             raise RuntimeError("stopped on purpose")
-        return write(commits, rows, kind)
+        return write(commits, rows, kind, **options)
 
     with mock.patch.object(Commits, "write", failing_write), pytest.raises(Exception, match="on purpose"):
         yield

@@ -13,7 +13,7 @@ DAY = date(2024, 1, 1)
 
 
 def test_ids_lose_outer_spaces_and_case_but_nothing_else(spark):
-    spellings = {" rate ": "RATE", "  ": "", "\trate": "\tRATE", "\xa0rate": "\xa0RATE", "édition": "ÉDITION", "ß": "SS"}
+    spellings = {" rate ": "RATE", "  ": "", "\trate": "\tRATE", "\xa0rate": "\xa0RATE", "épi": "ÉPI", "ß": "SS"}
     rows = observations(spark, [(name, DAY, float(order)) for order, name in enumerate([*spellings, None])])
     cleaned = clean_observations(rows)
 

@@ -64,5 +64,5 @@ def test_a_query_is_written_to_a_new_folder(spark, odd_dir, tmp_path):
 
     assert main(["query", "series_freshness", "--data", odd_dir, "--as-of", "2040-01-01", "--output", str(output)]) == 0
     assert min(pq.read_table(output)["age_days"].to_pylist()) > 3000
-    with pytest.raises(SystemExit, match="run date"):
+    with pytest.raises(SystemExit, match="takes no as_of"):
         main(["query", "series_gaps", "--data", odd_dir, "--as-of", "2040-01-01"])

@@ -9,7 +9,7 @@ import pytest
 
 from riskvane.plans.ingest import full_refresh, land_replies
 from riskvane.sources import provider
-from riskvane.sources.provider import HttpProvider, RetryPolicy
+from riskvane.sources.provider import HttpProvider, RetryPolicy, fetch_replies
 from riskvane.storage.relations import CONFIG_INDICATORS
 from tests.support import config, listing, rows_of
 
@@ -51,6 +51,13 @@ def test_each_active_series_is_fetched_once_and_failures_do_not_stop_the_rest(sp
     ]
 
 
+def test_requests_are_spread_over_the_connections(spark):
+    series = spark.range(40).selectExpr("string(id) AS fred_series_id")
+    replies = fetch_replies(series, lambda *request: (200, "{}"), START, END, connections=4)
+
+    assert rows_of(replies.selectExpr("spark_partition_id()").distinct()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_the_request_carries_the_escaped_series_dates_and_key():
     with mock.patch.object(provider, "urlopen") as urlopen:
         urlopen.return_value.__enter__.return_value = mock.Mock(status=200, read=lambda: b"{}")

@@ -33,8 +33,8 @@ def test_a_stopped_first_build_is_completed_by_a_rerun(data, store):
     assert quality.passed
 
 
-def test_a_stopped_update_keeps_the_old_decisions_and_a_restart_reports_the_same_moves(data):
-    store = data.store(relations.OBSERVATIONS, relations.CONFIG_INDICATORS)
+def test_a_stopped_update_keeps_the_old_decisions_and_a_restart_reports_the_same_moves(data, store):
+    data.open(store, relations.OBSERVATIONS, relations.CONFIG_INDICATORS)
     published = rows_of(publish_layers(store, AS_OF))
     arguments = store, data.table("provider_responses"), REFRESH_AS_OF
     with stopped_before_write(4):

@@ -46,9 +46,11 @@ def revision(number, day, value, delay_hours=0):
     return number, "a", day, value, utc(2024, 3, number), utc(2024, 3, number, delay_hours)
 
 
-def test_a_replay_delivers_the_whole_table_in_several_batches(spark, store, odd_dir):
+def test_a_replay_delivers_the_whole_table_once_in_several_batches(spark, store, odd_dir):
     data, sizes = Dataset(spark, odd_dir), []
-    start(data.stream("revisions"), store, "count", lambda batch: sizes.append(batch.count()), None).awaitTermination()
+    for _ in range(2):
+        feed = data.stream("revisions", store)
+        start(feed, store, "count", lambda batch: sizes.append(batch.count()), every=None).awaitTermination()
 
     assert len(sizes) == 3 and min(sizes) > 0 and sum(sizes) == data.table("revisions").count()
 
