@@ -28,6 +28,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def standardize(values: np.ndarray, filled: np.ndarray | bool = True) -> np.ndarray:
+    """Give the `filled` part of each non-constant row mean 0 and population variance 1; the rest becomes 0.
+
+    Measuring from the first value keeps nearly constant rows accurate.
+    """
+    offsets = values - values[:, :1]
+    centred = (offsets - offsets.mean(axis=1, where=filled, keepdims=True)) * filled
+    return centred / centred.std(axis=1, where=filled, keepdims=True)
+
+
 def _run_kernel(kernel: Kernel, series: pa.ListArray, outputs: Sequence[str]) -> pa.ListArray:
     lengths = series.value_lengths().to_numpy()
     values = series.flatten().to_numpy()
@@ -86,16 +96,12 @@ def complete_paths(measurements: DataFrame, first_month: date, months: int) -> D
 
 def standardized_paths(paths: DataFrame) -> DataFrame:
     """Shift and scale each `path` to mean 0 and population variance 1. Constant ones are left out."""
-    return (
-        paths.where("array_min(path) < array_max(path)")
-        .withColumn("mean", F.expr("aggregate(path, 0d, (total, x) -> total + x) / size(path)"))
-        .withColumn("squares", F.expr("aggregate(path, 0d, (total, x) -> total + (x - mean) * (x - mean))"))
-        .selectExpr(
-            "indicator_id",
-            "zip_with(path, array_repeat(sqrt(squares / size(path)), size(path)),"
-            " (x, spread) -> try_divide(x - mean, spread)) AS path",
-        )
-    )
+
+    @F.arrow_udf("array<double>")
+    def standardized(lists: pa.Array) -> pa.Array:
+        return to_lists(standardize(to_matrix(lists)))
+
+    return paths.where("array_min(path) < array_max(path)").withColumn("path", standardized("path"))
 
 
 def gram_matrices(rows: DataFrame, features: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:

@@ -14,17 +14,22 @@ _BETAS = ("unemployment_beta", "inflation_beta", "spread_beta")
 
 def series_forecasts(means: DataFrame, horizons: int = 3, min_pairs: int = 24) -> DataFrame:
     """Regress each series on its previous calendar month, and run that line on from its last value."""
-    follows = F.add_months(F.lag("month").over(series_window()), 1) == F.col("month")
+    by_month, value = series_window(), F.col("current_value")
+    follows = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")
+    # Measuring from the series' first value keeps the fit of a nearly constant series accurate.
+    x, y = F.col("previous") - F.col("origin"), value - F.col("origin")
     fits = (
-        means.withColumn("previous", F.when(follows, F.lag("current_value").over(series_window())))
+        means.withColumns(
+            {"previous": F.when(follows, F.lag(value).over(by_month)), "origin": F.first(value).over(by_month)}
+        )
         .groupBy("indicator_id")
         .agg(
-            F.regr_intercept("current_value", "previous").alias("intercept"),
-            F.regr_slope("current_value", "previous").alias("slope"),
+            (F.regr_intercept(y, x) + F.max("origin") * (1 - F.regr_slope(y, x))).alias("intercept"),
+            F.regr_slope(y, x).alias("slope"),
             F.count("previous").alias("pair_count"),
             varies("previous").alias("varies"),
             F.max("month").alias("last_month"),
-            F.max_by("current_value", "month").alias("last_value"),
+            F.max_by(value, "month").alias("last_value"),
         )
         .where(F.col("varies") & (F.col("pair_count") >= min_pairs))
     )

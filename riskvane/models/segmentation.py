@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskvane.models.arrays import map_series
+from riskvane.models.arrays import map_series, standardize
 
 
 def _last_cuts(scaled: np.ndarray, penalty: np.ndarray, min_length: int) -> np.ndarray:
@@ -30,9 +30,7 @@ def _last_cuts(scaled: np.ndarray, penalty: np.ndarray, min_length: int) -> np.n
 
 def _segments(values: np.ndarray, lengths: np.ndarray, min_length: int, penalty_factor: float):
     steps = np.arange(values.shape[1])
-    filled = steps < lengths[:, None]
-    centred = (values - values.mean(axis=1, where=filled, keepdims=True)) * filled
-    scaled = centred / centred.std(axis=1, where=filled, keepdims=True)
+    scaled = standardize(values, steps < lengths[:, None])
     cuts = _last_cuts(scaled, penalty_factor * np.log(lengths), min_length)
 
     starts_here, means = np.zeros(values.shape), np.zeros(values.shape)

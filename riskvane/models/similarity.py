@@ -84,7 +84,7 @@ def correlated_series_pairs(
     *,
     threshold: float = 0.98,
     miss_chance: float = 1e-4,
-    block_size: int = 2000,
+    block_size: int = 1000,
     seed: int = 0,
 ) -> DataFrame:
     """Pairs of complete series whose monthly differences correlate by at least `threshold`.

@@ -9,23 +9,26 @@ from riskvane.operators.signals import series_window
 
 
 def standardized_signals(means: DataFrame, baseline_months: int = 36, min_values: int = 12) -> DataFrame:
-    """Measure each month against the series' own values in the `baseline_months` before it."""
-    value, baseline, mean = F.col("current_value"), F.col("baseline"), F.col("mean")
+    """Measure each month against the series' own values in the `baseline_months` before it.
+
+    Sums are taken from the baseline's first value. That keeps a nearly constant baseline accurate,
+    and gives a constant one a spread of exactly 0 and so no `z_score`.
+    """
+    value, baseline, origin, offset = map(F.col, ("current_value", "baseline", "origin", "mean_offset"))
     count = F.size(baseline)
-    squares = F.aggregate(baseline, F.lit(0.0), lambda total, x: total + (x - mean) ** 2)
-    z_score = F.try_divide(value - mean, F.sqrt(squares / (count - 1)))
-    count_below = F.size(F.filter(baseline, lambda x: x < value))
+    squares = F.aggregate(baseline, F.lit(0.0), lambda total, x: total + (x - origin - offset) ** 2)
     return (
         means.withColumn("baseline", F.expr(over_months("collect_list(current_value)", -baseline_months, -1)))
         .where(count >= min_values)
-        .withColumn("mean", F.aggregate(baseline, F.lit(0.0), lambda total, x: total + x) / count)
+        .withColumn("origin", baseline[0])
+        .withColumn("mean_offset", F.aggregate(baseline, F.lit(0.0), lambda total, x: total + (x - origin)) / count)
         .select(
             "indicator_id",
             "month",
             value,
             count.alias("baseline_count"),
-            F.when(F.array_min(baseline) < F.array_max(baseline), z_score).alias("z_score"),
-            (count_below / count).alias("share_below"),
+            F.try_divide(value - origin - offset, F.sqrt(squares / (count - 1))).alias("z_score"),
+            (F.size(F.filter(baseline, lambda x: x < value)) / count).alias("share_below"),
         )
     )
 

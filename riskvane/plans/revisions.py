@@ -31,8 +31,11 @@ def _unrevised(rows: DataFrame) -> DataFrame:
 
 
 def _not_yet_applied(batch: DataFrame, table: KeyedTable) -> DataFrame:
-    last = revisions.last_revisions(revisions.clean_revisions(batch))
-    return revisions.newer_than_stored(last, table.read_unmerged(), FIGURE, RELEASE_ORDER)
+    """The batch's last revisions that are news to the table, of which only the named figures are shuffled."""
+    feed = revisions.clean_revisions(batch)
+    revised = table.read_unmerged().where("revision_id IS NOT NULL")
+    named = lookup_join(revised, feed.select(FIGURE).distinct(), FIGURE, "left_semi")
+    return revisions.newer_than_stored(revisions.last_revisions(feed), named, FIGURE, RELEASE_ORDER)
 
 
 class RevisedObservations:

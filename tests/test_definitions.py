@@ -1,5 +1,7 @@
 """Every query against its definition in SQL, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskvane.queries.catalog import all_queries
@@ -19,25 +21,38 @@ RUN_STAMPS = {
 }
 
 
-def assert_matches_definition(spark, folder, name):
-    actual = QUERIES[name](spark, folder).toArrow()
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, started side by side: on small tables each one mostly waits for planning."""
+
+    def run(name, folder):
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", defined_queries())
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_definition(results, request, tables, name):
+    actual = results[name, tables].result()
     if name in RUN_STAMPS:
         stamps = actual[RUN_STAMPS[name]]
         assert len(stamps.unique()) <= 1 and stamps.null_count == 0
         actual = actual.drop_columns(RUN_STAMPS[name])
-    assert_same_rows(actual, run_sql(folder, definition(name)))
-    return actual
 
+    assert_same_rows(actual, run_sql(request.getfixturevalue(tables), definition(name)))
+    assert actual.num_rows > 0 or tables == "empty_dir"
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert assert_matches_definition(spark, data_dir, name).num_rows > 0
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(defined_queries())))
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_without_a_definition_runs_on_empty_tables(results, tables, name):
+    months_asked_for = 42 if name == "downturn_probability" else 0
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    if name in defined_queries():
-        assert_matches_definition(spark, empty_dir, name)
-    else:
-        months_asked_for = 42 if name == "downturn_probability" else 0
-        assert len(QUERIES[name](spark, empty_dir).collect()) == months_asked_for
+    assert results[name, tables].result().num_rows == months_asked_for

@@ -13,8 +13,23 @@ from riskvane.models.nowcast import nowcast_missing_series
 from riskvane.queries import panel, watchlists
 from riskvane.queries.dataset import Dataset
 from riskvane.queries.definitions import definition
-from riskvane.rules import REGIMES
-from tests.support import assert_same_rows, frame, month, rows_of, run_sql, to_pandas, utc
+from riskvane.rules import LOWER_IS_RISKIER, REGIMES
+from riskvane.schemas import DOWNTURN_LABELS
+from tests.support import (
+    MEANS,
+    assert_same_rows,
+    config,
+    frame,
+    listing,
+    month,
+    rows_of,
+    run_sql,
+    series,
+    to_pandas,
+    utc,
+)
+
+START = date(2015, 1, 1)
 
 WARNING_EXAMPLES = f"""
     WITH scored AS (
@@ -73,21 +88,37 @@ def test_early_warning_ignores_later_observations(spark, odd_dir):
     assert first_predictions(altered.repartition(3)) == first_predictions(data.means()) != []
 
 
+def ranking_accuracy(result):
+    downturns, others = (result.probability[result.downturn == label].to_numpy() for label in (1, 0))
+    return (1 + np.sign(downturns[:, None] - others)).mean() / 2
+
+
 def test_downturns_rank_above_other_months(spark, sample_dir):
     result = to_pandas(panel.downturn_probability(spark, sample_dir)).sort_values("month")
-    downturns, others = (result.probability[result.downturn == label].to_numpy() for label in (1, 0))
 
     assert result.month.tolist() == [month(2022, n) for n in range(1, 43)]
     assert result.probability.between(0, 1).all() and result.downturn.isna().sum() == 6
-    assert (1 + np.sign(downturns[:, None] - others)).mean() / 2 >= 0.8
+    assert ranking_accuracy(result) >= 0.8
+
+
+def test_planted_downturns_are_recognised_among_odd_series(spark):
+    cycle = np.sin(np.arange(96) / 4)
+    rows = series("RISES", 10 + cycle, START) + series("FALLS", -cycle, START) + series("FLAT", [0] * 96, START)
+    rows += series("UNLISTED", -cycle, START) + series("SHORT", [1, None, 2], START) + series(None, cycle, START)
+    listings = [*map(listing, ["RISES", "FLAT", "SHORT", None]), listing("FALLS", None, LOWER_IS_RISKIER)]
+    labels = frame(spark, DOWNTURN_LABELS, [(month(2015, n + 1), int(x > 0.5)) for n, x in enumerate(cycle)])
+    span = date(2020, 1, 1), date(2022, 12, 1)
+    result = to_pandas(downturn_probability(frame(spark, MEANS, rows), config(spark, *listings), labels, *span))
+
+    assert ranking_accuracy(result) >= 0.9
 
 
 def test_downturn_model_ignores_later_labels_and_observations(spark, odd_dir):
     data, first, last = Dataset(spark, odd_dir), date(2022, 1, 1), date(2022, 6, 1)
-    config, labels = data.table("config_indicators"), data.table("downturn_labels")
-    full = downturn_probability(data.means(), config, labels, first, last)
+    listed, labels = data.table("config_indicators"), data.table("downturn_labels")
+    full = downturn_probability(data.means(), listed, labels, first, last)
     past_labels = labels.where(F.col("label_month") < first)
-    blind = downturn_probability(data.means().where(F.col("month") <= last), config, past_labels, first, last)
+    blind = downturn_probability(data.means().where(F.col("month") <= last), listed, past_labels, first, last)
 
     assert rows_of(full, "month", "probability") == rows_of(blind, "month", "probability")
 

@@ -6,9 +6,11 @@ from functools import cache
 import numpy as np
 import pytest
 
-from riskvane.models.regression import ticker_indicator_betas
+from riskvane.models.arrays import standardized_paths
+from riskvane.models.regression import series_forecasts, ticker_indicator_betas
 from riskvane.models.segmentation import level_shifts
 from riskvane.models.smoothing import smoothed_levels, trend_cycle_split
+from riskvane.operators.series_statistics import standardized_signals
 from riskvane.queries import markets
 from riskvane.queries import series as queries
 from tests.odd_tables import HEADLINES
@@ -104,3 +106,20 @@ def test_betas_are_null_if_the_fit_is_not_unique(spark, third):
     returns = frame(spark, "ticker string, month date, return_pct double", [("T", m, a * b) for m, a, b in steps])
 
     assert rows_of(ticker_indicator_betas(returns, history)) == [("T", 30, None, None, None, None, None)]
+
+
+def test_a_series_that_varies_only_in_its_last_bit_is_measured_exactly(spark):
+    steps = [int(n % 5 == 0) for n in range(30)] + [2] * 13
+    nearly_flat = [0.1 + step * math.ulp(0.1) for step in steps]
+    means = frame(spark, MEANS, series("PLAIN", steps) + series("TINY", nearly_flat))
+
+    for result, column in [
+        (standardized_signals(means), "z_score"),
+        (series_forecasts(means), "slope"),
+        (level_shifts(means), "segment"),
+    ]:
+        found = by_series(to_pandas(result))
+        np.testing.assert_allclose(found["TINY"][column], found["PLAIN"][column])
+
+    paths = spark.createDataFrame([("TINY", nearly_flat)], "indicator_id string, path array<double>")
+    np.testing.assert_allclose(standardized_paths(paths).first().path, (steps - np.mean(steps)) / np.std(steps))
