@@ -20,6 +20,7 @@ from riskvane.sources.provider import HttpProvider
 from riskvane.sources.tables import read_feeds
 from riskvane.storage import relations
 from riskvane.storage.store import Store
+from riskvane.streaming.jobs import JOB_INPUTS, start_job
 
 API_KEY_VARIABLE = "RISKVANE_API_KEY"
 _SHOWN_ROWS = 100
@@ -110,6 +111,12 @@ def _watchlists(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(newest_first(watchlists.raise_regime_alerts(store)))
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that land in a folder."""
+    for query in start_job(args.job, args.input, _store(spark, args), args.as_of, every=args.every, rules=args.rules):
+        query.awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     query = all_queries()[args.name]
@@ -170,6 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_build, store, lists, replies)
     command(_update, store, replies)
     command(_watchlists, store).add_argument("--members", nargs="+", required=True, help="Parquet files")
+    stream = command(_stream, store)
+    stream.add_argument("job", choices=JOB_INPUTS)
+    stream.add_argument("--input", required=True, help="folder in which Parquet files land")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
     query = command(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")

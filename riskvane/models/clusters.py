@@ -1,4 +1,9 @@
-"""Cluster series by the shape of their path, with k-means that ignores row order and partitioning."""
+"""Cluster series by the shape of their path.
+
+This is k-means with a start that, unlike MLlib's, does not depend on how the rows are partitioned:
+all paths are first averaged within the cells of a few random planes, and the cell means are clustered.
+Lloyd's passes over all paths then refine that start, usually in two or three steps.
+"""
 
 import logging
 from collections.abc import Callable, Iterator
@@ -8,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskvane.models.arrays import complete_paths, standardized_paths, to_lists, to_matrix
@@ -16,11 +21,12 @@ from riskvane.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Gives each row of a matrix of paths a whole-number label.
 Labeller = Callable[[np.ndarray], np.ndarray]
 
-_SEED_CELL_BITS = 10
-_SEED_RESTARTS = 20
-_SEED_STEPS = 25
+_START_PLANES = 10
+_START_RUNS = 20
+_START_STEPS = 25
 _MAX_PASSES = 100
 # Centres are rounded to this many decimals, so that summation order cannot decide a label.
 _CENTRE_DECIMALS = 9
@@ -28,13 +34,12 @@ _SAME_PATH_DISTANCE = 1e-7
 
 
 class _Groups(NamedTuple):
-    """What one pass over the paths learns about the non-empty groups of a labelling."""
+    """The non-empty groups of a labelling, and how many paths an earlier one labelled differently."""
 
     labels: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
     moved: int
-    outlier: np.ndarray | None
 
 
 def _distances(paths: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -45,83 +50,90 @@ def _nearest(paths: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return _distances(paths, centres).argmin(axis=1)
 
 
-def _summarize(paths: DataFrame, months: int, label: Labeller, before: Labeller, centres: np.ndarray) -> _Groups:
-    """Group the paths by `label`. Also count those labelled otherwise `before`, and find the one
-    farthest from all `centres`."""
+def _assignment(centres: np.ndarray, means: np.ndarray) -> Column:
+    """The `cluster` whose centre is nearest to a row's path, and the `distance` to that cluster's mean."""
+
+    @F.arrow_udf("struct<cluster: int, distance: double>")
+    def assign(lists: pa.Array) -> pa.Array:
+        paths = to_matrix(lists)
+        labels = _nearest(paths, centres)
+        fields = [labels.astype(np.int32), np.linalg.norm(paths - means[labels], axis=1)]
+        return pa.StructArray.from_arrays(fields, ["cluster", "distance"])
+
+    return assign("path").alias("fit")
+
+
+def _group_means(paths: DataFrame, months: int, label: Labeller, earlier: Labeller | None = None) -> _Groups:
+    """One pass over the paths. Every batch is reduced to one sum per label before the shuffle."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = to_matrix(batch["path"])
-            labels, distance = label(matrix), _distances(matrix, centres).min(axis=1)
+            labels = label(matrix)
             found, position, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-            sums = np.zeros((len(found), months))
+            sums, moved = np.zeros((len(found), months)), np.zeros_like(sizes)
             np.add.at(sums, position, matrix)
-            moved = np.bincount(position, labels != before(matrix)).astype(int)
-            farthest = np.lexsort((*matrix.T[::-1], distance, position))[sizes.cumsum() - 1]
-            columns = [found, sizes, moved, to_lists(sums), distance[farthest], to_lists(matrix[farthest])]
-            yield pa.record_batch(columns, ["label", "size", "moved", "sums", "distance", "path"])
+            if earlier:
+                np.add.at(moved, position, labels != earlier(matrix))
+            yield pa.record_batch([found, sizes, moved, to_lists(sums)], ["label", "size", "moved", "sums"])
 
-    schema = "label bigint, size bigint, moved bigint, sums array<double>, distance double, path array<double>"
     mean = ", ".join(f"sum(sums[{step}]) / sum(size)" for step in range(months))
-    rows = (
+    groups = (
         paths.select("path")
-        .mapInArrow(partial_sums, schema)
+        .mapInArrow(partial_sums, "label bigint, size bigint, moved bigint, sums array<double>")
         .groupBy("label")
-        .agg(F.sum("size"), F.expr(f"array({mean})"), F.sum("moved"), F.max(F.struct("distance", "path")))
+        .agg(F.sum("size"), F.expr(f"array({mean})"), F.sum("moved"))
         .collect()
     )
-    labels, sizes, means, moved, farthest = zip(*sorted(rows))
-    distance, path = max(farthest)
-    outlier = np.array(path) if distance > _SAME_PATH_DISTANCE else None
-    return _Groups(np.array(labels), np.array(sizes), np.array(means), sum(moved), outlier)
+    labels, sizes, means, moved = map(np.array, zip(*sorted(groups)))
+    return _Groups(labels, sizes, means, moved.sum())
 
 
-def _weighted_centres(cells: _Groups, count: int, random: np.random.Generator) -> np.ndarray:
-    """One run of k-means++ and Lloyd's steps on the cell means, each weighing its number of paths."""
-    points, weights = cells.means.round(_CENTRE_DECIMALS), cells.sizes
+def _cluster_cells(points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+    """One run of weighted k-means++ on the cell means."""
     chosen, pull = [], weights
     while len(chosen) < count and pull.any():
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
+        chosen.append(rng.choice(len(points), p=pull / pull.sum()))
         pull = weights * _distances(points, points[chosen]).min(axis=1) ** 2
     centres = points[chosen]
-    for _ in range(_SEED_STEPS):
+    for _ in range(_START_STEPS):
         labels = _nearest(points, centres)
         members = (labels == np.unique(labels)[:, None]) * weights
         centres = members @ points / members.sum(axis=1, keepdims=True)
     return centres
 
 
-def _seed_centres(paths: DataFrame, months: int, count: int, seed: int) -> np.ndarray:
-    """Starting centres from a coarse summary of all paths: their means in the cells of random planes."""
-    random = np.random.default_rng(seed)
-    planes = random.standard_normal((months, _SEED_CELL_BITS))
+def _starting_centres(paths: DataFrame, months: int, count: int, seed: int) -> np.ndarray:
+    rng = np.random.default_rng(seed)
+    planes = rng.standard_normal((months, _START_PLANES))
+    cells = _group_means(paths, months, lambda matrix: (matrix @ planes > 0) @ (1 << np.arange(_START_PLANES)))
+    points = cells.means.round(_CENTRE_DECIMALS)
+    runs = [_cluster_cells(points, cells.sizes, count, rng) for _ in range(_START_RUNS)]
+    return min(runs, key=lambda centres: cells.sizes @ _distances(points, centres).min(axis=1) ** 2)
 
-    def cell(matrix: np.ndarray) -> np.ndarray:
-        return (matrix @ planes > 0) @ (1 << np.arange(_SEED_CELL_BITS))
 
-    cells = _summarize(paths, months, cell, cell, np.zeros((1, months)))
-    runs = [_weighted_centres(cells, count, random) for _ in range(_SEED_RESTARTS)]
-    return min(runs, key=lambda centres: np.float32(cells.sizes @ _distances(cells.means, centres).min(axis=1) ** 2))
+def _with_farthest_path(paths: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Add the path that is farthest from all centres as a new one, unless every path is on a centre."""
+    farthest = paths.select("path", _assignment(centres, centres)).orderBy(F.desc("fit.distance"), "path").first()
+    return np.vstack([centres, farthest.path]) if farthest.fit.distance > _SAME_PATH_DISTANCE else centres
 
 
-def _refine(
-    paths: DataFrame, months: int, centres: np.ndarray, count: int, settled_share: float
-) -> tuple[np.ndarray, _Groups]:
-    """Lloyd's passes over all paths, until few are nearer to the mean of another cluster than their own."""
-    label = partial(_nearest, centres=centres)
-    groups = _summarize(paths, months, label, label, centres)
+def _refine(paths: DataFrame, centres: np.ndarray, count: int, settled_share: float) -> Column:
+    """Move the centres to their means until that would move few paths, and return the `_assignment`."""
+    months = centres.shape[1]
+    groups = _group_means(paths, months, partial(_nearest, centres=centres))
     for _ in range(_MAX_PASSES):
-        incomplete = len(groups.labels) < count and groups.outlier is not None
-        following = np.vstack([groups.means, groups.outlier]) if incomplete else groups.means
-        following = following.round(_CENTRE_DECIMALS)
-        before = partial(_nearest, centres=centres[groups.labels])
-        regrouped = _summarize(paths, months, partial(_nearest, centres=following), before, following)
-        if not incomplete and regrouped.moved <= (1 - settled_share) * groups.sizes.sum():
+        proposed = groups.means.round(_CENTRE_DECIMALS)
+        if len(proposed) < count:
+            proposed = _with_farthest_path(paths, proposed)
+        so_far = partial(_nearest, centres=centres[groups.labels])
+        regrouped = _group_means(paths, months, partial(_nearest, centres=proposed), so_far)
+        if len(proposed) == len(groups.labels) and regrouped.moved <= (1 - settled_share) * groups.sizes.sum():
             break
-        centres, groups = following, regrouped
+        centres, groups = proposed, regrouped
     else:
         log.warning("Clusters had not settled after %d passes", _MAX_PASSES)
-    return centres[groups.labels], groups
+    return _assignment(centres[groups.labels], groups.means)
 
 
 def series_clusters(
@@ -141,14 +153,5 @@ def series_clusters(
     paths = materialize(standardized_paths(complete_paths(measurements, first_month, months)))
     if paths.isEmpty():
         return paths.selectExpr("indicator_id", "int(NULL) AS cluster", "double(NULL) AS distance")
-    centres, groups = _refine(paths, months, _seed_centres(paths, months, count, seed), count, settled_share)
-    means = groups.means
-
-    @F.arrow_udf("struct<cluster: int, distance: double>")
-    def assigned(lists: pa.Array) -> pa.Array:
-        matrix = to_matrix(lists)
-        labels = _nearest(matrix, centres)
-        fields = [labels.astype(np.int32), np.linalg.norm(matrix - means[labels], axis=1)]
-        return pa.StructArray.from_arrays(fields, ["cluster", "distance"])
-
-    return paths.select("indicator_id", assigned("path").alias("fit")).select("indicator_id", "fit.*")
+    assignment = _refine(paths, _starting_centres(paths, months, count, seed), count, settled_share)
+    return paths.select("indicator_id", assignment).select("indicator_id", "fit.*")

@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps. They write no tables and take time as an argument."""
+"""DataFrame-to-DataFrame steps. They take time as an argument and write nothing but scratch tables."""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from riskvane.storage import files
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 8 * 2**20
+BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 4096
 HOT_KEYS = 10_000
@@ -47,18 +48,12 @@ def salted_join(
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 
 
-def lookup_join(
-    rows: DataFrame,
-    stored: DataFrame,
-    keys: list[str],
-    how: str = "inner",
-    *,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Join to a stored table: by broadcast if its files are small, otherwise by `salted_join`.
+def lookup_join(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join to a stored table: by broadcast if it is found to be small, otherwise by `salted_join`.
 
-    `stored` is a scan that may be filtered, projected or aggregated, but not enlarged.
+    `stored` is a scan that may be filtered, projected or aggregated, but not enlarged. Small files
+    therefore settle the question without a job; larger ones have their resulting rows counted.
     """
-    if files.reads_at_most(stored, broadcast_bytes):
+    if files.reads_at_most(stored, BROADCAST_BYTES) or stored.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), keys, how)
     return salted_join(rows, stored, keys, how)

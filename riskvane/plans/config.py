@@ -1,5 +1,7 @@
 """Load the configuration lists into the raw layer."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from riskvane.sources.config_files import (
@@ -14,20 +16,19 @@ from riskvane.storage import relations
 from riskvane.storage.relations import Relation
 from riskvane.storage.store import Store
 
+log = logging.getLogger(__name__)
+
 
-def _load(
-    store: Store, lines: DataFrame, list_format: ListFormat, table: Relation, rejects: Relation
-) -> DataFrame:
+def _load(store: Store, lines: DataFrame, list_format: ListFormat, table: Relation, rejects: Relation) -> DataFrame:
     parsed = parse_lines(lines, list_format)
-    store.replace(rejects, rejected_lines(parsed))
+    if count := store.replace(rejects, rejected_lines(parsed)).count():
+        log.warning("%d lines of the %s list were rejected; see %s", count, list_format.kind, store.name(rejects))
     return store.replace(table, accepted_rows(parsed, list_format))
 
 
 def load_indicator_config(store: Store, lines: DataFrame) -> DataFrame:
     """Replace the indicator list with the valid CSV lines, and set the others aside."""
-    return _load(
-        store, lines, INDICATOR_LIST, relations.CONFIG_INDICATORS, relations.REJECTED_INDICATOR_LINES
-    )
+    return _load(store, lines, INDICATOR_LIST, relations.CONFIG_INDICATORS, relations.REJECTED_INDICATOR_LINES)
 
 
 def load_ticker_config(store: Store, lines: DataFrame) -> DataFrame:

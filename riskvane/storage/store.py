@@ -1,5 +1,6 @@
 """The layered store: tables under one location, and their names in the Spark catalog."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, location: str, *, prefix: str = "", compact_after: int = 24):
+        if not re.fullmatch(r"\w*", prefix, re.ASCII):
+            raise ValueError(f"A prefix may hold only letters, digits and underscores: {prefix!r}")
         self.spark = spark
         self.location = files.absolute(spark, location)
         self.prefix = prefix

@@ -19,23 +19,26 @@ def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: in
     return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    per_batch = math.ceil(table.count() / batches)
+    files = min(table.sparkSession.sparkContext.defaultParallelism, per_batch // _LEAST_ROWS_PER_FILE)
+    return math.ceil(per_batch / max(files, 1))
+
+
 def replay(store: Store, name: str, path: str, batches: int = 3) -> DataFrame:
-    """Stream a stored input table in several batches, to backfill a streaming job.
+    """Stream a finished input table in several batches, to backfill a streaming job.
 
     Batches are made of whole files, so a table with too few is first copied into more. The copy is
     made once and kept in the store: a restarted job must find the files that it has already read.
+    For a folder that still grows, use `read_stream`.
     """
     spark = store.spark
-    table = read_feeds(spark, name, path)
-    if len(table.inputFiles()) < batches:
-        copies = Commits(spark, f"{store.location}/replay/{name}")
-        path, _ = copies.current()
-        if not path:
-            per_batch = math.ceil(table.count() / batches)
-            files = min(spark.sparkContext.defaultParallelism, per_batch // _LEAST_ROWS_PER_FILE) or 1
-            path = copies.write(table, SNAPSHOT, maxRecordsPerFile=math.ceil(per_batch / files))
-        table = read_feeds(spark, name, path)
-    return read_stream(spark, name, path, math.ceil(len(table.inputFiles()) / batches))
+    table, copies = read_feeds(spark, name, path), Commits(spark, f"{store.location}/replay/{name}")
+    copy, _ = copies.current()
+    if not copy and len(table.inputFiles()) < batches:
+        copy = copies.write(table, SNAPSHOT, maxRecordsPerFile=_rows_per_file(table, batches))
+    files = read_feeds(spark, name, copy or path).inputFiles()
+    return read_stream(spark, name, copy or path, math.ceil(len(files) / batches))
 
 
 def writer(rows: DataFrame, store: Store, job: str, every: str | None) -> DataStreamWriter:

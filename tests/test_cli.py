@@ -7,6 +7,8 @@ import pytest
 
 from riskvane import schemas
 from riskvane.cli import main
+from riskvane.storage.store import Store
+from riskvane.streaming.replies import live_observations
 from tests.support import arrow_table, month, reply, reply_body
 
 PREFIXES = (f"cli{number}_" for number in itertools.count())
@@ -59,6 +61,17 @@ def test_build_then_update(run, lists, tmp_path):
     assert (shown.count("added"), shown.count("restated"), shown.count("same")) == (1, 1, 12)
 
 
+def test_a_streaming_job_picks_up_new_files_on_each_call(spark, run, lists, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run("load-config", *lists)
+    store = Store(spark, str(tmp_path / "store"))
+
+    assert run("stream", "ingest", "--input", landing)[0] == 0 and live_observations(store).isEmpty()
+    replies_file(landing / "first.parquet", [1, 2, 3])
+    assert run("stream", "ingest", "--input", landing)[0] == 0 and live_observations(store).count() == 3
+
+
 def test_a_query_is_written_to_a_new_folder(spark, odd_dir, tmp_path):
     output = tmp_path / "result"
 

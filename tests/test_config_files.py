@@ -21,7 +21,7 @@ def ticker_lines(spark, *lines):
     return frame(spark, schemas.CONFIG_LINES, rows)
 
 
-def test_valid_lines_are_loaded_and_the_others_set_aside_with_a_reason(spark, store):
+def test_valid_lines_are_loaded_and_the_others_set_aside_with_a_reason(spark, store, caplog):
     accepted = {
         'A,"Fund, ""B"" class",STOCKS,True': ("A", 'Fund, "B" class', "STOCKS", True),
         ' b ,5" disk,"",FALSE': (" b ", '5" disk', None, False),
@@ -37,6 +37,7 @@ def test_valid_lines_are_loaded_and_the_others_set_aside_with_a_reason(spark, st
     }
     loaded = load_ticker_config(store, ticker_lines(spark, *rejected, "", None, *accepted))
 
+    assert "6 lines of the tickers list were rejected" in caplog.text
     assert rows_of(loaded) == sorted(accepted.values())
     assert rows_of(store.read(REJECTED_TICKER_LINES)) == [
         ("list.csv", number, reason, text) for number, (text, reason) in enumerate(rejected.items(), 2)

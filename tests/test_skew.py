@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskvane.operators import joins
 from riskvane.operators.joins import hot_keys, lookup_join, salted_join
 from riskvane.operators.outliers import exact_medians, value_outliers
 from riskvane.queries.dataset import Dataset
@@ -46,13 +47,15 @@ def test_salting_spreads_the_hot_key(sides):
     assert max(per_task.values()) < per_task.total() / 3
 
 
-def test_a_lookup_is_broadcast_only_while_its_files_are_small(sides):
-    rows, lookup = sides[0], materialize(sides[1])
-    small, large = lookup_join(rows, lookup, ["key"]), lookup_join(rows, lookup, ["key"], broadcast_bytes=10)
+@pytest.mark.parametrize(("max_bytes", "max_rows", "shuffled"), [(10**6, 0, False), (0, 5, False), (0, 4, True)])
+def test_a_lookup_is_broadcast_only_while_it_is_small(sides, monkeypatch, max_bytes, max_rows, shuffled):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", max_rows)
+    rows, lookup = sides
+    joined = lookup_join(rows, materialize(lookup), ["key"])
 
-    assert "SortMergeJoin" not in small._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
-    assert rows_of(small) == rows_of(large)
+    assert ("SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()) == shuffled
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
 
 
 def test_medians_by_counting_are_exact(spark):
