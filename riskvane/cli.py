@@ -6,10 +6,11 @@ import json
 import logging
 import os
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskvane.functions.dates import run_date
 from riskvane.operators.decisions import latest_decisions, newest_first
 from riskvane.plans import build, config, ingest, layers, quality, watchlists
 from riskvane.queries.catalog import all_queries
@@ -131,15 +132,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(rows)
 
 
-def _store_options() -> argparse.ArgumentParser:
+def _store_options(as_of: date | None) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--store", required=True, help="shared folder that holds the tables")
     options.add_argument("--prefix", default="", help="put before each layer's name in the catalog")
     options.add_argument("--observations", help="Parquet files to use as raw observations until the first ingest")
     options.add_argument("--prices", help="Parquet files to use as raw prices")
-    options.add_argument(
-        "--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="run date; today by default"
-    )
+    options.add_argument("--as-of", type=date.fromisoformat, default=as_of, help="run date; today by default")
     options.add_argument(
         "--rules",
         type=lambda text: Rules(**json.loads(text)),
@@ -159,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    store = _store_options()
+    store = _store_options(run_date())
     lists = argparse.ArgumentParser(add_help=False)
     lists.add_argument("--indicators", required=True, help="CSV file, folder or glob of the indicator list")
     lists.add_argument("--tickers", required=True, help="CSV file, folder or glob of the ticker list")
@@ -177,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_build, store, lists, replies)
     command(_update, store, replies)
     command(_watchlists, store).add_argument("--members", nargs="+", required=True, help="Parquet files")
-    stream = command(_stream, store)
+    stream = command(_stream, _store_options(as_of=None))
     stream.add_argument("job", choices=JOB_INPUTS)
     stream.add_argument("--input", required=True, help="folder in which Parquet files land")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")

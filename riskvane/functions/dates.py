@@ -38,6 +38,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
+def run_date(as_of: date | None = None) -> date:
+    """The date that a run is for: the given one, or today in UTC."""
+    return as_of or datetime.now(UTC).date()
+
+
 def run_timestamp(run_at: datetime | None = None) -> datetime:
     """The instant that stamps a run's rows: the given one, or now."""
     return run_at or datetime.now(UTC)

@@ -8,9 +8,11 @@ SUM_PARTS = ("sum_blocks", "sum_units", "sum_millionths")
 def normalized(key: str) -> str:
     """The key in upper case without outer spaces; tabs and no-break spaces stay.
 
-    The letter i is mapped first because a Turkish JVM would give it a dotted capital.
+    The letter i is mapped first because a Turkish JVM would give it a dotted capital. Nulls
+    are spelled out so that the null filter of a later join reaches the scan as a test of the stored
+    key, instead of normalising every key a second time.
     """
-    return f"upper(replace(trim({key}), 'i', 'I'))"
+    return f"if({key} IS NULL, NULL, coalesce(upper(replace(trim({key}), 'i', 'I')), ''))"
 
 
 def finite(number: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskvane.models.arrays import complete_paths, standardized_paths, to_lists, to_matrix
-from riskvane.operators.joins import salted_join
+from riskvane.operators.joins import lookup_join
 from riskvane.storage.scratch import materialize
 
 _SERIES_PER_BUCKET = 64
@@ -42,12 +42,12 @@ def _bucketed(paths: DataFrame, width: int, bits: int, bands: int, seed: int) ->
 
 def _tiled(bucketed: DataFrame, block_size: int) -> DataFrame:
     """Cut crowded buckets into blocks, and send each row to every `tile` that pairs its block with one."""
-    crowded = (
+    crowded = materialize(
         bucketed.groupBy(_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     )
     blocks = F.coalesce("blocks", F.lit(1))
     return (
-        salted_join(bucketed, crowded, _BUCKET, "left")
+        lookup_join(bucketed, crowded, _BUCKET, "left")
         .withColumn("block", F.pmod(F.xxhash64("indicator_id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})

@@ -7,7 +7,7 @@ from riskvane.storage import files
 
 BROADCAST_BYTES = 8 * 2**20
 BROADCAST_ROWS = 500_000
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 10_000
 MAX_SLICES = 4096
 HOT_KEYS = 10_000
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskvane.functions.dates import month_number, month_number_of, month_start, utc_day
@@ -10,12 +10,11 @@ from riskvane.functions.expressions import SUM_PARTS, exact_total, pct_change
 from riskvane.functions.scoring import confidence, regime
 from riskvane.operators.decisions import monthly_decisions
 from riskvane.operators.scoring import monthly_scorecard, weighted_scores
-from riskvane.operators.signals import monthly_means_of_totals, monthly_signals, partial_totals, series_window
+from riskvane.operators.signals import CHANGE_LAGS, monthly_means_of_totals, monthly_signals, partial_totals
 from riskvane.rules import DEFAULT_RULES, Rules
 
 # The run from which a row without a load time is known: later than any real one.
 NEVER = 2**30
-_YEAR_ROWS = 12
 
 
 def first_run_after(loaded_at: Column | str, run_day: int) -> Column:
@@ -23,55 +22,53 @@ def first_run_after(loaded_at: Column | str, run_day: int) -> Column:
     return F.coalesce(month_number(F.date_sub(utc_day(loaded_at), run_day - 1)) + 1, F.lit(NEVER))
 
 
-def arrival_totals(measurements: DataFrame, first_run: Column) -> DataFrame:
-    """Partial totals per series, month and the run, `known_from`, that first sees the rows."""
-    arrivals = measurements.withColumns(
-        {"observation_date": month_start("observation_date"), "known_from": first_run}
-    )
-    return partial_totals(arrivals, "indicator_id", "observation_date", "known_from")
+def arrival_totals(measurements: DataFrame, known_from: Column) -> DataFrame:
+    """Partial totals per series, month and the run, `known_from`, that first sees the rows; partitioned by series."""
+    arrivals = measurements.withColumns({"observation_date": month_start("observation_date"), "known_from": known_from})
+    return partial_totals(arrivals, "indicator_id", "observation_date", "known_from").repartition("indicator_id")
 
 
 def month_vintages(totals: DataFrame) -> DataFrame:
     """Each `current_value` that a month has had, valid in the runs `known_from` to `known_until`."""
     so_far = "OVER (PARTITION BY indicator_id, observation_date ORDER BY known_from)"
     total = exact_total(*(f"sum({part}) {so_far}" for part in SUM_PARTS))
-    return totals.repartition("indicator_id").selectExpr(
+    return totals.selectExpr(
         "indicator_id",
         "observation_date AS month",
         f"{total} / sum(observation_count) {so_far} AS current_value",
         "known_from",
         f"coalesce(lead(known_from) {so_far} - 1, {NEVER}) AS known_until",
-        f"min(known_from) {so_far} AS month_known_from",
     )
 
 
-def _known_signals(vintages: DataFrame, max_age: int) -> DataFrame:
+def _known_signals(vintages: DataFrame, first_run: int, max_age: int) -> DataFrame:
     """The yearly change of each month as seen by its own run and the `max_age` runs after it.
 
-    A vintage is repeated only for the runs that can look back to it. That ends once the twelve
-    observed months after it are all known and too old to be judged, so the work grows with the
-    history and not with its square.
+    A series' vintages, whose number the calendar bounds, are held in one array. Each run picks the
+    few newest months that it knows from there, so the history is not repeated for every run.
     """
-    last_judged = month_number("month") + max_age
-    by_series = Window.partitionBy("indicator_id")
-    next_year = by_series.orderBy("position").rangeBetween(0, _YEAR_ROWS)
-    needed_until = F.least(
-        F.max(F.greatest(last_judged, F.col("month_known_from") - 1)).over(next_year),
-        F.max(last_judged).over(by_series),
-        "known_until",
-    )
-    base = f"lag(current_value, {_YEAR_ROWS}) OVER (PARTITION BY run, indicator_id ORDER BY month)"
+    history, lag = F.col("history"), CHANGE_LAGS["yoy_change_pct"]
+
+    def judging_runs(vintage: Column) -> Column:
+        return F.sequence(vintage["number"], vintage["number"] + max_age)
+
+    def seen_by(run: Column) -> Column:
+        known = F.filter(history, lambda vintage: run.between(vintage["known_from"], vintage["known_until"]))
+        return F.struct(run.alias("run"), F.slice(known, 1, max_age + 1 + lag).alias("newest"))
+
+    vintage = F.struct(month_number("month").alias("number"), "month", "current_value", "known_from", "known_until")
+    runs = F.filter(F.array_distinct(F.flatten(F.transform(history, judging_runs))), lambda run: run >= first_run)
     return (
-        vintages.withColumn("position", F.dense_rank().over(series_window()))
-        .withColumn("needed_until", needed_until)
-        .where("known_from <= needed_until")
-        .withColumn("run", F.explode(F.sequence("known_from", "needed_until")))
-        .select(
+        vintages.groupBy("indicator_id")
+        .agg(F.sort_array(F.collect_list(vintage), asc=False).alias("history"))
+        .select("indicator_id", F.inline(F.transform(runs, seen_by)))
+        .select("*", F.posexplode(F.slice("newest", 1, max_age + 1)).alias("position", "own"))
+        .selectExpr(
             "indicator_id",
-            "month",
-            (F.col("run") - month_number("month")).alias("age_months"),
-            "current_value",
-            F.expr(pct_change("current_value", base)).alias("yoy_change_pct"),
+            "own.month",
+            "run - own.number AS age_months",
+            "own.current_value",
+            f"{pct_change('own.current_value', f'get(newest, position + {lag}).current_value')} AS yoy_change_pct",
         )
         .where(F.col("age_months") <= max_age)
     )
@@ -90,15 +87,12 @@ def point_in_time_decisions(
 
     Only rows loaded before a run count for it, in the means and in the row-counted lags alike.
     """
-    kept_months = min(rules.signal_months or rules.decision_months, rules.decision_months)
-    first_run = F.greatest(
-        first_run_after("loaded_at", run_day),
-        month_number("observation_date"),
-        F.lit(month_number_of(as_of) - kept_months),
-    )
-    totals = arrival_totals(measurements, first_run)
+    first_run = month_number_of(as_of) - min(rules.signal_months or rules.decision_months, rules.decision_months)
+    # A row matters neither before its own month's run nor before the first run that is reported.
+    known_from = F.greatest(first_run_after("loaded_at", run_day), month_number("observation_date"), F.lit(first_run))
+    totals = arrival_totals(measurements, known_from)
 
-    known_scores = weighted_scores(_known_signals(month_vintages(totals), max_age), config, rules)
+    known_scores = weighted_scores(_known_signals(month_vintages(totals), first_run, max_age), config, rules)
     known = monthly_scorecard(known_scores, rules=rules, per=["age_months"]).selectExpr(
         "month", "age_months", "indicator_count AS known_count", "avg_risk_score AS known_score"
     )

@@ -14,6 +14,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The large aggregations have far more groups than the small first-level hash map holds.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Jobs and micro-batches repeat the same stages; this lets them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",

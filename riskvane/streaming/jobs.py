@@ -35,7 +35,13 @@ _WITHOUT_STATIC_INPUT = {
 
 
 def start_job(
-    job: str, folder: str, store: Store, as_of: date, *, every: str | None = None, rules: Rules = DEFAULT_RULES
+    job: str,
+    folder: str,
+    store: Store,
+    as_of: date | None = None,
+    *,
+    every: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> list[StreamingQuery]:
     """Start or resume a job on the Parquet files in a folder, and return its running queries."""
     rows = read_stream(store.spark, JOB_INPUTS[job], folder)

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskvane.functions.dates import run_timestamp
+from riskvane.functions.dates import run_date, run_timestamp
 from riskvane.operators.clean import clean_observations, measurements, rejected_observations
 from riskvane.operators.joins import lookup_join
 from riskvane.operators.scoring import monthly_scorecard, weighted_scores
-from riskvane.operators.signals import monthly_means, monthly_signals
+from riskvane.operators.signals import monthly_means, monthly_signals, retained
 from riskvane.plans.layers import publish_decisions
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage import relations
@@ -48,7 +48,7 @@ def start_decisions(
     observations: DataFrame,
     config: DataFrame,
     store: Store,
-    as_of: date,
+    as_of: date | None = None,
     *,
     every: str | None = None,
     rules: Rules = DEFAULT_RULES,
@@ -56,16 +56,18 @@ def start_decisions(
     """Keep the scorecard and decisions equal to a full build over all observations seen so far.
 
     A batch rescores only the series that it touches; the scorecard then sums the stored scores.
-    The config, `as_of` and rules must stay the same for the life of the job's checkpoint.
+    Without `as_of`, each batch runs for its own day. The date may only move forward, and the config
+    and rules must stay the same, for the life of the job's checkpoint.
     """
     means, scores = store.keyed(relations.LIVE_SCORING_MEANS), store.keyed(relations.LIVE_SCORES)
 
     def refresh(changed_months: DataFrame) -> None:
+        day, run_at = run_date(as_of), run_timestamp()
         touched = means.upsert(changed_months).select("indicator_id").distinct()
         history = lookup_join(means.read(), touched, ["indicator_id"], "left_semi")
-        scores.upsert(weighted_scores(monthly_signals(history, as_of, rules), config, rules))
-        run_at = run_timestamp()
-        store.replace(relations.MONTHLY_SCORECARD, monthly_scorecard(scores.read(), run_at, rules))
-        publish_decisions(store, as_of, run_at=run_at, rules=rules)
+        scores.upsert(weighted_scores(monthly_signals(history, day, rules), config, rules))
+        recent_scores = scores.read().where(retained(day, rules))
+        store.replace(relations.MONTHLY_SCORECARD, monthly_scorecard(recent_scores, run_at, rules))
+        publish_decisions(store, day, run_at=run_at, rules=rules)
 
     return runner.start(monthly_means(measurements(observations)), store, "decisions", refresh, every)

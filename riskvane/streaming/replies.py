@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskvane.functions.dates import run_date
 from riskvane.functions.expressions import normalized
 from riskvane.operators.clean import clean_observations
 from riskvane.operators.extract import active_series, latest_replies
@@ -34,7 +35,7 @@ def start_ingest(
     config: DataFrame,
     observations: DataFrame,
     store: Store,
-    as_of: date,
+    as_of: date | None = None,
     *,
     every: str | None = None,
     rules: Rules = DEFAULT_RULES,
@@ -42,7 +43,7 @@ def start_ingest(
     """Replace a series' rows whenever a newer good reply for it lands, and record all other replies.
 
     The table starts as the cleaned `observations`. Unlike in a full refresh, a series whose
-    calls fail keeps its history.
+    calls fail keeps its history. Without `as_of`, each batch loads up to its own day.
     """
     table, failures = store.keyed(relations.LIVE_OBSERVATIONS), store.keyed(relations.FAILED_REPLIES)
     table.initialize(clean_observations(observations).withColumn("response_id", F.lit(None).cast("long")))
@@ -51,7 +52,7 @@ def start_ingest(
         replies.persist()
         try:
             failures.upsert(replies.where("error IS NOT NULL"))
-            last = _last_good_reply(replies, config, as_of, rules)
+            last = _last_good_reply(replies, config, run_date(as_of), rules)
             newer = newer_than_stored(last, table.read_unmerged(), ["indicator_id"], ["response_id"])
             # A reply without usable entries leaves one empty row, which remembers that it was applied.
             entries = F.inline_outer(kept_entries(F.col("entries")))

@@ -51,6 +51,10 @@ def test_observations_are_pruned_filtered_and_reduced_before_they_are_shuffled(p
     assert len(shuffle_keys(plan)) == 2 and plan.count("Window [") == 1
 
 
+def test_a_join_does_not_normalise_ids_twice(plan_of):
+    assert plan_of("five_year_decisions").count("upper(") == 1
+
+
 @pytest.mark.parametrize("name", ["five_year_decisions", "threshold_sweep", "category_rollup"])
 def test_scoring_reuses_the_partitioning_by_series(plan_of, name):
     for_observations, for_config, for_the_result = 2, 2, 1

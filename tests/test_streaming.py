@@ -77,15 +77,16 @@ def test_a_late_row_counts_once_in_its_month_despite_a_stop(store, land):
 
 
 def test_a_late_row_changes_the_decision_that_looks_back_to_it(spark, store, land):
-    def run(*rows):
+    def run(as_of, *rows):
         listings = config(spark, listing("A"), listing("B"))
-        start_decisions(land("observations", *rows), listings, store, FEBRUARY).awaitTermination()
-        return rows_of(store.read(relations.MONTHLY_DECISIONS), "month", "regime", "avg_risk_score")[-1]
+        start_decisions(land("observations", *rows), listings, store, as_of).awaitTermination()
+        return rows_of(store.read(relations.MONTHLY_DECISIONS), "month", "regime", "avg_risk_score")
 
-    assert run(*series("A", [100] * 13), *series("B", [100] * 13)) == (JANUARY, "NEUTRAL", 0)
+    assert run(FEBRUARY, *series("A", [100] * 13), *series("B", [100] * 13))[12:] == [(JANUARY, "NEUTRAL", 0)]
     with stopped_before_write(3):
-        run(("A", date(2023, 1, 20), 50.0))
-    assert run() == (JANUARY, "RISK_OFF", -1)
+        run(FEBRUARY, ("A", date(2023, 1, 20), 50.0))
+    three_years_on = date(2027, 1, 1)
+    assert run(three_years_on) == [(JANUARY, "RISK_OFF", -1)]
 
 
 def test_a_late_quote_can_open_a_bar_while_the_job_keeps_running(store, land):
