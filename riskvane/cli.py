@@ -25,6 +25,7 @@ from riskvane.streaming.jobs import JOB_INPUTS, start_job
 
 API_KEY_VARIABLE = "RISKVANE_API_KEY"
 _SHOWN_ROWS = 100
+_RULES_HELP = 'changes to the standard method as JSON, such as {"band": 5}'
 
 
 def _show(rows: DataFrame) -> None:
@@ -121,7 +122,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     query = all_queries()[args.name]
-    given = {"as_of": args.as_of, "store": args.store and Store(spark, args.store, prefix=args.prefix)}
+    store = args.store and Store(spark, args.store, prefix=args.prefix)
+    given = {"as_of": args.as_of, "store": store, "rules": args.rules}
     options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
@@ -132,6 +134,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(rows)
 
 
+def _rules(text: str) -> Rules:
+    return Rules(**json.loads(text))
+
+
 def _store_options(as_of: date | None) -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--store", required=True, help="shared folder that holds the tables")
@@ -139,12 +145,7 @@ def _store_options(as_of: date | None) -> argparse.ArgumentParser:
     options.add_argument("--observations", help="Parquet files to use as raw observations until the first ingest")
     options.add_argument("--prices", help="Parquet files to use as raw prices")
     options.add_argument("--as-of", type=date.fromisoformat, default=as_of, help="run date; today by default")
-    options.add_argument(
-        "--rules",
-        type=lambda text: Rules(**json.loads(text)),
-        default=DEFAULT_RULES,
-        help='changes to the standard method as JSON, such as {"band": 5}',
-    )
+    options.add_argument("--rules", type=_rules, default=DEFAULT_RULES, help=_RULES_HELP)
     return options
 
 
@@ -184,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("--as-of", type=date.fromisoformat, help="run date, if not the query's default")
+    query.add_argument("--rules", type=_rules, help=_RULES_HELP)
     query.add_argument("--store", help="shared folder in which to keep the tables that the query writes")
     query.add_argument("--prefix", default="", help="put before each layer's name in the catalog")
     query.add_argument("--output", help="new folder for the result; without it the first rows are shown")

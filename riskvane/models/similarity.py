@@ -99,8 +99,6 @@ def correlated_series_pairs(
     return (
         _tiled(_bucketed(paths, months - 1, bits, bands, seed), block_size)
         .groupBy(*_BUCKET, "low_block", "high_block")
-        .applyInArrow(
-            lambda tile: _pairs_in_tile(tile, threshold), "one string, other string, correlation double"
-        )
+        .applyInArrow(lambda tile: _pairs_in_tile(tile, threshold), "one string, other string, correlation double")
         .selectExpr("least(one, other) AS first_id", "greatest(one, other) AS second_id", "correlation")
     )

@@ -50,9 +50,7 @@ def _hodrick_prescott(values: np.ndarray, lengths: np.ndarray, stiffness: float)
     return values - cycle, cycle
 
 
-def trend_cycle_split(
-    means: DataFrame, stiffness: float = MONTHLY_STIFFNESS, min_months: int = 24
-) -> DataFrame:
+def trend_cycle_split(means: DataFrame, stiffness: float = MONTHLY_STIFFNESS, min_months: int = 24) -> DataFrame:
     """Split each series of at least `min_months` rows into a smooth `trend` and the `cycle` around it."""
     kernel = partial(_hodrick_prescott, stiffness=stiffness)
     return map_series(means, kernel, ["trend", "cycle"], min_months=max(min_months, 3))

@@ -18,9 +18,7 @@ _PRICE_COLUMNS = (f"{normalized('ticker')} AS ticker", "price_date", "close_pric
 # NaN is above zero in Spark but absent from Parquet statistics, so it has to be named for the scan.
 _USABLE_PRICE = "price_date IS NOT NULL AND (close_price > 0 OR isnan(close_price))"
 
-CLEAN_OBSERVATIONS_VIEW = (
-    f"SELECT {', '.join(_OBSERVATION_COLUMNS)} FROM {{source}} WHERE {_USABLE_OBSERVATION}"
-)
+CLEAN_OBSERVATIONS_VIEW = f"SELECT {', '.join(_OBSERVATION_COLUMNS)} FROM {{source}} WHERE {_USABLE_OBSERVATION}"
 CLEAN_PRICES_VIEW = f"SELECT {', '.join(_PRICE_COLUMNS)} FROM {{source}} WHERE {_USABLE_PRICE}"
 
 

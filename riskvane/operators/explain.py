@@ -26,9 +26,7 @@ def decision_drivers(scores: DataFrame, count: int = 5) -> DataFrame:
         .withColumn("adverse_change_pct", F.abs("yoy_change_pct"))
         .withColumn("position", F.row_number().over(furthest))
         .where(F.col("position") <= count)
-        .select(
-            "month", "category", "position", "indicator_id", "adverse_change_pct", "risk_score", "current_value"
-        )
+        .select("month", "category", "position", "indicator_id", "adverse_change_pct", "risk_score", "current_value")
     )
 
 

@@ -31,9 +31,7 @@ def latest_replies(replies: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
     )
 
 
-def extract_series(
-    config: DataFrame, responses: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def extract_series(config: DataFrame, responses: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per active config row with the `status` of its fetch and the entries fetched."""
     latest = latest_replies(parse_replies(responses), as_of, rules)
     status = F.when(F.isnotnull("response_id"), "ok").when(F.isnull("calls"), "no_reply").otherwise("failed")

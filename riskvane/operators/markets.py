@@ -133,9 +133,7 @@ def _known_on_each_day(measurements: DataFrame, days: DataFrame, series: list[st
     )
 
 
-def prices_with_known_indicators(
-    prices: DataFrame, measurements: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def prices_with_known_indicators(prices: DataFrame, measurements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every price the unemployment rate and credit spread that were known on its day.
 
     The as-of lookup is solved once per calendar day. That bounds the broadcast, and the prices

@@ -15,26 +15,29 @@ def exact_medians(counts: DataFrame, bins: int = 65_536) -> DataFrame:
     """The lower `median` of each series, from rows of `indicator_id`, `value` and `count`.
 
     No series is sorted or gathered. Each pass counts the values in `bins` equal ranges and keeps
-    the range that holds the middle rank, until that range holds one value. Two passes usually do.
+    the range that holds the middle rank. Once that range has no more than `bins` rows, each value
+    gets a bin of its own, which settles the median. That usually takes one or two passes.
     """
     value, low, high, rank = map(F.col, ("value", "low", "high", "rank"))
-    bounds = F.min(value).alias("low"), F.max(value).alias("high")
+    extent = F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("rows")
     # Halving first keeps the width of a range from overflowing.
     bin_number = F.floor(F.try_divide(value / 2 - low / 2, high / 2 - low / 2) * bins)
     ranks_before = F.sum("count").over(Window.partitionBy(_SERIES).orderBy(low)) - F.col("count")
 
-    ranges = materialize(counts.groupBy(_SERIES).agg(*bounds, F.expr("(sum(count) + 1) div 2 AS rank")))
-    while not ranges.where(low < high).isEmpty():
+    ranges = counts.groupBy(_SERIES).agg(*extent, F.expr("(sum(count) + 1) div 2 AS rank"))
+    while True:
         ranges = materialize(
             lookup_join(counts, ranges, _SERIES)
             .where(value.between(low, high))
-            .groupBy(*_SERIES, rank, bin_number, value == high)
-            .agg(*bounds, F.sum("count").alias("count"))
+            # Setting the greatest value apart ensures that every pass narrows the range.
+            .groupBy(*_SERIES, rank, F.when(F.col("rows") <= bins, value).otherwise(bin_number), value == high)
+            .agg(*extent, F.sum("count").alias("count"))
             .withColumn("rank", rank - ranks_before)
             .where(rank.between(1, F.col("count")))
-            .select(*_SERIES, low, high, rank)
+            .select(*_SERIES, low, high, "rows", rank)
         )
-    return ranges.select(*_SERIES, low.alias("median"))
+        if ranges.where(low < high).isEmpty():
+            return ranges.select(*_SERIES, low.alias("median"))
 
 
 def _with_medians_in_place(rows: DataFrame) -> DataFrame:

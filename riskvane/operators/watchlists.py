@@ -89,9 +89,7 @@ def pivotal_indicators(scores: DataFrame, members: DataFrame, rules: Rules = DEF
     A member's share is taken off the list's totals, so the work is linear in the size of a list.
     """
     shares = for_each_member(members, series_points(scores).drop("yoy_change_pct"))
-    totals = shares.groupBy(DECISION).agg(
-        F.sum("points").alias("total_points"), F.sum("weight").alias("total_weight")
-    )
+    totals = shares.groupBy(DECISION).agg(F.sum("points").alias("total_points"), F.sum("weight").alias("total_weight"))
     score = rounded_ratio(F.col("total_points"), F.col("total_weight"))
     without = rounded_ratio(F.expr("total_points - points"), F.expr("nullif(total_weight - weight, 0)"))
     return (

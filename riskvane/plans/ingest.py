@@ -34,9 +34,7 @@ def land_replies(
     return store.replace(relations.PROVIDER_RESPONSES, replies)
 
 
-def audit_replies(
-    store: Store, responses: DataFrame, as_of: date, *, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def audit_replies(store: Store, responses: DataFrame, as_of: date, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the load audit that `full_refresh` would write, without touching any observations."""
     extract = extract_series(store.read(relations.CONFIG_INDICATORS), responses, as_of, rules)
     return store.replace(relations.LOAD_AUDIT, load_audit(extract))

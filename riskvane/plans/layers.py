@@ -45,9 +45,7 @@ def publish_views(store: Store, as_of: date, *, rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def publish_scorecard(
-    store: Store, *, run_at: datetime | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def publish_scorecard(store: Store, *, run_at: datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Replace the gold table, from the published signals and the stored configuration."""
     signals, config = store.read(relations.MONTHLY_SIGNALS), store.read(relations.CONFIG_INDICATORS)
     scorecard = monthly_scorecard(weighted_scores(signals, config, rules), run_at, rules)

@@ -8,61 +8,78 @@ from riskvane.models import analogs
 from riskvane.operators import explain, vintages
 from riskvane.operators.scoring import risk_scores, weighted_scores, worst_scores
 from riskvane.queries.dataset import AS_OF, Dataset
+from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.sources.config_files import INDICATOR_LIST, accepted_rows, parse_lines
 
 
-def decision_drivers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def decision_drivers(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The five series per month and category that moved furthest in the risky direction."""
-    return explain.decision_drivers(Dataset(spark, data_dir).scores(as_of))
+    return explain.decision_drivers(Dataset(spark, data_dir).scores(as_of, rules))
 
 
-def decision_lineage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def decision_lineage(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The audit trail of each decision: how many rows, from which sources and loads."""
     data = Dataset(spark, data_dir)
-    return explain.decision_lineage(data.measurements(), data.table("config_indicators"), as_of)
+    return explain.decision_lineage(data.measurements(), data.table("config_indicators"), as_of, rules)
 
 
-def decision_caveats(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def decision_caveats(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How far each decision rests on missing or misleading yearly changes, and its regime without them."""
     data = Dataset(spark, data_dir)
-    return explain.decision_caveats(data.means(), data.table("config_indicators"), as_of)
+    return explain.decision_caveats(data.means(), data.table("config_indicators"), as_of, rules)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The decisions under three lags and five bands, against the standard ones."""
-    return explain.threshold_sweep(Dataset(spark, data_dir).scores(as_of))
+    return explain.threshold_sweep(Dataset(spark, data_dir).scores(as_of, rules), rules=rules)
 
 
-def config_change_impact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def config_change_impact(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How the next edition of the indicator list would change past decisions."""
     data = Dataset(spark, data_dir)
     edited = accepted_rows(parse_lines(data.table("config_lines"), INDICATOR_LIST), INDICATOR_LIST)
-    return explain.config_change_impact(data.signals(as_of), data.table("config_indicators"), edited)
+    return explain.config_change_impact(data.signals(as_of, rules), data.table("config_indicators"), edited, rules)
 
 
-def point_in_time_decisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def point_in_time_decisions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each decision as three successive monthly runs saw it, and whether later data overturned it."""
     data = Dataset(spark, data_dir)
-    return vintages.point_in_time_decisions(data.measurements(), data.table("config_indicators"), as_of)
+    return vintages.point_in_time_decisions(data.measurements(), data.table("config_indicators"), as_of, rules=rules)
 
 
-def category_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def category_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Level and breadth of risk by category, per month, quarter, year and overall."""
-    return explain.category_rollup(Dataset(spark, data_dir).scores(as_of))
+    return explain.category_rollup(Dataset(spark, data_dir).scores(as_of, rules))
 
 
-def score_transitions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def score_transitions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per category, the chance of moving from one score to another within a month."""
-    return explain.score_transitions(Dataset(spark, data_dir).scores(as_of))
+    return explain.score_transitions(Dataset(spark, data_dir).scores(as_of, rules))
 
 
-def approx_change_quantiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def approx_change_quantiles(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The spread of yearly changes per month and category, to judge whether the bands fit."""
     data = Dataset(spark, data_dir)
-    return explain.approx_change_quantiles(risk_scores(data.signals(as_of), data.table("config_indicators")))
+    scores = risk_scores(data.signals(as_of, rules), data.table("config_indicators"), rules)
+    return explain.approx_change_quantiles(scores)
 
 
-def analog_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def analog_months(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each month, the three earlier months whose scores were most alike."""
     data = Dataset(spark, data_dir)
-    return analogs.analog_months(worst_scores(weighted_scores(data.history(), data.table("config_indicators"))))
+    scores = weighted_scores(data.history(), data.table("config_indicators"), rules)
+    return analogs.analog_months(worst_scores(scores))

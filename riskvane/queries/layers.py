@@ -1,5 +1,6 @@
 """The models from raw observations to monthly decisions."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskvane.operators import decisions, scoring, signals
 from riskvane.plans import layers
 from riskvane.queries.dataset import AS_OF, Dataset
-from riskvane.rules import Rules
+from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage.relations import CONFIG_INDICATORS, MARKET_PRICES, MONTHLY_DECISIONS, OBSERVATIONS
 from riskvane.storage.store import Store
 
@@ -23,10 +24,10 @@ def clean_prices(spark: SparkSession, data_dir: str, store: Store | None = None)
 
 
 def monthly_signals(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The silver view: three years of monthly means with their changes and a rolling mean."""
-    view = layers.publish_views(Dataset(spark, data_dir).open(store, OBSERVATIONS), as_of)
+    view = layers.publish_views(Dataset(spark, data_dir).open(store, OBSERVATIONS), as_of, rules=rules)
     return view.orderBy("indicator_id", "month")
 
 
@@ -35,47 +36,49 @@ def monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.monthly_history(Dataset(spark, data_dir).means())
 
 
-def risk_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def risk_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The monthly score, from -2 to +1, of every active config row."""
     data = Dataset(spark, data_dir)
-    return scoring.risk_scores(data.signals(as_of), data.table("config_indicators"))
+    return scoring.risk_scores(data.signals(as_of, rules), data.table("config_indicators"), rules)
 
 
 def monthly_scorecard(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The gold table: mean score, category scores and headline figures, newest month first."""
     store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
-    layers.publish_views(store, as_of)
-    return decisions.newest_first(layers.publish_scorecard(store))
+    layers.publish_views(store, as_of, rules=rules)
+    return decisions.newest_first(layers.publish_scorecard(store, rules=rules))
 
 
 def monthly_decisions(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The decisions table: regime, confidence and rationale, newest month first."""
     store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
-    return decisions.newest_first(layers.publish_layers(store, as_of))
+    return decisions.newest_first(layers.publish_layers(store, as_of, rules=rules))
 
 
 def latest_decisions(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The three newest rows of the stored decisions table."""
     store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
-    layers.publish_layers(store, as_of)
+    layers.publish_layers(store, as_of, rules=rules)
     return decisions.latest_decisions(store.read(MONTHLY_DECISIONS))
 
 
-def five_year_decisions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def five_year_decisions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The decisions backfilled to five years, by lifting the three-year limit on the signals."""
-    return decisions.newest_first(Dataset(spark, data_dir).decisions(as_of, Rules(signal_months=None)))
+    return decisions.newest_first(Dataset(spark, data_dir).decisions(as_of, replace(rules, signal_months=None)))
 
 
 def publish_layers(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish all five models, and describe each as a reader finds it under its name."""
     store = Dataset(spark, data_dir).open(store, OBSERVATIONS, MARKET_PRICES, CONFIG_INDICATORS)
-    layers.publish_layers(store, as_of)
+    layers.publish_layers(store, as_of, rules=rules)
     return layers.describe_layers(store)

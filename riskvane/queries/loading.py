@@ -10,6 +10,7 @@ from riskvane.operators.clean import measurements
 from riskvane.operators.decisions import newest_first
 from riskvane.plans import build, config, ingest, layers
 from riskvane.queries.dataset import AS_OF, REFRESH_AS_OF, Dataset
+from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.sources.config_files import INDICATOR_LIST, TICKER_LIST, parse_lines, rejected_lines
 from riskvane.storage.relations import CONFIG_INDICATORS, MONTHLY_DECISIONS, OBSERVATIONS
 from riskvane.storage.scratch import materialize
@@ -40,27 +41,38 @@ def rejected_config_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_full_refresh(
-    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, store: Store | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REFRESH_AS_OF,
+    store: Store | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The raw observations after they are reloaded from the provider's replies."""
     data = Dataset(spark, data_dir)
     store = data.open(store, CONFIG_INDICATORS, OBSERVATIONS)
-    return ingest.full_refresh(store, data.table("provider_responses"), as_of)
+    return ingest.full_refresh(store, data.table("provider_responses"), as_of, rules=rules)
 
 
 def ingest_audit(
-    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, store: Store | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REFRESH_AS_OF,
+    store: Store | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """For each active series, whether its fetch worked and how many observations it gave."""
     data = Dataset(spark, data_dir)
-    return ingest.audit_replies(data.open(store, CONFIG_INDICATORS), data.table("provider_responses"), as_of)
+    store = data.open(store, CONFIG_INDICATORS)
+    return ingest.audit_replies(store, data.table("provider_responses"), as_of, rules=rules)
 
 
-def refresh_diff(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF) -> DataFrame:
+def refresh_diff(
+    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """A dry run of the full refresh: the dates that each series would lose, gain and change."""
     data = Dataset(spark, data_dir)
     fetched = materialize(
-        extract.extract_series(data.table("config_indicators"), data.table("provider_responses"), as_of)
+        extract.extract_series(data.table("config_indicators"), data.table("provider_responses"), as_of, rules)
     )
     old = data.measurements()
     new = measurements(extract.extracted_observations(fetched)) if extract.any_fetched(fetched) else old
@@ -68,12 +80,16 @@ def refresh_diff(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF
 
 
 def initial_build(
-    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, store: Store | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REFRESH_AS_OF,
+    store: Store | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The decisions of a store that is built from nothing but CSV lines and provider replies."""
     data = Dataset(spark, data_dir)
     lines, responses = data.table("config_lines"), data.table("provider_responses")
-    return newest_first(build.initial_build(data.open(store), lines, responses, as_of).decisions)
+    return newest_first(build.initial_build(data.open(store), lines, responses, as_of, rules=rules).decisions)
 
 
 def monthly_update(
@@ -82,10 +98,11 @@ def monthly_update(
     as_of: date = REFRESH_AS_OF,
     published_as_of: date = AS_OF,
     store: Store | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish the stored observations, update them from the replies, and show how the decisions moved."""
     data = Dataset(spark, data_dir)
     store = data.open(store, CONFIG_INDICATORS, OBSERVATIONS)
     if not store.has(MONTHLY_DECISIONS):
-        layers.publish_layers(store, published_as_of)
-    return build.monthly_update(store, data.table("provider_responses"), as_of)
+        layers.publish_layers(store, published_as_of, rules=rules)
+    return build.monthly_update(store, data.table("provider_responses"), as_of, rules=rules)

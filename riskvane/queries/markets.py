@@ -8,6 +8,7 @@ from riskvane.models import regression
 from riskvane.operators import markets
 from riskvane.operators.clean import finite_prices
 from riskvane.queries.dataset import AS_OF, Dataset
+from riskvane.rules import DEFAULT_RULES, Rules
 
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +16,12 @@ def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).returns()
 
 
-def returns_by_regime(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def returns_by_regime(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """How each asset class did in the month after each regime call."""
     data = Dataset(spark, data_dir)
-    return markets.returns_by_regime(data.returns(), data.table("config_tickers"), data.decisions(as_of))
+    return markets.returns_by_regime(data.returns(), data.table("config_tickers"), data.decisions(as_of, rules))
 
 
 def ticker_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +29,11 @@ def ticker_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.ticker_risk(Dataset(spark, data_dir).returns())
 
 
-def prices_with_known_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def prices_with_known_indicators(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every price with the unemployment rate and credit spread known on its day, without hindsight."""
     data = Dataset(spark, data_dir)
-    return markets.prices_with_known_indicators(finite_prices(data.table("market_prices")), data.measurements())
+    prices = finite_prices(data.table("market_prices"))
+    return markets.prices_with_known_indicators(prices, data.measurements(), rules)
 
 
 def indicator_asset_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +42,7 @@ def indicator_asset_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     return markets.indicator_asset_correlation(data.history(), data.returns(), data.table("config_tickers"))
 
 
-def ticker_indicator_betas(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_indicator_betas(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each ticker's sensitivity to unemployment, consumer prices and the credit spread."""
     data = Dataset(spark, data_dir)
-    return regression.ticker_indicator_betas(data.returns(), data.history())
+    return regression.ticker_indicator_betas(data.returns(), data.history(), rules=rules)

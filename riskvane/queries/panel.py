@@ -7,19 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from riskvane.models import clusters, early_warning, factor, nowcast, similarity
 from riskvane.operators import mirrors, series_statistics
 from riskvane.queries.dataset import AS_OF, Dataset
-from riskvane.rules import DEFAULT_RULES
+from riskvane.rules import DEFAULT_RULES, Rules
 
 
-def lead_lag_screen(
-    spark: SparkSession, data_dir: str, target_id: str = DEFAULT_RULES.unemployment_id
-) -> DataFrame:
+def lead_lag_screen(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How well each series' yearly change foretells that of unemployment, up to a year ahead."""
-    return series_statistics.lead_lag_screen(Dataset(spark, data_dir).history(), target_id)
+    return series_statistics.lead_lag_screen(Dataset(spark, data_dir).history(), rules.unemployment_id)
 
 
-def correlated_series_pairs(
-    spark: SparkSession, data_dir: str, first_month: date = date(2021, 12, 1)
-) -> DataFrame:
+def correlated_series_pairs(spark: SparkSession, data_dir: str, first_month: date = date(2021, 12, 1)) -> DataFrame:
     """Pairs of series whose next 36 monthly moves are almost the same, and so count one signal twice."""
     return similarity.correlated_series_pairs(Dataset(spark, data_dir).measurements(), first_month)
 

@@ -9,17 +9,17 @@ from riskvane.operators.clean import clean_prices
 from riskvane.plans.layers import publish_layers
 from riskvane.plans.quality import check_layers
 from riskvane.queries.dataset import AS_OF, Dataset
-from riskvane.rules import CATEGORIES, INTERPRETATIONS, PROVIDER_SOURCE
+from riskvane.rules import CATEGORIES, DEFAULT_RULES, INTERPRETATIONS, PROVIDER_SOURCE, Rules
 from riskvane.storage.relations import CONFIG_INDICATORS, OBSERVATIONS
 from riskvane.storage.store import Store
 
 
 def quality_report(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The outcome of the twelve standing checks on the published layers."""
     store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
-    publish_layers(store, as_of)
+    publish_layers(store, as_of, rules=rules)
     return check_layers(store).report
 
 

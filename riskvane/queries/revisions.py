@@ -14,6 +14,7 @@ from riskvane.plans.revisions import (
     store_observation_versions,
 )
 from riskvane.queries.dataset import AS_OF, Dataset
+from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage.store import Store
 
 YEARLY_BATCHES = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
@@ -32,11 +33,11 @@ def merge_revisions(
 
 
 def incremental_signals(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The stored signals after two batches of revisions: those received before `as_of`, and the rest."""
     data = Dataset(spark, data_dir)
-    table = RevisedSignals(data.open(store), as_of)
+    table = RevisedSignals(data.open(store), as_of, rules)
     table.initialize(data.table("observations"))
     for batch in split_by_arrival(data.table("revisions"), [datetime.combine(as_of, time(), UTC)]):
         table.apply(batch)

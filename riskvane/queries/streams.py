@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskvane.operators.decisions import newest_first
 from riskvane.queries.dataset import AS_OF, REFRESH_AS_OF, Dataset
+from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage import relations
 from riskvane.storage.store import Store
 from riskvane.streaming import observations, prices, replies, revisions
 
 
 def stream_ingest_responses(
-    spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS_OF, store: Store | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REFRESH_AS_OF,
+    store: Store | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The observations after replies are ingested as they land; failed series keep their history."""
     data = Dataset(spark, data_dir)
     store, config, stored = data.open(store), data.table("config_indicators"), data.table("observations")
-    replies.start_ingest(data.stream("provider_responses", store), config, stored, store, as_of).awaitTermination()
+    landing = data.stream("provider_responses", store)
+    replies.start_ingest(landing, config, stored, store, as_of, rules=rules).awaitTermination()
     return replies.live_observations(store)
 
 
@@ -39,12 +45,13 @@ def stream_monthly_means(spark: SparkSession, data_dir: str, store: Store | None
 
 
 def stream_decisions(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The decisions, brought up to date after every batch of observations."""
     data = Dataset(spark, data_dir)
     store, config = data.open(store), data.table("config_indicators")
-    observations.start_decisions(data.stream("observations", store), config, store, as_of).awaitTermination()
+    landing = data.stream("observations", store)
+    observations.start_decisions(landing, config, store, as_of, rules=rules).awaitTermination()
     return newest_first(store.read(relations.MONTHLY_DECISIONS))
 
 

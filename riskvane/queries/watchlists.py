@@ -8,47 +8,50 @@ from riskvane.models import hidden_regimes
 from riskvane.operators import memo, watchlists
 from riskvane.plans.watchlists import publish_watchlist_decisions, raise_regime_alerts
 from riskvane.queries.dataset import AS_OF, Dataset
+from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage.relations import CONFIG_INDICATORS, OBSERVATIONS, REGIME_ALERTS
 from riskvane.storage.store import Store
 
 
 def watchlist_decisions(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The stored monthly regime and confidence of every watchlist."""
     data = Dataset(spark, data_dir)
     store = data.open(store, OBSERVATIONS, CONFIG_INDICATORS)
-    return publish_watchlist_decisions(store, data.table("watchlist_members"), as_of)
+    return publish_watchlist_decisions(store, data.table("watchlist_members"), as_of, rules=rules)
 
 
 def regime_change_alerts(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The alerts table: one row for each time that a watchlist's regime changed."""
     data = Dataset(spark, data_dir)
     store = data.open(store, OBSERVATIONS, CONFIG_INDICATORS)
-    publish_watchlist_decisions(store, data.table("watchlist_members"), as_of)
+    publish_watchlist_decisions(store, data.table("watchlist_members"), as_of, rules=rules)
     raise_regime_alerts(store)
     return store.read(REGIME_ALERTS)
 
 
-def regime_spells(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def regime_spells(spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each unbroken stretch of one regime in each watchlist, and what followed it."""
     data = Dataset(spark, data_dir)
-    decisions = watchlists.watchlist_decisions(data.scores(as_of), data.table("watchlist_members"))
+    decisions = watchlists.watchlist_decisions(data.scores(as_of, rules), data.table("watchlist_members"), rules)
     return watchlists.regime_spells(decisions)
 
 
-def pivotal_indicators(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def pivotal_indicators(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Fragile decisions: the members without which a watchlist would be in another regime."""
     data = Dataset(spark, data_dir)
-    return watchlists.pivotal_indicators(data.scores(as_of), data.table("watchlist_members"))
+    return watchlists.pivotal_indicators(data.scores(as_of, rules), data.table("watchlist_members"), rules)
 
 
-def monthly_memo(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_memo(spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """A written memo per watchlist and month: the regime, what weighs most, and what changed."""
     data = Dataset(spark, data_dir)
-    return memo.monthly_memos(data.scores(as_of), data.table("watchlist_members"))
+    return memo.monthly_memos(data.scores(as_of, rules), data.table("watchlist_members"), rules)
 
 
 def latent_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

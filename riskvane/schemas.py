@@ -8,9 +8,7 @@ CONFIG_INDICATORS = (
 )
 CONFIG_TICKERS = "ticker string, asset_name string, asset_class string, is_active boolean"
 CONFIG_LINES = "file_name string, file_kind string, line_no int, line_text string"
-PROVIDER_RESPONSES = (
-    "response_id bigint, fred_series_id string, requested_at timestamp, http_status int, body string"
-)
+PROVIDER_RESPONSES = "response_id bigint, fred_series_id string, requested_at timestamp, http_status int, body string"
 REVISIONS = (
     "revision_id bigint, indicator_id string, observation_date date, value double, "
     "released_at timestamp, received_at timestamp"

@@ -31,9 +31,7 @@ class HttpProvider:
     timeout_seconds: float = 30.0
 
     def __call__(self, series: str, start: date, end: date) -> tuple[int | None, str | None]:
-        url = self.url.format(
-            series=quote(series, safe=""), start=start, end=end, api_key=quote(self.api_key, safe="")
-        )
+        url = self.url.format(series=quote(series, safe=""), start=start, end=end, api_key=quote(self.api_key, safe=""))
         try:
             with urlopen(url, timeout=self.timeout_seconds) as reply:
                 return reply.status, reply.read().decode(errors="replace")

@@ -156,9 +156,7 @@ LIVE_PRICE_BARS = Relation(
     "close_price double, quote_count bigint",
     key=("ticker", "month"),
 )
-LAST_REVISIONS = Relation(
-    "bronze", "last_revisions", schemas.REVISIONS, key=("indicator_id", "observation_date")
-)
+LAST_REVISIONS = Relation("bronze", "last_revisions", schemas.REVISIONS, key=("indicator_id", "observation_date"))
 CURRENT_VALUES = Relation(
     "silver",
     "current_values",

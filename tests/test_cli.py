@@ -1,6 +1,7 @@
 """The command line, from CSV files to the latest decisions."""
 
 import itertools
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from riskvane.storage.store import Store
 from riskvane.streaming.replies import live_observations
 from tests.support import arrow_table, month, reply, reply_body
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
 PREFIXES = (f"cli{number}_" for number in itertools.count())
 
 
@@ -34,9 +36,12 @@ def lists(tmp_path):
     return "--indicators", indicators, "--tickers", tickers
 
 
+def monthly_body(values):
+    return reply_body(*((month(2023, n).isoformat(), str(value)) for n, value in enumerate(values, 1)))
+
+
 def replies_file(path, values):
-    entries = [(month(2023, n).isoformat(), str(value)) for n, value in enumerate(values, 1)]
-    pq.write_table(arrow_table(schemas.PROVIDER_RESPONSES, [reply(1, "C1", reply_body(*entries))]), path)
+    pq.write_table(arrow_table(schemas.PROVIDER_RESPONSES, [reply(1, "C1", monthly_body(values))]), path)
     return path
 
 
@@ -61,6 +66,18 @@ def test_build_then_update(run, lists, tmp_path):
     assert (shown.count("added"), shown.count("restated"), shown.count("same")) == (1, 1, 12)
 
 
+def test_the_example_lists_and_rules_give_a_full_rationale(run, tmp_path):
+    last_values = {"UNRATE": 120, "T10Y2Y": 80, "CPIAUCSL": 105, "BAMLH0A0HYM2": 95}
+    replies = [reply(1, name, monthly_body([100] * 12 + [last])) for name, last in last_values.items()]
+    pq.write_table(arrow_table(schemas.PROVIDER_RESPONSES, replies), tmp_path / "replies.parquet")
+    lists = "--indicators", EXAMPLES / "indicators.csv", "--tickers", EXAMPLES / "tickers.csv"
+    rules = (EXAMPLES / "rules.json").read_text()
+    status, shown = run("build", *lists, "--rules", rules, "--replies", tmp_path / "replies.parquet")
+
+    assert status == 0
+    assert "-1.25 | Growth: -2.00 | Inflation: -1.00 | Credit: 0.00 | Unemployment: 120.00%" in shown
+
+
 def test_a_streaming_job_picks_up_new_files_on_each_call(spark, run, lists, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
