@@ -28,7 +28,8 @@ def _known_paths(measurements: DataFrame, first_run: int, last_run: int) -> Data
     A path ends with the month itself and holds null where nothing was known.
     """
     depth = _PAST_MOVES + 1
-    recent = measurements.where(month_number("observation_date").between(first_run - depth, last_run))
+    start, end = month_from_number(F.lit(first_run - depth)), F.last_day(month_from_number(F.lit(last_run)))
+    recent = measurements.where(F.col("observation_date").between(start, end))
     known_from = F.greatest(first_run_after("loaded_at", run_day=1) - 1, F.lit(first_run))
     vintages = month_vintages(arrival_totals(recent, F.least(known_from, F.lit(last_run + 1))))
 

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskvane.functions.dates import run_timestamp
@@ -32,35 +32,33 @@ def latest_replies(replies: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
 
 
 def extract_series(config: DataFrame, responses: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per active config row with the `status` of its fetch and the entries fetched."""
-    latest = latest_replies(parse_replies(responses), as_of, rules)
-    status = F.when(F.isnotnull("response_id"), "ok").when(F.isnull("calls"), "no_reply").otherwise("failed")
-    return salted_join(active_series(config), latest, ["fred_series_id"], "left").withColumn("status", status)
-
-
-def any_fetched(extract: DataFrame) -> bool:
-    """Whether at least one series has a good reply, even an empty one."""
-    return not extract.where("status = 'ok'").isEmpty()
+    """One row per active config row: the `entries` fetched for it, and the columns of the load audit.
 
+    `fetched` counts the entries, and `kept` those that have a value.
+    """
+    latest = latest_replies(parse_replies(responses), as_of, rules)
+    answered = F.isnotnull("response_id")
 
-def load_audit(extract: DataFrame) -> DataFrame:
-    """How each series' fetch went, and how many observations were fetched and kept."""
-
-    def length(entries):
-        return F.coalesce(F.array_size(entries), F.lit(0)).cast("long")
+    def or_zero(count: Column) -> Column:
+        return F.coalesce(count, F.lit(0)).cast("long")
 
-    error = F.when(F.col("status") != "ok", F.coalesce("last_error", F.lit("no reply landed")))
-    return extract.select(
+    return salted_join(active_series(config), latest, ["fred_series_id"], "left").select(
         "indicator_id",
         "fred_series_id",
-        "status",
-        F.coalesce("calls", F.lit(0)).alias("calls"),
-        length(F.col("entries")).alias("fetched"),
-        length(kept_entries(F.col("entries"))).alias("kept"),
-        error.alias("error"),
+        F.when(answered, "ok").when(F.isnull("calls"), "no_reply").otherwise("failed").alias("status"),
+        or_zero(F.col("calls")).alias("calls"),
+        or_zero(F.array_size("entries")).alias("fetched"),
+        or_zero(F.array_size(kept_entries(F.col("entries")))).alias("kept"),
+        F.when(~answered, F.coalesce("last_error", F.lit("no reply landed"))).alias("error"),
+        "entries",
     )
 
 
+def any_fetched(extract: DataFrame) -> bool:
+    """Whether at least one series has a good reply, even an empty one."""
+    return not extract.where("status = 'ok'").isEmpty()
+
+
 def extracted_observations(extract: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """The fetched entries that have a value, as raw observations under the config's own ids."""
     return extract.select(

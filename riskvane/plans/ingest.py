@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskvane.operators.extract import active_series, extract_series, extracted_observations, load_audit
+from riskvane.operators.extract import active_series, extract_series, extracted_observations
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.sources.provider import Provider, RetryPolicy, fetch_replies
 from riskvane.sources.replies import fetch_window
@@ -37,7 +37,7 @@ def land_replies(
 def audit_replies(store: Store, responses: DataFrame, as_of: date, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write the load audit that `full_refresh` would write, without touching any observations."""
     extract = extract_series(store.read(relations.CONFIG_INDICATORS), responses, as_of, rules)
-    return store.replace(relations.LOAD_AUDIT, load_audit(extract))
+    return store.replace(relations.LOAD_AUDIT, extract)
 
 
 def full_refresh(
@@ -56,7 +56,7 @@ def full_refresh(
     """
     config = store.read(relations.CONFIG_INDICATORS)
     extract = materialize(extract_series(config, responses, as_of, rules))
-    audit = store.replace(relations.LOAD_AUDIT, load_audit(extract))
+    audit = store.replace(relations.LOAD_AUDIT, extract)
     listed, fetched = audit.agg(F.count("*"), F.count_if(F.col("status") == "ok")).first()
     if fetched < listed:
         log.warning(

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskvane.storage import files
 
+# What a folder holds: the whole table, one batch of changes, or all changes since the last snapshot.
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
-_FOLDER_NAME = re.compile(rf"\d{{10}}-({SNAPSHOT}|{CHANGES})")
+FOLDED = "folded"
+_FOLDER_NAME = re.compile(rf"\d{{10}}-({SNAPSHOT}|{CHANGES}|{FOLDED})")
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -31,28 +33,30 @@ class Commits:
         return int(names[-1].partition("-")[0]) + 1 if names else 1
 
     def write(self, rows: DataFrame, kind: str, **options: int | str) -> str:
-        """Commit the rows as a whole `SNAPSHOT` or as `CHANGES`, and return their folder."""
+        """Commit the rows as a folder of that kind, and return its path."""
         folder = f"{self.path}/{self.next_number():010d}-{kind}"
         rows.write.options(**options).option(_WRITE_SUCCESS_MARKER, "true").parquet(folder)
         return folder
 
     def current(self) -> tuple[str | None, list[str]]:
-        """The newest finished snapshot, if any, and the finished changes that follow it."""
-        changes = []
+        """The newest finished snapshot, if any, and the folders that hold the changes since, newest first."""
+        changes, complete = [], False
         for name in reversed(self._names()):
-            folder = f"{self.path}/{name}"
-            if not files.exists(self.spark, f"{folder}/_SUCCESS"):
+            folder, is_snapshot = f"{self.path}/{name}", name.endswith(SNAPSHOT)
+            if (complete and not is_snapshot) or not files.exists(self.spark, f"{folder}/_SUCCESS"):
                 continue
-            if name.endswith(SNAPSHOT):
+            if is_snapshot:
                 return folder, changes
             changes.append(folder)
+            complete = name.endswith(FOLDED)
         return None, changes
 
     def superseded(self) -> list[str]:
-        """The folders before the newest snapshot, which a retention policy may expire."""
-        snapshot, _ = self.current()
-        folders = [f"{self.path}/{name}" for name in self._names()]
-        return folders[: folders.index(snapshot)] if snapshot else []
+        """The earlier folders that the table no longer needs, which a retention policy may expire."""
+        snapshot, changes = self.current()
+        needed = {snapshot or "", *changes}
+        folders = (f"{self.path}/{name}" for name in self._names())
+        return [folder for folder in folders if folder not in needed and folder < max(needed)]
 
     def _names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]

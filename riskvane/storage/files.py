@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a new folder that lasts until the application ends."""
     file_system, hadoop_path = _resolve(spark, folder)

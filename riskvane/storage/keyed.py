@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskvane.operators.joins import lookup_join
-from riskvane.storage.commits import CHANGES, SNAPSHOT, Commits
+from riskvane.storage import files
+from riskvane.storage.commits import CHANGES, FOLDED, SNAPSHOT, Commits
 from riskvane.storage.relations import Relation
 
+# A snapshot is rewritten only once the changes have grown to this share of its size.
+_REWRITE_SHARE = 0.1
+
 
 class KeyedTable:
     """A snapshot plus the upserts since, merged when read.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Repeating
-    one changes nothing, which makes it safe to replay a batch after a stop. Every `compact_after`
-    upserts are folded into a new snapshot to keep reads cheap.
+    one changes nothing, which makes it safe to replay a batch after a stop. After `compact_after`
+    upserts the table is compacted, to keep reads cheap.
     """
 
     def __init__(self, commits: Commits, relation: Relation, compact_after: int):
@@ -46,23 +50,27 @@ class KeyedTable:
         return self._live_rows(self._scan_changes([folder]))
 
     def compact(self) -> None:
-        """Fold all upserts into a new snapshot."""
-        self._commits.write(self.read(), SNAPSHOT)
+        """Fold the upserts into one folder or, if they have grown large, into a new snapshot."""
+        spark = self._commits.spark
+        snapshot, folders = self._commits.current()
+        if not folders:
+            return
+        changed_bytes = sum(files.size(spark, folder) for folder in folders)
+        if snapshot and changed_bytes < _REWRITE_SHARE * files.size(spark, snapshot):
+            self._commits.write(self._newest_changes(folders), FOLDED)
+        else:
+            self._commits.write(self.read(), SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
         snapshot, folders = self._commits.current()
         if not folders:
             return self._scan([snapshot] if snapshot else [])
-
-        changes = newest = self._scan_changes(folders)
-        if len(folders) > 1:
-            last_commit = F.max("_commit").over(Window.partitionBy(self.key))
-            newest = changes.withColumn("_last", last_commit).where("_commit = _last")
+        changed = self._live_rows(self._newest_changes(folders))
         if not snapshot:
-            return self._live_rows(newest)
-        unchanged = lookup_join(self._scan([snapshot]), changes.select(self.key).distinct(), self.key, "left_anti")
-        return self._live_rows(newest).unionByName(unchanged)
+            return changed
+        changed_keys = self._scan(folders).select(self.key).distinct()
+        return changed.unionByName(lookup_join(self._scan([snapshot]), changed_keys, self.key, "left_anti"))
 
     def read_unmerged(self) -> DataFrame:
         """The current rows along with some that were replaced. Cheaper to read, and enough for a maximum."""
@@ -77,5 +85,12 @@ class KeyedTable:
         schema = f"{self._relation.schema}, _deleted boolean, _commit bigint"
         return self._commits.spark.read.schema(schema).parquet(*folders)
 
+    def _newest_changes(self, folders: list[str]) -> DataFrame:
+        changes = self._scan_changes(folders)
+        if len(folders) == 1:
+            return changes
+        last_commit = F.max("_commit").over(Window.partitionBy(self.key))
+        return changes.withColumn("_last", last_commit).where("_commit = _last").drop("_last")
+
     def _live_rows(self, changes: DataFrame) -> DataFrame:
         return changes.where("NOT _deleted").select(self._relation.columns)

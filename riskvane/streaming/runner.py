@@ -15,8 +15,12 @@ _LEAST_ROWS_PER_FILE = 25_000
 
 
 def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that land in a folder, with the schema of the named input table."""
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Stream the Parquet files that land in a folder, with the schema of the named input table.
+
+    By default Spark would skip a file that lands with a modification time more than a week behind.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
 
 
 def _rows_per_file(table: DataFrame, batches: int) -> int:

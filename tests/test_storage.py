@@ -84,6 +84,20 @@ def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, rows, compact_af
     assert len(store.commits(KEYED).current()[1]) == 3 % compact_after
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, rows):
+    store = Store(spark, str(tmp_path), compact_after=2)
+    table, commits = store.keyed(KEYED), store.commits(KEYED)
+    table.initialize(spark.range(50_000).selectExpr("string(id) AS name", "int(id) AS amount"))
+    snapshot, _ = commits.current()
+    table.upsert(rows(("1", -1)), clear=rows(("0",)))
+    table.upsert(rows(("1", -2), ("2", -3)))
+    table.upsert(rows(("2", -4)))
+
+    assert rows_of(table.read().where("amount < 4")) == [("1", -2), ("2", -4), ("3", 3)]
+    assert commits.current()[0] == snapshot and len(commits.current()[1]) == 1
+    assert len(commits.superseded()) == 4
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark, rows):
     kept = scratch.materialize(rows(("a", 1)))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

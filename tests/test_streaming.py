@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, with late, repeated and reordered input."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -64,6 +65,17 @@ def test_cleaning_resumes_without_losing_or_doubling_rows(store, land):
     assert rows_of(read_appended(store, relations.REJECTED_OBSERVATIONS), "reason") == [("missing date",)]
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(store, land, tmp_path):
+    sizes = []
+    for _ in range(2):
+        rows = land("observations", ("A", JANUARY, 1.0))
+        if sizes:
+            os.utime(tmp_path / "1.parquet", (0, 0))
+        start(rows, store, "count", lambda batch: sizes.append(batch.count()), every=None).awaitTermination()
+
+    assert sizes == [1, 1]
+
+
 def test_a_late_row_counts_once_in_its_month_despite_a_stop(store, land):
     def run(*rows):
         start_monthly_means(land("observations", *rows), store).awaitTermination()
