@@ -22,6 +22,7 @@ from riskvane.sources.tables import read_feeds
 from riskvane.storage import relations
 from riskvane.storage.store import Store
 from riskvane.streaming.jobs import JOB_INPUTS, start_job
+from riskvane.streaming.runner import await_all
 
 API_KEY_VARIABLE = "RISKVANE_API_KEY"
 _SHOWN_ROWS = 100
@@ -115,8 +116,7 @@ def _watchlists(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in a folder."""
-    for query in start_job(args.job, args.input, _store(spark, args), args.as_of, every=args.every, rules=args.rules):
-        query.awaitTermination()
+    await_all(start_job(args.job, args.input, _store(spark, args), args.as_of, every=args.every, rules=args.rules))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

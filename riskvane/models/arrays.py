@@ -38,6 +38,15 @@ def standardize(values: np.ndarray, filled: np.ndarray | bool = True) -> np.ndar
     return centred / centred.std(axis=1, where=filled, keepdims=True)
 
 
+def _gather_months(monthly: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per key with its months and values, oldest first, in the array `points`.
+
+    The rows are brought together first: collecting them before the shuffle would reduce nothing.
+    """
+    points = F.sort_array(F.collect_list(F.struct("month", value)))
+    return monthly.repartition(key).groupBy(key).agg(points.alias("points"))
+
+
 def _run_kernel(kernel: Kernel, series: pa.ListArray, outputs: Sequence[str]) -> pa.ListArray:
     lengths = series.value_lengths().to_numpy()
     values = series.flatten().to_numpy()
@@ -77,12 +86,11 @@ def map_series(
         return _run_kernel(kernel, series, outputs)
 
     return (
-        monthly.groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("month", value))).alias("given"))
-        .where(F.size("given") >= min_months)
-        .withColumn("fitted", fitted(F.col("given")[value]))
-        .select(key, F.inline_outer(F.arrays_zip("given", "fitted")))
-        .select(key, "given.*", "fitted.*")
+        _gather_months(monthly, key, value)
+        .where(F.size("points") >= min_months)
+        .withColumn("fitted", fitted(F.col("points")[value]))
+        .select(key, F.inline_outer(F.arrays_zip("points", "fitted")))
+        .select(key, "points.*", "fitted.*")
     )
 
 
@@ -90,8 +98,13 @@ def complete_paths(measurements: DataFrame, first_month: date, months: int) -> D
     """The monthly means, as an array `path`, of each series observed in all those months."""
     day = F.col("observation_date")
     span = measurements.where((day >= first_month) & (day < F.add_months(F.lit(first_month), months)))
-    path = F.sort_array(F.collect_list(F.struct("month", "current_value")))["current_value"]
-    return monthly_means(span).groupBy("indicator_id").agg(path.alias("path")).where(F.size("path") == months)
+    complete = _gather_months(monthly_means(span), "indicator_id", "current_value").where(F.size("points") == months)
+    return complete.selectExpr("indicator_id", "points.current_value AS path")
+
+
+def varying(paths: DataFrame) -> DataFrame:
+    """The rows whose `path` is not constant."""
+    return paths.where("array_min(path) < array_max(path)")
 
 
 def standardized_paths(paths: DataFrame) -> DataFrame:
@@ -101,33 +114,40 @@ def standardized_paths(paths: DataFrame) -> DataFrame:
     def standardized(lists: pa.Array) -> pa.Array:
         return to_lists(standardize(to_matrix(lists)))
 
-    return paths.where("array_min(path) < array_max(path)").withColumn("path", standardized("path"))
+    return varying(paths).withColumn("path", standardized("path"))
 
 
-def gram_matrices(rows: DataFrame, features: Callable[[np.ndarray], np.ndarray] = np.asarray) -> DataFrame:
-    """Per integer `group`, the sum of the outer products of the rows' features, flattened into `gram`.
+def sum_by_group(rows: DataFrame, reduce_batch: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Add up vectors by integer `group` into the array `total`.
 
-    `features` turns a matrix of `path` arrays into a feature matrix. Each task adds up its own rows
-    and passes on one matrix per group.
+    `reduce_batch` turns a batch of rows into its distinct groups and a matrix with one row of sums
+    for each, so only those are shuffled.
     """
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            groups, matrix = batch["group"].to_numpy(), features(to_matrix(batch["path"]))
-            for group in np.unique(groups).tolist():
-                members = matrix[groups == group]
-                sums[group] = sums.get(group, 0) + (members.T @ members).ravel()
-        if sums:
-            grams = to_lists(np.array(list(sums.values())))
-            yield pa.record_batch([pa.array(list(sums), pa.int32()), grams], ["group", "gram"])
+        for groups, sums in map(reduce_batch, batches):
+            yield pa.record_batch([groups.astype(np.int32), to_lists(sums)], ["group", "total"])
 
     return (
-        rows.select("group", "path")
-        .mapInArrow(partial_sums, "group int, gram array<double>")
-        .select("group", F.posexplode("gram").alias("cell", "total"))
+        rows.mapInArrow(partial_sums, "group int, total array<double>")
+        .select("group", F.posexplode("total").alias("cell", "total"))
         .groupBy("group", "cell")
         .agg(F.sum("total").alias("total"))
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "total")))["total"].alias("gram"))
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "total")))["total"].alias("total"))
     )
+
+
+def gram_matrices(rows: DataFrame, features: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Per `group`, the sum of the outer products of the rows' features, flattened into `total`.
+
+    `features` turns a matrix of `path` arrays into a matrix with one row of features for each.
+    """
+
+    def outer_products(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        labels, matrix = batch["group"].to_numpy(), features(to_matrix(batch["path"]))
+        groups = np.unique(labels)
+        members = (matrix[labels == group] for group in groups)
+        return groups, np.array([(member.T @ member).ravel() for member in members])
+
+    return sum_by_group(rows.select("group", "path"), outer_products)

@@ -2,11 +2,11 @@
 
 This is k-means with a start that, unlike MLlib's, does not depend on how the rows are partitioned:
 all paths are first averaged within the cells of a few random planes, and the cell means are clustered.
-Lloyd's passes over all paths then refine that start, usually in two or three steps.
+Lloyd's passes over all paths then refine that start, in a few steps.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskvane.models.arrays import complete_paths, standardized_paths, to_lists, to_matrix
+from riskvane.models.arrays import complete_paths, standardized_paths, sum_by_group, to_matrix
 from riskvane.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 # Gives each row of a matrix of paths a whole-number label.
 Labeller = Callable[[np.ndarray], np.ndarray]
 
-_START_PLANES = 10
-_START_RUNS = 20
+_START_PLANES = 12
+_START_RUNS = 40
 _START_STEPS = 25
 _MAX_PASSES = 100
 # Centres are rounded to this many decimals, so that summation order cannot decide a label.
@@ -63,30 +63,21 @@ def _assignment(centres: np.ndarray, means: np.ndarray) -> Column:
     return assign("path").alias("fit")
 
 
-def _group_means(paths: DataFrame, months: int, label: Labeller, earlier: Labeller | None = None) -> _Groups:
-    """One pass over the paths. Every batch is reduced to one sum per label before the shuffle."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["path"])
-            labels = label(matrix)
-            found, position, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-            sums, moved = np.zeros((len(found), months)), np.zeros_like(sizes)
-            np.add.at(sums, position, matrix)
-            if earlier:
-                np.add.at(moved, position, labels != earlier(matrix))
-            yield pa.record_batch([found, sizes, moved, to_lists(sums)], ["label", "size", "moved", "sums"])
-
-    mean = ", ".join(f"sum(sums[{step}]) / sum(size)" for step in range(months))
-    groups = (
-        paths.select("path")
-        .mapInArrow(partial_sums, "label bigint, size bigint, moved bigint, sums array<double>")
-        .groupBy("label")
-        .agg(F.sum("size"), F.expr(f"array({mean})"), F.sum("moved"))
-        .collect()
-    )
-    labels, sizes, means, moved = map(np.array, zip(*sorted(groups)))
-    return _Groups(labels, sizes, means, moved.sum())
+def _group_means(paths: DataFrame, label: Labeller, earlier: Labeller | None = None) -> _Groups:
+    """One pass over the paths, which brings back one row per label."""
+
+    def tally(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        matrix = to_matrix(batch["path"])
+        labels = label(matrix)
+        moved = labels != (earlier(matrix) if earlier else labels)
+        found, position = np.unique(labels, return_inverse=True)
+        sums = np.zeros((len(found), 2 + matrix.shape[1]))
+        np.add.at(sums, position, np.column_stack([np.ones(len(matrix)), moved, matrix]))
+        return found, sums
+
+    labels, totals = map(np.array, zip(*sorted(sum_by_group(paths.select("path"), tally).collect())))
+    sizes, moved, sums = totals[:, 0], totals[:, 1], totals[:, 2:]
+    return _Groups(labels, sizes, sums / sizes[:, None], moved.sum())
 
 
 def _cluster_cells(points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
@@ -99,14 +90,16 @@ def _cluster_cells(points: np.ndarray, weights: np.ndarray, count: int, rng: np.
     for _ in range(_START_STEPS):
         labels = _nearest(points, centres)
         members = (labels == np.unique(labels)[:, None]) * weights
-        centres = members @ points / members.sum(axis=1, keepdims=True)
+        centres, before = members @ points / members.sum(axis=1, keepdims=True), centres
+        if np.array_equal(centres, before):
+            break
     return centres
 
 
 def _starting_centres(paths: DataFrame, months: int, count: int, seed: int) -> np.ndarray:
     rng = np.random.default_rng(seed)
     planes = rng.standard_normal((months, _START_PLANES))
-    cells = _group_means(paths, months, lambda matrix: (matrix @ planes > 0) @ (1 << np.arange(_START_PLANES)))
+    cells = _group_means(paths, lambda matrix: (matrix @ planes > 0) @ (1 << np.arange(_START_PLANES)))
     points = cells.means.round(_CENTRE_DECIMALS)
     runs = [_cluster_cells(points, cells.sizes, count, rng) for _ in range(_START_RUNS)]
     return min(runs, key=lambda centres: cells.sizes @ _distances(points, centres).min(axis=1) ** 2)
@@ -120,14 +113,13 @@ def _with_farthest_path(paths: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 def _refine(paths: DataFrame, centres: np.ndarray, count: int, settled_share: float) -> Column:
     """Move the centres to their means until that would move few paths, and return the `_assignment`."""
-    months = centres.shape[1]
-    groups = _group_means(paths, months, partial(_nearest, centres=centres))
+    groups = _group_means(paths, partial(_nearest, centres=centres))
     for _ in range(_MAX_PASSES):
         proposed = groups.means.round(_CENTRE_DECIMALS)
         if len(proposed) < count:
             proposed = _with_farthest_path(paths, proposed)
         so_far = partial(_nearest, centres=centres[groups.labels])
-        regrouped = _group_means(paths, months, partial(_nearest, centres=proposed), so_far)
+        regrouped = _group_means(paths, partial(_nearest, centres=proposed), so_far)
         if len(proposed) == len(groups.labels) and regrouped.moved <= (1 - settled_share) * groups.sizes.sum():
             break
         centres, groups = proposed, regrouped

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskvane.models.arrays import complete_paths, gram_matrices, standardized_paths, to_lists, to_matrix
+from riskvane.models.arrays import complete_paths, gram_matrices, standardize, to_lists, to_matrix, varying
 
 _TIE_TOLERANCE = 1e-12
 
@@ -36,10 +36,10 @@ def common_factor(measurements: DataFrame, first_month: date, months: int = 36)
         fields = to_lists(directions), pa.array(explained / total), pa.array(np.rint(total / months).astype(int))
         return pa.StructArray.from_arrays(fields, ["factor", "explained_share", "series_count"])
 
-    paths = standardized_paths(complete_paths(measurements, first_month, months))
+    paths = varying(complete_paths(measurements, first_month, months))
     return (
-        gram_matrices(paths.withColumn("group", F.lit(0)))
-        .select(principal("gram").alias("fit"))
+        gram_matrices(paths.withColumn("group", F.lit(0)), standardize)
+        .select(principal("total").alias("fit"))
         .select(F.posexplode_outer("fit.factor").alias("step", "factor"), "fit")
         .select(
             F.add_months(F.lit(first_month), "step").alias("month"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_STEPS = 100
-_CONVERGED = 1e-10
+_CONVERGED = 1e-7
 
 
 def _newton(design: np.ndarray, positives: np.ndarray, totals: np.ndarray, ridge: float) -> np.ndarray:
@@ -21,10 +21,11 @@ def _newton(design: np.ndarray, positives: np.ndarray, totals: np.ndarray, ridge
         gradient = design.T @ (totals * chance - positives) + ridge * weights
         curvature = (design.T * (totals * chance * (1 - chance))) @ design + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
-        while loss(weights - step) > loss(weights):
+        before = loss(weights)
+        while np.abs(step).max() > _CONVERGED and loss(weights - step) > before:
             step /= 2
         weights -= step
-        if np.abs(step).max() < _CONVERGED:
+        if np.abs(step).max() <= _CONVERGED:
             break
     return weights
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskvane.functions.statistics import varies
 from riskvane.operators.joins import lookup_join
 from riskvane.storage.scratch import materialize
 
@@ -51,11 +52,13 @@ def mirror_series_groups(means: DataFrame) -> DataFrame:
 
     Series with the same year link to the first of them, not to each other, so the edges stay linear.
     """
-    values = F.sort_array(F.collect_list(F.struct("month", "current_value")))["current_value"]
+    values = F.array(*(F.max(F.when(F.col("season") == n, F.col("current_value"))) for n in range(1, 13)))
     years = materialize(
-        means.groupBy("indicator_id", F.year("month").alias("year"))
-        .agg(values.alias("values"))
-        .where("size(values) = 12 AND array_min(values) < array_max(values)")
+        means.withColumns({"year": F.year("month"), "season": F.month("month")})
+        .repartition("indicator_id")
+        .groupBy("indicator_id", "year")
+        .agg(F.when((F.count("*") == 12) & varies("current_value"), values).alias("values"))
+        .where("values IS NOT NULL")
     )
     shared = (
         years.groupBy("year", "values")

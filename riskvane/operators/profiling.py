@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskvane.functions.dates import month_number, month_start, periods, utc_day
+from riskvane.functions.expressions import normalized
 from riskvane.functions.statistics import cumulative_share, lower_quantile
+from riskvane.operators.checks import by_relation
 from riskvane.operators.signals import series_window
 
+# Space, tab, line feed, carriage return and no-break space.
+_PADDING = " \t\n\r\xa0"
+
 
 def config_coverage(cleaned: DataFrame, config: DataFrame) -> DataFrame:
     """Reconcile observed and listed ids, and say of each why it is or is not scored as intended."""
@@ -32,6 +37,27 @@ def config_coverage(cleaned: DataFrame, config: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_ids(cleaned: DataFrame, config: DataFrame, members: DataFrame) -> DataFrame:
+    """Ids that would name an observed series but for their case or padding, with the rows affected.
+
+    Such rows silently miss every join: cleaning removes only plain spaces, and the indicator list
+    and the watchlists are not cleaned at all.
+    """
+    tables = {"clean_observations": cleaned, "config_indicators": config, "watchlist_members": members}
+    ids = by_relation({name: rows.selectExpr("indicator_id AS found_id") for name, rows in tables.items()})
+    well_spelt = F.col("found_id") == F.col("intended_id")
+    observed = F.max(well_spelt & (F.col("relation") == "clean_observations"))
+    return (
+        ids.groupBy("relation", "found_id")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("unpadded", F.btrim("found_id", F.lit(_PADDING)))
+        .withColumn("intended_id", F.expr(normalized("unpadded")))
+        .withColumn("observed", observed.over(Window.partitionBy("intended_id")))
+        .where(F.col("observed") & ~well_spelt)
+        .select("relation", "found_id", "intended_id", "row_count")
+    )
+
+
 def series_freshness(measurements: DataFrame, as_of: date, missed_releases: int = 3) -> DataFrame:
     """Span and usual gap of each series. It is `stale` once `missed_releases` usual gaps have passed."""
     by_date = Window.partitionBy("indicator_id").orderBy("observation_date")

@@ -83,6 +83,28 @@ def regime_spells(decisions: DataFrame) -> DataFrame:
     )
 
 
+def hit_rates(decisions: DataFrame, labels: DataFrame) -> DataFrame:
+    """How well each watchlist's risk-off calls agree with the months labelled as downturns.
+
+    `precision` is the share of calls that were right, and `recall` the share of downturns called.
+    """
+    called, downturn = F.col("regime") == "RISK_OFF", F.col("downturn") == 1
+    # There is one verdict a month, whatever the size of the data.
+    verdicts = F.broadcast(labels.groupBy(F.col("label_month").alias("month")).agg(F.max("downturn").alias("downturn")))
+    return (
+        decisions.join(verdicts, "month")
+        .groupBy("watchlist_id")
+        .agg(
+            F.count("*").alias("month_count"),
+            F.count_if(downturn).alias("downturn_months"),
+            F.count_if(called).alias("risk_off_months"),
+            F.count_if(called & downturn).alias("hits"),
+        )
+        .withColumn("precision", F.try_divide("hits", "risk_off_months"))
+        .withColumn("recall", F.try_divide("hits", "downturn_months"))
+    )
+
+
 def pivotal_indicators(scores: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Members whose absence alone would change a watchlist's regime in a month.
 

@@ -65,6 +65,12 @@ def config_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.config_coverage(data.cleaned(), data.table("config_indicators"))
 
 
+def misspelt_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that miss their series only by case or padding, and the id that was probably meant."""
+    data = Dataset(spark, data_dir)
+    return profiling.misspelt_ids(data.cleaned(), data.table("config_indicators"), data.table("watchlist_members"))
+
+
 def series_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The span and rhythm of each series, and whether it has stopped arriving."""
     return profiling.series_freshness(Dataset(spark, data_dir).measurements(), as_of)

@@ -9,7 +9,7 @@ from riskvane.queries.dataset import AS_OF, REFRESH_AS_OF, Dataset
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage import relations
 from riskvane.storage.store import Store
-from riskvane.streaming import observations, prices, replies, revisions
+from riskvane.streaming import observations, prices, replies, revisions, runner
 
 
 def stream_ingest_responses(
@@ -31,8 +31,7 @@ def stream_clean_observations(spark: SparkSession, data_dir: str, store: Store |
     """The bronze table that continuous cleaning builds; unusable rows go to a second table."""
     data = Dataset(spark, data_dir)
     store = data.open(store)
-    for query in observations.start_cleaning(data.stream("observations", store), store):
-        query.awaitTermination()
+    runner.await_all(observations.start_cleaning(data.stream("observations", store), store))
     return observations.read_appended(store, relations.STREAMED_OBSERVATIONS)
 
 

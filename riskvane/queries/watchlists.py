@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskvane.models import hidden_regimes
 from riskvane.operators import memo, watchlists
+from riskvane.operators.scoring import weighted_scores
 from riskvane.plans.watchlists import publish_watchlist_decisions, raise_regime_alerts
 from riskvane.queries.dataset import AS_OF, Dataset
 from riskvane.rules import DEFAULT_RULES, Rules
@@ -40,6 +41,14 @@ def regime_spells(spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules
     return watchlists.regime_spells(decisions)
 
 
+def watchlist_hit_rates(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each watchlist's record over the whole history: were its risk-off months the labelled downturns?"""
+    data = Dataset(spark, data_dir)
+    scores = weighted_scores(data.history(), data.table("config_indicators"), rules)
+    decisions = watchlists.watchlist_decisions(scores, data.table("watchlist_members"), rules)
+    return watchlists.hit_rates(decisions, data.table("downturn_labels"))
+
+
 def pivotal_indicators(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

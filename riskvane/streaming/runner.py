@@ -1,7 +1,7 @@
 """Read input folders as streams, and start jobs with a checkpoint in the store."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -57,3 +57,14 @@ def start(
     """Start a job that hands the new or changed rows of each batch to `on_batch`."""
     updates = writer(rows, store, job, every).outputMode("update")
     return updates.foreachBatch(lambda batch, _: on_batch(batch)).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -13,7 +13,7 @@ from riskvane.streaming.observations import read_appended, start_cleaning, start
 from riskvane.streaming.prices import start_price_bars
 from riskvane.streaming.replies import live_observations, start_ingest
 from riskvane.streaming.revisions import start_current_values, start_release_delays, start_revision_alerts
-from riskvane.streaming.runner import read_stream, start
+from riskvane.streaming.runner import await_all, read_stream, start
 from tests.support import (
     arrow_table,
     config,
@@ -58,13 +58,22 @@ def test_a_replay_delivers_the_whole_table_once_in_several_batches(spark, store,
 
 def test_cleaning_resumes_without_losing_or_doubling_rows(store, land):
     for rows in ([(" a", JANUARY, 1.0), ("a", None, 2.0)], [], [(" a", JANUARY, 1.0)]):
-        for query in start_cleaning(land("observations", *rows), store):
-            query.awaitTermination()
+        await_all(start_cleaning(land("observations", *rows), store))
 
     assert rows_of(read_appended(store, relations.STREAMED_OBSERVATIONS), "indicator_id") == [("A",), ("A",)]
     assert rows_of(read_appended(store, relations.REJECTED_OBSERVATIONS), "reason") == [("missing date",)]
 
 
+def test_a_failing_query_stops_those_that_run_beside_it(store, land):
+    rows = land("observations", ("A", JANUARY, 1.0))
+    healthy = start(rows, store, "healthy", lambda batch: None, every="1 second")
+    failing = start(rows, store, "failing", lambda batch: batch.select("no_such_column"), every="1 second")
+
+    with pytest.raises(Exception, match="no_such_column"):
+        await_all([healthy, failing])
+    assert not healthy.isActive
+
+
 def test_a_file_with_an_old_modification_time_is_still_read(store, land, tmp_path):
     sizes = []
     for _ in range(2):
