@@ -14,6 +14,9 @@ from riskvane.operators.signals import monthly_means
 # the same shape per output.
 Kernel = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
+# Keeps a kernel's working memory small, whatever the size of an Arrow batch.
+_SERIES_PER_CHUNK = 1000
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long Arrow lists as the rows of a matrix; null items become NaN."""
@@ -77,13 +80,14 @@ def map_series(
     """Run a kernel along each series of a monthly table, and add its `outputs` as double columns.
 
     The table has one row per key and month, so the calendar bounds the length of a series. Only
-    the values go to Python, thousands of series at a time.
+    the values go to Python, many series at a time.
     """
     item = ", ".join(f"{name}: double" for name in outputs)
 
     @F.arrow_udf(f"array<struct<{item}>>")
     def fitted(series: pa.Array) -> pa.Array:
-        return _run_kernel(kernel, series, outputs)
+        chunks = (series.slice(first, _SERIES_PER_CHUNK) for first in range(0, len(series), _SERIES_PER_CHUNK))
+        return pa.concat_arrays([_run_kernel(kernel, chunk, outputs) for chunk in chunks])
 
     return (
         _gather_months(monthly, key, value)

@@ -92,7 +92,7 @@ def correlated_series_pairs(
     Every pair returned is true, and a true pair is missed with at most `miss_chance`. No task
     holds more than about two blocks of `block_size` series, even if most series are copies.
     """
-    differences = F.expr("transform(slice(path, 2, size(path)), (x, before) -> x - path[before])")
+    differences = F.zip_with(F.slice("path", 2, months - 1), F.slice("path", 1, months - 1), lambda x, y: x - y)
     moves = complete_paths(measurements, first_month, months).withColumn("path", differences)
     paths = materialize(standardized_paths(moves))
     bits, bands = banding(paths.count(), threshold, miss_chance)

@@ -150,8 +150,8 @@ def config_change_impact(
         .agg(tally("old"), tally("new"))
         .groupBy("month")
         .agg(
-            F.count(old["weight"]).alias("old_count"),
-            F.count(new["weight"]).alias("new_count"),
+            F.nullifzero(F.count(old["weight"])).alias("old_count"),
+            F.nullifzero(F.count(new["weight"])).alias("new_count"),
             _mean_of_tallies(old).alias("old_score"),
             _mean_of_tallies(new).alias("new_score"),
             regime(_mean_of_tallies(old), rules).alias("old_regime"),

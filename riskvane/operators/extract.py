@@ -42,7 +42,7 @@ def extract_series(config: DataFrame, responses: DataFrame, as_of: date, rules:
     def or_zero(count: Column) -> Column:
         return F.coalesce(count, F.lit(0)).cast("long")
 
-    return salted_join(active_series(config), latest, ["fred_series_id"], "left").select(
+    return salted_join(active_series(config), latest, ["fred_series_id"], "left", split_copies=True).select(
         "indicator_id",
         "fred_series_id",
         F.when(answered, "ok").when(F.isnull("calls"), "no_reply").otherwise("failed").alias("status"),

@@ -1,13 +1,13 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskvane.storage import files
 
 BROADCAST_BYTES = 8 * 2**20
 BROADCAST_ROWS = 500_000
-ROWS_PER_SLICE = 10_000
+ROWS_PER_SLICE = 2_000
 MAX_SLICES = 4096
 HOT_KEYS = 10_000
 
@@ -29,23 +29,43 @@ def hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int = ROWS_PER_SL
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", *, hot: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    *,
+    hot: DataFrame | None = None,
+    split_copies: bool = False,
 ) -> DataFrame:
     """Equi-join that spreads each hot key of `rows` over many tasks, with the result of a plain join.
 
-    `lookup` has few rows per key, and those of a hot key are repeated for each of its slices. `how`
-    is inner, left, left_semi or left_anti. `hot` defaults to the `hot_keys` of `rows`; pass it if a
-    cheaper table tells the same, by all of the keys or only some.
+    A row's slice follows from its content and its partition, so unlike a random salt it stays the
+    same when a task is retried.
+
+    Args:
+        rows: The side that may have hot keys.
+        lookup: The side with few rows per key. Those of a hot key are repeated for each slice.
+        keys: The join columns.
+        how: inner, left, left_semi or left_anti.
+        hot: The `hot_keys` of `rows`, if a cheaper table tells them, by all of the keys or only some.
+        split_copies: Also spread identical rows of one partition, at the price of sorting it. That
+            pays when each row is matched with much data.
     """
     hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
     counted = [key for key in keys if key in hot.columns]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        salted = side.join(hot, counted, "left").withColumn("_slice", number).drop("_slices", "_position")
+        # Left to itself, Spark may broadcast or coalesce a side of few bytes, and so reunite the slices.
+        return salted.repartition(tasks, *keys, "_slice").hint("merge")
+
+    if split_copies:
+        rows = rows.sortWithinPartitions(rows.columns).withColumn("_position", F.monotonically_increasing_id())
     slices = F.coalesce("_slices", F.lit(1))
-    # The partition number separates identical rows, and unlike a random salt it survives a retry.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
+    one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
     every_slice = F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
-    left = rows.join(hot, counted, "left").withColumn("_slice", spread).drop("_slices")
-    right = lookup.join(hot, counted, "left").withColumn("_slice", every_slice).drop("_slices")
-    return left.join(right, [*keys, "_slice"], how).drop("_slice")
+    return sliced(rows, one_slice).join(sliced(lookup, every_slice), [*keys, "_slice"], how).drop("_slice")
 
 
 def lookup_join(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -49,7 +49,7 @@ def weighted_scores(signals: DataFrame, config: DataFrame, rules: Rules = DEFAUL
 
 def risk_scores(signals: DataFrame, config: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One scored row per signal and active config row; repeated config rows repeat it."""
-    return salted_join(_active(config), signals, ["indicator_id"]).select(
+    return salted_join(_active(config), signals, ["indicator_id"], split_copies=True).select(
         "month", *_LISTING, "current_value", "yoy_change_pct", _yearly_score(rules).alias("risk_score")
     )
 

@@ -50,6 +50,14 @@ def test_smoothing_counts_a_gap_as_one_step(spark):
     assert rows_of(result, "level", "slope") == [(4, 0), (10, 0), pytest.approx((13, 0.3))]
 
 
+def test_thousands_of_series_keep_their_own_results(spark):
+    rows = [row for number in range(4500) for row in series(f"S{number}", [number] * (1 + number % 5))]
+    result = to_pandas(smoothed_levels(frame(spark, MEANS, rows)))
+
+    assert len(result) == len(rows)
+    np.testing.assert_allclose(result.level, result.current_value)
+
+
 def least_cost(values, penalty):
     @cache
     def from_row(start):

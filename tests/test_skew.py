@@ -19,8 +19,6 @@ from tests.support import assert_same_rows, frame, rows_of, run_sql
 @pytest.fixture(scope="module")
 def shuffling(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 8)
     return session
 
@@ -40,10 +38,14 @@ def test_salting_does_not_change_a_join(sides, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_salting_spreads_the_hot_key(sides):
-    joined = salted_join(*sides, ["key"], hot=hot_keys(sides[0], ["key"], rows_per_slice=20))
+@pytest.mark.parametrize("identical", [False, True])
+def test_salting_spreads_the_hot_key(sides, identical):
+    rows = sides[0].select("key").coalesce(1) if identical else sides[0]
+    hot = hot_keys(rows, ["key"], rows_per_slice=20)
+    joined = salted_join(rows, sides[1], ["key"], hot=hot, split_copies=identical)
     per_task = Counter(rows_of(joined, F.spark_partition_id()))
 
+    assert per_task.total() == 2 * 900 + 1
     assert max(per_task.values()) < per_task.total() / 3
 
 
