@@ -2,33 +2,53 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskvane.storage import files
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="riskvane-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """A new folder under `spark.checkpoint.dir` that lasts until the application ends.
+
+    Only a session that runs in a single process may leave that setting out.
+    """
     folder = f"{_checkpoint_root(spark).rstrip('/')}/riskvane-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, folder)
     return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into a scratch table and return a scan of it, without lineage."""
+    """Compute the frame once into a scratch table and return a scan of it, without lineage.
+
+    The shuffle files behind the table are released as soon as it is written.
+    """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    with _releasing_shuffles(spark):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
