@@ -33,10 +33,10 @@ def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch per value of an integer column by which the rows are sorted."""
+    """One batch per value of the column by which the rows are sorted."""
     pending, pending_key = [], None
     for batch in batches:
-        keys = batch[key].to_numpy()
+        keys = batch[key].to_numpy(zero_copy_only=False)
         for start, end in runs_of(keys):
             if pending and keys[start] != pending_key:
                 yield pa.concat_batches(pending)

@@ -2,25 +2,25 @@
 
 The texts are cut between any two characters that no piece holds side by side, and the distinct fragments
 are concatenated. A binary search of their suffix array gives each piece's range of occurrences. These are
-the edges of a lattice; they are sorted by position and relaxed from left to right.
+the edges of a lattice. They are sorted by their place in the fragment and relaxed from left to right, in
+all fragments at once.
 """
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from riskvane.llm.batches import expand_ranges, flat_bytes
+from riskvane.llm.batches import expand_ranges, flat_bytes, runs_of
 from riskvane.llm.piece_model import BPE, BYTE, NORMAL, PieceModel
 
 _NONE = -1
-_EDGES_AT_ONCE = 2**16
-_REMEMBERED_PAIRS = 600_000
+_REMEMBERED_PAIRS = 2_097_143
 # How far below the lowest score a unigram model puts a character that it has no piece for.
 _UNKNOWN_PENALTY = 10.0
 
-Edges = Iterator[tuple[int, int, int]]
+Edges = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -50,7 +50,9 @@ class Segmenter:
         byte_ids = model.ids_of(BYTE)
         self._byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
         self._fallback = len(model.pieces)
-        self._known_pairs: dict[int, bool] = {}
+        self._path_scores = np.array([*model.scores, min(self._scores.values()) - _UNKNOWN_PENALTY])
+        self._judged = np.full(_REMEMBERED_PAIRS, np.iinfo(np.int64).max)
+        self._verdicts = np.zeros(_REMEMBERED_PAIRS, bool)
 
         self._ids = np.fromiter(vocabulary.values(), np.int32)
         alphabet, spelt = np.unique(_code_points("".join(vocabulary)), return_inverse=True)
@@ -90,7 +92,9 @@ class Segmenter:
         symbols = np.insert(self._symbols[points], offsets[1:], 0)
         ends = np.flatnonzero(symbols == 0)
         relax = self._relax_by_merges if self._model.algorithm == BPE else self._relax_by_score
-        last = np.array(relax(self._edges(symbols), len(symbols)), np.int32)
+        places = expand_ranges(np.zeros_like(ends), np.diff(offsets) + 1)
+        last = np.full(len(symbols), _NONE, np.int32)
+        relax(self._edges(symbols, places), last)
 
         on_path, positions = np.zeros(len(symbols), bool), ends
         while len(positions):
@@ -119,8 +123,8 @@ class Segmenter:
             low, high = np.where(go_right, middle + 1, low), np.where(go_right, high, middle)
         return low
 
-    def _edges(self, symbols: np.ndarray) -> Edges:
-        """The start, end and piece of every occurrence, by end and then longest first."""
+    def _edges(self, symbols: np.ndarray, places: np.ndarray) -> Edges:
+        """The starts, ends and pieces of all occurrences that end at the first place, the second, and so on."""
         depth = self._spellings.shape[1]
         order = suffix_array(symbols, depth)
         windows = np.lib.stride_tricks.sliding_window_view(np.pad(symbols, (0, depth)), depth)
@@ -129,38 +133,38 @@ class Segmenter:
         starts = np.append(order[expand_ranges(first, past - first)], unknown)
         pieces = np.append(np.repeat(self._ids, past - first), np.full(len(unknown), self._fallback, np.int32))
         ends = starts + self._lengths[pieces]
-        by_position = np.argsort(ends.astype(np.int64) << 32 | starts)
-        parts = np.array_split(by_position, len(by_position) // _EDGES_AT_ONCE + 1)
-        return chain.from_iterable(zip(starts[p].tolist(), ends[p].tolist(), pieces[p].tolist()) for p in parts)
-
-    def _relax_by_score(self, edges: Edges, size: int) -> list[int]:
-        """The last piece of the best-scoring path to each position."""
-        scores = [*self._model.scores, min(self._scores.values()) - _UNKNOWN_PENALTY]
-        last, best = [_NONE] * size, [0.0] * size
-        for start, end, piece in edges:
-            score = best[start] + scores[piece]
-            if last[end] == _NONE or score > best[end]:
-                last[end], best[end] = piece, score
-        return last
-
-    def _relax_by_merges(self, edges: Edges, size: int) -> list[int]:
-        """The last piece of the BPE encoding of the text up to each position.
+        by_place = np.argsort(places[ends] * (depth + 1) + (ends - starts))
+        for first, past in runs_of(places[ends[by_place]]):
+            edges = by_place[first:past]
+            yield starts[edges], ends[edges], pieces[edges]
+
+    def _relax_by_score(self, edges: Edges, last: np.ndarray) -> None:
+        """Set `last` to the final piece of the best-scoring path to each position; of equals, the longest."""
+        best = np.zeros(len(last))
+        for starts, ends, pieces in edges:
+            scores = best[starts] + self._path_scores[pieces]
+            best[ends] = -np.inf
+            np.maximum.at(best, ends, scores)
+            wins = scores == best[ends]
+            last[ends[wins]] = pieces[wins]
+
+    def _relax_by_merges(self, edges: Edges, last: np.ndarray) -> None:
+        """Set `last` to the final piece of the BPE encoding of the text up to each position.
 
         The scores of a BPE model are merge priorities, so their sum means nothing. But a path is the BPE
         encoding exactly if each two neighbours on it are the encoding of their own concatenation.
         """
-        last, known, stride = [_NONE] * size, self._known_pairs, self._fallback + 1
-        if len(known) > _REMEMBERED_PAIRS:
-            known.clear()
-        for start, end, piece in edges:
-            if last[end] == _NONE:
-                pair = last[start] * stride + piece
-                follows = known.get(pair)
-                if follows is None:
-                    follows = known[pair] = self._may_follow(last[start], piece)
-                if follows:
-                    last[end] = piece
-        return last
+        stride = self._fallback + 1
+        for starts, ends, pieces in edges:
+            pairs = last[starts].astype(np.int64) * stride + pieces
+            slots = pairs % _REMEMBERED_PAIRS
+            follows, unseen = self._verdicts[slots], self._judged[slots] != pairs
+            if unseen.any():
+                new, which = np.unique(pairs[unseen], return_inverse=True)
+                verdicts = np.array([self._may_follow(*divmod(pair, stride)) for pair in new.tolist()])
+                self._judged[new % _REMEMBERED_PAIRS], self._verdicts[new % _REMEMBERED_PAIRS] = new, verdicts
+                follows[unseen] = verdicts[which]
+            last[ends[follows]] = pieces[follows]
 
     def _may_follow(self, previous: int, piece: int) -> bool:
         """Whether merging the characters of two pieces by priority gives those two pieces back."""

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskvane.llm.chunk_dedup import remove_repeated_chunks
+from riskvane.llm.embedding_dedup import near_duplicate_vectors
 from riskvane.llm.html_text import extract_main_text
 from riskvane.llm.mixing import cyclic_weights, plan_mix
+from riskvane.llm.near_dedup import near_duplicate_classes
+from riskvane.llm.neighbours import nearest_neighbours
 from riskvane.llm.piece_model import PieceModel
 from riskvane.llm.sharding import write_shards
-from riskvane.llm.tokenizing import decode, tokenize
+from riskvane.llm.suffix_dedup import remove_repeated_substrings
+from riskvane.llm.tokenizing import tokenize
+from riskvane.llm.toxicity import Chain, fit_chain, score_documents
+from riskvane.llm.vector_index import build_index
 from riskvane.sources.tables import table_path
 from riskvane.storage.scratch import scratch_folder
 
@@ -29,12 +35,32 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     return PieceModel.parse(Path(path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)).read_bytes())
 
 
+def fit_moderation_chain(spark: SparkSession, data_dir: str) -> Chain:
+    """The chain of the two labelled categories: whether a text is junk, and then whether it is toxic."""
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return fit_chain(read_corpus_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
+
+
 def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occurred before, and how much was removed."""
     cleaned = remove_repeated_chunks(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "text")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 50 = 0"), 5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being junk and of being toxic, and whether it counts as toxic."""
+    scored = score_documents(read_corpus_table(spark, data_dir, "documents"), fit_moderation_chain(spark, data_dir))
+    return scored.selectExpr(
+        "doc_id", "rejected AS toxic", "probabilities.toxic AS toxic_probability", "probabilities.junk AS junk_probability"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, in at most three epochs."""
     plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))
@@ -49,13 +75,30 @@ def hash_shards(spark: SparkSession, data_dir: str, *, path: str | None = None)
 
 def piece_tokens(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    model = load_piece_model(model_path)
-    tokens = tokenize(read_corpus_table(spark, data_dir, "documents"), model)
-    round_trip = decode(F.col("token_ids"), model).eqNullSafe(F.col("text"))
-    return tokens.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
+    tokens = tokenize(read_corpus_table(spark, data_dir, "documents"), load_piece_model(model_path))
+    return tokens.select("doc_id", "n_tokens", "token_ids", "round_trip")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to nearly equal ones with its label, and its group of such."""
+    linked = near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), label_col="label")
+    return linked.select("vec_id", "n_links", "component_id", "kept")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, and its length in code points."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    cleaned = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
+    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept_bytes", 256)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))

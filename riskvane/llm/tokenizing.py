@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding as column expressions. Nothing is shuffled."""
+"""SentencePiece encoding and decoding of whole columns. Nothing is shuffled."""
 
 from collections.abc import Iterator
 
@@ -9,26 +9,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskvane.llm.batches import portions
+from riskvane.llm.documents import unwrap, wrap
 from riskvane.llm.piece_lattice import Segmenter
 from riskvane.llm.piece_model import CONTROL, SPACE, UNKNOWN, PieceModel
 
 # The text that one suffix array is built for, which sets the memory that a task needs.
-_PORTION_BYTES = 3 * 2**20
+_PORTION_BYTES = 2 * 2**20
 _PORTION_IDS = 2**19
-_ID_LISTS = pa.list_(pa.int32())
 
 
-def encode(text: Column, model: PieceModel) -> Column:
-    """The piece ids of a text, without start or end marks. Null gives null, and an empty text no ids."""
+class _Decoder:
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._surfaces = pa.array([model.surface(number) for number in range(len(model.pieces))], pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        flat = lists.flatten().fill_null(-1).to_numpy()
+        flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._model.kinds.index(UNKNOWN))
+        ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+        spelt = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), self._surfaces.take(flat)), b"")
+        texts = [
+            data[self._prefix_length(ids) :].decode(errors="replace")
+            for data, ids in zip(spelt.to_pylist(), np.split(flat, ends))
+        ]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+    def _prefix_length(self, ids: np.ndarray) -> int:
+        model = self._model
+        first = next((model.pieces[number] for number in ids if model.kinds[number] != CONTROL), "")
+        return int(first.startswith(SPACE) and (model.add_dummy_prefix or model.remove_extra_spaces))
+
+
+def tokenize(docs: DataFrame, model: PieceModel, *, text_col: str = "text") -> DataFrame:
+    """Add `token_ids`, `n_tokens` and `round_trip`: whether decoding the ids gives the text back.
+
+    No start or end marks are added. Every row is encoded whole, however long or often repeated. An empty
+    text has no ids, and a null one null ids and 0 tokens. The round trip fails only where the model loses
+    information: the space mark U+2581 comes back as a space, and some models drop repeated spaces.
+    """
 
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segmenter = Segmenter(model)
+        segmenter, decoder = Segmenter(model), _Decoder(model)
         for batch in batches:
             for data in portions(batch, pc.binary_length(batch), _PORTION_BYTES):
                 ids = segmenter.encode([(value or b"").decode(errors="replace") for value in data.to_pylist()])
-                yield pa.ListArray.from_arrays(ids.offsets, ids.values, _ID_LISTS, mask=data.is_null())
+                round_trip = pc.equal(decoder.decode(ids).cast(data.type), data).fill_null(True)
+                ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=data.is_null())
+                yield pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
 
-    return F.arrow_udf(encode_pieces, "array<int>")(text.cast("binary"))
+    encode = F.arrow_udf(encode_pieces, "struct<ids array<int>, round_trip boolean>")
+    added = {
+        "token_ids": F.col("encoded.ids"),
+        "n_tokens": F.coalesce(F.array_size("encoded.ids"), F.lit(0)).cast("long"),
+        "round_trip": F.col("encoded.round_trip"),
+    }
+    return unwrap(wrap(docs, encoded=encode(F.col(text_col).cast("binary"))), added)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -38,32 +73,9 @@ def decode(ids: Column, model: PieceModel) -> Column:
     byte pieces that form no character give U+FFFD.
     """
 
-    def opens_with_mark(row: np.ndarray) -> bool:
-        return next((model.pieces[n].startswith(SPACE) for n in row if model.kinds[n] != CONTROL), False)
-
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        surfaces = pa.array(map(model.surface, range(len(model.pieces))), pa.binary())
-        strips_prefix = model.add_dummy_prefix or model.remove_extra_spaces
+        decoder = _Decoder(model)
         for batch in batches:
-            for lists in portions(batch, pc.list_value_length(batch), _PORTION_IDS):
-                flat = lists.flatten().fill_null(-1).to_numpy()
-                flat = np.where((flat >= 0) & (flat < len(surfaces)), flat, model.kinds.index(UNKNOWN))
-                ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
-                spelt = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), surfaces.take(flat)), b"")
-                texts = [
-                    (data[1:] if strips_prefix and opens_with_mark(row) else data).decode(errors="replace")
-                    for data, row in zip(spelt.to_pylist(), np.split(flat, ends))
-                ]
-                yield pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+            yield from map(decoder.decode, portions(batch, pc.list_value_length(batch), _PORTION_IDS))
 
     return F.arrow_udf(decode_pieces, "string")(ids)
-
-
-def tokenize(docs: DataFrame, model: PieceModel, *, text_col: str = "text") -> DataFrame:
-    """Add `token_ids` and `n_tokens` to every row, repeated or not.
-
-    Texts of any length are encoded whole. A null text has null ids and 0 tokens. Decoding gives the text
-    back, except that the space mark U+2581 comes back as a space, as the model cannot tell the two apart.
-    """
-    encoded = docs.withColumn("token_ids", encode(F.col(text_col), model))
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
