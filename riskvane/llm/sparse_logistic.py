@@ -11,6 +11,7 @@ import numpy as np
 _ADMITTED_AT_ONCE = 48
 # The gain in log-likelihood, doubled, that a feature must promise. Less is to be expected from chance.
 _MIN_EVIDENCE = 10.0
+_MIN_ROWS = 3
 _MAX_NEWTON_STEPS = 200
 _INNER_STEPS = 200
 _TOLERANCE = 1e-3
@@ -94,7 +95,7 @@ def fit(
         features, weights = features[weighted], np.append(weights[: dense.shape[1]], weights[dense.shape[1] :][weighted])
 
         evidence = _evidence(positives, expected) + _evidence(counts - positives, counts - expected)
-        promising = np.flatnonzero(~tried & (evidence > _MIN_EVIDENCE) & (np.abs(positives - expected) > 2 * penalty))
+        promising = np.flatnonzero(~tried & (evidence > _MIN_EVIDENCE) & (counts >= _MIN_ROWS))
         admitted = promising[np.argsort(-evidence[promising], kind="stable")]
         admitted = admitted[: min(_ADMITTED_AT_ONCE, max_features - tried.sum())]
         if not len(admitted):

@@ -23,14 +23,19 @@ from riskvane.llm.sparse_logistic import Postings, sigmoid
 from riskvane.storage.scratch import materialize
 
 _WORD = re.compile(r"\w+|[^\w\s]")
+_STEM_LENGTH = 4
 _ROWS_AT_ONCE = 256
 
 
+def _word_set(text: bytes) -> np.ndarray:
+    words = set(_WORD.findall(text.decode(errors="replace").lower()))
+    words |= {f"{word[:_STEM_LENGTH]}-" for word in words if len(word) > _STEM_LENGTH}
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
 def _word_sets(texts: pa.Array) -> pa.Array:
-    """The hashes of the distinct lower-cased words and signs of each UTF-8 text."""
-    words = (set(_WORD.findall(text.as_py().decode(errors="replace").lower())) for text in texts)
-    hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64) for found in words]
-    return pa.array(hashes, pa.list_(pa.int64()))
+    """The hashes of the distinct lower-cased words, word beginnings and signs of each UTF-8 text."""
+    return pa.array([_word_set(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
 
 @dataclass(frozen=True)
