@@ -16,6 +16,8 @@ WITH split AS (
 SELECT
     file_kind, file_name, line_no, line_text, fields,
     CASE
+        WHEN regexp_matches(line_text, '^(("([^"]|"")*"|[^",][^,]*|),)*"([^"]|"")*"[^,"]')
+            THEN 'text after a closing quote'
         WHEN array_to_string(raw, ',') IS DISTINCT FROM line_text THEN 'unclosed quote'
         WHEN len(fields) != width THEN printf('%d fields, not %d', len(fields), width)
         WHEN lower(fields[flag_position]) NOT IN ('true', 'false') THEN 'is_active is not true or false'

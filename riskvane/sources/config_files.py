@@ -12,6 +12,8 @@ _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 # fields from exhausting the stack of the regular expression engine.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 _OPENING_QUOTE = r'(?<![^,])"'
+# Sound fields, and then a quoted one that goes on after its closing quote.
+_TEXT_AFTER_QUOTE = rf'\A(?:(?:{_QUOTED_FIELD}|[^",][^,]*+|),)*+"(?:[^"]++|"")*+"[^,]'
 
 
 @dataclass(frozen=True)
@@ -51,15 +53,21 @@ def read_lines(spark: SparkSession, path: str, list_format: ListFormat) -> DataF
     )
 
 
-def _rejection_reason(list_format: ListFormat) -> Column:
-    columns = schemas.column_names(list_format.schema)
-    key, limit = columns[0], list_format.max_key_length
-    field_count = F.size(F.split("unquoted", ","))
-    return (
-        F.when(F.col("unquoted").rlike(_OPENING_QUOTE), "unclosed quote")
-        .when(field_count != len(columns), F.format_string(f"%d fields, not {len(columns)}", field_count))
-        .when(~F.lower("is_active").isin("true", "false"), "is_active is not true or false")
-        .when(F.length(key) > limit, f"{key} is longer than {limit} characters")
+def _shape_fault(list_format: ListFormat) -> Column:
+    """Why a line cannot be split into the list's fields, if it cannot."""
+    width = len(schemas.column_names(list_format.schema))
+    unquoted = F.regexp_replace("line_text", _QUOTED_FIELD, "")
+    field_count = F.size(F.split(unquoted, ","))
+    quote_fault = F.when(F.col("line_text").rlike(_TEXT_AFTER_QUOTE), "text after a closing quote")
+    return F.when(unquoted.rlike(_OPENING_QUOTE), quote_fault.otherwise("unclosed quote")).when(
+        field_count != width, F.format_string(f"%d fields, not {width}", field_count)
+    )
+
+
+def _field_fault(list_format: ListFormat) -> Column:
+    key, limit = schemas.column_names(list_format.schema)[0], list_format.max_key_length
+    return F.when(~F.lower("is_active").isin("true", "false"), "is_active is not true or false").when(
+        F.length(key) > limit, f"{key} is longer than {limit} characters"
     )
 
 
@@ -69,16 +77,18 @@ def parse_lines(lines: DataFrame, list_format: ListFormat) -> DataFrame:
     Headers and empty lines are skipped. Fields are not trimmed, and an empty one is null.
     """
     columns = schemas.column_names(list_format.schema)
-    fields = F.from_csv("line_text", ", ".join(f"{column} string" for column in columns), _CSV_OPTIONS)
-    unquoted = F.regexp_replace("line_text", _QUOTED_FIELD, "")
-    # Generating the fields keeps a later filter from parsing the line again for each of its tests.
-    parsed_once = F.inline(F.array(F.struct(fields.alias("fields"), unquoted.alias("unquoted"))))
+    # An empty first field keeps the parser from taking a leading U+FEFF for a byte order mark.
+    schema = ", ".join(f"{column} string" for column in ["lead", *columns])
+    fields = F.when(F.isnull("reason"), F.from_csv(F.concat(F.lit(","), "line_text"), schema, _CSV_OPTIONS))
+    reason = F.coalesce("reason", _field_fault(list_format))
+    # Generating a column keeps a later filter from computing it again for each of its tests.
     return (
         lines.where((F.col("file_kind") == list_format.kind) & F.expr("line_no != 1 AND line_text != ''"))
-        .select("file_name", "line_no", "line_text", parsed_once)
+        .select("file_name", "line_no", "line_text", F.explode(F.array(_shape_fault(list_format))).alias("reason"))
+        .withColumn("fields", F.explode(F.array(fields)))
         .withColumns({column: F.nullif(F.col("fields")[column], F.lit("")) for column in columns})
-        .withColumns({"reason": _rejection_reason(list_format), "is_active": F.lower("is_active") == "true"})
-        .drop("fields", "unquoted")
+        .withColumns({"reason": reason, "is_active": F.lower("is_active") == "true"})
+        .drop("fields")
     )
 
 

@@ -10,7 +10,7 @@ from riskvane.rules import DEFAULT_RULES, Rules
 _ENTRY = "struct<date: string, value: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,2})?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def fetch_window(as_of: date, rules: Rules = DEFAULT_RULES) -> tuple[date, date]:
@@ -18,14 +18,22 @@ def fetch_window(as_of: date, rules: Rules = DEFAULT_RULES) -> tuple[date, date]
     return as_of - timedelta(days=rules.fetch_days), as_of
 
 
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
+
+
 def _envelope(entry_type: str) -> Column:
-    """Parse the body inside a wrapper whose last field is reached only if the body is one whole value.
+    """Parse the body as the first item of a list whose second item is a seal.
 
-    On its own, Spark's JSON reader accepts whatever follows a valid beginning.
+    On its own, Spark's JSON reader accepts whatever follows a valid beginning. The seal comes second only
+    if the body is exactly one value, and a body cannot supply it, since it is that body's own hash.
     """
-    wrapped = F.concat(F.lit('{"reply":'), "body", F.lit(',"complete":true}'))
-    schema = f"reply struct<observations: array<{entry_type}>>, complete boolean"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), _seal(), F.lit('"}]'))
+    return F.from_json(wrapped, f"array<struct<observations: array<{entry_type}>, seal: string>>", _STRICT_JSON)
+
+
+def _observations_in(envelope: Column) -> Column:
+    return F.when(F.get(envelope, 1)["seal"] == _seal(), F.get(envelope, 0)["observations"])
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
@@ -34,12 +42,11 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     A reply is good if its status is 200 and its body is a complete JSON object with an
     observations list, which may be empty.
     """
-    status, envelope = F.col("http_status"), F.col("envelope")
+    status = F.col("http_status")
     # One list item that is no object spoils the typed parse; such a list is read item by item.
-    item_by_item = F.transform(
-        _envelope("string")["reply"]["observations"], lambda item: F.from_json(item, _ENTRY, _STRICT_JSON)
-    )
-    entries = F.when(envelope["complete"], F.coalesce(envelope["reply"]["observations"], item_by_item))
+    items = _observations_in(_envelope("string"))
+    item_by_item = F.transform(items, lambda item: F.from_json(item, _ENTRY, _STRICT_JSON))
+    entries = F.when(status == 200, F.coalesce(_observations_in(F.col("envelope")), item_by_item))
     error = (
         F.when(status.isNull(), "no answer")
         .when(status != 200, F.format_string("HTTP status %d", status))
@@ -53,13 +60,14 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 
 
 def typed_entries(entries: Column, as_of: date, rules: Rules = DEFAULT_RULES) -> Column:
-    """The entries with a real date in the `fetch_window`. A value that is no number becomes null."""
+    """The entries with a real date in the `fetch_window`. A value that is no finite number becomes null."""
 
     def typed(entry: Column) -> Column:
         day, value = entry["date"], entry["value"]
+        number = F.when(value.rlike(_DECIMAL_NUMBER), value.try_cast("double"))
         return F.struct(
             F.when(day.rlike(_ISO_DATE), day.try_cast("date")).alias("observation_date"),
-            F.when(value.rlike(_DECIMAL_NUMBER), value.try_cast("double")).alias("value"),
+            F.when(F.abs(value.try_cast("double")) < float("inf"), number).alias("value"),
         )
 
     start, end = fetch_window(as_of, rules)

@@ -25,11 +25,15 @@ def test_valid_lines_are_loaded_and_the_others_set_aside_with_a_reason(spark, st
     accepted = {
         'A,"Fund, ""B"" class",STOCKS,True': ("A", 'Fund, "B" class', "STOCKS", True),
         ' b ,5" disk,"",FALSE': (" b ", '5" disk', None, False),
+        "\ufeffG,x,y,true": ("\ufeffG", "x", "y", True),
         "😀" * 20 + ",,,": ("😀" * 20, None, None, None),
     }
     rejected = {
         'C,"never closed,STOCKS,true': "unclosed quote",
-        'C,"closed" early,STOCKS,true': "unclosed quote",
+        'C,"closed" early,STOCKS,true': "text after a closing quote",
+        'A,"x" ,B,true': "text after a closing quote",
+        'C,"ends in ""quotes"",STOCKS,true': "unclosed quote",
+        "," * 20_999: "21000 fields, not 4",
         "D,x,y": "3 fields, not 4",
         "D,x,y,true,": "5 fields, not 4",
         "E,x,y,yes": "is_active is not true or false",
@@ -37,7 +41,7 @@ def test_valid_lines_are_loaded_and_the_others_set_aside_with_a_reason(spark, st
     }
     loaded = load_ticker_config(store, ticker_lines(spark, *rejected, "", None, *accepted))
 
-    assert "6 lines of the tickers list were rejected" in caplog.text
+    assert "9 lines of the tickers list were rejected" in caplog.text
     assert rows_of(loaded) == sorted(accepted.values())
     assert rows_of(store.read(REJECTED_TICKER_LINES)) == [
         ("list.csv", number, reason, text) for number, (text, reason) in enumerate(rejected.items(), 2)

@@ -42,6 +42,8 @@ def test_only_a_complete_object_with_a_list_is_a_good_reply(spark):
         *[None, "", "null", "<html></html>", '{"error_code":400}', '[{"observations":[]}]', "{'observations':[]}"],
         *['{"observations":null}', '{"observations":{}}', '{"observations":"[]"}', '{"observations":[]'],
         *['{"observations":[{"date":"2024-01-01"},{"da', '{"observations":[]} and more', '{"observations":[]}{}'],
+        *['{"observations":[]},"x":1', '{"error":1},"reply":{"observations":[]}', '{"observations":[]},{}'],
+        *['{"observations":[]}]', '{"observations":[]},{"seal":"0"}]', '{"observations":[]},', '{"observations":[1]}]'],
     ]
     replies = [reply(number, "A", body) for number, body in enumerate(good + bad)]
     replies += [reply(90, "A", good[0], status=500), reply(91, "A", good[0], status=None)]
@@ -72,6 +74,17 @@ def test_the_table_stays_if_every_fetch_fails(refresh):
     assert refresh(reply(1, "pa", "down", status=500), reply(2, "OFF", reply_body())) == STORED
 
 
+def test_a_body_with_more_behind_its_object_does_not_empty_the_table(refresh):
+    assert refresh(reply(1, "B", '{"observations":[]},"x":1')) == STORED
+
+
+def test_any_exponent_is_read_and_only_finite_numbers_are_kept(refresh):
+    values = ["1e99", "1e100", "1e-100", "1.5E+003", "1e999", "9" * 400, "Infinity", "0x10", "1d"]
+    table = refresh(reply(1, "B", reply_body(*(("2024-01-01", value) for value in values))))
+
+    assert [row[2] for row in table] == [1e-100, 1500.0, 1e99, 1e100]
+
+
 def test_one_good_reply_without_values_empties_the_table(refresh):
     assert refresh(reply(1, "B", reply_body(("2024-01-01", "NaN")))) == []
 
