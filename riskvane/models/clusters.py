@@ -5,7 +5,6 @@ all paths are first averaged within the cells of a few random planes, and the ce
 Lloyd's passes over all paths then refine that start, in a few steps.
 """
 
-import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -19,15 +18,13 @@ from pyspark.sql import functions as F
 from riskvane.models.arrays import complete_paths, standardized_paths, sum_by_group, to_matrix
 from riskvane.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Gives each row of a matrix of paths a whole-number label.
 Labeller = Callable[[np.ndarray], np.ndarray]
 
 _START_PLANES = 12
 _START_RUNS = 40
 _START_STEPS = 25
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
 # Centres are rounded to this many decimals, so that summation order cannot decide a label.
 _CENTRE_DECIMALS = 9
 _SAME_PATH_DISTANCE = 1e-7
@@ -121,11 +118,9 @@ def _refine(paths: DataFrame, centres: np.ndarray, count: int, settled_share: fl
         so_far = partial(_nearest, centres=centres[groups.labels])
         regrouped = _group_means(paths, partial(_nearest, centres=proposed), so_far)
         if len(proposed) == len(groups.labels) and regrouped.moved <= (1 - settled_share) * groups.sizes.sum():
-            break
+            return _assignment(centres[groups.labels], groups.means)
         centres, groups = proposed, regrouped
-    else:
-        log.warning("Clusters had not settled after %d passes", _MAX_PASSES)
-    return _assignment(centres[groups.labels], groups.means)
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
 
 def series_clusters(

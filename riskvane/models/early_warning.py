@@ -18,10 +18,9 @@ _CHANGES = ("yoy_change_pct", "standstill_change_pct", "qoq_change_pct")
 _BREADTH_LAGS = (3, 6, 12)
 
 
-def _graded(change: Column) -> Column:
-    """A percent change on a grid of 33 steps that is fine near zero; 0 if it is missing."""
-    step = F.rint(4 * F.asinh(F.coalesce(change, F.lit(0.0))))
-    return F.greatest(F.least(step, F.lit(16.0)), F.lit(-16.0)) / 4
+def _damped(change: Column) -> Column:
+    """A percent change on a scale that is linear near zero and logarithmic beyond; 0 unless it is finite."""
+    return F.when(F.abs(change) < float("inf"), F.signum(change) * F.log1p(F.abs(change))).otherwise(0.0)
 
 
 def _warning_signals(means: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def score_risk_model(
         .agg(
             (F.min("risk_score") < 0).cast("int").alias("adverse_now"),
             (F.count(direction) == 0).cast("int").alias("undirected"),
-            *(_graded(F.max(direction * F.col(change))).alias(change) for change in _CHANGES),
+            *(_damped(F.max(direction * F.col(change))).alias(change) for change in _CHANGES),
         )
         .withColumn("outcome", F.expr(over_months("max(adverse_now)", HORIZON_MONTHS, HORIZON_MONTHS)))
         .where("outcome IS NOT NULL")

@@ -63,23 +63,38 @@ def _state_chances(likelihood: np.ndarray, switch: np.ndarray, filled: np.ndarra
     return forward * backward * filled[:, None], switch * np.einsum("til,tjl->ijl", forward[:-1], arriving)
 
 
-def _fit_regimes(values: np.ndarray, lengths: np.ndarray, iterations: int):
-    """Baum-Welch for Gaussian states with a shared variance, for all lists of a batch at once."""
+def _improve(stress: np.ndarray, filled: np.ndarray, means: np.ndarray, variance: np.ndarray, switch: np.ndarray):
+    """One Baum-Welch step: the state probabilities, and the better means, variance and switching chances."""
+    misfit = (stress - means) ** 2 / (2 * variance)
+    likelihood = np.exp((misfit.min(axis=1, keepdims=True) - misfit) * filled[:, None])
+    chances, switches = _state_chances(likelihood, switch, filled)
+    # A state that explains no month keeps its mean.
+    means = ((chances * stress).sum(axis=0) + 1e-3 * means) / (chances.sum(axis=0) + 1e-3)
+    variance = np.maximum((chances * (stress - means) ** 2).sum(axis=(0, 1)) / filled.sum(axis=0), _LEAST_VARIANCE)
+    switches += _PRIOR_SWITCHES[:, :, None]
+    return chances, means, variance, switches / switches.sum(axis=1, keepdims=True)
+
+
+def _fit_regimes(values: np.ndarray, lengths: np.ndarray, tolerance: float, max_steps: int):
+    """Gaussian states with a shared variance, for all lists of a batch at once. Each stops when it has converged."""
     stress = values.T[:, None]
     filled = np.arange(len(stress))[:, None] < lengths
     spread = values.std(axis=1, where=filled.T)
     means = values.mean(axis=1, where=filled.T) + np.linspace(-1, 1, _STATES)[:, None] * np.maximum(spread, 0.1)
     variance = np.maximum(spread**2 / _STATES, _LEAST_VARIANCE)
-    switches = np.zeros((_STATES, _STATES, len(values)))
-    for _ in range(iterations):
-        switch = switches + _PRIOR_SWITCHES[:, :, None]
-        switch /= switch.sum(axis=1, keepdims=True)
-        misfit = (stress - means) ** 2 / (2 * variance)
-        likelihood = np.exp((misfit.min(axis=1, keepdims=True) - misfit) * filled[:, None])
-        chances, switches = _state_chances(likelihood, switch, filled)
-        # A state that explains no month keeps its mean.
-        means = ((chances * stress).sum(axis=0) + 1e-3 * means) / (chances.sum(axis=0) + 1e-3)
-        variance = np.maximum((chances * (stress - means) ** 2).sum(axis=(0, 1)) / lengths, _LEAST_VARIANCE)
+    switch = np.repeat((_PRIOR_SWITCHES / _PRIOR_SWITCHES.sum(axis=1))[:, :, None], len(values), axis=2)
+    chances, moving = np.zeros((len(stress), _STATES, len(values))), np.arange(len(values))
+    for _ in range(max_steps):
+        improved = _improve(*(array.take(moving, axis=-1) for array in (stress, filled, means, variance, switch)))
+        change = np.zeros(len(moving))
+        for estimate, better in zip((chances, means, variance, switch), improved):
+            change = np.maximum(change, np.abs(better - estimate[..., moving]).reshape(-1, len(moving)).max(axis=0))
+            estimate[..., moving] = better
+        moving = moving[change > tolerance]
+        if not len(moving):
+            break
+    else:
+        raise ArithmeticError(f"The regimes of {len(moving)} lists did not converge in {max_steps} steps.")
 
     state, lists = chances.argmax(axis=1).T, np.arange(len(values))[:, None]
     calm_to_stressed = means.argsort(axis=0)
@@ -91,14 +106,15 @@ def _fit_regimes(values: np.ndarray, lengths: np.ndarray, iterations: int):
     )
 
 
-def latent_regimes(stress: DataFrame, iterations: int = 30) -> DataFrame:
+def latent_regimes(stress: DataFrame, *, tolerance: float = 1e-6, max_steps: int = 1_000_000) -> DataFrame:
     """Each watchlist's most likely hidden `regime` by month, and its chances of switching next month.
 
     Three states are learned per list and named after the decision regimes, from the calmest to the
     most stressed. The whole history informs every month, so this describes the past; it is not
-    what was known at the time.
+    what was known at the time. A list is fitted until no estimate moves by more than `tolerance`; needing
+    more than `max_steps` for that is an error.
     """
     outputs = ["regime", "probability", "regime_stress", *_NEXT_MONTH_CHANCES]
-    kernel = partial(_fit_regimes, iterations=iterations)
+    kernel = partial(_fit_regimes, tolerance=tolerance, max_steps=max_steps)
     fitted = map_series(stress, kernel, outputs, key="watchlist_id", value="stress")
     return fitted.withColumn("regime", F.lit(list(REGIMES))[F.col("regime").cast("int")])

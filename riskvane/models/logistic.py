@@ -1,4 +1,4 @@
-"""Logistic regression on features that take a bounded number of values."""
+"""Logistic regression by Newton steps, whose sums are taken on the executors."""
 
 from collections.abc import Sequence
 
@@ -6,40 +6,49 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 100
-_CONVERGED = 1e-7
+_MAX_PASSES = 200
+# A full Newton step this small leaves an error of about its square.
+_CONVERGED = 1e-5
+# Weights are rounded to this many decimals, so that summation order does not show in the predictions.
+_WEIGHT_DECIMALS = 8
 
 
-def _newton(design: np.ndarray, positives: np.ndarray, totals: np.ndarray, ridge: float) -> np.ndarray:
-    def loss(weights: np.ndarray) -> float:
-        margin = design @ weights
-        return totals @ np.logaddexp(0, margin) - positives @ margin + ridge * weights @ weights / 2
+def _margin(features: Sequence[str], weights: np.ndarray) -> str:
+    return " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights.tolist(), ["1", *features]))
 
-    weights = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
-        chance = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (totals * chance - positives) + ridge * weights
-        curvature = (design.T * (totals * chance * (1 - chance))) @ design + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        before = loss(weights)
-        while np.abs(step).max() > _CONVERGED and loss(weights - step) > before:
-            step /= 2
-        weights -= step
-        if np.abs(step).max() <= _CONVERGED:
-            break
-    return weights
+
+def _loss_and_derivatives(
+    examples: DataFrame, features: Sequence[str], label: str, weights: np.ndarray, ridge: float
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass over the examples, which brings back a single row."""
+    inputs, (rows, columns) = ["1", *features], np.triu_indices(len(weights))
+    terms = [
+        f"greatest(_margin, 0) + log1p(exp(-abs(_margin))) - {label} * _margin",
+        *(f"(_chance - {label}) * {name}" for name in inputs),
+        *(f"_chance * (1 - _chance) * {inputs[row]} * {inputs[column]}" for row, column in zip(rows, columns)),
+    ]
+    margin = _margin(features, weights)
+    scored = examples.selectExpr("*", f"{margin} AS _margin", "(1 + tanh(_margin / 2)) / 2 AS _chance")
+    sums = np.array(scored.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first())
+    curvature = np.zeros((len(weights), len(weights)))
+    curvature[rows, columns] = curvature[columns, rows] = sums[1 + len(weights) :]
+    loss, gradient = sums[0] + ridge * weights @ weights / 2, sums[1 : 1 + len(weights)] + ridge * weights
+    return loss, gradient, curvature + ridge * np.eye(len(weights))
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str, ridge: float = 1.0) -> Column:
     """Fit the chance that `label` is 1, and return it as an expression over the feature columns.
 
-    Spark counts the examples per combination of feature values, and the fit runs on those counts.
-    That takes one pass over the data and gives the same model under any partitioning. The caller
-    keeps the number of combinations bounded, by rounding the features to a grid if need be.
+    Each step reads all examples, so they should come from a stored table. A fit that does not converge
+    is an error.
     """
-    cells = examples.groupBy(*features).agg(F.sum(label), F.count("*")).collect()
-    table = np.array(sorted(cells), dtype=float).reshape(-1, len(features) + 2)
-    design = np.column_stack([np.ones(len(table)), table[:, :-2]])
-    intercept, *weights = _newton(design, table[:, -2], table[:, -1], ridge).tolist()
-    margin = sum((weight * F.col(name) for weight, name in zip(weights, features)), F.lit(intercept))
-    return (1 + F.tanh(margin / 2)) / 2
+    weights, step, lowest = np.zeros(len(features) + 1), np.zeros(len(features) + 1), np.inf
+    for _ in range(_MAX_PASSES):
+        loss, gradient, curvature = _loss_and_derivatives(examples, features, label, weights - step, ridge)
+        if loss > lowest * (1 + 1e-12):
+            step /= 2
+            continue
+        weights, step, lowest = weights - step, np.linalg.solve(curvature, gradient), loss
+        if np.abs(step).max() <= _CONVERGED:
+            return F.expr(f"(1 + tanh(({_margin(features, (weights - step).round(_WEIGHT_DECIMALS))}) / 2)) / 2")
+    raise ArithmeticError(f"The fit did not converge in {_MAX_PASSES} passes.")

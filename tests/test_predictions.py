@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskvane.models import logistic
 from riskvane.models.early_warning import downturn_probability, score_risk_model
 from riskvane.models.hidden_regimes import latent_regimes
 from riskvane.models.logistic import fit_probability
@@ -65,6 +66,13 @@ def test_logistic_fit_recovers_the_observed_shares(spark):
     assert dict(rows_of(examples.select("x", probability).distinct())) == pytest.approx({0: 0.1, 1: 0.7})
 
 
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 2)
+
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_probability(frame(spark, "x int, y int", [(0, 0), (1, 1)] * 50), ["x"], "y")
+
+
 def test_early_warning_beats_the_base_rate_on_later_months(spark, data_dir):
     result = panel.score_risk_model(spark, data_dir).toArrow()
     later = run_sql(data_dir, f"{WARNING_EXAMPLES} AND own.month >= DATE '2023-01-01'")
@@ -162,6 +170,17 @@ def test_hidden_regimes_recover_planted_states_and_their_persistence(spark):
         assert fitted[fitted.regime == "RISK_OFF"].to_risk_off.iloc[0] == pytest.approx(0.9, abs=0.03)
 
 
+def test_hidden_regimes_are_converged_or_an_error(spark):
+    noise = np.random.default_rng(3).uniform(-1, 1, (6, 40))
+    rows = [(number, month(2000, step + 1), value) for (number, step), value in np.ndenumerate(noise)]
+    stress = frame(spark, "watchlist_id bigint, month date, stress double", rows)
+    usual, stricter = (rows_of(latent_regimes(stress, **options)) for options in ({}, {"tolerance": 1e-10}))
+
+    assert usual == [pytest.approx(row, abs=1e-3) for row in stricter]
+    with pytest.raises(Exception, match="did not converge"):
+        latent_regimes(stress, max_steps=3).collect()
+
+
 def test_hidden_regimes_are_ordered_by_stress_and_hold_probabilities(spark, data_dir):
     result = to_pandas(watchlists.latent_regimes(spark, data_dir))
 
