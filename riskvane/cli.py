@@ -57,10 +57,12 @@ def _load_config(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Call the provider for every active series and store its replies."""
+    """Call the provider for every active series that has not landed yet, and store its replies."""
     provider = HttpProvider(args.url, os.environ.get(API_KEY_VARIABLE, ""))
     store = _store(spark, args)
-    replies = ingest.land_replies(store, provider, args.as_of, connections=args.connections, rules=args.rules)
+    replies = ingest.land_replies(
+        store, provider, args.as_of, connections=args.connections, retry_failed=args.retry_failed, rules=args.rules
+    )
     _show(replies.groupBy("http_status").count())
 
 
@@ -77,15 +79,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run the standing data checks; the exit status is 1 if one fails."""
-    store = _store(spark, args)
-    if not store.has(relations.MONTHLY_SIGNALS):
-        layers.publish_views(store, args.as_of, rules=args.rules)
-    report, passed = quality.check_layers(store)
+    """Run the standing data checks on what was last published; the exit status is 1 if one fails."""
+    report, passed = quality.check_layers(layers.restore_names(_store(spark, args)).store)
     _show(report)
     return 0 if passed else 1
 
 
+def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the published models and the meaning of their columns, without changing anything."""
+    publication = layers.restore_names(_store(spark, args))
+    _show(quality.audit_publication(publication))
+    _show(quality.data_dictionary(publication.store).drop("relation_description"))
+
+
 def _latest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the newest stored decisions."""
     _show(latest_decisions(_store(spark, args).read(relations.MONTHLY_DECISIONS), args.count))
@@ -170,9 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     fetch = command(_fetch, store)
     fetch.add_argument("--url", required=True, help="with {series}, {start}, {end} and, if needed, {api_key}")
     fetch.add_argument("--connections", type=int, default=8, help="most requests open at a time")
+    fetch.add_argument("--retry-failed", action="store_true", help="ask again for series that only met outages")
     command(_ingest, store, replies)
     command(_publish, store)
     command(_check, store)
+    command(_describe, store)
     command(_latest, store).add_argument("--count", type=int, default=3)
     command(_build, store, lists, replies)
     command(_update, store, replies)

@@ -2,7 +2,13 @@
 
 MILLION = 1_000_000
 BLOCK = 2**24
-SUM_PARTS = ("sum_blocks", "sum_units", "sum_millionths")
+SLAB = 2**56
+SUM_PARTS = ("sum_slabs", "sum_blocks", "sum_units", "sum_millionths")
+
+
+def quoted(text: str) -> str:
+    """The text as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def normalized(key: str) -> str:
@@ -39,22 +45,27 @@ def over_months(aggregate: str, first: int, last: int, key: str = "indicator_id"
     return f"{aggregate} OVER (PARTITION BY {key} ORDER BY month {frame})"
 
 
-def exact_sum_terms(value: str) -> tuple[str, str, str]:
-    """Cut a finite value, rounded to six decimals, into whole blocks, units and millionths.
+def _remainder(value: str, unit: int) -> str:
+    """The exact remainder, with the sign of the value. Most values are small and need no division."""
+    return f"if(abs({value}) < {unit}, {value}, {value} % {unit})"
+
+
+def exact_sum_terms(value: str) -> tuple[str, str, str, str]:
+    """Cut a finite value, rounded half away from zero to six decimals, into slabs, blocks, units and millionths.
 
-    A floating-point sum depends on row order, and its last bit decides whether a flat series
-    counts as rising. These three terms add up exactly for totals up to 1e23, and much faster
-    than wide decimals do.
+    A floating-point sum depends on row order, and its last bit decides whether a flat series counts as
+    rising. These whole numbers add up exactly while the absolute values total less than 6e32, and much
+    faster than wide decimals do. Beyond that, a sum is only as repeatable as one of doubles.
     """
-    blocks = f"rint({value} / {BLOCK})"
-    rest = f"(({value} - {blocks} * {BLOCK}) * {MILLION})"
-    millionths = f"bigint({rest} + signum({rest}) / 2)"
-    return blocks, f"{millionths} div {MILLION}", f"{millionths} % {MILLION}"
+    slabs = f"(({value} - {_remainder(value, SLAB)}) / {SLAB})"
+    blocks = f"bigint({_remainder(value, SLAB)} / {BLOCK})"
+    millionths = f"bigint({_remainder(value, BLOCK)} * {MILLION} + signum({value}) / 2)"
+    return slabs, blocks, f"{millionths} div {MILLION}", f"{millionths} % {MILLION}"
 
 
-def exact_total(blocks: str, units: str, millionths: str) -> str:
-    """The double nearest to a total given as the sums of its `exact_sum_terms`."""
-    whole = f"({blocks} * {BLOCK} + ({units} + {millionths} div {MILLION}))"
+def exact_total(slabs: str, blocks: str, units: str, millionths: str) -> str:
+    """A total given as the sums of its `exact_sum_terms`, as a double."""
+    whole = f"(({slabs} * {SLAB // BLOCK} + {blocks}) * {BLOCK} + ({units} + {millionths} div {MILLION}))"
     fraction = f"({millionths} % {MILLION})"
     # A small total is rounded only once, by one division of its exact number of millionths.
     return (

@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskvane.storage import files
-
-BROADCAST_BYTES = 8 * 2**20
 BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 2_000
 MAX_SLICES = 4096
@@ -39,8 +36,9 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join that spreads each hot key of `rows` over many tasks, with the result of a plain join.
 
-    A row's slice follows from its content and its partition, so unlike a random salt it stays the
-    same when a task is retried.
+    All other keys are joined plainly, on whatever partitioning the sides already have. A hot row's
+    slice follows from its content and its partition, so unlike a random salt it stays the same when
+    a task is retried.
 
     Args:
         rows: The side that may have hot keys.
@@ -51,29 +49,35 @@ def salted_join(
         split_copies: Also spread identical rows of one partition, at the price of sorting it. That
             pays when each row is matched with much data.
     """
-    hot = F.broadcast(hot_keys(rows, keys) if hot is None else hot)
+    spark, found = rows.sparkSession, (hot_keys(rows, keys) if hot is None else hot).toArrow()
+    if not len(found):
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(spark.createDataFrame(found))
     counted = [key for key in keys if key in hot.columns]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sliced(side: DataFrame, number: Column) -> DataFrame:
-        salted = side.join(hot, counted, "left").withColumn("_slice", number).drop("_slices", "_position")
+        salted = side.withColumn("_slice", number).drop("_slices", "_position")
         # Left to itself, Spark may broadcast or coalesce a side of few bytes, and so reunite the slices.
         return salted.repartition(tasks, *keys, "_slice").hint("merge")
 
+    ordinary = rows.join(hot, counted, "left").where("_slices IS NULL").select(rows.columns)
+    crowded = rows.join(hot, counted)
     if split_copies:
-        rows = rows.sortWithinPartitions(rows.columns).withColumn("_position", F.monotonically_increasing_id())
-    slices = F.coalesce("_slices", F.lit(1))
-    one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
-    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))
-    return sliced(rows, one_slice).join(sliced(lookup, every_slice), [*keys, "_slice"], how).drop("_slice")
+        crowded = crowded.sortWithinPartitions(rows.columns).withColumn("_position", F.monotonically_increasing_id())
+    one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *crowded.columns), "_slices")
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1))
+    spread = sliced(crowded, one_slice).join(sliced(lookup.join(hot, counted), every_slice), [*keys, "_slice"], how)
+    return ordinary.join(lookup, keys, how).unionByName(spread.drop("_slice"))
 
 
-def lookup_join(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join to a stored table: by broadcast if it is found to be small, otherwise by `salted_join`.
+def fits_broadcast(row_count: int) -> bool:
+    """Whether that many narrow rows may be sent to every executor."""
+    return row_count <= BROADCAST_ROWS
 
-    `stored` is a scan that may be filtered, projected or aggregated, but not enlarged. Small files
-    therefore settle the question without a job; larger ones have their resulting rows counted.
-    """
-    if files.reads_at_most(stored, BROADCAST_BYTES) or stored.count() <= BROADCAST_ROWS:
+
+def lookup_join(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join to a stored table: by broadcast if a count finds it small, otherwise by `salted_join`."""
+    if fits_broadcast(stored.count()):
         return rows.join(F.broadcast(stored), keys, how)
     return salted_join(rows, stored, keys, how)

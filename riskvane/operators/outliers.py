@@ -66,8 +66,9 @@ def value_outliers(measurements: DataFrame, limit: float = 6.0, rows_per_task: i
     if large.isEmpty():
         centred = _with_medians_in_place(rows)
     else:
-        centred = _with_medians_in_place(lookup_join(rows, large, _SERIES, "left_anti")).unionByName(
-            _with_medians_by_counting(lookup_join(rows, large, _SERIES, "left_semi"))
-        )
+        sized = lookup_join(rows, large, _SERIES, "left").select(*rows.columns, F.nvl2("count", F.lit(1), F.lit(0)))
+        split = materialize(sized.toDF(*rows.columns, "large"), "large")
+        small_rows, large_rows = (split.where(F.col("large") == flag).drop("large") for flag in (0, 1))
+        centred = _with_medians_in_place(small_rows).unionByName(_with_medians_by_counting(large_rows))
     robust_z = F.try_divide(F.expr("value - median_value"), DEVIATION_SCALE * F.col("median_deviation"))
     return centred.withColumn("robust_z", robust_z).where(F.abs("robust_z") > limit)

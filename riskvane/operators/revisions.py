@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from riskvane.functions.expressions import SUM_PARTS, exact_sum_terms, finite, normalized, pct_change
 from riskvane.rules import REVISION_SOURCE
+from riskvane.storage.scratch import materialize
 
 FIGURE = ["indicator_id", "observation_date"]
 RELEASE_ORDER = ["released_at", "revision_id"]
-_FIGURE_HOUR = [*FIGURE, "release_hour"]
+RELEASES_PER_RANGE = 200_000
+_FIGURE_RANGE = [*FIGURE, "release_range"]
 
 
 def clean_revisions(revisions: DataFrame) -> DataFrame:
@@ -64,54 +66,69 @@ def current_values(last: DataFrame) -> DataFrame:
     )
 
 
-def _within_hour():
-    return Window.partitionBy(_FIGURE_HOUR).orderBy(RELEASE_ORDER)
+def in_release_ranges(revisions: DataFrame) -> DataFrame:
+    """Cut much-revised figures into consecutive `release_range`s, so that no task has to order a whole one.
 
+    One release in `RELEASES_PER_RANGE`, picked by a hash of its id, opens a new range. If no figure is
+    that large, the column is left out and each figure is ordered in one piece.
+    """
+    large = revisions.groupBy(FIGURE).count().where(F.col("count") > RELEASES_PER_RANGE)
+    if large.isEmpty():
+        return revisions
+    release = F.struct(*RELEASE_ORDER)
+    picked = revisions.where(F.xxhash64("revision_id") % RELEASES_PER_RANGE == 0).join(large, FIGURE, "left_semi")
+    bounds = materialize(picked.groupBy(FIGURE).agg(F.sort_array(F.collect_set(release)).alias("bounds")))
+    binary_search = F.aggregate(
+        F.lit([2**power for power in range(23, -1, -1)]),
+        F.lit(0),
+        lambda passed, step: F.when(F.get("bounds", passed + step - 1) <= release, passed + step).otherwise(passed),
+    )
+    return revisions.join(bounds, FIGURE, "left").withColumn("release_range", binary_search).drop("bounds")
 
-def _across_hours():
-    return Window.partitionBy(FIGURE).orderBy("release_hour")
 
+def _within_range(rows: DataFrame):
+    return Window.partitionBy(_FIGURE_RANGE if "release_range" in rows.columns else FIGURE).orderBy(RELEASE_ORDER)
 
-def _with_hourly(rows: DataFrame, *summaries: Column) -> DataFrame:
-    """Give each row what it needs to know about the other release hours of its figure.
 
-    Ordering within an hour and across hourly summaries keeps a much-revised figure out of any
-    single task.
-    """
-    return rows.join(rows.groupBy(_FIGURE_HOUR).agg(*summaries), _FIGURE_HOUR)
+def _across_ranges():
+    return Window.partitionBy(FIGURE).orderBy("release_range")
+
 
+def _with_other_ranges(rows: DataFrame, **summaries: Column) -> DataFrame:
+    """Give each row what it needs to know about the other ranges of its figure: nulls if there are none."""
+    if "release_range" not in rows.columns:
+        return rows.withColumns(dict.fromkeys(summaries, F.lit(None)))
+    ranges = rows.groupBy(_FIGURE_RANGE).agg(*(summary.alias(name) for name, summary in summaries.items()))
+    return rows.join(ranges, _FIGURE_RANGE)
 
-def _with_previous(revisions: DataFrame) -> DataFrame:
-    """Add `previous`, the figure's revision before this one, to revisions without repeats."""
+
+def _with_previous(ranged: DataFrame) -> DataFrame:
+    """Add `previous`, the figure's revision before this one."""
     release = F.struct(*RELEASE_ORDER, "value")
-    hourly = revisions.withColumn("release_hour", F.floor(F.unix_seconds("released_at") / 3600))
-    carried = F.lag(F.max(release)).over(_across_hours()).alias("previous")
-    return _with_hourly(hourly, carried).withColumn(
-        "previous", F.coalesce(F.lag(release).over(_within_hour()), "previous")
-    )
+    carried = _with_other_ranges(ranged, previous=F.lag(F.max(release)).over(_across_ranges()))
+    return carried.withColumn("previous", F.coalesce(F.lag(release).over(_within_range(ranged)), "previous"))
 
 
 def observation_versions(feed: DataFrame) -> DataFrame:
     """Every value that a figure has had, numbered, with the time span in which it was valid."""
-    changes = _with_previous(feed.select(*FIGURE, *RELEASE_ORDER, "value").distinct()).where(
-        "previous IS NULL OR value IS DISTINCT FROM previous.value"
-    )
-    earlier_versions = F.sum(F.count("*")).over(_across_hours()) - F.count("*")
-    next_change = F.lead(F.min("released_at")).over(_across_hours())
-    return _with_hourly(changes, earlier_versions.alias("earlier"), next_change.alias("next_change")).select(
+    releases = in_release_ranges(feed.select(*FIGURE, *RELEASE_ORDER, "value")).distinct()
+    changes = _with_previous(releases).where("previous IS NULL OR value IS DISTINCT FROM previous.value")
+    earlier = F.sum(F.count("*")).over(_across_ranges()) - F.count("*")
+    next_change, in_order = F.lead(F.min("released_at")).over(_across_ranges()), _within_range(changes)
+    return _with_other_ranges(changes, earlier=earlier, next_change=next_change).select(
         *FIGURE,
-        (F.col("earlier") + F.row_number().over(_within_hour())).cast("int").alias("version"),
+        (F.coalesce("earlier", F.lit(0)) + F.row_number().over(in_order)).cast("int").alias("version"),
         "revision_id",
         "value",
         F.col("released_at").alias("valid_from"),
-        F.coalesce(F.lead("released_at").over(_within_hour()), "next_change").alias("valid_to"),
+        F.coalesce(F.lead("released_at").over(in_order), "next_change").alias("valid_to"),
     )
 
 
 def large_corrections(releases: DataFrame, limit_pct: float = 10.0) -> DataFrame:
     """Among distinct releases with a value, those that move their figure by more than `limit_pct`."""
     return (
-        _with_previous(releases)
+        _with_previous(in_release_ranges(releases))
         .selectExpr(
             "revision_id",
             "previous.revision_id AS previous_revision_id",

@@ -68,10 +68,23 @@ def mean_score(score: Column) -> Column:
     return F.sum(score * F.col("weight")) / F.sum(F.when(score.isNotNull(), F.col("weight")))
 
 
+def score_subtotals(scores: DataFrame, group: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """`weighted_scores` reduced to a few rows per `group` and month that give the same scorecard.
+
+    Series with equal category and score become one row, with their `series_count`. Only the headline
+    series keep their id and figures.
+    """
+    is_headline = F.col("indicator_id").isin(rules.unemployment_id, rules.consumer_prices_id, rules.credit_spread_id)
+    own = [F.when(is_headline, F.col(name)).alias(name) for name in ("indicator_id", "current_value", "yoy_change_pct")]
+    return scores.groupBy(group, "month", "category", "risk_score", *own).agg(
+        F.sum("weight").alias("weight"), F.count_if("first_listing").alias("series_count")
+    )
+
+
 def monthly_scorecard(
     scores: DataFrame, run_at: datetime | None = None, rules: Rules = DEFAULT_RULES, per: Sequence[str] = ()
 ) -> DataFrame:
-    """One row a month from `weighted_scores`: mean score, category scores and headline figures.
+    """One row a month from `weighted_scores` or their subtotals: mean score, category scores and headline figures.
 
     The mean score is over all rows, also those of categories that have no column. Further
     columns in `per` give a separate scorecard for each of their values.
@@ -91,8 +104,9 @@ def monthly_scorecard(
         "cpi_yoy_change": headline(rules.consumer_prices_id, "yoy_change_pct"),
         "credit_spread": headline(rules.credit_spread_id, "current_value"),
     }
+    series = F.sum("series_count") if "series_count" in scores.columns else F.count_if("first_listing")
     return scores.groupBy("month", *per).agg(
-        F.count_if("first_listing").alias("indicator_count"),
+        series.alias("indicator_count"),
         *(rounded(figure).alias(name) for name, figure in figures.items()),
         F.lit(run_timestamp(run_at)).alias("calculated_at"),
     )

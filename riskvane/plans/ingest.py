@@ -1,6 +1,7 @@
 """Fetch the active series and reload the raw observations."""
 
 import logging
+import math
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskvane.operators.extract import active_series, extract_series, extracted_observations
 from riskvane.rules import DEFAULT_RULES, Rules
-from riskvane.sources.provider import Provider, RetryPolicy, fetch_replies
+from riskvane.sources.provider import TRANSIENT_STATUSES, Provider, RetryPolicy, fetch_replies
 from riskvane.sources.replies import fetch_window
 from riskvane.storage import relations
 from riskvane.storage.relations import Relation
@@ -24,14 +25,36 @@ def land_replies(
     as_of: date,
     *,
     connections: int = 8,
+    chunk_series: int = 5000,
+    retry_failed: bool = False,
     retry: RetryPolicy = RetryPolicy(),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Call the provider for every active series and store each reply as it came, good or not."""
-    series = active_series(store.read(relations.CONFIG_INDICATORS))
+    """Call the provider for every active series and store each reply as it came, good or not.
+
+    Replies are committed in chunks of about `chunk_series` series, which bounds what a lost task or a
+    stopped job has to request again. A rerun for the same date skips the series that have landed, except,
+    with `retry_failed`, those that only ever met passing failures.
+    """
     start, end = fetch_window(as_of, rules)
-    replies = fetch_replies(series, provider, start, end, connections=connections, retry=retry)
-    return store.replace(relations.PROVIDER_RESPONSES, replies)
+    landing, window = store.keyed(relations.LANDED_REPLIES), {"first_day": F.lit(start), "last_day": F.lit(end)}
+    of_this_run = (F.col("first_day") == start) & (F.col("last_day") == end)
+
+    done = landing.read().where(of_this_run)
+    if retry_failed:
+        done = done.where(~F.col("http_status").isin(*filter(None, TRANSIENT_STATUSES)))
+    series = active_series(store.read(relations.CONFIG_INDICATORS)).select("fred_series_id").dropna().distinct()
+    pending = series.join(done, "fred_series_id", "left_anti")
+
+    chunks = math.ceil(pending.count() / chunk_series)
+    pending = pending.withColumn("chunk", F.pmod(F.xxhash64("fred_series_id"), max(chunks, 1)))
+    if chunks > 1:
+        pending = materialize(pending.repartition("chunk"), "chunk")
+    for chunk in range(chunks):
+        wanted = pending.where(F.col("chunk") == chunk)
+        replies = fetch_replies(wanted, provider, start, end, connections=connections, retry=retry)
+        landing.upsert(replies.withColumns(window))
+    return store.replace(relations.PROVIDER_RESPONSES, landing.read().where(of_this_run))
 
 
 def audit_replies(store: Store, responses: DataFrame, as_of: date, *, rules: Rules = DEFAULT_RULES) -> DataFrame:

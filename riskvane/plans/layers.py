@@ -1,8 +1,10 @@
 """Publish the five models: bronze and silver as views, gold and decisions as tables."""
 
+from dataclasses import asdict
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskvane.functions.dates import run_timestamp
@@ -25,6 +27,14 @@ MODELS = {
 }
 
 
+class Publication(NamedTuple):
+    """A store whose models can be read by name, and the date and rules that they were published under."""
+
+    store: Store
+    as_of: date
+    rules: Rules
+
+
 def publish_clean_observations(store: Store) -> DataFrame:
     """Publish the bronze view of the raw observations."""
     return store.publish_view(relations.CLEAN_OBSERVATIONS, CLEAN_OBSERVATIONS_VIEW, relations.OBSERVATIONS)
@@ -45,11 +55,19 @@ def publish_views(store: Store, as_of: date, *, rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def publish_scorecard(store: Store, *, run_at: datetime | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def replace_scorecard(store: Store, scorecard: DataFrame, as_of: date, rules: Rules) -> DataFrame:
+    """Replace the gold table, and keep with it all that `restore_names` needs to know about the run."""
+    note = {"as_of": as_of.isoformat(), "rules": asdict(rules), "adopted": store.adopted}
+    return store.replace(relations.MONTHLY_SCORECARD, scorecard, note=note)
+
+
+def publish_scorecard(
+    store: Store, as_of: date, *, run_at: datetime | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replace the gold table, from the published signals and the stored configuration."""
     signals, config = store.read(relations.MONTHLY_SIGNALS), store.read(relations.CONFIG_INDICATORS)
     scorecard = monthly_scorecard(weighted_scores(signals, config, rules), run_at, rules)
-    return store.replace(relations.MONTHLY_SCORECARD, scorecard)
+    return replace_scorecard(store, scorecard, as_of, rules)
 
 
 def publish_decisions(
@@ -66,10 +84,33 @@ def publish_layers(
     """Publish every model from the raw layer under one date and one timestamp; return the decisions."""
     run_at = run_timestamp(run_at)
     publish_views(store, as_of, rules=rules)
-    publish_scorecard(store, run_at=run_at, rules=rules)
+    publish_scorecard(store, as_of, run_at=run_at, rules=rules)
     return publish_decisions(store, as_of, run_at=run_at, rules=rules)
 
 
+def restore_names(store: Store) -> Publication:
+    """Register the published models again, the views under the date and rules of their own run.
+
+    No table is rebuilt or changed.
+    """
+    run = store.note(relations.MONTHLY_SCORECARD)
+    if run is None:
+        raise LookupError(f"No published run is recorded in {store.location}; publish the layers first.")
+    for raw in (relations.OBSERVATIONS, relations.MARKET_PRICES):
+        if raw.name in run["adopted"] and not store.has(raw):
+            store.adopt(raw, run["adopted"][raw.name])
+    publication = Publication(store, date.fromisoformat(run["as_of"]), Rules(**run["rules"]))
+    publish_views(store, publication.as_of, rules=publication.rules)
+    for table in (relations.MONTHLY_SCORECARD, relations.MONTHLY_DECISIONS):
+        store.read(table)
+    return publication
+
+
+def reopen(spark: SparkSession, location: str, *, prefix: str = "") -> Publication:
+    """Open a published store in any later session, knowing only where it is."""
+    return restore_names(Store(spark, location, prefix=prefix))
+
+
 def describe_layers(store: Store) -> DataFrame:
     """Layer, kind, size and date span of each published model, as a reader finds it by name."""
     descriptions = {}

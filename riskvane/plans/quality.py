@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskvane.operators.checks import Check, check_report
+from riskvane.operators.checks import Check, by_relation, check_report
+from riskvane.plans.layers import MODELS, Publication, describe_layers
 from riskvane.rules import CONFIDENCE_LEVELS, REGIMES
 from riskvane.storage import relations
 from riskvane.storage.relations import Relation
@@ -39,12 +41,57 @@ class QualityResult(NamedTuple):
     passed: bool
 
 
+def _report(store: Store, checks: Mapping[Relation, Sequence[Check]]) -> DataFrame:
+    return check_report({relation.name: (store.read(relation), rules) for relation, rules in checks.items()})
+
+
 def check_layers(store: Store, checks: Mapping[Relation, Sequence[Check]] = CHECKS) -> QualityResult:
     """Run the checks on the published relations, and store and log each outcome. No data changes."""
-    checked = {relation.name: (store.read(relation), rules) for relation, rules in checks.items()}
-    report = store.replace(relations.QUALITY_REPORT, check_report(checked))
+    report = store.replace(relations.QUALITY_REPORT, _report(store, checks))
     outcomes = report.collect()
     for relation, column, check, failures, passed in outcomes:
         level = logging.INFO if passed else logging.WARNING
         log.log(level, "Check %s on %s.%s: %d failures", check, relation, column, failures)
     return QualityResult(report, all(outcome.passed for outcome in outcomes))
+
+
+def audit_publication(publication: Publication, checks: Mapping[Relation, Sequence[Check]] = CHECKS) -> DataFrame:
+    """One row per published model with its size, date span and check failures. Nothing is written."""
+    outcomes = _report(publication.store, checks).groupBy("relation")
+    return (
+        describe_layers(publication.store)
+        .join(outcomes.agg(F.count("*").alias("checks"), F.sum("failures").alias("failures")), "relation", "left")
+        .select(
+            *("relation", "layer", "kind", F.lit(publication.as_of).alias("as_of")),
+            *("row_count", "first_date", "last_date"),
+            F.coalesce("checks", F.lit(0)).cast("int").alias("check_count"),
+            F.coalesce("failures", F.lit(0)).alias("failures"),
+        )
+    )
+
+
+def _dictionary_entries(store: Store, relation: Relation, checks: Sequence[Check]) -> DataFrame:
+    catalog, name = store.spark.catalog, store.name(relation)
+    row_meaning = catalog.getTable(name).description
+    entries = []
+    for position, column in enumerate(catalog.listColumns(name), 1):
+        check_names = ",".join(sorted(check.name for check in checks if check.column == column.name))
+        fields = {
+            "layer": F.lit(relation.layer),
+            "column_name": F.lit(column.name),
+            "position": F.lit(position),
+            "data_type": F.lit(column.dataType),
+            "relation_description": F.lit(row_meaning),
+            "column_description": F.lit(column.description),
+            "checks": F.lit(check_names or None).cast("string"),
+            "row_count": F.count("*"),
+            "null_count": F.count_if(F.isnull(column.name)),
+        }
+        entries.append(F.struct(*(value.alias(field) for field, value in fields.items())))
+    return store.read(relation).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
+def data_dictionary(store: Store, checks: Mapping[Relation, Sequence[Check]] = CHECKS) -> DataFrame:
+    """Each column of the published models: its type and meaning from the catalog, its checks and its nulls."""
+    published = [relation for relation in MODELS if store.has(relation)]
+    return by_relation({model.name: _dictionary_entries(store, model, checks.get(model, ())) for model in published})

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from riskvane.operators import revisions
 from riskvane.operators.clean import clean_observations, measurements
-from riskvane.operators.joins import lookup_join
 from riskvane.operators.revisions import FIGURE, RELEASE_ORDER
 from riskvane.operators.signals import monthly_means_of_totals, monthly_signals, partial_totals
 from riskvane.rules import DEFAULT_RULES, Rules
@@ -31,10 +30,9 @@ def _unrevised(rows: DataFrame) -> DataFrame:
 
 
 def _not_yet_applied(batch: DataFrame, table: KeyedTable) -> DataFrame:
-    """The batch's last revisions that are news to the table, of which only the named figures are shuffled."""
+    """The batch's last revisions that are news to the table, of which only the named figures are read."""
     feed = revisions.clean_revisions(batch)
-    revised = table.read_unmerged().where("revision_id IS NOT NULL")
-    named = lookup_join(revised, feed.select(FIGURE).distinct(), FIGURE, "left_semi")
+    named = table.read_for(feed.select(FIGURE), merged=False).where("revision_id IS NOT NULL")
     return revisions.newer_than_stored(revisions.last_revisions(feed), named, FIGURE, RELEASE_ORDER)
 
 
@@ -87,8 +85,7 @@ class RevisedSignals:
         """
         self._figures.upsert(revisions.as_totals(_not_yet_applied(batch, self._figures)))
         touched = revisions.clean_revisions(batch).select("indicator_id").distinct()
-        figures = lookup_join(self._figures.read(), touched, ["indicator_id"], "left_semi")
-        self._signals.upsert(self._signals_of(figures), clear=touched)
+        self._signals.upsert(self._signals_of(self._figures.read_for(touched)), clear=touched)
 
     def read(self) -> DataFrame:
         """The current signals."""

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskvane.operators import decisions, scoring, signals
-from riskvane.plans import layers
+from riskvane.plans import layers, quality
 from riskvane.queries.dataset import AS_OF, Dataset
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage.relations import CONFIG_INDICATORS, MARKET_PRICES, MONTHLY_DECISIONS, OBSERVATIONS
@@ -48,7 +48,7 @@ def monthly_scorecard(
     """The gold table: mean score, category scores and headline figures, newest month first."""
     store = Dataset(spark, data_dir).open(store, OBSERVATIONS, CONFIG_INDICATORS)
     layers.publish_views(store, as_of, rules=rules)
-    return decisions.newest_first(layers.publish_scorecard(store, rules=rules))
+    return decisions.newest_first(layers.publish_scorecard(store, as_of, rules=rules))
 
 
 def monthly_decisions(
@@ -82,3 +82,12 @@ def publish_layers(
     store = Dataset(spark, data_dir).open(store, OBSERVATIONS, MARKET_PRICES, CONFIG_INDICATORS)
     layers.publish_layers(store, as_of, rules=rules)
     return layers.describe_layers(store)
+
+
+def data_dictionary(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, store: Store | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish all five models, and list each column with its meaning, its checks and how often it is null."""
+    store = Dataset(spark, data_dir).open(store, OBSERVATIONS, MARKET_PRICES, CONFIG_INDICATORS)
+    layers.publish_layers(store, as_of, rules=rules)
+    return quality.data_dictionary(store)

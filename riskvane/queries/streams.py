@@ -32,7 +32,7 @@ def stream_clean_observations(spark: SparkSession, data_dir: str, store: Store |
     data = Dataset(spark, data_dir)
     store = data.open(store)
     runner.await_all(observations.start_cleaning(data.stream("observations", store), store))
-    return observations.read_appended(store, relations.STREAMED_OBSERVATIONS)
+    return store.read(relations.STREAMED_OBSERVATIONS)
 
 
 def stream_monthly_means(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from riskvane import schemas
 Provider = Callable[[str, date, date], tuple[int | None, str | None]]
 
 # Outcomes worth another try. None stands for a call that got no answer.
-_TRANSIENT_STATUSES = (None, 429, 500, 502, 503, 504)
+TRANSIENT_STATUSES = (None, 429, 500, 502, 503, 504)
 _SERIES_PER_OUTPUT_BATCH = 200
 
 
@@ -63,7 +63,7 @@ def _calls(provider: Provider, series: str, start: date, end: date, retry: Retry
             # Only the kind of failure is kept: its message may quote a URL with the key in it.
             status, body = None, type(failure).__name__
         yield response_id, series, requested_at, status, body
-        if status not in _TRANSIENT_STATUSES:
+        if status not in TRANSIENT_STATUSES:
             return
 
 

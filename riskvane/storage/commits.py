@@ -5,37 +5,116 @@ success marker there. Nothing is overwritten, so a stopped job leaves the table
 running reader keeps the files that it started with. A table has one writer at a time.
 """
 
+import math
 import re
+import time
+import uuid
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskvane.functions.expressions import quoted
 from riskvane.storage import files
 
 # What a folder holds: the whole table, one batch of changes, or all changes since the last snapshot.
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 FOLDED = "folded"
-_FOLDER_NAME = re.compile(rf"\d{{10}}-({SNAPSHOT}|{CHANGES}|{FOLDED})")
+_FOLDER_NAME = re.compile(rf"\d{{10}}(?:-(\d+)x(\d+))?-(?:{SNAPSHOT}|{CHANGES}|{FOLDED})")
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+FILE_BYTES = 128 * 2**20
+RETENTION = timedelta(hours=6)
+
 
 @dataclass(frozen=True)
+class Layout:
+    """How a folder of a keyed table is divided.
+
+    A hash of the first key column picks one of `parts` subfolders, so a few series can be read alone.
+    Within each, Spark buckets the rows by their whole key, so changes can join them where they lie.
+    """
+
+    key: tuple[str, ...]
+    parts: int = 1
+    buckets: int = 0
+
+    @classmethod
+    def for_size(cls, key: tuple[str, ...], size: int) -> "Layout":
+        """The layout that gives that many bytes files of about `FILE_BYTES`."""
+        file_count = size // FILE_BYTES + 1
+        parts = round(file_count ** (1 / 3))
+        return cls(key, parts, math.ceil(file_count / parts))
+
+    @classmethod
+    def of(cls, key: tuple[str, ...], folder: str) -> "Layout":
+        """The layout that a folder was written with."""
+        parts, buckets = _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]).groups()
+        return cls(key, int(parts or 1), int(buckets or 0))
+
+    def part(self) -> Column:
+        """The subfolder of a row."""
+        return F.pmod(F.xxhash64(self.key[0]), self.parts).cast("int").alias("part")
+
+    def save(self, rows: DataFrame, folder: str, options: dict[str, int | str]) -> None:
+        """Write the rows to a new folder in this layout."""
+        placement = [self.part(), F.pmod(F.hash(*self.key), self.buckets or 1)]
+        if self.parts * self.buckets > 1:
+            rows = rows.withColumn("_file", F.struct(*placement)).hint("rebalance", "_file").drop("_file")
+        writer = rows.select("*", self.part()).write.partitionBy("part") if self.parts > 1 else rows.write
+        if not self.buckets:
+            writer.options(**options).parquet(folder)
+            return
+        if self.parts * self.buckets > 1:
+            writer = writer.sortBy(*self.key)
+        # Spark buckets only tables that have a name. Dropping the name leaves the files.
+        name = f"bucketed_{uuid.uuid4().hex}"
+        writer.bucketBy(self.buckets, *self.key).saveAsTable(name, "parquet", path=folder, **options)
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+
+    def scan_buckets(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
+        """All rows of a folder, which Spark then knows to be partitioned by key."""
+        name = f"bucketed_{uuid.uuid4().hex}"
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS (recursiveFileLookup true) "
+            f"CLUSTERED BY ({', '.join(self.key)}) INTO {self.buckets} BUCKETS LOCATION {quoted(folder)}"
+        )
+        rows = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        return rows
+
+
 class Commits:
-    """The numbered folders of the table at `path`."""
+    """The numbered folders of the table at `path`.
+
+    A folder that this object wrote is deleted by a later write, once it has been superseded for longer
+    than `retention`. Folders of earlier runs are never deleted; `superseded` lists them.
+    """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = RETENTION):
+        self.spark = spark
+        self.path = path
+        self._retention = retention.total_seconds()
+        self._superseded_since: dict[str, float] = {}
 
     def next_number(self) -> int:
         """A number above that of every earlier write, finished or not."""
         names = self._names()
         return int(names[-1].partition("-")[0]) + 1 if names else 1
 
-    def write(self, rows: DataFrame, kind: str, **options: int | str) -> str:
+    def write(self, rows: DataFrame, kind: str, *, layout: Layout | None = None, **options: int | str) -> str:
         """Commit the rows as a folder of that kind, and return its path."""
-        folder = f"{self.path}/{self.next_number():010d}-{kind}"
-        rows.write.options(**options).option(_WRITE_SUCCESS_MARKER, "true").parquet(folder)
+        shape = f"-{layout.parts}x{layout.buckets}" if layout else ""
+        folder = f"{self.path}/{self.next_number():010d}{shape}-{kind}"
+        options[_WRITE_SUCCESS_MARKER] = "true"
+        if layout:
+            layout.save(rows, folder, options)
+        else:
+            rows.write.options(**options).parquet(folder)
+        self._expire()
+        self._superseded_since[folder] = math.inf
         return folder
 
     def current(self) -> tuple[str | None, list[str]]:
@@ -58,5 +137,13 @@ class Commits:
         folders = (f"{self.path}/{name}" for name in self._names())
         return [folder for folder in folders if folder not in needed and folder < max(needed)]
 
+    def _expire(self) -> None:
+        now, own = time.monotonic(), self._superseded_since
+        for folder in own.keys() & self.superseded() if own else ():
+            own[folder] = min(own[folder], now)
+            if now - own[folder] > self._retention:
+                files.remove_folder(self.spark, folder)
+                del own[folder]
+
     def _names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if _FOLDER_NAME.fullmatch(name)]

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SAMPLED_FILES = 32
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -43,14 +45,15 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(hadoop_path)
 
 
-def reads_at_most(frame: DataFrame, max_bytes: int) -> bool:
-    """Whether the frame comes from files whose total size is within the limit."""
-    spark = frame.sparkSession
-    locations = frame.inputFiles()
-    total = 0
-    for location in locations:
-        file_system, hadoop_path = _resolve(spark, getattr(spark._jvm, "java.net.URI")(location))
-        total += file_system.getFileStatus(hadoop_path).getLen()
-        if total > max_bytes:
-            return False
-    return bool(locations)
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
+def input_size(frame: DataFrame) -> int:
+    """An estimate of the bytes in the files that the frame reads, from the sizes of a few of them."""
+    spark, locations = frame.sparkSession, frame.inputFiles()
+    sample = locations[:: len(locations) // _SAMPLED_FILES + 1]
+    sizes = [size(spark, getattr(spark._jvm, "java.net.URI")(location)) for location in sample]
+    return sum(sizes) * len(locations) // max(len(sample), 1)

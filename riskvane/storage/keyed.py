@@ -1,11 +1,13 @@
 """Tables that incremental and streaming jobs update by key."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskvane.operators.joins import lookup_join
+from riskvane.operators.joins import fits_broadcast
 from riskvane.storage import files
-from riskvane.storage.commits import CHANGES, FOLDED, SNAPSHOT, Commits
+from riskvane.storage.commits import CHANGES, FOLDED, SNAPSHOT, Commits, Layout
 from riskvane.storage.relations import Relation
 
 # A snapshot is rewritten only once the changes have grown to this share of its size.
@@ -15,22 +17,27 @@ _REWRITE_SHARE = 0.1
 class KeyedTable:
     """A snapshot plus the upserts since, merged when read.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Repeating
-    one changes nothing, which makes it safe to replay a batch after a stop. After `compact_after`
-    upserts the table is compacted, to keep reads cheap.
+    An upsert writes only its own rows, and a job reads back only the parts that hold the keys it names,
+    so the cost of a batch follows the batch and not the table. No read shuffles the snapshot. Repeating
+    an upsert changes nothing, which makes it safe to replay a batch after a stop. After `compact_after`
+    upserts the table is compacted, to keep reads cheap; a new snapshot gets a layout for its size.
     """
 
     def __init__(self, commits: Commits, relation: Relation, compact_after: int):
         self._commits = commits
         self._relation = relation
         self._compact_after = compact_after
+        self._schema = f"{relation.schema}, _deleted boolean, _commit bigint"
         self.key = list(relation.key)
 
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table."""
+        return any(self._commits.current())
+
     def initialize(self, rows: DataFrame) -> None:
         """Fill a new table. One that was written before is left as it is."""
-        snapshot, changes = self._commits.current()
-        if not snapshot and not changes:
-            self._commits.write(self._relation.conform(rows), SNAPSHOT)
+        if not self.exists():
+            self._write_snapshot(self._relation.conform(rows), files.input_size(rows))
 
     def upsert(self, rows: DataFrame, *, clear: DataFrame | None = None) -> DataFrame:
         """Let `rows` replace all stored rows with the same non-null keys, and return them as stored.
@@ -41,13 +48,12 @@ class KeyedTable:
         if clear is not None:
             deletions = clear.select(*self.key, F.lit(True).alias("_deleted"))
             change = change.unionByName(deletions, allowMissingColumns=True)
-        number = F.lit(self._commits.next_number()).cast("long")
-        folder = self._commits.write(change.withColumn("_commit", number), CHANGES)
-
-        _, changes = self._commits.current()
-        if len(changes) >= self._compact_after:
+        snapshot, earlier = self._commits.current()
+        change = change.withColumn("_commit", F.lit(self._commits.next_number()).cast("long"))
+        folder = self._commits.write(change, CHANGES, layout=self._change_layout(snapshot))
+        if len(earlier) + 1 >= self._compact_after:
             self.compact()
-        return self._live_rows(self._scan_changes([folder]))
+        return self._live_rows(self._scan([folder]))
 
     def compact(self) -> None:
         """Fold the upserts into one folder or, if they have grown large, into a new snapshot."""
@@ -56,41 +62,71 @@ class KeyedTable:
         if not folders:
             return
         changed_bytes = sum(files.size(spark, folder) for folder in folders)
-        if snapshot and changed_bytes < _REWRITE_SHARE * files.size(spark, snapshot):
-            self._commits.write(self._newest_changes(folders), FOLDED)
+        snapshot_bytes = files.size(spark, snapshot) if snapshot else 0
+        if changed_bytes < _REWRITE_SHARE * snapshot_bytes:
+            newest = self._newest(self._scan(folders), folders)
+            self._commits.write(newest, FOLDED, layout=self._change_layout(snapshot))
         else:
-            self._commits.write(self.read(), SNAPSHOT)
+            self._write_snapshot(self.read(), snapshot_bytes + changed_bytes)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
         snapshot, folders = self._commits.current()
-        if not folders:
-            return self._scan([snapshot] if snapshot else [])
-        changed = self._live_rows(self._newest_changes(folders))
-        if not snapshot:
-            return changed
-        changed_keys = self._scan(folders).select(self.key).distinct()
-        return changed.unionByName(lookup_join(self._scan([snapshot]), changed_keys, self.key, "left_anti"))
-
-    def read_unmerged(self) -> DataFrame:
-        """The current rows along with some that were replaced. Cheaper to read, and enough for a maximum."""
-        snapshot, folders = self._commits.current()
-        return self._scan([snapshot, *folders] if snapshot else folders)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+        pieces = [self._newest(self._scan(folders), folders)]
+        if snapshot and folders:
+            changed = self._scan(folders).select(self.key)
+            pieces.append(self._without(snapshot, changed))
+        elif snapshot:
+            pieces.append(self._scan([snapshot]))
+        return self._live_rows(reduce(DataFrame.unionByName, pieces))
+
+    def read_for(self, wanted: DataFrame, *, merged: bool = True) -> DataFrame:
+        """The current rows that match a row of `wanted`, whose columns are the first of the key.
+
+        Only the parts that can hold them are read. Unless `merged`, rows that were replaced come along,
+        which is cheaper and enough for a maximum.
+        """
+        snapshot, changes = self._commits.current()
+        folders, layout = [snapshot, *changes] if snapshot else changes, self._change_layout(snapshot)
+        wanted = wanted.distinct()
+        per_part = dict(wanted.groupBy(layout.part()).count().collect())
+        rows = self._scan(folders, sorted(per_part) if layout.parts > 1 else None)
+        wanted = F.broadcast(wanted) if fits_broadcast(sum(per_part.values())) else wanted
+        rows = rows.join(wanted, wanted.columns, "left_semi")
+        return self._live_rows(self._newest(rows, folders) if merged else rows)
+
+    def _write_snapshot(self, rows: DataFrame, size: int) -> None:
+        self._commits.write(rows, SNAPSHOT, layout=Layout.for_size(self._relation.key, size))
+
+    def _change_layout(self, snapshot: str | None) -> Layout:
+        key = self._relation.key
+        return Layout(key, Layout.of(key, snapshot).parts if snapshot else 1)
+
+    def _without(self, snapshot: str, keys: DataFrame) -> DataFrame:
+        """The snapshot less these keys, which are broadcast or else sent to its buckets."""
+        layout = Layout.of(self._relation.key, snapshot)
+        if fits_broadcast(keys.count()):
+            return self._scan([snapshot]).join(F.broadcast(keys), self.key, "left_anti")
+        if not layout.buckets:
+            return self._scan([snapshot]).join(keys.distinct(), self.key, "left_anti")
+        rows = layout.scan_buckets(self._commits.spark, snapshot, self._schema)
+        return rows.join(keys.distinct().repartition(layout.buckets, *self.key), self.key, "left_anti")
+
+    def _scan(self, folders: list[str], parts: list[int] | None = None) -> DataFrame:
+        """The stored rows. Those of a snapshot have neither `_deleted` nor `_commit`."""
         spark = self._commits.spark
-        return spark.read.schema(self._relation.schema).parquet(*folders) if folders else self._relation.empty(spark)
-
-    def _scan_changes(self, folders: list[str]) -> DataFrame:
-        schema = f"{self._relation.schema}, _deleted boolean, _commit bigint"
-        return self._commits.spark.read.schema(schema).parquet(*folders)
+        if parts is not None:
+            names = {f"part={part}" for part in parts}
+            folders = [f"{top}/{name}" for top in folders for name in files.list_names(spark, top) if name in names]
+        if not folders:
+            return self._relation.empty(spark).selectExpr("*", "false AS _deleted", "0L AS _commit")
+        return spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _newest_changes(self, folders: list[str]) -> DataFrame:
-        changes = self._scan_changes(folders)
-        if len(folders) == 1:
-            return changes
+    def _newest(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        if len(folders) < 2:
+            return rows
         last_commit = F.max("_commit").over(Window.partitionBy(self.key))
-        return changes.withColumn("_last", last_commit).where("_commit = _last").drop("_last")
+        return rows.withColumn("_last", last_commit).where("_commit <=> _last").drop("_last")
 
-    def _live_rows(self, changes: DataFrame) -> DataFrame:
-        return changes.where("NOT _deleted").select(self._relation.columns)
+    def _live_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where("_deleted IS NOT TRUE").select(self._relation.columns)

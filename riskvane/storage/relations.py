@@ -1,6 +1,7 @@
 """Every table and view that the jobs keep, with its layer and schema."""
 
 from dataclasses import dataclass
+from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,28 @@ from pyspark.sql.types import StructType
 from riskvane import schemas
 
 
+class Kind(StrEnum):
+    """How a relation is kept: replaced whole, computed on each read, updated by key, or appended by a stream."""
+
+    TABLE = auto()
+    VIEW = auto()
+    KEYED = auto()
+    APPENDED = auto()
+
+
 @dataclass(frozen=True)
 class Relation:
-    """A named table or view. One with a `key` is updated by that key; others are replaced whole."""
+    """A named table or view. One with a `key` is of the keyed kind."""
 
     layer: str
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    kind: Kind = Kind.TABLE
+
+    def __post_init__(self):
+        if self.key:
+            object.__setattr__(self, "kind", Kind.KEYED)
 
     @property
     def columns(self) -> list[str]:
@@ -47,15 +62,18 @@ CONFIG_TICKERS = Relation("raw", "config_tickers", schemas.CONFIG_TICKERS)
 REJECTED_INDICATOR_LINES = Relation("raw", "rejected_indicator_lines", _REJECTED_LINES)
 REJECTED_TICKER_LINES = Relation("raw", "rejected_ticker_lines", _REJECTED_LINES)
 PROVIDER_RESPONSES = Relation("raw", "provider_responses", schemas.PROVIDER_RESPONSES)
+LANDED_REPLIES = Relation(
+    "raw", "landed_replies", f"{schemas.PROVIDER_RESPONSES}, first_day date, last_day date", key=("fred_series_id",)
+)
 LOAD_AUDIT = Relation(
     "raw",
     "load_audit",
     "indicator_id string, fred_series_id string, status string, calls bigint, fetched bigint, "
     "kept bigint, error string",
 )
-CLEAN_OBSERVATIONS = Relation("bronze", "clean_observations", schemas.OBSERVATIONS)
-CLEAN_PRICES = Relation("bronze", "clean_prices", schemas.MARKET_PRICES)
-MONTHLY_SIGNALS = Relation("silver", "monthly_signals", _SIGNALS)
+CLEAN_OBSERVATIONS = Relation("bronze", "clean_observations", schemas.OBSERVATIONS, kind=Kind.VIEW)
+CLEAN_PRICES = Relation("bronze", "clean_prices", schemas.MARKET_PRICES, kind=Kind.VIEW)
+MONTHLY_SIGNALS = Relation("silver", "monthly_signals", _SIGNALS, kind=Kind.VIEW)
 MONTHLY_SCORECARD = Relation(
     "gold",
     "monthly_scorecard",
@@ -108,21 +126,24 @@ REVISED_OBSERVATIONS = Relation(
 FIGURE_TOTALS = Relation(
     "silver",
     "figure_totals",
-    "indicator_id string, observation_date date, observation_count bigint, sum_blocks double, "
+    "indicator_id string, observation_date date, observation_count bigint, sum_slabs double, sum_blocks bigint, "
     "sum_units bigint, sum_millionths bigint, released_at timestamp, revision_id bigint",
     key=("indicator_id", "observation_date"),
 )
 REVISED_SIGNALS = Relation("silver", "revised_signals", _SIGNALS, key=("indicator_id",))
 
 # Streaming jobs.
-STREAMED_OBSERVATIONS = Relation("bronze", "streamed_observations", schemas.OBSERVATIONS)
-REJECTED_OBSERVATIONS = Relation("bronze", "rejected_observations", f"{schemas.OBSERVATIONS}, reason string")
+STREAMED_OBSERVATIONS = Relation("bronze", "streamed_observations", schemas.OBSERVATIONS, kind=Kind.APPENDED)
+REJECTED_OBSERVATIONS = Relation(
+    "bronze", "rejected_observations", f"{schemas.OBSERVATIONS}, reason string", kind=Kind.APPENDED
+)
 LIVE_OBSERVATIONS = Relation(
     "bronze",
     "live_observations",
     "indicator_id string, observation_date date, value double, source string, response_id bigint",
     key=("indicator_id",),
 )
+APPLIED_REPLIES = Relation("raw", "applied_replies", "indicator_id string, response_id bigint", key=("indicator_id",))
 FAILED_REPLIES = Relation(
     "raw",
     "failed_replies",
@@ -145,9 +166,16 @@ LIVE_SCORING_MEANS = Relation(
 LIVE_SCORES = Relation(
     "gold",
     "live_scores",
-    "indicator_id string, month date, category string, weight bigint, first_listing boolean, "
+    "score_group int, indicator_id string, month date, category string, weight bigint, first_listing boolean, "
     "current_value double, yoy_change_pct double, risk_score int",
-    key=("indicator_id",),
+    key=("score_group", "indicator_id"),
+)
+LIVE_SUBTOTALS = Relation(
+    "gold",
+    "live_subtotals",
+    "score_group int, month date, category string, risk_score int, indicator_id string, weight bigint, "
+    "series_count bigint, current_value double, yoy_change_pct double",
+    key=("score_group",),
 )
 LIVE_PRICE_BARS = Relation(
     "silver",
@@ -163,7 +191,7 @@ CURRENT_VALUES = Relation(
     "indicator_id string, observation_date date, value double, revision_id bigint, released_at timestamp",
     key=("indicator_id",),
 )
-RELEASES = Relation("bronze", "releases", schemas.REVISIONS, key=("revision_id",))
+RELEASES = Relation("bronze", "releases", schemas.REVISIONS, key=("indicator_id", "observation_date", "revision_id"))
 REVISION_ALERTS = Relation(
     "gold",
     "revision_alerts",

@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskvane.storage import files
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -24,12 +26,13 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -39,10 +42,11 @@ def scratch_folder(spark: SparkSession) -> str:
     """
     folder = f"{_checkpoint_root(spark).rstrip('/')}/riskvane-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, folder)
+    _made_on_the_way.get([]).append(folder)
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the frame once into a scratch table and return a scan of it, without lineage.
 
     The shuffle files behind the table are released as soon as it is written.
@@ -50,5 +54,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     with _releasing_shuffles(spark):
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and then delete the scratch tables that it made on the way."""
+    folders: list[str] = []
+    token = _made_on_the_way.set(folders)
+    try:
+        frame = build()
+    finally:
+        _made_on_the_way.reset(token)
+    result = materialize(frame)
+    for folder in folders:
+        files.remove_folder(frame.sparkSession, folder)
+    return result

@@ -1,19 +1,37 @@
 """The layered store: tables under one location, and their names in the Spark catalog."""
 
+import json
 import re
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskvane.functions.expressions import quoted
 from riskvane.storage import files
-from riskvane.storage.commits import SNAPSHOT, Commits
+from riskvane.storage.commits import RETENTION, SNAPSHOT, Commits
+from riskvane.storage.descriptions import DESCRIPTIONS
 from riskvane.storage.keyed import KeyedTable
-from riskvane.storage.relations import Relation
+from riskvane.storage.relations import Kind, Relation
 from riskvane.storage.scratch import scratch_folder
 
+_NOTE = "riskvane.note"
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+def _declaration(relation: Relation) -> str:
+    """What follows the name when a table or view is created, with any descriptions."""
+    is_view = relation.kind is Kind.VIEW
+    columns, storage = (relation.columns, "") if is_view else (relation.schema.split(","), "USING parquet")
+    if relation not in DESCRIPTIONS:
+        return f"({', '.join(columns)}) {storage}"
+    row_meaning, meanings = DESCRIPTIONS[relation]
+    described = (f"{column} COMMENT {quoted(meanings[name])}" for name, column in zip(relation.columns, columns))
+    return f"({', '.join(described)}) {storage} COMMENT {quoted(row_meaning)}"
+
+
+def _require_table(relation: Relation) -> None:
+    if relation.kind is not Kind.TABLE:
+        raise ValueError(f"{relation.name} is of kind {relation.kind}, not a table that is replaced whole.")
 
 
 class Store:
@@ -27,15 +45,27 @@ class Store:
         location: Shared folder that holds the files.
         prefix: Put before every layer name. Stores that share a catalog need different prefixes.
         compact_after: Number of upserts after which a keyed table is rewritten as a snapshot.
+        retention: How long readers may go on using a version that this object has written and replaced.
     """
 
-    def __init__(self, spark: SparkSession, location: str, *, prefix: str = "", compact_after: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        *,
+        prefix: str = "",
+        compact_after: int = 24,
+        retention: timedelta = RETENTION,
+    ):
         if not re.fullmatch(r"\w*", prefix, re.ASCII):
             raise ValueError(f"A prefix may hold only letters, digits and underscores: {prefix!r}")
         self.spark = spark
         self.location = files.absolute(spark, location)
         self.prefix = prefix
+        self.adopted: dict[str, str] = {}
         self._compact_after = compact_after
+        self._retention = retention
+        self._commits: dict[Relation, Commits] = {}
         self._layers: set[str] = set()
         self._registered: dict[Relation, str] = {}
 
@@ -58,7 +88,7 @@ class Store:
 
     def commits(self, relation: Relation) -> Commits:
         """The written versions of a table."""
-        return Commits(self.spark, self.path(relation))
+        return self._commits.setdefault(relation, Commits(self.spark, self.path(relation), self._retention))
 
     def keyed(self, relation: Relation) -> KeyedTable:
         """Open a table that is updated by key."""
@@ -66,35 +96,55 @@ class Store:
 
     def adopt(self, relation: Relation, path: str) -> None:
         """Let existing Parquet files be the table until it is first replaced. They are only read."""
+        _require_table(relation)
         if not self._register_newest(relation):
-            self._register(relation, files.absolute(self.spark, path))
-
-    def replace(self, relation: Relation, rows: DataFrame) -> DataFrame:
-        """Replace a table, all or nothing, and return it as read back by name."""
-        self._register(relation, self.commits(relation).write(relation.conform(rows), SNAPSHOT))
+            self.adopted[relation.name] = files.absolute(self.spark, path)
+            self._register(relation, self.adopted[relation.name])
+
+    def replace(self, relation: Relation, rows: DataFrame, *, note: dict | None = None) -> DataFrame:
+        """Replace a table, all or nothing, and return it as read back by name. A `note` is kept in its files."""
+        _require_table(relation)
+        rows = relation.conform(rows)
+        rows = rows.withMetadata(relation.columns[0], {_NOTE: json.dumps(note)} if note else {})
+        self._register(relation, self.commits(relation).write(rows, SNAPSHOT))
         return self.spark.table(self.name(relation))
 
+    def append(self, relation: Relation, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, all or nothing. This writes a new version; frequent additions need a keyed table."""
+        return self.replace(relation, self.read(relation).unionByName(relation.conform(rows)))
+
+    def note(self, relation: Relation) -> dict | None:
+        """The note that was written with the current version of a table, if any."""
+        snapshot, _ = self.commits(relation).current()
+        return json.loads(self.spark.read.parquet(snapshot).schema[0].metadata.get(_NOTE, "null")) if snapshot else None
+
     def publish_view(self, relation: Relation, query: str, source: Relation) -> DataFrame:
         """Create or replace a view, and return it. `{source}` in the query stands for `source`."""
         self._register_newest(source)
         self._create_layer(relation.layer)
         body = query.format(source=self.name(source))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(relation)} AS {body}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(relation)} {_declaration(relation)} AS {body}")
         return self.spark.table(self.name(relation))
 
     def has(self, relation: Relation) -> bool:
-        """Whether the table or view can be read."""
+        """Whether the table has been written, or the view published."""
+        if relation.kind is Kind.KEYED:
+            return self.keyed(relation).exists()
+        if relation.kind is Kind.APPENDED:
+            return files.exists(self.spark, self.path(relation))
         return self._register_newest(relation) or self.spark.catalog.tableExists(self.name(relation))
 
     def read(self, relation: Relation) -> DataFrame:
         """The current rows of a table or view. Later writes do not affect the returned frame."""
-        if relation.key:
+        if relation.kind is Kind.KEYED:
             return self.keyed(relation).read()
+        if relation.kind is Kind.APPENDED:
+            return self.spark.read.schema(relation.schema).parquet(self.path(relation))
         self._register_newest(relation)
         return self.spark.table(self.name(relation))
 
     def _register_newest(self, relation: Relation) -> bool:
-        snapshot, _ = self.commits(relation).current()
+        snapshot = self.commits(relation).current()[0] if relation.kind is Kind.TABLE else None
         if snapshot:
             self._register(relation, snapshot)
         return snapshot is not None
@@ -103,15 +153,15 @@ class Store:
         if self._registered.get(relation) == folder:
             return
         self._create_layer(relation.layer)
-        name, location = self.name(relation), _quoted(folder)
+        name, location = self.name(relation), quoted(folder)
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            self.spark.sql(f"CREATE TABLE {name} ({relation.schema}) USING parquet LOCATION {location}")
+            self.spark.sql(f"CREATE TABLE {name} {_declaration(relation)} LOCATION {location}")
         self._registered[relation] = folder
 
     def _create_layer(self, layer: str) -> None:
         if layer not in self._layers:
-            location = _quoted(f"{self.location}/{layer}")
+            location = quoted(f"{self.location}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
             self._layers.add(layer)

@@ -3,20 +3,22 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskvane.functions.dates import run_date, run_timestamp
 from riskvane.operators.clean import clean_observations, measurements, rejected_observations
-from riskvane.operators.joins import lookup_join
-from riskvane.operators.scoring import monthly_scorecard, weighted_scores
+from riskvane.operators.scoring import monthly_scorecard, score_subtotals, weighted_scores
 from riskvane.operators.signals import monthly_means, monthly_signals, retained
-from riskvane.plans.layers import publish_decisions
+from riskvane.plans.layers import publish_decisions, replace_scorecard
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage import relations
-from riskvane.storage.relations import Relation
 from riskvane.storage.store import Store
 from riskvane.streaming import runner
 
+# The number of subtotals that a month's scorecard is summed from. It is fixed for the life of a store.
+_SCORE_GROUPS = 1024
+
 
 def start_cleaning(observations: DataFrame, store: Store, *, every: str | None = None) -> list[StreamingQuery]:
     """Append usable observations to the bronze table and all others, with a reason, to a second one.
@@ -33,11 +35,6 @@ def start_cleaning(observations: DataFrame, store: Store, *, every: str | None =
     ]
 
 
-def read_appended(store: Store, table: Relation) -> DataFrame:
-    """The committed rows of one of the two tables that `start_cleaning` writes."""
-    return store.spark.read.schema(table.schema).parquet(store.path(table))
-
-
 def start_monthly_means(observations: DataFrame, store: Store, *, every: str | None = None) -> StreamingQuery:
     """Keep each series' monthly means current. The state is one exact sum per series and month."""
     table = store.keyed(relations.LIVE_MONTHLY_MEANS)
@@ -55,19 +52,22 @@ def start_decisions(
 ) -> StreamingQuery:
     """Keep the scorecard and decisions equal to a full build over all observations seen so far.
 
-    A batch rescores only the series that it touches; the scorecard then sums the stored scores.
+    A batch rescores only the series that it touches, and sums up only the groups that these are in.
     Without `as_of`, each batch runs for its own day. The date may only move forward, and the config
     and rules must stay the same, for the life of the job's checkpoint.
     """
     means, scores = store.keyed(relations.LIVE_SCORING_MEANS), store.keyed(relations.LIVE_SCORES)
+    subtotals = store.keyed(relations.LIVE_SUBTOTALS)
+    score_group = F.pmod(F.xxhash64("indicator_id"), _SCORE_GROUPS).cast("int")
 
     def refresh(changed_months: DataFrame) -> None:
         day, run_at = run_date(as_of), run_timestamp()
-        touched = means.upsert(changed_months).select("indicator_id").distinct()
-        history = lookup_join(means.read(), touched, ["indicator_id"], "left_semi")
-        scores.upsert(weighted_scores(monthly_signals(history, day, rules), config, rules))
-        recent_scores = scores.read().where(retained(day, rules))
-        store.replace(relations.MONTHLY_SCORECARD, monthly_scorecard(recent_scores, run_at, rules))
+        history = means.read_for(means.upsert(changed_months).select("indicator_id"))
+        rescored = weighted_scores(monthly_signals(history, day, rules), config, rules)
+        groups = scores.upsert(rescored.withColumn("score_group", score_group)).select("score_group")
+        subtotals.upsert(score_subtotals(scores.read_for(groups), "score_group", rules))
+        recent = subtotals.read().where(retained(day, rules))
+        replace_scorecard(store, monthly_scorecard(recent, run_at, rules), day, rules)
         publish_decisions(store, day, run_at=run_at, rules=rules)
 
     return runner.start(monthly_means(measurements(observations)), store, "decisions", refresh, every)

@@ -19,12 +19,20 @@ from riskvane.storage.store import Store
 from riskvane.streaming import runner
 
 
+def _named_series(config: DataFrame) -> DataFrame:
+    return active_series(config).dropna().withColumn("indicator_id", F.expr(normalized("indicator_id"))).distinct()
+
+
+def _series_of(replies: DataFrame, config: DataFrame) -> DataFrame:
+    answered = replies.select("fred_series_id").distinct()
+    return _named_series(config).join(answered, "fred_series_id", "left_semi").select("indicator_id")
+
+
 def _last_good_reply(replies: DataFrame, config: DataFrame, as_of: date, rules: Rules) -> DataFrame:
     """The id and entries of the last good reply for each active series, under normalised ids."""
-    series = active_series(config).dropna().withColumn("indicator_id", F.expr(normalized("indicator_id")))
     latest = latest_replies(replies.where("error IS NULL"), as_of, rules)
     return (
-        salted_join(series.distinct(), latest, ["fred_series_id"])
+        salted_join(_named_series(config), latest, ["fred_series_id"])
         .groupBy("indicator_id")
         .agg(F.max("response_id").alias("response_id"), F.max_by("entries", "response_id").alias("entries"))
     )
@@ -46,6 +54,7 @@ def start_ingest(
     calls fail keeps its history. Without `as_of`, each batch loads up to its own day.
     """
     table, failures = store.keyed(relations.LIVE_OBSERVATIONS), store.keyed(relations.FAILED_REPLIES)
+    applied = store.keyed(relations.APPLIED_REPLIES)
     table.initialize(clean_observations(observations).withColumn("response_id", F.lit(None).cast("long")))
 
     def ingest(replies: DataFrame) -> None:
@@ -53,11 +62,14 @@ def start_ingest(
         try:
             failures.upsert(replies.where("error IS NOT NULL"))
             last = _last_good_reply(replies, config, run_date(as_of), rules)
-            newer = newer_than_stored(last, table.read_unmerged(), ["indicator_id"], ["response_id"])
-            # A reply without usable entries leaves one empty row, which remembers that it was applied.
+            known = applied.read_for(_series_of(replies, config), merged=False)
+            newer = newer_than_stored(last, known, ["indicator_id"], ["response_id"])
+            # A reply without usable entries leaves one empty row, so that it still replaces the series.
             entries = F.inline_outer(kept_entries(F.col("entries")))
             source = F.lit(PROVIDER_SOURCE).alias("source")
-            table.upsert(newer.select("indicator_id", "response_id", source, entries))
+            written = table.upsert(newer.select("indicator_id", "response_id", source, entries))
+            # Replies are marked last, so a stop in between only makes the replay write the same rows again.
+            applied.upsert(written.select("indicator_id", "response_id").distinct())
         finally:
             replies.unpersist()
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskvane.functions.dates import utc_day
-from riskvane.operators.joins import lookup_join
 from riskvane.operators.revisions import (
     FIGURE,
     clean_revisions,
@@ -28,8 +27,7 @@ def start_current_values(feed: DataFrame, store: Store, *, every: str | None = N
 
     def refresh(changed_figures: DataFrame) -> None:
         touched = figures.upsert(changed_figures).select("indicator_id").distinct()
-        standing = current_values(lookup_join(figures.read(), touched, ["indicator_id"], "left_semi"))
-        board.upsert(standing, clear=touched)
+        board.upsert(current_values(figures.read_for(touched)), clear=touched)
 
     return runner.start(last_revisions(clean_revisions(feed)), store, "current_values", refresh, every)
 
@@ -45,8 +43,7 @@ def start_revision_alerts(
     releases, alerts = store.keyed(relations.RELEASES), store.keyed(relations.REVISION_ALERTS)
 
     def refresh(batch: DataFrame) -> None:
-        touched = releases.upsert(batch.distinct()).select(FIGURE).distinct()
-        affected = lookup_join(releases.read(), touched, FIGURE, "left_semi")
+        affected = releases.read_for(releases.upsert(batch.distinct()).select(FIGURE))
         alerts.upsert(large_corrections(affected, limit_pct), clear=affected)
 
     valued = clean_revisions(feed).where("value IS NOT NULL")

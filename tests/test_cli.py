@@ -53,6 +53,7 @@ def test_step_by_step(run, lists, tmp_path):
     assert "|ok " in run("ingest", "--replies", replies_file(tmp_path / "replies.parquet", [100] * 12 + [105]))[1]
     assert "|2024-01-01|RISK_OFF|HIGH" in run("publish", "--rules", '{"band": 2}')[1]
     assert run("check")[0] == 0
+    assert "|silver   |view |2024-03-15|13 " in run("describe", "--as-of", "2040-01-01")[1]
     assert run("latest", "--count", 1)[1].count("RISK_") == 1
     assert "|2024-01-01|2023-12-01" in run("watchlists", "--members", members)[1]
 
@@ -66,16 +67,15 @@ def test_build_then_update(run, lists, tmp_path):
     assert (shown.count("added"), shown.count("restated"), shown.count("same")) == (1, 1, 12)
 
 
-def test_the_example_lists_and_rules_give_a_full_rationale(run, tmp_path):
-    last_values = {"UNRATE": 120, "T10Y2Y": 80, "CPIAUCSL": 105, "BAMLH0A0HYM2": 95}
+def test_the_example_lists_give_a_full_rationale_under_the_default_rules(run, tmp_path):
+    last_values = {"JOBLESS_RATE": 120, "FREIGHT_VOLUME": 97, "PRICE_LEVEL": 105, "RISK_SPREAD": 95, "ARREARS_90D": 80}
     replies = [reply(1, name, monthly_body([100] * 12 + [last])) for name, last in last_values.items()]
     pq.write_table(arrow_table(schemas.PROVIDER_RESPONSES, replies), tmp_path / "replies.parquet")
     lists = "--indicators", EXAMPLES / "indicators.csv", "--tickers", EXAMPLES / "tickers.csv"
-    rules = (EXAMPLES / "rules.json").read_text()
-    status, shown = run("build", *lists, "--rules", rules, "--replies", tmp_path / "replies.parquet")
+    status, shown = run("build", *lists, "--replies", tmp_path / "replies.parquet")
 
     assert status == 0
-    assert "-1.25 | Growth: -2.00 | Inflation: -1.00 | Credit: 0.00 | Unemployment: 120.00%" in shown
+    assert "-0.60 | Growth: -1.50 | Inflation: -1.00 | Credit: 0.50 | Unemployment: 120.00%" in shown
 
 
 def test_a_streaming_job_picks_up_new_files_on_each_call(spark, run, lists, tmp_path):

@@ -1,5 +1,6 @@
 """Every query against its definition in SQL, on realistic, awkward and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -33,6 +34,7 @@ def results(spark, request):
     yield {
         (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
         for case in selected
+        if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
@@ -40,13 +42,13 @@ def results(spark, request):
 @pytest.mark.parametrize("name", defined_queries())
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_query_matches_its_definition(results, request, tables, name):
-    actual = results[name, tables].result()
+    folder, actual = request.getfixturevalue(tables), results[name, tables].result()
     if name in RUN_STAMPS:
         stamps = actual[RUN_STAMPS[name]]
         assert len(stamps.unique()) <= 1 and stamps.null_count == 0
         actual = actual.drop_columns(RUN_STAMPS[name])
 
-    assert_same_rows(actual, run_sql(request.getfixturevalue(tables), definition(name)))
+    assert_same_rows(actual, run_sql(folder, definition(name)))
     assert actual.num_rows > 0 or tables == "empty_dir"
 
 

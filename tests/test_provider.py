@@ -11,7 +11,7 @@ from riskvane.plans.ingest import full_refresh, land_replies
 from riskvane.sources import provider
 from riskvane.sources.provider import HttpProvider, RetryPolicy, fetch_replies
 from riskvane.storage.relations import CONFIG_INDICATORS
-from tests.support import config, listing, rows_of
+from tests.support import config, listing, rows_of, stopped_before_write
 
 START, END = date(2020, 7, 16), date(2025, 7, 15)
 HTTP = HttpProvider("https://provider.invalid/{series}?from={start}&to={end}&key={api_key}", "not a key")
@@ -51,6 +51,34 @@ def test_each_active_series_is_fetched_once_and_failures_do_not_stop_the_rest(sp
     ]
 
 
+def test_a_stopped_fetch_resumes_without_requesting_a_landed_series_again(spark, store, tmp_path):
+    def logged(series, start, end):
+        with open(tmp_path / "calls", "a") as calls:
+            calls.write(f"{series}\n")
+        return (503, "") if series == "A" else (200, "{}")
+
+    def fetch(as_of=END, **options):
+        (tmp_path / "calls").write_text("")
+        landed = land_replies(store, logged, as_of, connections=2, retry=RetryPolicy(attempts=1), **options)
+        assert rows_of(landed, "fred_series_id") == [(name,) for name in names]
+
+    def requested():
+        return sorted((tmp_path / "calls").read_text().split())
+
+    names = list("ABCDEFGHIJKL")
+    store.replace(CONFIG_INDICATORS, config(spark, *map(listing, names)))
+    with stopped_before_write(3):
+        fetch(chunk_series=4)
+    before_the_stop = requested()
+
+    fetch()
+    assert before_the_stop and requested() and sorted(before_the_stop + requested()) == names
+    fetch(retry_failed=True)
+    assert requested() == ["A"]
+    fetch(date(2025, 8, 15))
+    assert requested() == names
+
+
 def test_requests_are_spread_over_the_connections(spark):
     series = spark.range(40).selectExpr("string(id) AS fred_series_id")
     replies = fetch_replies(series, lambda *request: (200, "{}"), START, END, connections=4)

@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 
@@ -47,6 +48,19 @@ def test_means_are_exact_at_every_magnitude_and_in_any_order(spark):
     assert rows_of(monthly_means_of_totals(by_day), "indicator_id", "current_value") == expected
 
 
+def test_ties_round_away_from_zero_at_every_magnitude(spark):
+    means = monthly_means(observations(spark, series("A", [0.0078125, 10000000.0078125, -30000000.0078125])))
+
+    assert [row[1] for row in rows_of(means, "month", "current_value")] == [0.007813, 10000000.007813, -30000000.007813]
+
+
+def test_huge_values_cancel_in_any_order(spark):
+    orders = enumerate(permutations([1e30, 1e8, -1e30]))
+    rows = [(str(number), date(2024, 1, 1), value) for number, values in orders for value in values]
+
+    assert rows_of(monthly_means(observations(spark, rows).coalesce(1)), "current_value") == [(1e8 / 3,)] * 6
+
+
 def test_the_largest_doubles_do_not_stop_a_run(spark):
     means = monthly_means(observations(spark, series("A", [1.7e308, -1e300])))
 

@@ -3,23 +3,26 @@
 import random
 import statistics
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskvane.operators import joins
+from riskvane.operators import joins, revisions
 from riskvane.operators.joins import hot_keys, lookup_join, salted_join
 from riskvane.operators.outliers import exact_medians, value_outliers
 from riskvane.queries.dataset import Dataset
 from riskvane.queries.definitions import definition
+from riskvane.schemas import REVISIONS
 from riskvane.storage.scratch import materialize
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, utc
 
 
 @pytest.fixture(scope="module")
 def shuffling(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
 
@@ -49,9 +52,8 @@ def test_salting_spreads_the_hot_key(sides, identical):
     assert max(per_task.values()) < per_task.total() / 3
 
 
-@pytest.mark.parametrize(("max_bytes", "max_rows", "shuffled"), [(10**6, 0, False), (0, 5, False), (0, 4, True)])
-def test_a_lookup_is_broadcast_only_while_it_is_small(sides, monkeypatch, max_bytes, max_rows, shuffled):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", max_bytes)
+@pytest.mark.parametrize(("max_rows", "shuffled"), [(5, False), (4, True)])
+def test_a_lookup_is_broadcast_only_while_it_is_small(sides, monkeypatch, max_rows, shuffled):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", max_rows)
     rows, lookup = sides
     joined = lookup_join(rows, materialize(lookup), ["key"])
@@ -77,4 +79,17 @@ def test_medians_by_counting_are_exact(spark):
 def test_outliers_are_the_same_when_series_count_as_too_large_for_a_task(spark, sample_dir):
     outliers = value_outliers(Dataset(spark, sample_dir).measurements(), rows_per_task=130)
 
+    assert not any("observations.parquet" in path for path in outliers.inputFiles())
     assert_same_rows(outliers.toArrow(), run_sql(sample_dir, definition("value_outliers")), tolerance=0)
+
+
+def test_a_burst_of_revisions_with_one_release_time_is_cut_into_ranges(shuffling, monkeypatch):
+    rng, at = random.Random(1), utc(2024, 3, 1)
+    rows = [(n, "HOT" if n % 10 else f"S{n % 70}", date(2024, 1, 1), rng.choice([1.0, 2.0]), at) for n in range(600)]
+    feed = frame(shuffling, REVISIONS, rows)
+    in_one_piece = rows_of(revisions.observation_versions(feed)), rows_of(revisions.large_corrections(feed))
+    monkeypatch.setattr(revisions, "RELEASES_PER_RANGE", 20)
+
+    ranges = Counter(rows_of(revisions.in_release_ranges(feed), "indicator_id", "release_range"))
+    assert max(ranges.values()) < 600 / 4
+    assert (rows_of(revisions.observation_versions(feed)), rows_of(revisions.large_corrections(feed))) == in_one_piece

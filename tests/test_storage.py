@@ -1,6 +1,6 @@
 """Whole writes, names in the catalog, keyed tables and scratch space."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -8,9 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskvane import schemas
-from riskvane.plans.layers import publish_layers
-from riskvane.storage import scratch
-from riskvane.storage.relations import CONFIG_INDICATORS, OBSERVATIONS, Relation
+from riskvane.operators import joins
+from riskvane.plans.layers import MODELS, publish_layers, reopen
+from riskvane.rules import Rules
+from riskvane.storage import commits, scratch
+from riskvane.storage.relations import CONFIG_INDICATORS, MARKET_PRICES, OBSERVATIONS, Relation
 from riskvane.storage.store import Store
 from tests.support import arrow_table, config, frame, listing, observations, rows_of, series
 
@@ -86,16 +88,85 @@ def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, rows, compact_af
 
 def test_small_upserts_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, rows):
     store = Store(spark, str(tmp_path), compact_after=2)
-    table, commits = store.keyed(KEYED), store.commits(KEYED)
+    table, versions = store.keyed(KEYED), store.commits(KEYED)
     table.initialize(spark.range(50_000).selectExpr("string(id) AS name", "int(id) AS amount"))
-    snapshot, _ = commits.current()
+    snapshot, _ = versions.current()
     table.upsert(rows(("1", -1)), clear=rows(("0",)))
     table.upsert(rows(("1", -2), ("2", -3)))
     table.upsert(rows(("2", -4)))
 
     assert rows_of(table.read().where("amount < 4")) == [("1", -2), ("2", -4), ("3", 3)]
-    assert commits.current()[0] == snapshot and len(commits.current()[1]) == 1
-    assert len(commits.superseded()) == 4
+    assert versions.current()[0] == snapshot and len(versions.current()[1]) == 1
+    assert len(versions.superseded()) == 4
+
+
+@pytest.fixture
+def divided(spark, tmp_path, monkeypatch):
+    """A keyed table of several parts and buckets with two upserts, in a session that never broadcasts."""
+    monkeypatch.setattr(commits, "FILE_BYTES", 1000)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = Store(large, str(tmp_path)).keyed(Relation("gold", "divided", PLAIN.schema, key=("name", "amount")))
+    table.initialize(scratch.materialize(large.range(4000).selectExpr("string(id % 100) AS name", "int(id) AS amount")))
+    table.upsert(frame(large, PLAIN.schema, [("7", -1), ("8", -1)]))
+    table.upsert(frame(large, PLAIN.schema, [("7", -1)]), clear=frame(large, PLAIN.schema, [("7", 7)]))
+    return large, table
+
+
+def test_reading_a_keyed_table_scans_its_snapshot_once_and_never_shuffles_it(divided):
+    merged = divided[1].read()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    between_join_and_scan = plan.partition("LeftAnti")[2].partition("FileScan")[0]
+
+    assert plan.count("Bucketed: true") == 1 and "Exchange" not in between_join_and_scan
+    assert rows_of(merged) == sorted([("7", -1), ("8", -1), *((str(n % 100), n) for n in range(4000) if n != 7)])
+
+
+def test_one_series_is_read_from_its_own_part_alone(divided):
+    large, table = divided
+    found = table.read_for(frame(large, "name string", [("7",)]))
+
+    assert rows_of(found, "amount") == [(-1,), *((n,) for n in range(107, 4000, 100))]
+    assert len({Path(path).parent.name for path in found.inputFiles()}) == 1
+    assert len({Path(path).parent.name for path in table.read().inputFiles()}) == 3
+
+
+def test_a_keyed_table_is_found_by_its_upserts_and_gets_no_stale_name(spark, store, rows):
+    assert not store.has(KEYED)
+    store.keyed(KEYED).upsert(rows(("a", 1)))
+    assert store.has(KEYED)
+
+    store.keyed(KEYED).compact()
+    assert store.has(KEYED) and not spark.catalog.tableExists(store.name(KEYED))
+    with pytest.raises(ValueError, match="keyed"):
+        store.replace(KEYED, rows())
+
+
+def test_superseded_versions_expire_but_only_those_of_the_same_run(spark, tmp_path, rows):
+    Store(spark, str(tmp_path)).keyed(KEYED).upsert(rows(("old", 0)))
+    table = Store(spark, str(tmp_path), compact_after=2, retention=timedelta(0)).keyed(KEYED)
+    for amount in range(7):
+        assert rows_of(table.upsert(rows(("a", amount)))) == [("a", amount)]
+    folders = sorted(folder.name for folder in (tmp_path / "gold" / "keyed").iterdir())
+
+    assert rows_of(table.read()) == [("a", 6), ("old", 0)]
+    assert len(folders) <= 5 and folders[0].startswith("0000000001")
+
+
+def test_a_new_session_opens_all_five_models_under_the_date_and_rules_of_their_run(spark, store, tmp_path):
+    pq.write_table(arrow_table(schemas.MARKET_PRICES, series("t", [1])), tmp_path / "prices.parquet")
+    store.adopt(MARKET_PRICES, str(tmp_path / "prices.parquet"))
+    store.replace(OBSERVATIONS, observations(spark, series("a", [1, 2, 3])))
+    store.replace(CONFIG_INDICATORS, config(spark, listing("A")))
+    publish_layers(store, date(2023, 3, 15), rules=Rules(signal_months=2))
+    store.append(OBSERVATIONS, observations(spark, series("a", [4], date(2023, 4, 1))))
+
+    reader = spark.newSession()
+    _, as_of, rules = reopen(reader, store.location, prefix="later_")
+
+    assert (as_of, rules) == (date(2023, 3, 15), Rules(signal_months=2))
+    assert [reader.table(f"later_{model.layer}.{model.name}").count() for model in MODELS] == [4, 1, 3, 2, 2]
 
 
 def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark, rows):
@@ -106,6 +177,18 @@ def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark, rows):
     assert all(root.removeprefix("file:") in path for path in kept.inputFiles())
 
 
+def test_only_the_tables_made_on_the_way_to_a_result_are_deleted(rows):
+    given, steps = scratch.materialize(rows(("a", 1))), []
+
+    def build():
+        step = scratch.materialize(given)
+        steps.extend(step.inputFiles())
+        return step
+
+    assert rows_of(scratch.materialize_result(build)) == rows_of(given) == [("a", 1)]
+    assert steps and not any(Path(path.removeprefix("file://")).exists() for path in steps)
+
+
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     cluster = mock.Mock(conf={}, sparkContext=mock.Mock(master="yarn", getCheckpointDir=lambda: None))
 

@@ -6,10 +6,12 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from riskvane.operators.scoring import monthly_scorecard, weighted_scores
+from riskvane.operators.signals import monthly_means, monthly_signals
 from riskvane.queries.dataset import Dataset
 from riskvane.schemas import INPUT_TABLES
 from riskvane.storage import relations
-from riskvane.streaming.observations import read_appended, start_cleaning, start_decisions, start_monthly_means
+from riskvane.streaming.observations import start_cleaning, start_decisions, start_monthly_means
 from riskvane.streaming.prices import start_price_bars
 from riskvane.streaming.replies import live_observations, start_ingest
 from riskvane.streaming.revisions import start_current_values, start_release_delays, start_revision_alerts
@@ -60,8 +62,8 @@ def test_cleaning_resumes_without_losing_or_doubling_rows(store, land):
     for rows in ([(" a", JANUARY, 1.0), ("a", None, 2.0)], [], [(" a", JANUARY, 1.0)]):
         await_all(start_cleaning(land("observations", *rows), store))
 
-    assert rows_of(read_appended(store, relations.STREAMED_OBSERVATIONS), "indicator_id") == [("A",), ("A",)]
-    assert rows_of(read_appended(store, relations.REJECTED_OBSERVATIONS), "reason") == [("missing date",)]
+    assert rows_of(store.read(relations.STREAMED_OBSERVATIONS), "indicator_id") == [("A",), ("A",)]
+    assert rows_of(store.read(relations.REJECTED_OBSERVATIONS), "reason") == [("missing date",)]
 
 
 def test_a_failing_query_stops_those_that_run_beside_it(store, land):
@@ -110,6 +112,22 @@ def test_a_late_row_changes_the_decision_that_looks_back_to_it(spark, store, lan
     assert run(three_years_on) == [(JANUARY, "RISK_OFF", -1)]
 
 
+def test_decisions_equal_a_full_build_after_every_batch_that_redoes_only_its_own_subtotals(spark, store, land):
+    names = ["JOBLESS_RATE", "RISK_SPREAD", "PRICE_LEVEL", *"ABCDEFG"]
+    listings = config(spark, *map(listing, names), listing("A", "CREDIT"), listing("B"))
+    first = [row for step, name in enumerate(names) for row in series(name, [100] * 12 + [80 + 5 * step])]
+    seen = []
+    for batch in (first, [("RISK_SPREAD", date(2024, 1, 9), 300.0)]):
+        start_decisions(land("observations", *batch), listings, store, FEBRUARY).awaitTermination()
+        seen += batch
+        signals = monthly_signals(monthly_means(observations(spark, seen)), FEBRUARY)
+        rebuilt = monthly_scorecard(weighted_scores(signals, listings)).drop("calculated_at")
+        assert rows_of(store.read(relations.MONTHLY_SCORECARD).drop("calculated_at")) == rows_of(rebuilt)
+
+    _, (newest, _) = store.commits(relations.LIVE_SUBTOTALS).current()
+    assert spark.read.parquet(newest).count() == 13
+
+
 def test_a_late_quote_can_open_a_bar_while_the_job_keeps_running(store, land):
     query = start_price_bars(land("market_prices", ("t", date(2024, 1, 20), 5.0)), store, every="100 milliseconds")
     try:
@@ -153,7 +171,8 @@ def test_a_redelivery_is_recognised_after_a_restart(store, land):
     assert rows_of(store.read(relations.RELEASE_DELAYS)) == [(date(2024, 3, 1), 2, 1, 1, 7200.0)]
 
 
-def test_only_a_newer_good_reply_replaces_a_series(spark, store, land):
+@pytest.mark.parametrize("stop_at", [2, 4])
+def test_only_a_newer_good_reply_replaces_a_series(spark, store, land, stop_at):
     stored = observations(spark, [(name, JANUARY, 1.0) for name in "ABC"])
 
     def run(*rows):
@@ -164,7 +183,7 @@ def test_only_a_newer_good_reply_replaces_a_series(spark, store, land):
     def figure(value):
         return reply_body(("2024-01-01", value))
 
-    with stopped_before_write(2):
+    with stopped_before_write(stop_at):
         run(reply(5, "A", figure("5")), reply(6, "B", None, status=500), reply(7, "C", reply_body()))
     assert run() == [("A", 5.0), ("B", 1.0)]
     assert run(reply(1, "A", figure("9")), reply(2, "B", figure("2")), reply(3, "C", figure("9"))) == [
@@ -172,3 +191,4 @@ def test_only_a_newer_good_reply_replaces_a_series(spark, store, land):
         ("B", 2.0),
     ]
     assert rows_of(store.read(relations.FAILED_REPLIES), "response_id", "error") == [(6, "HTTP status 500")]
+    assert rows_of(store.read(relations.APPLIED_REPLIES)) == [("A", 5), ("B", 2), ("C", 7)]
