@@ -1,7 +1,8 @@
 """Hand batches of series to numpy as matrices with one row per series."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,27 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def runs_of(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of equal values."""
+    changes = np.flatnonzero(values[1:] != values[:-1]) + 1
+    return pairwise([0, *changes.tolist(), len(values)] if len(values) else [])
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch per value of the column by which the rows are sorted."""
+    pending, pending_key = [], None
+    for batch in batches:
+        keys = batch[key].to_numpy(zero_copy_only=False)
+        for start, end in runs_of(keys):
+            if pending and keys[start] != pending_key:
+                yield pa.concat_batches(pending)
+                pending = []
+            pending.append(batch.slice(start, end - start))
+            pending_key = keys[start]
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def standardize(values: np.ndarray, filled: np.ndarray | bool = True) -> np.ndarray:
     """Give the `filled` part of each non-constant row mean 0 and population variance 1; the rest becomes 0.
 

@@ -5,6 +5,7 @@ one band. Buckets are then checked exactly, by matrix products, and only true pa
 """
 
 import math
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskvane.models.arrays import complete_paths, standardized_paths, to_lists, to_matrix
+from riskvane.models.arrays import complete_paths, sorted_groups, standardized_paths, to_lists, to_matrix
 from riskvane.operators.joins import lookup_join
 from riskvane.storage.scratch import materialize
 
@@ -27,17 +28,22 @@ def banding(series_count: int, threshold: float, miss_chance: float) -> tuple[in
     return bits, math.ceil(math.log(miss_chance) / math.log(max(1 - same_bucket, miss_chance)))
 
 
-def _bucketed(paths: DataFrame, width: int, bits: int, bands: int, seed: int) -> DataFrame:
-    """Each path once per band, with its `bucket` there and its `buckets` in all bands."""
-    planes = np.random.default_rng(seed).standard_normal((width, bands * bits))
+def _buckets(paths: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Each path's bucket in each band of planes. Whole numbers make it the same wherever it is computed."""
+    bands, bits, width = planes.shape
+    sides = np.rint(2**20 * paths) @ planes.reshape(-1, width).T > 0
+    return sides.reshape(len(paths), bands, bits) @ (1 << np.arange(bits))
+
+
+def _bucketed(paths: DataFrame, planes: np.ndarray) -> DataFrame:
+    """Each path once per band, with its `bucket` there."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(lists: pa.Array) -> pa.Array:
-        sides = (to_matrix(lists) @ planes > 0).reshape(-1, bands, bits)
-        return to_lists(sides @ (1 << np.arange(bits)))
+        return to_lists(_buckets(to_matrix(lists), planes))
 
     hashed = materialize(paths.withColumn("buckets", buckets("path")))
-    return hashed.select("*", F.posexplode("buckets").alias(*_BUCKET))
+    return hashed.select(*paths.columns, F.posexplode("buckets").alias(*_BUCKET))
 
 
 def _tiled(bucketed: DataFrame, block_size: int) -> DataFrame:
@@ -50,31 +56,30 @@ def _tiled(bucketed: DataFrame, block_size: int) -> DataFrame:
         lookup_join(bucketed, crowded, _BUCKET, "left")
         .withColumn("block", F.pmod(F.xxhash64("indicator_id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .select(
+            F.concat_ws("/", *_BUCKET, F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
+            F.signum(F.col("block") - F.col("partner")).alias("side"),
+            *("band", "indicator_id", "path"),
+        )
     )
 
 
-def _pairs_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    band, low_block, high_block = (tile[name][0].as_py() for name in ("band", "low_block", "high_block"))
-    paths, block = to_matrix(tile["path"]), tile["block"].to_numpy()
-    low, high = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
+def _pairs_in_tile(tile: pa.RecordBatch, planes: np.ndarray, threshold: float) -> pa.RecordBatch | None:
+    paths, side = to_matrix(tile["path"]), tile["side"].to_numpy()
+    low, high = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     correlations = paths[low] @ paths[high].T / paths.shape[1]
     close = correlations >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if low_block == high_block else close)
+    rows, columns = np.nonzero(close if side.any() else np.triu(close, 1))
+    if not len(rows):
+        return None
 
     # A pair is reported by the first band in which it meets, so it needs no deduplication.
-    for earlier in to_matrix(tile["buckets"]).T[:band]:
+    for earlier in _buckets(paths, planes[: tile["band"][0].as_py()]).T:
         apart = earlier[low[rows]] != earlier[high[columns]]
         rows, columns = rows[apart], columns[apart]
     ids = tile["indicator_id"]
-    return pa.table(
-        {
-            "one": ids.take(low[rows]),
-            "other": ids.take(high[columns]),
-            "correlation": np.minimum(correlations[rows, columns], 1.0),
-        }
-    )
+    found = [ids.take(low[rows]), ids.take(high[columns]), np.minimum(correlations[rows, columns], 1.0)]
+    return pa.record_batch(found, ["one", "other", "correlation"])
 
 
 def correlated_series_pairs(
@@ -96,9 +101,15 @@ def correlated_series_pairs(
     moves = complete_paths(measurements, first_month, months).withColumn("path", differences)
     paths = materialize(standardized_paths(moves))
     bits, bands = banding(paths.count(), threshold, miss_chance)
+    planes = np.rint(2**12 * np.random.default_rng(seed).standard_normal((bands, bits, months - 1)))
+
+    def pairs_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return filter(None, (_pairs_in_tile(tile, planes, threshold) for tile in sorted_groups(batches, "tile")))
+
     return (
-        _tiled(_bucketed(paths, months - 1, bits, bands, seed), block_size)
-        .groupBy(*_BUCKET, "low_block", "high_block")
-        .applyInArrow(lambda tile: _pairs_in_tile(tile, threshold), "one string, other string, correlation double")
+        _tiled(_bucketed(paths, planes), block_size)
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(pairs_in_tiles, "one string, other string, correlation double")
         .selectExpr("least(one, other) AS first_id", "greatest(one, other) AS second_id", "correlation")
     )

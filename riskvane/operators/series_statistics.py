@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskvane.functions.expressions import over_months
 from riskvane.functions.statistics import correlation
 from riskvane.operators.signals import series_window
+from riskvane.storage.scratch import materialize
 
 
 def standardized_signals(means: DataFrame, baseline_months: int = 36, min_values: int = 12) -> DataFrame:
@@ -58,7 +59,7 @@ def seasonal_adjustment(means: DataFrame) -> DataFrame:
 
 def lead_lag_screen(history: DataFrame, target_id: str, max_lead: int = 12, min_pairs: int = 24) -> DataFrame:
     """Correlate each series' yearly change with that of the target 0 to `max_lead` months later."""
-    changes = history.where("yoy_change_pct IS NOT NULL")
+    changes = materialize(history.where("yoy_change_pct IS NOT NULL").select("indicator_id", "month", "yoy_change_pct"))
     target = (
         changes.where(F.col("indicator_id") == target_id)
         .withColumn("lead_months", F.explode(F.sequence(F.lit(0), F.lit(max_lead))))

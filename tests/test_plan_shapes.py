@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from riskvane.operators.revisions import observation_versions
 from riskvane.queries.catalog import all_queries
+from riskvane.sources.tables import read_table
 
 NATIVE_QUERIES = [
     "five_year_decisions",
@@ -77,3 +79,26 @@ def test_observations_are_scanned_once(plan_of, name):
 def test_the_as_of_lookup_does_not_shuffle_prices(plan_of):
     assert not any("ticker" in keys for keys in shuffle_keys(plan_of("prices_with_known_indicators")))
     assert "SortMergeJoin" not in plan_of("prices_with_known_indicators")
+
+
+def test_ordinary_signals_are_not_shuffled_again_for_scoring(plan_of):
+    for_observations, for_config = 2, 1
+
+    assert len(shuffle_keys(plan_of("risk_scores"))) == for_observations + for_config
+
+
+def test_the_lead_screen_reads_a_stored_history_instead_of_the_observations_twice(plan_of):
+    assert "observations.parquet" not in plan_of("lead_lag_screen")
+
+
+def test_only_paths_travel_to_the_tiles_of_the_pair_search(plan_of):
+    columns = re.search(r"MapInArrow \w+\((.*?)\)", plan_of("correlated_series_pairs"))[1]
+
+    assert re.sub(r"#\d+", "", columns) == "tile, side, band, indicator_id, path"
+
+
+def test_ordinary_figures_get_their_versions_from_one_scan_without_a_join(spark, odd_dir):
+    versions = observation_versions(read_table(spark, odd_dir, "revisions"))
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+
+    assert plan.count("FileScan") == 1 and "Join" not in plan and plan.count("Exchange") == 2
