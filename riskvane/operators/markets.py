@@ -78,6 +78,13 @@ def _returns_with_class(returns: DataFrame, tickers: DataFrame) -> DataFrame:
     )
 
 
+def class_returns(returns: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The mean `class_return` of each asset class and month."""
+    earned_in = F.add_months("month", 1).alias("month")
+    by_class = _returns_with_class(returns, tickers).groupBy(earned_in, "asset_class")
+    return by_class.agg(F.avg("return_pct").alias("class_return"))
+
+
 def returns_by_regime(returns: DataFrame, tickers: DataFrame, decisions: DataFrame) -> DataFrame:
     """How each asset class did in the months that followed each regime."""
     # There is one decision a month, whatever the size of the data.
@@ -100,14 +107,10 @@ def indicator_asset_correlation(
     history: DataFrame, returns: DataFrame, tickers: DataFrame, min_pairs: int = 24
 ) -> DataFrame:
     """Correlate each series' monthly change with every asset class's mean return a month later."""
-    class_returns = materialize(
-        _returns_with_class(returns, tickers)
-        .groupBy("month", "asset_class")
-        .agg(F.avg("return_pct").alias("class_return"))
-    )
+    a_month_later = materialize(class_returns(returns, tickers).withColumn("month", F.add_months("month", -1)))
     changes = history.where("mom_change_pct IS NOT NULL").select("indicator_id", "month", "mom_change_pct")
     return (
-        lookup_join(changes, class_returns, ["month"])
+        lookup_join(changes, a_month_later, ["month"])
         .groupBy("indicator_id", "asset_class")
         .agg(F.count("*").alias("pair_count"), correlation("mom_change_pct", "class_return").alias("correlation"))
         .where(F.col("pair_count") >= min_pairs)

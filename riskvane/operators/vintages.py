@@ -74,6 +74,13 @@ def _known_signals(vintages: DataFrame, first_run: int, max_age: int) -> DataFra
     )
 
 
+def signals_known_later(measurements: DataFrame, first_month: date, age: int) -> DataFrame:
+    """Each month's yearly change as it was known when the month `age` later began, from `first_month` on."""
+    first_run = month_number_of(first_month)
+    known_from = F.greatest(first_run_after("loaded_at", 1), month_number("observation_date") + age, F.lit(first_run))
+    return _known_signals(month_vintages(arrival_totals(measurements, known_from)), first_run, age)
+
+
 def point_in_time_decisions(
     measurements: DataFrame,
     config: DataFrame,

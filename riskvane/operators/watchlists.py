@@ -83,19 +83,25 @@ def regime_spells(decisions: DataFrame) -> DataFrame:
     )
 
 
-def hit_rates(decisions: DataFrame, labels: DataFrame) -> DataFrame:
+def hit_rates(scores: DataFrame, members: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How well each watchlist's risk-off calls agree with the months labelled as downturns.
 
-    `precision` is the share of calls that were right, and `recall` the share of downturns called.
+    `precision` is the share of calls that were right, and `recall` the share of downturns called. A list
+    cannot call a month in which no member has a yearly change; these count only as `unjudged_months`.
     """
-    called, downturn = F.col("regime") == "RISK_OFF", F.col("downturn") == 1
+    judged = F.col("judged")
+    called, downturn = judged & (F.col("regime") == "RISK_OFF"), judged & (F.col("downturn") == 1)
     # There is one verdict a month, whatever the size of the data.
     verdicts = F.broadcast(labels.groupBy(F.col("label_month").alias("month")).agg(F.max("downturn").alias("downturn")))
     return (
-        decisions.join(verdicts, "month")
+        for_each_member(members, series_points(scores))
+        .groupBy(DECISION)
+        .agg(*decision_columns(rules), (F.count("yoy_change_pct") > 0).alias("judged"))
+        .join(verdicts, "month")
         .groupBy("watchlist_id")
         .agg(
-            F.count("*").alias("month_count"),
+            F.count_if(judged).alias("month_count"),
+            F.count_if(~judged).alias("unjudged_months"),
             F.count_if(downturn).alias("downturn_months"),
             F.count_if(called).alias("risk_off_months"),
             F.count_if(called & downturn).alias("hits"),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskvane.models import regression
-from riskvane.operators import markets
+from riskvane.operators import backtest, markets
 from riskvane.operators.clean import finite_prices
 from riskvane.queries.dataset import AS_OF, Dataset
 from riskvane.rules import DEFAULT_RULES, Rules
@@ -46,3 +46,13 @@ def ticker_indicator_betas(spark: SparkSession, data_dir: str, rules: Rules = DE
     """Each ticker's sensitivity to unemployment, consumer prices and the credit spread."""
     data = Dataset(spark, data_dir)
     return regression.ticker_indicator_betas(data.returns(), data.history(), rules=rules)
+
+
+def regime_backtest(
+    spark: SparkSession, data_dir: str, first_month: date = date(2020, 7, 1), rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """What each watchlist would have earned by following its own calls, with only what was known then."""
+    data = Dataset(spark, data_dir)
+    config, members = data.table("config_indicators"), data.table("watchlist_members")
+    returns = markets.class_returns(data.returns(), data.table("config_tickers"))
+    return backtest.regime_backtest(data.measurements(), config, members, returns, first_month, rules)

@@ -45,8 +45,7 @@ def watchlist_hit_rates(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
     """Each watchlist's record over the whole history: were its risk-off months the labelled downturns?"""
     data = Dataset(spark, data_dir)
     scores = weighted_scores(data.history(), data.table("config_indicators"), rules)
-    decisions = watchlists.watchlist_decisions(scores, data.table("watchlist_members"), rules)
-    return watchlists.hit_rates(decisions, data.table("downturn_labels"))
+    return watchlists.hit_rates(scores, data.table("watchlist_members"), data.table("downturn_labels"), rules)
 
 
 def pivotal_indicators(

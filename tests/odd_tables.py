@@ -165,7 +165,7 @@ def _members(rng):
     return [*drawn, (20, "QUARTERLY"), (21, None), (22, "FLAT"), (23, "S03"), (23, "S10")]
 
 
-def _write(folder, tables):
+def write_tables(folder, tables):
     for name, schema in INPUT_TABLES.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
@@ -186,8 +186,8 @@ def write_odd_tables(folder, seed=1):
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return _write(folder, tables)
+    return write_tables(folder, tables)
 
 
 def write_empty_tables(folder):
-    return _write(folder, {})
+    return write_tables(folder, {})
