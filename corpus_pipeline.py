@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given. Empty input gives empty output.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,11 @@ from riskvane.llm.queries import SOURCE_WEIGHTS, fit_moderation_chain, load_piec
 from riskvane.llm.suffix_dedup import remove_repeated_substrings
 from riskvane.llm.tokenizing import tokenize
 from riskvane.llm.toxicity import drop_rejected
-from riskvane.storage.scratch import materialize
+from riskvane.storage.scratch import materialize_result
 
 
 def _with_original(docs: DataFrame, *columns: str) -> DataFrame:
+    """Just the columns that an operator needs, and the whole row set aside where its results cannot replace any."""
     return docs.select(*columns, F.struct("*").alias("original"))
 
 
@@ -25,7 +28,8 @@ def _with_new_text(edited: DataFrame) -> DataFrame:
     original = F.col("original")
     n_chars = F.when(F.col("text") != original.text, F.length("text")).otherwise(original.n_chars)
     changed = {"text": F.col("text"), "n_chars": n_chars}
-    return edited.select([changed.get(name, original[name]).alias(name) for name in edited.select("original.*").columns])
+    names = edited.schema["original"].dataType.names
+    return edited.select([changed.get(name, original[name]).alias(name) for name in names])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read again by the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(partial(stage, spark, docs, sf_dir))
     return docs
