@@ -1,11 +1,12 @@
 """Small Arrow and numpy helpers for code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from riskvane.models.arrays import runs_of
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings back to back, and the offsets between them. A null is empty."""
@@ -15,12 +16,6 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def runs_of(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The start and end of each run of equal values."""
-    changes = np.flatnonzero(values[1:] != values[:-1]) + 1
-    return pairwise([0, *changes.tolist(), len(values)] if len(values) else [])
-
-
 def portions(rows: pa.Array | pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.Array | pa.RecordBatch]:
     """Slices of the rows whose sizes add up to about `limit`. No row is cut, however large."""
     for start, end in runs_of(np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit):
@@ -32,21 +27,6 @@ def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch per value of the column by which the rows are sorted."""
-    pending, pending_key = [], None
-    for batch in batches:
-        keys = batch[key].to_numpy(zero_copy_only=False)
-        for start, end in runs_of(keys):
-            if pending and keys[start] != pending_key:
-                yield pa.concat_batches(pending)
-                pending = []
-            pending.append(batch.slice(start, end - start))
-            pending_key = keys[start]
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of the bits of unsigned 64-bit integers."""
     mixed = values * np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskvane.llm.batches import sorted_groups
 from riskvane.llm.documents import unwrap, wrap
 from riskvane.llm.groups import connected_components, join_summary
 from riskvane.llm.vectors import as_matrix, has_direction, paired_cosines, unit_rows
+from riskvane.models.arrays import sorted_groups
 from riskvane.storage.scratch import materialize
 
 _ROWS_AT_ONCE = 1024
@@ -108,7 +108,8 @@ def _links(nodes: DataFrame, planes: Hyperplanes, threshold: float, block_rows:
         if found:
             yield pa.concat_batches(found)
 
-    signed = materialize(nodes.select("node", "label", F.arrow_udf(sign_hashes, "array<bigint>")("vector").alias("signs")))
+    signs = F.arrow_udf(sign_hashes, "array<bigint>")("vector")
+    signed = materialize(nodes.select("node", "label", signs.alias("signs")))
     entries = signed.select("node", "label", F.posexplode("signs").alias("table", "signature")).select(
         "node", F.struct("signature", "table", "label").alias("bucket")
     )
@@ -155,8 +156,8 @@ def near_duplicate_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     vector, label = F.col(vector_col), F.col(label_col) if label_col else F.lit(0)
-    content = F.to_json(F.struct(label.alias("label"), vector.alias("vector")))
-    node = F.when(has_direction(vector) & label.isNotNull(), F.unhex(F.md5(content)))
+    digest = F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(half), label, vector)), 16, "0") for half in range(2)))
+    node = F.when(has_direction(vector) & label.isNotNull(), F.unhex(digest))
     rows = wrap(vectors, node=node, id=F.col(id_col), label=label, vector=vector)
     nodes = materialize(
         rows.groupBy("node")

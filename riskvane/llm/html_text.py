@@ -3,7 +3,8 @@
 An element's density is its characters per tag, scaled down by how much of it is links. The article is the
 element whose children's densities add up to the most. The lowest density on the path from there to the
 body is the threshold by which further parts are admitted, and link lists inside the article refused.
-Text that the markup itself declares to be furniture, such as a `nav`, counts as link text and is never kept.
+Markup is believed where it speaks: the choice widens to a declared `article`, and furniture such as a `nav`
+counts as link text and is never kept.
 """
 
 import math
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from riskvane.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_page
 
-# A part outside the densest element needs this share of its density sum, unless it has the same markup.
+# The share of the core's density sum that another part needs, and of its density that a next section does.
 _PART_SHARE = 0.5
+_SECTION_SHARE = 1 / 3
 
 
 def _count(elements: list[Element]) -> None:
@@ -66,11 +68,28 @@ def _measure(elements: list[Element]) -> None:
             element.density_sum += composite_density(Element("p", chars=loose), page_link_share)
 
 
+def _continues(element: Element, core: Element) -> bool:
+    """Whether an element has paragraphs to rival the core's, is marked up like it, or is prose right beside it."""
+    paragraphs = [child.density for child in element.children() if child.tag == "p"]
+    if len(paragraphs) > 1 and sum(paragraphs) >= _PART_SHARE * core.density_sum:
+        return True
+    if core.classes and (element.tag, element.classes) == (core.tag, core.classes):
+        return True
+    around = core.parent
+    if element.parent is not around or not around.parent:
+        return False
+    few_links_around = 10 * (around.link_chars - core.link_chars) <= around.chars - core.chars
+    is_section = few_links_around and element.density >= _SECTION_SHARE * core.density
+    return is_section or element.tag == "p" or element.tag in HEADINGS
+
+
 def _article_parts(elements: list[Element]) -> tuple[set[Element], float]:
     """The subtrees that make up the article, and the density threshold."""
     path = max(elements, key=lambda element: element.density_sum).path()
     threshold = min(element.density for element in path)
-    if declared := [element for element in path if element.tag == "article"]:
+    title = next((element for element in elements if element.tag == "h1" and not element.furniture), elements[0])
+    around_title = [element for element in title.path() if element.chars - element.link_chars > 2 * title.chars]
+    if declared := [element for element in path + around_title if element.tag == "article"]:
         return {declared[0]}, threshold
 
     core = next(element for element in path if element.tag in CONTAINERS)
@@ -79,17 +98,11 @@ def _article_parts(elements: list[Element]) -> tuple[set[Element], float]:
         element = pending.pop()
         if element is core or element.furniture:
             continue
-        beside = element.parent is core.parent
-        if element.tag == "h1" and element.parent in above:
+        is_title = element.tag == "h1" and element.parent in above
+        if is_title or (element not in above and element.density >= threshold and _continues(element, core)):
             parts.add(element)
         elif element.density >= threshold:
-            alike = bool(core.classes) and (element.tag, element.classes) == (core.tag, core.classes)
-            weighty = element.density_sum >= _PART_SHARE * core.density_sum
-            prose = element.tag in HEADINGS or (element.tag == "p" and element.parent is not elements[0])
-            if element not in above and (alike or weighty or (beside and prose)):
-                parts.add(element)
-            else:
-                pending += element.children()
+            pending += element.children()
     return parts, threshold
 
 

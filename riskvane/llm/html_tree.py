@@ -40,7 +40,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """A node of the tree. `content` holds its texts and child elements in page order."""
+    """A node of the tree. `content` holds its texts and child elements in page order.
+
+    `furniture` is certainly no part of the article. `named_furniture` only appears not to be: a form, an
+    article within an article, or an element whose class, id or role says so.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -83,7 +87,7 @@ class _TreeBuilder(HTMLParser):
         element = Element(tag, self.current)
         in_article = self.open_tags["article"] or self.open_tags["main"]
         element.furniture = tag in _FURNITURE or (tag == "header" and not in_article)
-        element.named_furniture = tag == "form"
+        element.named_furniture = tag == "form" or (tag == "article" and self.open_tags["article"] > 0)
         if attrs:
             self._read_attributes(element, dict(attrs), in_article)
         self.unseen_depth += tag in _UNSEEN
@@ -130,6 +134,6 @@ def parse_page(html: str) -> list[Element]:
     """The visible elements in page order, the body first. Broken markup is mended, never refused."""
     builder = _TreeBuilder()
     # Browsers read "<![" as the start of a comment, while some versions of the parser reject it.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     builder.close()
     return builder.elements

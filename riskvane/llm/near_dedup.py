@@ -65,7 +65,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kmers = lru_cache(4)(lambda data: method.kmers(method.word_hashes(data)))
         for batch in batches:
-            similar = [method.similar(kmers(a.as_py()), kmers(b.as_py())) for a, b in zip(batch["ours"], batch["theirs"])]
+            candidates = zip(batch["ours"], batch["theirs"])
+            similar = [method.similar(kmers(ours.as_py()), kmers(theirs.as_py())) for ours, theirs in candidates]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     both = pairs.join(texts.toDF("b", "theirs"), "b").join(texts.toDF("a", "ours"), "a")
@@ -84,9 +85,8 @@ def _can_still_link(members: DataFrame, texts: DataFrame, method: OrderMinHash)
 
     nodes = texts.join(members.select("node", "component").distinct(), "node")
     listed = materialize(nodes.mapInArrow(list_kmers, "node binary, component binary, kmers array<bigint>"))
-    kmers = listed.select(
-        "node", F.xxhash64("component").alias("class"), F.size("kmers").alias("length"), F.explode("kmers").alias("kmer")
-    )
+    measured = listed.withColumns({"class": F.xxhash64("component"), "length": F.size("kmers")})
+    kmers = measured.select("node", "class", "length", F.explode("kmers").alias("kmer"))
     in_two_classes = kmers.groupBy("kmer").agg((F.min("class") < F.max("class")).alias("shared")).where("shared")
     shared = join_summary(kmers, in_two_classes, "kmer", "left_semi").groupBy("node", "length").count()
     return shared.where(F.col("count") >= F.col("length") * method.threshold - 1e-6).select("node")
@@ -103,8 +103,10 @@ def _node_components(sketches: DataFrame, rows: DataFrame, method: OrderMinHash)
     texts = materialize(rows.withColumn("key", F.struct(*KEY)).join(compared, "key").select("node", "data"))
 
     components, pivots = members.select("node", "component").limit(0), 0
+    # A node draws the same lot in every bucket, so that the tables mostly propose the same pairs.
+    lot = F.pmod(F.xxhash64("node"), 2**40) / 2**40
     while not members.isEmpty():
-        is_pivot = (F.col("node") == F.col("hub")) | (F.pmod(F.xxhash64("node"), 2**40) / 2**40 * F.col("size") < pivots)
+        is_pivot = (F.col("node") == F.col("hub")) | (lot * F.col("size") < pivots)
         pairs = (
             members.where(is_pivot)
             .select("bucket", F.col("node").alias("a"), F.col("component").alias("pivot_component"))
@@ -125,9 +127,8 @@ def _classified(docs: DataFrame, method: OrderMinHash, id_col: str, text_col: st
     rows = keyed_bytes(docs, id_col, text_col)
     sketches = materialize(_sketches(rows, method))
     classed = _in_components(sketches.drop("buckets"), _node_components(sketches, rows, method))
-    classes = classed.groupBy("component").agg(
-        F.count("*").alias("class_size"), F.min(F.struct(F.isnull("id"), F.struct(*KEY).alias("key"))).key.alias("first")
-    )
+    first = F.min(F.struct(F.isnull("id"), F.struct(*KEY).alias("key")))["key"]
+    classes = classed.groupBy("component").agg(F.count("*").alias("class_size"), first.alias("first"))
     duplicated = join_summary(classed, classes.where("class_size > 1"), "component")
     findings = duplicated.select(*KEY, "class_size", "first").distinct()
 

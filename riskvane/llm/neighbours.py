@@ -12,16 +12,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskvane.llm.batches import expand_ranges, runs_of
+from riskvane.llm.batches import expand_ranges
 from riskvane.llm.dimension_scan import Nearest, surviving_pairs
 from riskvane.llm.vector_index import ROWS_AT_ONCE, Quantizer, VectorIndex, usable_vectors
 from riskvane.llm.vectors import unit_rows
+from riskvane.models.arrays import runs_of
 from riskvane.storage.scratch import materialize
 
 _TILE_ROWS = 256
+_LEAST_CELLS = 32
 
 
 @dataclass(frozen=True)
@@ -36,8 +38,14 @@ class _Search:
     cell_rows: int
 
     def list_starts(self) -> np.ndarray:
+        """The place of each list's first row when the lists are laid end to end."""
         return np.cumsum(self.list_sizes) - self.list_sizes
 
+    def cell_of_row(self) -> Column:
+        """The cell of an indexed row, whose place within its list is drawn by a hash."""
+        start, size = (F.get(F.lit(each), F.col("list").cast("int")) for each in (self.list_starts(), self.list_sizes))
+        return F.floor((start + F.pmod(F.xxhash64("id", "vector"), size)) / self.cell_rows)
+
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each query and `cell`, with the `lists` to probe there and whether it comes `first`."""
         first_cells = self.list_starts() // self.cell_rows
@@ -51,7 +59,8 @@ class _Search:
             cells = expand_ranges(first_cells[lists], cell_counts[lists])
             rows, lists = np.repeat(rows, cell_counts[lists]), np.repeat(lists, cell_counts[lists])
             visits = pa.table({"row": rows, "cell": cells, "list": lists, "first": np.diff(rows, prepend=-1) > 0})
-            for part in visits.group_by(["row", "cell"], False).aggregate([("list", "list"), ("first", "any")]).to_batches():
+            visits = visits.group_by(["row", "cell"], use_threads=False).aggregate([("list", "list"), ("first", "any")])
+            for part in visits.to_batches():
                 columns = [*queries.take(part["row"]).columns, part["cell"], part["list_list"], part["first_any"]]
                 yield pa.record_batch(columns, [*queries.schema.names, "cell", "lists", "first"])
 
@@ -106,8 +115,8 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
         found = np.nonzero(scores > -np.inf)
         yield pa.record_batch([found[0].copy(), lists[found], scores[found]], ["query", "id", "score"])
 
-    candidates = index.rows.select("id", "vector", "list").mapInArrow(best_of_task, "query bigint, id bigint, score double")
-    truth = _top(candidates, k, "query").toArrow()
+    indexed = index.rows.select("id", "vector", "list")
+    truth = _top(indexed.mapInArrow(best_of_task, "query bigint, id bigint, score double"), k, "query").toArrow()
     if not len(truth):
         return 1
     list_ranks = np.argsort(quantizer.list_order(asked))[truth["query"].to_numpy(), truth["id"].to_numpy()]
@@ -120,13 +129,9 @@ def _scan_cells(visits: DataFrame, cells: DataFrame, search: _Search, group_rows
     visitors = visits.join(groups, "cell").withColumn("group", F.pmod("query", "groups")).drop("groups")
     copies = cells.join(groups.selectExpr("cell", "explode(sequence(0, groups - 1)) AS group"), "cell")
     id_type = cells.schema["id"].dataType.simpleString()
-    return (
-        visitors.groupBy("cell", "group")
-        .cogroup(copies.groupBy("cell", "group"))
-        .applyInArrow(
-            lambda queries, cell: search.scan(queries, cell), f"query_id {id_type}, query bigint, id {id_type}, score double"
-        )
-    )
+    meetings = visitors.groupBy("cell", "group").cogroup(copies.groupBy("cell", "group"))
+    schema = f"query_id {id_type}, query bigint, id {id_type}, score double"
+    return meetings.applyInArrow(lambda queries, cell: search.scan(queries, cell), schema)
 
 
 def nearest_neighbours(
@@ -152,6 +157,7 @@ def nearest_neighbours(
     usable = usable_vectors(queries, id_col, vector_col)
     usable = usable.withColumn("id", F.col("id").cast(index.rows.schema["id"].dataType))
     probes = probes or probes_for_recall(index, usable, k, recall)
+    cell_rows = min(cell_rows, max(_TILE_ROWS, int(index.list_sizes.sum()) // _LEAST_CELLS))
     search = _Search(index.quantizer, index.list_sizes, k, probes, significance, cell_rows)
 
     asked = usable.groupBy(F.col("id").alias("query_id"), "vector").agg(F.count("*").alias("own_rows"))
@@ -159,9 +165,9 @@ def nearest_neighbours(
     routed = f"{asked.schema.toNullable().toDDL()}, cell bigint, lists array<bigint>, first boolean"
     visits = materialize(asked.mapInArrow(search.route, routed))
 
-    start, size = (F.get(F.lit(values), F.col("list").cast("int")) for values in (search.list_starts(), index.list_sizes))
-    cells = index.rows.withColumn("cell", F.floor((start + F.pmod(F.xxhash64("id", "vector"), size)) / cell_rows))
-    at_home = materialize(_scan_cells(visits.where("first").withColumn("floor", F.lit(-1.0)), cells, search, group_rows))
+    cells = index.rows.withColumn("cell", search.cell_of_row())
+    first = visits.where("first").withColumn("floor", F.lit(-1.0))
+    at_home = materialize(_scan_cells(first, cells, search, group_rows))
 
     floors = at_home.groupBy("query_id", "query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
     later = visits.where("NOT first").join(floors, ["query_id", "query"], "left").fillna(-1.0, "floor")

@@ -11,11 +11,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from riskvane.llm.batches import expand_ranges, flat_bytes, runs_of
+from riskvane.llm.batches import expand_ranges, flat_bytes, portions
 from riskvane.llm.piece_model import BPE, BYTE, NORMAL, PieceModel
+from riskvane.models.arrays import runs_of
 
 _NONE = -1
+# The most characters in one suffix array, which sets the memory that a task needs.
+_INDEXED_AT_ONCE = 2**20
+# The slots of a cache of verdicts on pairs of pieces; a prime.
 _REMEMBERED_PAIRS = 2_097_143
 # How far below the lowest score a unigram model puts a character that it has no piece for.
 _UNKNOWN_PENALTY = 10.0
@@ -81,14 +86,17 @@ class Segmenter:
         buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(points)]
         fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        distinct, offsets = flat_bytes(fragments.dictionary)
-        encoded = self._encode_fragments(distinct.view("<u4"), offsets // 4).take(fragments.indices)
+        parts = portions(fragments.dictionary, pc.binary_length(fragments.dictionary), 4 * _INDEXED_AT_ONCE)
+        encoded = pa.concat_arrays([self._encode_fragments(part) for part in parts]).take(fragments.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, text_ends)), encoded.values)
 
     def _pair_slots(self, points: np.ndarray) -> np.ndarray:
         return (points[:-1] * np.uint32(2053) + points[1:]) & np.uint32(len(self._adjacent) - 1)
 
-    def _encode_fragments(self, points: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        """The piece ids of UTF-32 fragments. A character without a piece falls back to its bytes."""
+        data, offsets = flat_bytes(fragments)
+        points, offsets = data.view("<u4"), offsets // 4
         symbols = np.insert(self._symbols[points], offsets[1:], 0)
         ends = np.flatnonzero(symbols == 0)
         relax = self._relax_by_merges if self._model.algorithm == BPE else self._relax_by_score

@@ -5,7 +5,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-SPACE = "▁"
+SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Values of the model format: the kinds of piece, and the two algorithms that segment by scores.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
@@ -54,7 +54,9 @@ class PieceModel:
         """
         fields = list(_fields(content))
         entries = [dict(_fields(value)) for number, value in fields if number == 1]
-        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+        trainer, normalizer = (
+            dict(_fields(b"".join(value for number, value in fields if number == section))) for section in (2, 3)
+        )
         model = cls(
             pieces=tuple(entry[1].decode() for entry in entries),
             scores=tuple(struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries),
@@ -89,4 +91,4 @@ class PieceModel:
         piece, kind = self.pieces[number], self.kinds[number]
         if kind == BYTE:
             return bytes([int(piece[1:-1], 16)])
-        return {NORMAL: piece.replace(SPACE, " "), UNKNOWN: " ⁇ ", CONTROL: ""}[kind].encode()
+        return {NORMAL: piece.replace(SPACE, " "), UNKNOWN: " \N{DOUBLE QUESTION MARK} ", CONTROL: ""}[kind].encode()

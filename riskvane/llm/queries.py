@@ -24,6 +24,27 @@ from riskvane.storage.scratch import scratch_folder
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+# What `embedding_duplicates` returns, by comparing all pairs in DuckDB.
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS (
+    SELECT one.vec_id, other.vec_id AS linked_id
+    FROM usable AS one JOIN usable AS other USING (label)
+    WHERE one.vec_id != other.vec_id AND list_cosine_similarity(one.vector, other.vector) >= 0.98
+), reachable (vec_id, reached_id) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT links.vec_id, reached_id FROM links JOIN reachable ON linked_id = reachable.vec_id
+)
+SELECT vec_id, ifnull(n_links, 0) AS n_links, component_id, vec_id = component_id AS kept
+FROM (SELECT vec_id, min(reached_id) AS component_id FROM reachable GROUP BY vec_id)
+LEFT JOIN (SELECT vec_id, count(*) AS n_links FROM links GROUP BY vec_id) USING (vec_id)
+"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan `documents`, `labels`, `embeddings` or `pages`, with whatever further columns it has."""
@@ -37,7 +58,7 @@ def load_piece_model(path: str | None = None) -> PieceModel:
 
 def fit_moderation_chain(spark: SparkSession, data_dir: str) -> Chain:
     """The chain of the two labelled categories: whether a text is junk, and then whether it is toxic."""
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    labels = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS junk", "toxic")
     return fit_chain(read_corpus_table(spark, data_dir, "documents"), labels, ["junk", "toxic"])
 
 
@@ -57,7 +78,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being junk and of being toxic, and whether it counts as toxic."""
     scored = score_documents(read_corpus_table(spark, data_dir, "documents"), fit_moderation_chain(spark, data_dir))
     return scored.selectExpr(
-        "doc_id", "rejected AS toxic", "probabilities.toxic AS toxic_probability", "probabilities.junk AS junk_probability"
+        "doc_id",
+        "rejected AS toxic",
+        "probabilities.toxic AS toxic_probability",
+        "probabilities.junk AS junk_probability",
     )
 
 

@@ -42,7 +42,7 @@ class Postings:
         return matrix
 
 
-def _penalised_minimum(start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _next_weights(start: np.ndarray, slope: np.ndarray, curvature: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Minimise a quadratic around `start` plus the L1 penalty, by accelerated proximal steps."""
     step_sizes = 1 / (np.abs(curvature).sum(axis=1) + 1e-6)
     current = ahead = start
@@ -66,7 +66,7 @@ def _newton(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty
         chances = sigmoid(design @ weights.astype(np.float32))
         scaled = design * np.sqrt(chances * (1 - chances))[:, None]
         slope, curvature = (chances - labels) @ design, (scaled.T @ scaled).astype(float)
-        change = _penalised_minimum(weights, slope, curvature, penalties) - weights
+        change = _next_weights(weights, slope, curvature, penalties) - weights
         while (after := loss(weights + change)) > before:
             change /= 2
         weights = weights + change
@@ -91,8 +91,8 @@ def fit(
         design = postings.design(dense, features)
         weights = _newton(design[used], labels[used], weights, penalty)
         expected = postings.totals(used * sigmoid(design @ weights.astype(np.float32)))
-        weighted = weights[dense.shape[1] :] != 0
-        features, weights = features[weighted], np.append(weights[: dense.shape[1]], weights[dense.shape[1] :][weighted])
+        of_dense, of_features = np.split(weights, [dense.shape[1]])
+        features, weights = features[of_features != 0], np.append(of_dense, of_features[of_features != 0])
 
         evidence = _evidence(positives, expected) + _evidence(counts - positives, counts - expected)
         promising = np.flatnonzero(~tried & (evidence > _MIN_EVIDENCE) & (counts >= _MIN_ROWS))

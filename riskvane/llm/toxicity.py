@@ -114,7 +114,8 @@ def fit_links(
         earlier = np.column_stack([earlier, out_of_fold])
     weighted = word_weights.any(axis=1)
     # Weights on a binary grid add up to the same sum in any order.
-    return Chain(tuple(categories), vocabulary[weighted], np.rint(word_weights[weighted] * 2**24) / 2**24, chain_weights)
+    on_grid = np.rint(word_weights[weighted] * 2**24) / 2**24
+    return Chain(tuple(categories), vocabulary[weighted], on_grid, chain_weights)
 
 
 def fit_chain(
@@ -148,7 +149,7 @@ def fit_chain(
     words = F.arrow_udf(_word_sets, "array<bigint>")("data").alias("words")
     examples = materialize(texts.select(F.shiftrightunsigned(F.xxhash64("data"), 1).alias("draw"), words, *numbered))
 
-    sizes = examples.select("draw", F.size("words").alias("size")).distinct().orderBy("draw").limit(sample_rows).toArrow()
+    sizes = examples.selectExpr("draw", "size(words) AS size").distinct().orderBy("draw").limit(sample_rows).toArrow()
     draws = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= sample_words]
     within = examples.where(F.col("draw") <= int(draws.max(initial=-1)))
     sample = within.groupBy("draw").agg(F.first("words").alias("words"), *means).toArrow().sort_by("draw")

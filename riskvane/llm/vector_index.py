@@ -36,7 +36,7 @@ class Quantizer:
     def column_blocks(self, rotated: np.ndarray) -> dict[str, np.ndarray]:
         """The columns in contiguous blocks, by the name under which each is stored."""
         starts = range(0, len(self.rotation), self.block_width)
-        return {f"block_{start}": np.ascontiguousarray(rotated[:, start : start + self.block_width]) for start in starts}
+        return {f"block_{at}": np.ascontiguousarray(rotated[:, at : at + self.block_width]) for at in starts}
 
     def list_order(self, matrix: np.ndarray) -> np.ndarray:
         """For each row, all lists from the nearest to the furthest."""
@@ -89,7 +89,8 @@ def build_index(
     count, dimensions = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     most_rows = max(sample_values // dimensions, _SAMPLES_PER_LIST)
     lists = min(lists or math.isqrt(count), most_rows // _SAMPLES_PER_LIST)
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(min(most_rows, 4 * _SAMPLES_PER_LIST * lists))
+    sample_rows = min(most_rows, 4 * _SAMPLES_PER_LIST * lists)
+    sample = usable.orderBy(F.xxhash64(F.lit(seed), "id", "vector")).limit(sample_rows)
 
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))[0]
     unfitted = Quantizer(rotation, np.ones((1, dimensions), np.float32), block_width)

@@ -72,7 +72,9 @@ def test_classes_are_the_components_of_all_similar_pairs(spark):
 
 def test_crowded_buckets_cost_few_comparisons_and_lose_no_link(spark, monkeypatch):
     compared, verify = [], near_dedup._verified
-    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+    )
     near_copies = [(n, edited(prose(0, 150), 1, n)) for n in range(400)]
     sharing_a_passage = [(n, f"{prose(1, 70)} {prose(n, 30)}") for n in range(400, 800)]
     docs = documents(spark, [*near_copies, *sharing_a_passage, (800, f"{sharing_a_passage[-1][1]} more")])
