@@ -44,11 +44,12 @@ class Chunker:
     """Where texts are cut. Chunks average about 2.7 times `min_bytes`.
 
     A cut follows a byte whose hash is low, unless another such byte is less than `min_bytes` back.
-    Stretches without a cut are divided every `max_bytes`. A cut inside a character moves to its start.
+    A stretch that would exceed `max_bytes` is cut at the lowest hash near each of some evenly spaced
+    marks, which keeps the chunks of a periodic text in phase. A cut inside a character moves to its start.
     """
 
-    min_bytes: int = 20
-    max_bytes: int = 256
+    min_bytes: int = 16
+    max_bytes: int = 160
 
     def __post_init__(self):
         if not 2 <= self.min_bytes <= self.max_bytes:
@@ -56,11 +57,17 @@ class Chunker:
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """All chunk boundaries in concatenated texts, those between texts included."""
-        low = np.flatnonzero(gear_hashes(data, offsets) < 2**_HASH_BITS // self.min_bytes) + 1
+        hashes = gear_hashes(data, offsets)
+        low = np.flatnonzero(hashes < 2**_HASH_BITS // self.min_bytes) + 1
         marks = np.sort(np.concatenate([offsets, low]))
         cuts = np.sort(np.concatenate([offsets, marks[1:][np.diff(marks) >= self.min_bytes]]))
-        parts = -(-np.diff(cuts) // self.max_bytes)
-        starts = np.repeat(cuts[:-1], parts) + self.max_bytes * expand_ranges(np.zeros_like(parts), parts)
+
+        leeway = self.max_bytes // 4
+        parts = -(-np.diff(cuts) // (self.max_bytes - leeway))
+        part = expand_ranges(np.zeros_like(parts), parts)
+        starts = np.repeat(cuts[:-1], parts) + (self.max_bytes - leeway) * part
+        starts[part > 0] -= hashes[starts[part > 0, None] - 1 - np.arange(leeway + 1)].argmin(axis=1)
+
         text_starts = offsets[np.searchsorted(offsets, starts, "right") - 1]
         for _ in range(3):
             starts -= (data[starts] & 0xC0 == 0x80) & (starts > text_starts)

@@ -48,6 +48,10 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(chunks(text)) - set(chunks(b"something new " + text))) <= 2 < 100 < len(chunks(text))
 
 
+def test_a_periodic_text_has_few_distinct_chunks():
+    assert all(len(set(chunks(f"{word} ".encode() * 1000))) <= 5 for word in prose(0, 50).split())
+
+
 def test_later_copies_of_a_passage_go_and_everything_else_stays(spark):
     passage, phrase = prose(0, 60), prose(1, 12)
     texts = [f"{prose(n, 20 + n)} {passage if n % 3 == 0 else phrase} {prose(n + 500, 40)}" for n in range(3, 63)]
