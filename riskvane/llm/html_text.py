@@ -25,7 +25,7 @@ def _count(elements: list[Element]) -> None:
     """Total the characters, tags and links of every subtree, and settle what is furniture.
 
     A name such as `has-sidebar`, or a form, can also wrap a whole page. Names are therefore not believed
-    of an element that holds the page's title, or all of its paragraphs and most of its text.
+    of an element around the page's title or all its paragraphs, if it has most of the text or is the `article`.
     """
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
@@ -36,7 +36,7 @@ def _count(elements: list[Element]) -> None:
         wrappers |= set(paragraphs[0].path()) & set(paragraphs[-1].path())
 
     for element in reversed(elements[1:]):
-        wraps_page = element in wrappers and 2 * element.chars > elements[0].chars
+        wraps_page = element in wrappers and (2 * element.chars > elements[0].chars or element.tag == "article")
         element.furniture |= element.named_furniture and not wraps_page
         is_link = element.tag == "a" or element.furniture
         if is_link:
