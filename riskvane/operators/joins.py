@@ -7,6 +7,7 @@ BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 2_000
 MAX_SLICES = 4096
 HOT_KEYS = 10_000
+FILTER_WORDS = 2**20
 
 
 def hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -76,6 +77,18 @@ def fits_broadcast(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of `keys`, and by chance some others, without a shuffle of the rows.
+
+    Each key sets one bit in a table of at most `FILTER_WORDS` words, which is broadcast.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, 64).cast("int"))
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return rows.join(words, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def lookup_join(rows: DataFrame, stored: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join to a stored table: by broadcast if a count finds it small, otherwise by `salted_join`."""
     if fits_broadcast(stored.count()):

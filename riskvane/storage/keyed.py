@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskvane.operators.joins import fits_broadcast
+from riskvane.operators.joins import fits_broadcast, possibly_among
 from riskvane.storage import files
 from riskvane.storage.commits import CHANGES, FOLDED, SNAPSHOT, Commits, Layout
 from riskvane.storage.relations import Relation
@@ -18,9 +18,10 @@ class KeyedTable:
     """A snapshot plus the upserts since, merged when read.
 
     An upsert writes only its own rows, and a job reads back only the parts that hold the keys it names,
-    so the cost of a batch follows the batch and not the table. No read shuffles the snapshot. Repeating
-    an upsert changes nothing, which makes it safe to replay a batch after a stop. After `compact_after`
-    upserts the table is compacted, to keep reads cheap; a new snapshot gets a layout for its size.
+    so the cost of a batch follows the batch and not the table. A full read scans the snapshot once and
+    does not shuffle it. Repeating an upsert changes nothing, which makes it safe to replay a batch after
+    a stop. After `compact_after` upserts the table is compacted, to keep reads cheap; a new snapshot gets
+    a layout for its size.
     """
 
     def __init__(self, commits: Commits, relation: Relation, compact_after: int):
@@ -91,8 +92,10 @@ class KeyedTable:
         wanted = wanted.distinct()
         per_part = dict(wanted.groupBy(layout.part()).count().collect())
         rows = self._scan(folders, sorted(per_part) if layout.parts > 1 else None)
-        wanted = F.broadcast(wanted) if fits_broadcast(sum(per_part.values())) else wanted
-        rows = rows.join(wanted, wanted.columns, "left_semi")
+        if fits_broadcast(sum(per_part.values())):
+            rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+        else:
+            rows = possibly_among(rows, wanted).join(wanted, wanted.columns, "left_semi")
         return self._live_rows(self._newest(rows, folders) if merged else rows)
 
     def _write_snapshot(self, rows: DataFrame, size: int) -> None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskvane.operators import joins, revisions
-from riskvane.operators.joins import hot_keys, lookup_join, salted_join
+from riskvane.operators.joins import hot_keys, lookup_join, possibly_among, salted_join
 from riskvane.operators.outliers import exact_medians, value_outliers
 from riskvane.queries.dataset import Dataset
 from riskvane.queries.definitions import definition
@@ -62,6 +62,12 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(sides, monkeypatch, max_ro
     assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
 
 
+def test_the_bit_filter_keeps_every_match_and_little_else(spark):
+    passed = {number for (number,) in rows_of(possibly_among(spark.range(50_000), spark.range(0, 50_000, 10)))}
+
+    assert passed >= set(range(0, 50_000, 10)) and len(passed) < 5050
+
+
 def test_medians_by_counting_are_exact(spark):
     rng = random.Random(4)
     samples = {
