@@ -6,6 +6,8 @@ from riskvane.session import build_session
 from riskvane.storage.store import Store
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
+FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the time zone or the locale, so both are set to awkward ones.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"-Duser.language=tr -Duser.country=TR {FOR_SHORT_JOBS}",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

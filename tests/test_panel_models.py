@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from riskvane.models import clusters
 from riskvane.models.clusters import series_clusters
 from riskvane.models.similarity import banding, correlated_series_pairs
 from riskvane.operators.mirrors import connected_components
@@ -106,3 +107,10 @@ def test_components_follow_long_chains_and_survive_a_hub(spark):
 
     expected = dict.fromkeys(chain, "C000") | dict.fromkeys([*spokes, "Z"], "S000") | dict.fromkeys("XY", "X")
     assert rows_of(connected_components(edges)) == sorted(expected.items())
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 0)
+
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        panel.series_clusters(spark, odd_dir)
