@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskvane.llm.documents import unwrap, wrap
-from riskvane.llm.groups import connected_components, join_summary
+from riskvane.llm.groups import connected_components, in_tiles, join_summary
 from riskvane.llm.vectors import as_matrix, has_direction, paired_cosines, unit_rows
 from riskvane.models.arrays import sorted_groups
 from riskvane.storage.scratch import materialize
@@ -114,22 +114,11 @@ def _links(nodes: DataFrame, planes: Hyperplanes, threshold: float, block_rows:
         "node", F.struct("signature", "table", "label").alias("bucket")
     )
     sizes = entries.groupBy("bucket").count().where("count > 1")
-    blocks, own, other = F.ceil(F.col("count") / block_rows), F.col("own"), F.col("other")
-    tiles = (
-        join_summary(entries, sizes, "bucket")
-        .join(nodes.drop("label"), "node")
-        .withColumns({"own": F.pmod(F.xxhash64("node"), blocks), "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
-        .select(
-            F.struct("bucket", F.least(own, other), F.greatest(own, other)).cast("string").alias("tile"),
-            F.signum(own - other).alias("side"),
-            "bucket.table",
-            "node",
-            "copies",
-            "vector",
-        )
-    )
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return in_order.mapInArrow(link_tiles, "a binary, b binary, n_links bigint")
+    members = join_summary(entries, sizes, "bucket").join(nodes.drop("label"), "node")
+    blocks = F.ceil(F.col("count") / block_rows)
+    block = F.pmod(F.xxhash64("node"), blocks)
+    tiles = in_tiles(members, "bucket", block, blocks, "bucket.table", "node", "copies", "vector")
+    return tiles.mapInArrow(link_tiles, "a binary, b binary, n_links bigint")
 
 
 def near_duplicate_vectors(
@@ -181,4 +170,4 @@ def near_duplicate_vectors(
         "component_id": component_id,
         "kept": component_id.eqNullSafe(F.col("id")),
     }
-    return unwrap(join_summary(rows, findings, "node", "left"), added)
+    return unwrap(rows.join(materialize(findings), "node", "left"), added)

@@ -1,6 +1,6 @@
 """Work on groups of rows, any of which may hold a large share of the table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskvane.storage.scratch import materialize
@@ -10,9 +10,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     """Join rows to an aggregate of their own group.
 
     A window would put a whole group in one task, and so would a join that reuses the partitioning of the
-    aggregation. With the summary written out first, adaptive execution splits a hot key over many tasks.
+    aggregation. With the summary dealt out anew, adaptive execution splits a hot key over many tasks.
     """
-    return rows.join(materialize(summary), key, how)
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
+def in_tiles(rows: DataFrame, group: str, block: Column, partners: Column, *payload: str) -> DataFrame:
+    """Send each row to the tiles in which its `block` of a group meets the blocks numbered below `partners`.
+
+    The rows of a `tile` come together and in sequence. Their `side` is -1 or 1, or 0 where a block meets
+    itself. A task so holds two blocks at a time, however large the group.
+    """
+    own, other = F.col("own"), F.col("other")
+    met = rows.withColumns({"own": block, "other": F.explode(F.sequence(F.lit(0), partners - 1))})
+    tile = F.struct(group, F.least(own, other), F.greatest(own, other)).cast("string")
+    tiles = met.select(tile.alias("tile"), F.signum(own - other).alias("side"), *payload)
+    return tiles.repartition("tile").sortWithinPartitions("tile")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,12 +38,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     edges = materialize(edges)
     while True:
-        parents = materialize(edges.groupBy("node").agg(F.min("component").alias("parent")))
+        parents = edges.groupBy("node").agg(F.min("component").alias("parent"))
+        pointing = join_summary(edges, parents, "node")
         upper = F.when(F.col("component") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         lower = F.coalesce("lower_parent", "component")
         edges = materialize(
-            edges.join(parents, "node")
-            .join(parents.toDF("component", "lower_parent"), "component", "left")
+            join_summary(pointing, parents.toDF("component", "lower_parent"), "component", "left")
             .where(upper != lower)
             .groupBy(F.greatest(upper, lower).alias("upper"), F.least(upper, lower).alias("lower"))
             .agg(F.max((upper != F.col("node")) | (lower != F.col("component"))).alias("moved"))

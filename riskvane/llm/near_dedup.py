@@ -1,11 +1,12 @@
 """Classes of near-duplicate documents, from Order MinHash buckets and banded alignment.
 
-Documents with the same words are one `node`, so copies are never compared. The classes are exactly the
-connected components of all similar pairs that share a bucket, but those pairs are not listed. Each bucket
-first compares its members with one of them. It stays open only while it holds members of two classes,
-and then takes ever more of the remaining ones as pivots. A member leaves once it has been a pivot, or if
-all other classes together hold too few of its k-mers for any of them to be similar to it. So a large group
-of near copies closes at once, and so does a crowd of documents that merely share a passage.
+Documents with the same words are one `node`, so copies are never compared. Any two similar nodes that share
+a bucket end up in one class, but the pairs of a bucket are never listed:
+
+1. Each bucket aligns its members with one of them, its hub. That settles most groups of near copies.
+2. Where several classes remain in a bucket, a member is ruled out if all other classes together hold too
+   few of its k-mers. That settles crowds of documents that merely share a passage.
+3. The rest meet in tiles of bounded size, where one matrix product tells which are worth aligning.
 """
 
 from collections.abc import Iterator
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 
 from riskvane.llm.batches import portions
 from riskvane.llm.documents import KEY, attach, key_schema, keyed_bytes, unwrap
-from riskvane.llm.groups import connected_components, join_summary
+from riskvane.llm.groups import connected_components, in_tiles, join_summary
 from riskvane.llm.order_minhash import OrderMinHash, label_occurrences
+from riskvane.models.arrays import sorted_groups
 from riskvane.storage.scratch import materialize
 
-_PIVOT_GROWTH = 32
+# The size of a block of a tile. A shorter text counts as `_LEAST_BYTES`, which bounds the rows too.
+_BLOCK_BYTES = 2**21
+_LEAST_BYTES = 2**11
 _PORTION_BYTES = 2**22
 
 
@@ -45,22 +49,21 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return texts.mapInArrow(sketch, f"{key_schema(texts)}, node binary, buckets array<bigint>")
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one class, with the bucket's `size` and first node."""
-    members = members.select("bucket", "node", "component")
-    summary = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("node").alias("hub"), (F.min("component") < F.max("component")).alias("mixed")
-    )
-    return materialize(join_summary(members, summary.where("mixed").drop("mixed"), "bucket"))
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, and each bucket's `hub`: its lowest hash of a class."""
+    hub, highest = F.min(F.xxhash64("component")), F.max(F.xxhash64("component"))
+    hubs = members.groupBy("bucket").agg(hub.alias("hub"), (hub < highest).alias("mixed")).where("mixed")
+    return join_summary(members, hubs.drop("mixed"), "bucket")
 
 
-def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.drop("component").join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each row's `component` by the larger one that it has become part of, if any."""
+    joined = rows.join(components.toDF("component", "larger"), "component", "left")
+    return joined.withColumn("component", F.coalesce("larger", "component")).drop("larger")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of nodes `a` and `b` that align. The pivot's text joins last, so it is not shuffled per pair."""
+def _links_to_hubs(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The hubs `a` and members `b` that align. A hub's text joins last, so it is not shuffled per member."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kmers = lru_cache(4)(lambda data: method.kmers(method.word_hashes(data)))
@@ -69,12 +72,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataF
             similar = [method.similar(kmers(ours.as_py()), kmers(theirs.as_py())) for ours, theirs in candidates]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    both = pairs.join(texts.toDF("b", "theirs"), "b").join(texts.toDF("a", "ours"), "a")
+    hubs = texts.selectExpr("xxhash64(node) AS hub", "node AS a", "data AS ours")
+    both = members.selectExpr("hub", "node AS b").distinct().join(texts.toDF("b", "theirs"), "b").join(hubs, "hub")
     return both.mapInArrow(align, "a binary, b binary")
 
 
-def _can_still_link(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes of which enough labelled k-mers occur in other classes for a new link to be possible."""
+def _ruled_out(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The nodes with too many labelled k-mers that occur in no other class for a new link to be possible."""
 
     def list_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,45 +92,61 @@ def _can_still_link(members: DataFrame, texts: DataFrame, method: OrderMinHash)
     measured = listed.withColumns({"class": F.xxhash64("component"), "length": F.size("kmers")})
     kmers = measured.select("node", "class", "length", F.explode("kmers").alias("kmer"))
     in_two_classes = kmers.groupBy("kmer").agg((F.min("class") < F.max("class")).alias("shared")).where("shared")
-    shared = join_summary(kmers, in_two_classes, "kmer", "left_semi").groupBy("node", "length").count()
-    return shared.where(F.col("count") >= F.col("length") * method.threshold - 1e-6).select("node")
+    private = join_summary(kmers, in_two_classes, "kmer", "left_anti").groupBy("node", "length").count()
+    return private.where(F.col("count") > F.col("length") * (1 - method.threshold) + 1e-6).select("node")
 
 
-def _node_components(sketches: DataFrame, rows: DataFrame, method: OrderMinHash) -> DataFrame:
-    nodes = sketches.groupBy("node").agg(F.min(F.struct(F.struct(*KEY).alias("key"), "buckets")).alias("first"))
-    nodes = materialize(nodes.select("node", "first.*"))
-    entries = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    shared = join_summary(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")
-    members = _open_buckets(materialize(shared).withColumn("component", F.col("node")))
+def _links_in_tiles(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Links between the classes of members that have the same hub.
+
+    A hub's `main` class is that of a random member, so most likely its largest. Its blocks are numbered
+    last and need not meet each other.
+    """
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, "tile"):
+            sequences = [method.kmers(method.word_hashes(data.as_py())) for data in tile["data"]]
+            classes, side = tile["component"].dictionary_encode().indices.to_numpy(), tile["side"].to_numpy()
+            if links := list(method.connect(sequences, classes, np.flatnonzero(side <= 0), np.flatnonzero(side >= 0))):
+                yield pa.record_batch([tile["component"].take(list(ends)) for ends in zip(*links)], ["a", "b"])
+
+    weight = F.greatest(F.octet_length("data"), F.lit(_LEAST_BYTES))
+    classes = members.groupBy("hub", "component").agg(F.sum(weight).alias("bytes"), F.min("node").alias("first"))
+    main_bytes = F.min_by("bytes", "first")
+    layouts = classes.groupBy("hub").agg(
+        F.min_by("component", "first").alias("main"),
+        F.ceil(main_bytes / _BLOCK_BYTES).alias("main_blocks"),
+        F.ceil((F.sum("bytes") - main_bytes) / _BLOCK_BYTES).alias("other_blocks"),
+    )
+    is_main, mains, others = F.col("component") == F.col("main"), F.col("main_blocks"), F.col("other_blocks")
+    block = F.when(is_main, others + F.pmod(F.xxhash64("node"), mains)).otherwise(F.pmod(F.xxhash64("node"), others))
+    partners = F.when(is_main, others).otherwise(others + mains)
+    placed = join_summary(members, layouts.where("other_blocks > 0"), "hub")
+    return in_tiles(placed, "hub", block, partners, "component", "data").mapInArrow(connect, "a binary, b binary")
+
 
-    compared = nodes.join(members.select("node").distinct(), "node").select("node", "key")
+def _in_classes(rows: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The key and class, named `component`, of every row that has words."""
+    sketches = materialize(_sketches(rows, method))
+    nodes = sketches.groupBy("node").agg(F.min(F.struct(F.struct(*KEY).alias("key"), "buckets")).alias("first"))
+    entries = nodes.select(F.explode("first.buckets").alias("bucket"), F.col("node").alias("component"))
+    members = materialize(_in_mixed_buckets(entries)).withColumn("node", F.col("component"))
+    compared = nodes.select("node", "first.key").join(members.select("node").distinct(), "node")
     texts = materialize(rows.withColumn("key", F.struct(*KEY)).join(compared, "key").select("node", "data"))
 
-    components, pivots = members.select("node", "component").limit(0), 0
-    # A node draws the same lot in every bucket, so that the tables mostly propose the same pairs.
-    lot = F.pmod(F.xxhash64("node"), 2**40) / 2**40
-    while not members.isEmpty():
-        is_pivot = (F.col("node") == F.col("hub")) | (lot * F.col("size") < pivots)
-        pairs = (
-            members.where(is_pivot)
-            .select("bucket", F.col("node").alias("a"), F.col("component").alias("pivot_component"))
-            .join(members, "bucket")
-            .where((F.col("component") != F.col("pivot_component")) & (~is_pivot | (F.col("a") < F.col("node"))))
-            .select("a", F.col("node").alias("b"))
-            .distinct()
-        )
-        components = connected_components(_verified(pairs, texts, method).union(components))
-        members = _open_buckets(_in_components(members.where(~is_pivot), components))
-        if not members.isEmpty():
-            members = _open_buckets(join_summary(members, _can_still_link(members, texts, method), "node", "left_semi"))
-        pivots = max(pivots, 1) * _PIVOT_GROWTH
-    return components
+    members = members.where(F.col("hub") != F.xxhash64("node"))
+    around_hubs = connected_components(_links_to_hubs(members, texts, method))
+    classed = _merged(sketches.select(*KEY, F.col("node").alias("component")), around_hubs)
+
+    left = materialize(_in_mixed_buckets(_merged(members.drop("hub"), around_hubs)).drop("bucket").distinct())
+    if left.isEmpty():
+        return classed
+    left = materialize(left.join(_ruled_out(left, texts, method), "node", "left_anti").join(texts, "node"))
+    return _merged(classed, connected_components(_links_in_tiles(left, method)))
 
 
 def _classified(docs: DataFrame, method: OrderMinHash, id_col: str, text_col: str) -> DataFrame:
-    rows = keyed_bytes(docs, id_col, text_col)
-    sketches = materialize(_sketches(rows, method))
-    classed = _in_components(sketches.drop("buckets"), _node_components(sketches, rows, method))
+    classed = _in_classes(keyed_bytes(docs, id_col, text_col), method)
     first = F.min(F.struct(F.isnull("id"), F.struct(*KEY).alias("key")))["key"]
     classes = classed.groupBy("component").agg(F.count("*").alias("class_size"), first.alias("first"))
     duplicated = join_summary(classed, classes.where("class_size > 1"), "component")

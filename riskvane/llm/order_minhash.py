@@ -1,5 +1,6 @@
 """Order MinHash sketches (Marçais, DeBlasio, Pandey and Kingsford, 2019) over word k-mers."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +11,7 @@ from riskvane.llm.alignment import banded_distance
 from riskvane.llm.batches import scramble, window_hashes
 
 _RANKS_AT_ONCE = 2**20
+_COLUMNS_AT_ONCE = 2048
 
 
 def label_occurrences(kmers: np.ndarray) -> np.ndarray:
@@ -22,6 +24,22 @@ def label_occurrences(kmers: np.ndarray) -> np.ndarray:
     return labelled
 
 
+def shared_counts(sequences: list[np.ndarray], ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """How many labelled k-mers each of some sequences shares with each of some others, by matrix products."""
+    owners = np.repeat(np.arange(len(sequences)), list(map(len, sequences)))
+    labelled = np.concatenate([label_occurrences(sequence) for sequence in sequences])
+    _, kinds, counts = np.unique(labelled, return_inverse=True, return_counts=True)
+    recurs = counts[kinds] > 1
+    owners, columns = owners[recurs], (np.cumsum(counts > 1) - 1)[kinds[recurs]]
+    shared = np.zeros((len(ours), len(theirs)))
+    for part in np.unique(columns // _COLUMNS_AT_ONCE):
+        inside = columns // _COLUMNS_AT_ONCE == part
+        holds = np.zeros((len(sequences), _COLUMNS_AT_ONCE), np.float32)
+        holds[owners[inside], columns[inside] % _COLUMNS_AT_ONCE] = 1
+        shared += holds[ours] @ holds[theirs].T
+    return shared
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """What makes two texts near duplicates, and how they are found.
@@ -76,3 +94,15 @@ class OrderMinHash:
         limit = self.allowed_edits(longest)
         shared = np.intersect1d(label_occurrences(left), label_occurrences(right), assume_unique=True)
         return longest - len(shared) <= limit and banded_distance(left, right, limit) is not None
+
+    def connect(
+        self, sequences: list[np.ndarray], classes: np.ndarray, ours: np.ndarray, theirs: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Just enough similar pairs between two sets of sequences to join all `classes` that any such pair joins."""
+        lengths, classes = np.array(list(map(len, sequences))), classes.copy()
+        needed = self.threshold * np.maximum.outer(lengths[ours], lengths[theirs]) - 1e-6
+        for one, possible in zip(ours, shared_counts(sequences, ours, theirs) >= needed):
+            for other in theirs[possible & (classes[theirs] != classes[one])]:
+                if classes[other] != classes[one] and self.similar(sequences[one], sequences[other]):
+                    classes[classes == classes[other]] = classes[one]
+                    yield one, other

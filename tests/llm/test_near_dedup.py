@@ -53,7 +53,8 @@ def test_sketches_tell_order_and_repetition_apart():
     assert not method.similar(kmers, np.roll(kmers, 100))
 
 
-def test_classes_are_the_components_of_all_similar_pairs(spark):
+def test_classes_are_the_components_of_all_similar_pairs_even_in_tiny_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_BYTES", 2 * near_dedup._LEAST_BYTES)
     texts = [edited(prose(base, 60), edits % 7, 100 * base + edits) for base in range(5) for edits in range(12)]
     texts.append(prose(9, 60))
     for step in range(10):
@@ -70,11 +71,9 @@ def test_classes_are_the_components_of_all_similar_pairs(spark):
     }
 
 
-def test_crowded_buckets_cost_few_comparisons_and_lose_no_link(spark, monkeypatch):
-    compared, verify = [], near_dedup._verified
-    monkeypatch.setattr(
-        near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
-    )
+def test_crowded_buckets_are_settled_without_tiles_and_lose_no_link(spark, monkeypatch):
+    tiled, link = [], near_dedup._links_in_tiles
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", lambda left, by: tiled.append(left.count()) or link(left, by))
     near_copies = [(n, edited(prose(0, 150), 1, n)) for n in range(400)]
     sharing_a_passage = [(n, f"{prose(1, 70)} {prose(n, 30)}") for n in range(400, 800)]
     docs = documents(spark, [*near_copies, *sharing_a_passage, (800, f"{sharing_a_passage[-1][1]} more")])
@@ -82,7 +81,7 @@ def test_crowded_buckets_cost_few_comparisons_and_lose_no_link(spark, monkeypatc
     kept = sorted(row.doc_id for row in drop_near_duplicates(docs).collect())
 
     assert kept == [0, *range(400, 800)]
-    assert sum(compared) < 8 * 800
+    assert sum(tiled) < 10
 
 
 def test_odd_rows(spark):
