@@ -55,6 +55,6 @@ def test_query_matches_its_definition(results, request, tables, name):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(defined_queries())))
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_query_without_a_definition_runs_on_empty_tables(results, tables, name):
-    months_asked_for = 42 if name == "downturn_probability" else 0
+    months_or_columns = {"downturn_probability": 42, "data_dictionary": 39}
 
-    assert results[name, tables].result().num_rows == months_asked_for
+    assert results[name, tables].result().num_rows == months_or_columns.get(name, 0)
