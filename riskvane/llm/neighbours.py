@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskvane.llm.batches import expand_ranges
 from riskvane.llm.dimension_scan import Nearest, surviving_pairs
+from riskvane.llm.groups import join_summary
 from riskvane.llm.vector_index import ROWS_AT_ONCE, Quantizer, VectorIndex, usable_vectors
 from riskvane.llm.vectors import unit_rows
 from riskvane.models.arrays import runs_of
@@ -24,6 +25,7 @@ from riskvane.storage.scratch import materialize
 
 _TILE_ROWS = 256
 _LEAST_CELLS = 32
+_NO_FLOOR = float("-inf")
 
 
 @dataclass(frozen=True)
@@ -92,8 +94,8 @@ class _Search:
         return found.append_column("score", pa.array(nearest.scores[rows, ranks]))
 
 
-def _top(found: DataFrame, k: int, *query: str) -> DataFrame:
-    nearest_first = Window.partitionBy(*query).orderBy(F.desc("score"), "id")
+def _top(found: DataFrame, k: int, query: list[str], ties: str) -> DataFrame:
+    nearest_first = Window.partitionBy(query).orderBy(F.desc("score"), ties)
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
@@ -113,20 +115,21 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
             best = np.argpartition(-scores, k - 1)[:, :k]
             scores, lists = np.take_along_axis(scores, best, 1), np.take_along_axis(lists, best, 1)
         found = np.nonzero(scores > -np.inf)
-        yield pa.record_batch([found[0].copy(), lists[found], scores[found]], ["query", "id", "score"])
+        yield pa.record_batch([found[0].copy(), lists[found], scores[found]], ["query", "list", "score"])
 
     indexed = index.rows.select("id", "vector", "list")
-    truth = _top(indexed.mapInArrow(best_of_task, "query bigint, id bigint, score double"), k, "query").toArrow()
+    candidates = indexed.mapInArrow(best_of_task, "query bigint, list bigint, score double")
+    truth = _top(candidates, k, ["query"], ties="list").toArrow()
     if not len(truth):
         return 1
-    list_ranks = np.argsort(quantizer.list_order(asked))[truth["query"].to_numpy(), truth["id"].to_numpy()]
+    list_ranks = np.argsort(quantizer.list_order(asked))[truth["query"].to_numpy(), truth["list"].to_numpy()]
     return int(np.quantile(list_ranks, recall, method="higher")) + 1
 
 
 def _scan_cells(visits: DataFrame, cells: DataFrame, search: _Search, group_rows: int) -> DataFrame:
     """Let the visitors of each cell meet it in groups of about `group_rows`."""
     groups = visits.groupBy("cell").agg(F.ceil(F.count("*") / group_rows).alias("groups"))
-    visitors = visits.join(groups, "cell").withColumn("group", F.pmod("query", "groups")).drop("groups")
+    visitors = join_summary(visits, groups, "cell").withColumn("group", F.pmod("query", "groups")).drop("groups")
     copies = cells.join(groups.selectExpr("cell", "explode(sequence(0, groups - 1)) AS group"), "cell")
     id_type = cells.schema["id"].dataType.simpleString()
     meetings = visitors.groupBy("cell", "group").cogroup(copies.groupBy("cell", "group"))
@@ -152,7 +155,8 @@ def nearest_neighbours(
     Unless `probes` says how many lists a query scans, `probes_for_recall` measures it. The columns are
     `query_id`, `rank` from 1, the neighbour's id and `score`, the exact cosine of the original vectors.
     Ties go to the smaller id. Queries that `build_index` would leave out get no rows, and repeated queries
-    are answered once, while repeated indexed rows each count. No query may be longer than the index.
+    are answered once, while repeated indexed rows each count. A query may not have more dimensions than
+    the index.
     """
     usable = usable_vectors(queries, id_col, vector_col)
     usable = usable.withColumn("id", F.col("id").cast(index.rows.schema["id"].dataType))
@@ -166,10 +170,11 @@ def nearest_neighbours(
     visits = materialize(asked.mapInArrow(search.route, routed))
 
     cells = index.rows.withColumn("cell", search.cell_of_row())
-    first = visits.where("first").withColumn("floor", F.lit(-1.0))
+    first = visits.where("first").withColumn("floor", F.lit(_NO_FLOOR))
     at_home = materialize(_scan_cells(first, cells, search, group_rows))
 
     floors = at_home.groupBy("query_id", "query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    later = visits.where("NOT first").join(floors, ["query_id", "query"], "left").fillna(-1.0, "floor")
+    later = visits.where("NOT first").join(floors, ["query_id", "query"], "left").fillna(_NO_FLOOR, "floor")
     found = at_home.unionByName(_scan_cells(later, cells, search, group_rows))
-    return _top(found, k, "query_id", "query").select("query_id", "rank", F.col("id").alias(id_col), "score")
+    ranked = _top(found, k, ["query_id", "query"], ties="id")
+    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
