@@ -35,6 +35,7 @@ class Layout:
 
     A hash of the first key column picks one of `parts` subfolders, so a few series can be read alone.
     Within each, Spark buckets the rows by their whole key, so changes can join them where they lie.
+    Folders of changes have the parts of their snapshot, and no buckets.
     """
 
     key: tuple[str, ...]
@@ -60,14 +61,15 @@ class Layout:
 
     def save(self, rows: DataFrame, folder: str, options: dict[str, int | str]) -> None:
         """Write the rows to a new folder in this layout."""
-        placement = [self.part(), F.pmod(F.hash(*self.key), self.buckets or 1)]
-        if self.parts * self.buckets > 1:
-            rows = rows.withColumn("_file", F.struct(*placement)).hint("rebalance", "_file").drop("_file")
+        is_divided = self.parts > 1 or self.buckets > 1
+        if is_divided:
+            file = F.struct(self.part(), F.pmod(F.hash(*self.key), self.buckets or 1))
+            rows = rows.withColumn("_file", file).hint("rebalance", "_file").drop("_file")
         writer = rows.select("*", self.part()).write.partitionBy("part") if self.parts > 1 else rows.write
         if not self.buckets:
             writer.options(**options).parquet(folder)
             return
-        if self.parts * self.buckets > 1:
+        if is_divided:
             writer = writer.sortBy(*self.key)
         # Spark buckets only tables that have a name. Dropping the name leaves the files.
         name = f"bucketed_{uuid.uuid4().hex}"
