@@ -43,6 +43,7 @@ def _count(elements: list[Element]) -> None:
             element.link_chars, element.link_tags = element.chars, element.tags
         element.parent.link_chars += element.link_chars
         element.parent.link_tags += element.link_tags + is_link
+        element.parent.furniture_chars += element.chars if element.furniture else element.furniture_chars
 
 
 def composite_density(element: Element, page_link_share: float) -> float:
@@ -87,7 +88,7 @@ def _article_parts(elements: list[Element]) -> tuple[set[Element], float]:
     """The subtrees that make up the article, and the density threshold."""
     path = max(elements, key=lambda element: element.density_sum).path()
     threshold = min(element.density for element in path)
-    title = next((element for element in elements if element.tag == "h1" and not element.furniture), elements[0])
+    title = next((element for element in elements if element.tag == "h1" and not element.furniture), Element("h1"))
     around_title = [element for element in title.path() if element.chars - element.link_chars > 2 * title.chars]
     if declared := [element for element in path + around_title if element.tag == "article"]:
         return {declared[0]}, threshold
@@ -98,17 +99,20 @@ def _article_parts(elements: list[Element]) -> tuple[set[Element], float]:
         element = pending.pop()
         if element is core or element.furniture:
             continue
-        is_title = element.tag == "h1" and element.parent in above
-        if is_title or (element not in above and element.density >= threshold and _continues(element, core)):
+        if element is title:
             parts.add(element)
-        elif element.density >= threshold:
+        elif element.density < threshold:
+            continue
+        elif element not in above and (element is title.parent or _continues(element, core)):
+            parts.add(element)
+        else:
             pending += element.children()
     return parts, threshold
 
 
 def _is_link_list(element: Element, threshold: float) -> bool:
-    is_group = element.tag in ("div", "ol", "section", "ul") and element.link_tags > 1
-    return is_group and element.link_chars > 0.75 * element.chars and element.density < threshold
+    chars, link_chars = element.chars - element.furniture_chars, element.link_chars - element.furniture_chars
+    return element.tag in ("div", "ol", "section", "ul") and link_chars > 0.75 * chars and element.density < threshold
 
 
 def _blocks(body: Element, parts: set[Element], threshold: float) -> Iterator[str]:

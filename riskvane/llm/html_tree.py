@@ -56,6 +56,7 @@ class Element:
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    furniture_chars: int = 0
     density: float = 0.0
     density_sum: float = 0.0
 

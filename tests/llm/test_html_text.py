@@ -26,6 +26,9 @@ LAYOUTS = {
         <!-- note --><p hidden>Unseen<p>{LINES[3]}<style>p {{ margin: 0 }}</style>""",
     "in two parts": f"""<div>{LINKS}</div><h1>Title</h1><div class="text">{STORY.rpartition("<p>")[0]}</div>
         <div>{LINKS}</div><div class="text"><p>{LINES[3]}</p></div>""",
+    "with a block of its own for the opening": f"""<div>{LINKS}</div><div><div><h1>Title</h1><p>{LINES[0]}</p></div>
+        <div>{LINKS}</div><div>{STORY.partition("</p>")[2]}<div><a href="/buy">Buy things</a></div></div></div>""",
+    "with a long aside": f"<article><div><h1>Title</h1><aside><p>{prose(8, 90)}</p></aside></div>{STORY}</article>",
     "in a table": f"<table><tr><td>{LINKS}<td><b>Title</b><br>{'<br>'.join(LINES)}<tr><td>Contact us</table>",
     "wrapped in a form": f'<form><div class="has-sidebar">{LINKS}<div><h1>Title</h1>{STORY}</div></div></form>',
     "straight in the body": f"<title>Tab</title><nav>{LINKS}</nav><h1>Title</h1>{STORY}",
