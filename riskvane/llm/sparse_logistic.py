@@ -2,6 +2,9 @@
 
 Few features end up with a weight. The fit therefore works on a small dense matrix, and in turn admits the
 features that explain most of what it still gets wrong.
+
+Features that only ever occur together would share one weight among them, and none would suffice alone. So
+each one that has a long record of nothing but positives also gets a few imagined examples of its own.
 """
 
 from dataclasses import dataclass
@@ -12,6 +15,8 @@ _ADMITTED_AT_ONCE = 48
 # The gain in log-likelihood, doubled, that a feature must promise. Less is to be expected from chance.
 _MIN_EVIDENCE = 10.0
 _MIN_ROWS = 3
+_TELLING_SHARE = 0.98
+_IMAGINED_EXAMPLES = 4
 _MAX_NEWTON_STEPS = 200
 _INNER_STEPS = 200
 _TOLERANCE = 1e-3
@@ -87,9 +92,14 @@ def fit(
     labels = np.where(used, labels, 0).astype(np.float32)
     counts, positives = postings.totals(used), postings.totals(labels)
     features, weights, tried = np.zeros(0, np.int64), np.zeros(dense.shape[1]), np.zeros(len(counts), bool)
+    telling = (positives + 1) / (counts + 2) >= _TELLING_SHARE
     while True:
         design = postings.design(dense, features)
-        weights = _newton(design[used], labels[used], weights, penalty)
+        alone = np.eye(len(weights), dtype=np.float32)[dense.shape[1] :][telling[features]]
+        imagined = np.repeat(alone, _IMAGINED_EXAMPLES, axis=0)
+        imagined[:, 0] = 1
+        all_labels = np.append(labels[used], imagined[:, 0])
+        weights = _newton(np.vstack([design[used], imagined]), all_labels, weights, penalty)
         expected = postings.totals(used * sigmoid(design @ weights.astype(np.float32)))
         of_dense, of_features = np.split(weights, [dense.shape[1]])
         features, weights = features[of_features != 0], np.append(of_dense, of_features[of_features != 0])

@@ -52,6 +52,14 @@ def test_a_later_model_does_not_trust_what_an_earlier_one_only_memorised():
     assert abs(chain.chain_weights[1, 1]) < 1
 
 
+def test_words_that_were_only_seen_together_each_suffice_alone():
+    words, label = pa.chunked_array([[[0, 1, 2, 3]] * 60 + [[0]] * 540]), np.arange(600)[:, None] < 60
+
+    chain = fit_links(["toxic"], words, label.astype(float), np.arange(600) % 3, 0.5, 99)
+
+    assert (chain.predict(pa.array([[0, 1], [2], [0], [9]]))[:, 0] > 0.5).tolist() == [True, True, False, False]
+
+
 def test_odd_rows(spark, chain):
     long_text = " ".join(ORDINARY * 200)
     texts = [None, "", "grobnik", "grobnik", long_text, f"{long_text} zapzor!"]
