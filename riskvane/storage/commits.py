@@ -55,6 +55,10 @@ class Layout:
         parts, buckets = _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]).groups()
         return cls(key, int(parts or 1), int(buckets or 0))
 
+    def is_outgrown_by(self, size: int) -> bool:
+        """Whether that many bytes alone would be divided into more parts."""
+        return self.for_size(self.key, size).parts > self.parts
+
     def part(self) -> Column:
         """The subfolder of a row."""
         return F.pmod(F.xxhash64(self.key[0]), self.parts).cast("int").alias("part")

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskvane.operators.joins import fits_broadcast, possibly_among
@@ -20,8 +20,8 @@ class KeyedTable:
     An upsert writes only its own rows, and a job reads back only the parts that hold the keys it names,
     so the cost of a batch follows the batch and not the table. A full read scans the snapshot once and
     does not shuffle it. Repeating an upsert changes nothing, which makes it safe to replay a batch after
-    a stop. After `compact_after` upserts the table is compacted, to keep reads cheap; a new snapshot gets
-    a layout for its size.
+    a stop. After `compact_after` upserts, or one that outgrows the layout, the table is compacted to keep
+    reads cheap. A new snapshot gets a layout for its size.
     """
 
     def __init__(self, commits: Commits, relation: Relation, compact_after: int):
@@ -51,8 +51,9 @@ class KeyedTable:
             change = change.unionByName(deletions, allowMissingColumns=True)
         snapshot, earlier = self._commits.current()
         change = change.withColumn("_commit", F.lit(self._commits.next_number()).cast("long"))
-        folder = self._commits.write(change, CHANGES, layout=self._change_layout(snapshot))
-        if len(earlier) + 1 >= self._compact_after:
+        layout = self._change_layout(snapshot)
+        folder = self._commits.write(change, CHANGES, layout=layout)
+        if len(earlier) + 1 >= self._compact_after or layout.is_outgrown_by(files.size(self._commits.spark, folder)):
             self.compact()
         return self._live_rows(self._scan([folder]))
 
@@ -84,15 +85,17 @@ class KeyedTable:
     def read_for(self, wanted: DataFrame, *, merged: bool = True) -> DataFrame:
         """The current rows that match a row of `wanted`, whose columns are the first of the key.
 
-        Only the parts that can hold them are read. Unless `merged`, rows that were replaced come along,
-        which is cheaper and enough for a maximum.
+        Only the parts, and in their sorted files only the pages, that can hold them are read. Unless
+        `merged`, rows that were replaced come along, which is cheaper and enough for a maximum.
         """
         snapshot, changes = self._commits.current()
         folders, layout = [snapshot, *changes] if snapshot else changes, self._change_layout(snapshot)
-        wanted = wanted.distinct()
-        per_part = dict(wanted.groupBy(layout.part()).count().collect())
-        rows = self._scan(folders, sorted(per_part) if layout.parts > 1 else None)
-        if fits_broadcast(sum(per_part.values())):
+        wanted, first = wanted.distinct(), F.col(self.key[0])
+        extent = F.count("*").alias("size"), F.min(first).alias("low"), F.max(first).alias("high")
+        touched = wanted.groupBy(layout.part()).agg(*extent).collect()
+        in_range = reduce(Column.__or__, (first.between(part.low, part.high) for part in touched), F.lit(False))
+        rows = self._scan(folders, [part.part for part in touched] if layout.parts > 1 else None).where(in_range)
+        if fits_broadcast(sum(part.size for part in touched)):
             rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
         else:
             rows = possibly_among(rows, wanted).join(wanted, wanted.columns, "left_semi")

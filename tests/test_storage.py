@@ -132,6 +132,15 @@ def test_one_series_is_read_from_its_own_part_alone(divided):
     assert len({Path(path).parent.name for path in table.read().inputFiles()}) == 3
 
 
+def test_a_large_first_upsert_is_divided_at_once(spark, store, monkeypatch):
+    monkeypatch.setattr(commits, "FILE_BYTES", 4000)
+    store.keyed(KEYED).upsert(spark.range(4000).selectExpr("string(id) AS name", "int(id) AS amount"))
+    snapshot, changes = store.commits(KEYED).current()
+
+    assert commits.Layout.of(KEYED.key, snapshot).parts > 1 and not changes
+    assert store.read(KEYED).count() == 4000
+
+
 def test_a_keyed_table_is_found_by_its_upserts_and_gets_no_stale_name(spark, store, rows):
     assert not store.has(KEYED)
     store.keyed(KEYED).upsert(rows(("a", 1)))
