@@ -19,7 +19,7 @@ from riskvane.models.arrays import runs_of
 
 _NONE = -1
 # The most characters in one suffix array, which sets the memory that a task needs.
-_INDEXED_AT_ONCE = 2**20
+_INDEXED_AT_ONCE = 2**18
 # The slots of a cache of verdicts on pairs of pieces; a prime.
 _REMEMBERED_PAIRS = 2_097_143
 # How far below the lowest score a unigram model puts a character that it has no piece for.

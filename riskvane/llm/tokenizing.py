@@ -13,7 +13,7 @@ from riskvane.llm.documents import unwrap, wrap
 from riskvane.llm.piece_lattice import Segmenter
 from riskvane.llm.piece_model import CONTROL, SPACE, UNKNOWN, PieceModel
 
-_PORTION_BYTES = 3 * 2**20
+_PORTION_BYTES = 3 * 2**19
 _PORTION_IDS = 2**19
 
 
