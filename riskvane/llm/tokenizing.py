@@ -13,7 +13,6 @@ from riskvane.llm.documents import unwrap, wrap
 from riskvane.llm.piece_lattice import Segmenter
 from riskvane.llm.piece_model import CONTROL, SPACE, UNKNOWN, PieceModel
 
-_PORTION_BYTES = 3 * 2**19
 _PORTION_IDS = 2**19
 
 
@@ -39,18 +38,20 @@ class _Decoder:
         return int(first.startswith(SPACE) and (model.add_dummy_prefix or model.remove_extra_spaces))
 
 
-def tokenize(docs: DataFrame, model: PieceModel, *, text_col: str = "text") -> DataFrame:
+def tokenize(docs: DataFrame, model: PieceModel, *, batch_bytes: int = 3 * 2**20, text_col: str = "text") -> DataFrame:
     """Add `token_ids`, `n_tokens` and `round_trip`: whether decoding the ids gives the text back.
 
     No start or end marks are added. Every row is encoded whole, however long or often repeated. An empty
     text has no ids, and a null one null ids and 0 tokens. The round trip fails only where the model loses
     information: the space mark U+2581 comes back as a space, and some models drop repeated spaces.
+
+    A task encodes `batch_bytes` of text at once. Smaller batches need less memory and more time.
     """
 
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter, decoder = Segmenter(model), _Decoder(model)
         for batch in batches:
-            for data in portions(batch, pc.binary_length(batch), _PORTION_BYTES):
+            for data in portions(batch, pc.binary_length(batch), batch_bytes):
                 ids = segmenter.encode([(value or b"").decode(errors="replace") for value in data.to_pylist()])
                 round_trip = pc.equal(decoder.decode(ids).cast(data.type), data).fill_null(True)
                 ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=data.is_null())
