@@ -56,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its piece ids, and say whether decoding them gives it back."""
-    return tokenize(docs, load_piece_model()).drop("text")
+    # Small batches, since the earlier stages have let the executors' heaps grow to their limit.
+    return tokenize(docs, load_piece_model(), batch_bytes=2**20).drop("text")
 
 
 STAGES = [
