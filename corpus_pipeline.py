@@ -17,6 +17,9 @@ from riskvane.llm.tokenizing import tokenize
 from riskvane.llm.toxicity import drop_rejected
 from riskvane.storage.scratch import materialize_result
 
+# Nearly every passage of more than 50 words is at least this long.
+PASSAGE_BYTES = 250
+
 
 def _with_original(docs: DataFrame, *columns: str) -> DataFrame:
     """Just the columns that an operator needs, and the whole row set aside where its results cannot replace any."""
@@ -43,8 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated strings of 400 bytes, and drop the documents of which that leaves nothing."""
-    cleaned = remove_repeated_substrings(_with_original(docs, "doc_id", "text"))
+    """Cut out repeated passages, and drop the documents of which that leaves nothing. Null and empty texts stay."""
+    cleaned = remove_repeated_substrings(_with_original(docs, "doc_id", "text"), min_bytes=PASSAGE_BYTES)
     return _with_new_text(cleaned.where("n_removed = 0 OR n_removed < n_bytes"))
 
 

@@ -64,6 +64,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
     assert_extras_intact(tokens)
 
 
+def test_a_shared_passage_of_51_words_is_cut_and_a_shared_sentence_is_not(spark, corpus_dir):
+    passage, sentence = prose(100, 51), prose(101, 25)
+    texts = [f"{prose(0, 40)}.{passage}", f"{passage},{prose(1, 40)}", *(f"{prose(n, 40)} {sentence}" for n in (2, 3))]
+    rows = [(n, text, len(text)) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+
+    cut = corpus_pipeline.cut_repeats(spark, docs, corpus_dir).collect()
+
+    assert len(passage.encode()) < 400
+    assert [row.text for row in sorted(cut)] == [f"{prose(0, 40)}.", f",{prose(1, 40)}", *texts[2:]]
+
+
 @needs_tokenizer
 def test_the_pipeline_runs_on_empty_tables(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
