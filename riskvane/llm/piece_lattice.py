@@ -37,7 +37,8 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
     keys, covered = symbols.astype(np.int64), 1
     while covered < depth:
         if keys.max() >= 2**31:
-            keys = np.unique(keys, return_inverse=True)[1]
+            # Ranks start at 1, since 0 stands for what lies past the end.
+            keys = np.unique(keys, return_inverse=True)[1] + 1
         following = np.zeros_like(keys)
         following[:-covered] = keys[covered:]
         keys, covered = keys * (keys.max() + 1) + following, 2 * covered

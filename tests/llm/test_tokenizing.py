@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -43,6 +43,7 @@ def library(content):
 
 
 @given(st.lists(st.sampled_from([0, 1, 2, 3000]), min_size=1, max_size=60))
+@example([3000] * 6)
 def test_suffixes_are_sorted_to_the_depth_asked_for(symbols):
     prefixes = [(symbols + [0] * 16)[start : start + 16] for start in suffix_array(np.array(symbols), 16)]
 
