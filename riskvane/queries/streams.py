@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskvane.operators.decisions import newest_first
 from riskvane.queries.dataset import AS_OF, REFRESH_AS_OF, Dataset
 from riskvane.rules import DEFAULT_RULES, Rules
-from riskvane.storage import relations
+from riskvane.storage import relations, sizing
 from riskvane.storage.store import Store
 from riskvane.streaming import observations, prices, replies, revisions, runner
 
@@ -23,7 +23,8 @@ def stream_ingest_responses(
     data = Dataset(spark, data_dir)
     store, config, stored = data.open(store), data.table("config_indicators"), data.table("observations")
     landing = data.stream("provider_responses", store)
-    replies.start_ingest(landing, config, stored, store, as_of, rules=rules).awaitTermination()
+    with sizing.sized_for(data.table("provider_responses")):
+        replies.start_ingest(landing, config, stored, store, as_of, rules=rules).awaitTermination()
     return replies.live_observations(store)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskvane.functions.expressions import quoted
-from riskvane.storage import files
+from riskvane.storage import files, sizing
 
 # What a folder holds: the whole table, one batch of changes, or all changes since the last snapshot.
 SNAPSHOT = "snapshot"
@@ -26,6 +26,8 @@ _FOLDER_NAME = re.compile(rf"\d{{10}}(?:-(\d+)x(\d+))?-(?:{SNAPSHOT}|{CHANGES}|{
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 FILE_BYTES = 128 * 2**20
+# One task reads a whole bucket, across all parts.
+BUCKET_BYTES = 8 * 2**20
 RETENTION = timedelta(hours=6)
 
 
@@ -44,10 +46,10 @@ class Layout:
 
     @classmethod
     def for_size(cls, key: tuple[str, ...], size: int) -> "Layout":
-        """The layout that gives that many bytes files of about `FILE_BYTES`."""
+        """The layout that gives that many bytes files of up to `FILE_BYTES` and buckets of up to `BUCKET_BYTES`."""
         file_count = size // FILE_BYTES + 1
         parts = round(file_count ** (1 / 3))
-        return cls(key, parts, math.ceil(file_count / parts))
+        return cls(key, parts, sizing.power_of_two(max(file_count / parts, size / BUCKET_BYTES)))
 
     @classmethod
     def of(cls, key: tuple[str, ...], folder: str) -> "Layout":

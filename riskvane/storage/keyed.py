@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskvane.operators.joins import fits_broadcast, possibly_among
-from riskvane.storage import files
+from riskvane.storage import files, sizing
 from riskvane.storage.commits import CHANGES, FOLDED, SNAPSHOT, Commits, Layout
 from riskvane.storage.relations import Relation
 
 # A snapshot is rewritten only once the changes have grown to this share of its size.
 _REWRITE_SHARE = 0.1
+# A hash table cannot spill, so more changed keys than this are merged by sorting.
+_HASHED_KEYS_PER_BUCKET = 2_000_000
 
 
 class KeyedTable:
@@ -109,14 +111,19 @@ class KeyedTable:
         return Layout(key, Layout.of(key, snapshot).parts if snapshot else 1)
 
     def _without(self, snapshot: str, keys: DataFrame) -> DataFrame:
-        """The snapshot less these keys, which are broadcast or else sent to its buckets."""
-        layout = Layout.of(self._relation.key, snapshot)
-        if fits_broadcast(keys.count()):
+        """The snapshot less these keys, which are broadcast or else sent to its buckets.
+
+        A task holds only the keys, and streams the stored rows past them however many one key has.
+        """
+        layout, count = Layout.of(self._relation.key, snapshot), keys.count()
+        if fits_broadcast(count):
             return self._scan([snapshot]).join(F.broadcast(keys), self.key, "left_anti")
         if not layout.buckets:
             return self._scan([snapshot]).join(keys.distinct(), self.key, "left_anti")
         rows = layout.scan_buckets(self._commits.spark, snapshot, self._schema)
-        return rows.join(keys.distinct().repartition(layout.buckets, *self.key), self.key, "left_anti")
+        keys, most = keys.distinct().repartition(layout.buckets, *self.key), _HASHED_KEYS_PER_BUCKET * layout.buckets
+        method = "shuffle_hash" if count <= most or keys.count() <= most else "merge"
+        return rows.join(keys.hint(method), self.key, "left_anti")
 
     def _scan(self, folders: list[str], parts: list[int] | None = None) -> DataFrame:
         """The stored rows. Those of a snapshot have neither `_deleted` nor `_commit`."""
@@ -132,7 +139,7 @@ class KeyedTable:
         if len(folders) < 2:
             return rows
         last_commit = F.max("_commit").over(Window.partitionBy(self.key))
-        return rows.withColumn("_last", last_commit).where("_commit <=> _last").drop("_last")
+        return sizing.spread(rows, *self.key).withColumn("_last", last_commit).where("_commit <=> _last").drop("_last")
 
     def _live_rows(self, rows: DataFrame) -> DataFrame:
         return rows.where("_deleted IS NOT TRUE").select(self._relation.columns)
