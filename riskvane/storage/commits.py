@@ -117,10 +117,11 @@ class Commits:
         shape = f"-{layout.parts}x{layout.buckets}" if layout else ""
         folder = f"{self.path}/{self.next_number():010d}{shape}-{kind}"
         options[_WRITE_SUCCESS_MARKER] = "true"
-        if layout:
-            layout.save(rows, folder, options)
-        else:
-            rows.write.options(**options).parquet(folder)
+        with sizing.sized_for(rows):
+            if layout:
+                layout.save(rows, folder, options)
+            else:
+                rows.write.options(**options).parquet(folder)
         self._expire()
         self._superseded_since[folder] = math.inf
         return folder

@@ -70,3 +70,17 @@ def test_replaced_series_are_left_out_without_sorting_the_stored_rows(large, odd
 
     assert "ShuffledHashJoin" in plan_of(live) and "SortMergeJoin" not in plan_of(live)
     assert_same_rows(live.toArrow(), run_sql(odd_dir, definition("stream_ingest_responses")))
+
+
+def test_revisions_are_written_in_sized_tasks_and_merged_without_sorting_the_stored_rows(large, odd_dir, monkeypatch):
+    save, partitions = commits.Layout.save, set()
+
+    def noting_save(layout, rows, *arguments):
+        partitions.add(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        save(layout, rows, *arguments)
+
+    monkeypatch.setattr(commits.Layout, "save", noting_save)
+    merged = all_queries()["merge_revisions"](large, odd_dir)
+
+    assert partitions == {"8"} and "SortMergeJoin" not in plan_of(merged)
+    assert_same_rows(merged.toArrow(), run_sql(odd_dir, definition("merge_revisions")))
