@@ -12,6 +12,7 @@ from riskvane.functions.scoring import confidence, regime, risk_direction, risk_
 from riskvane.operators.scoring import active_listings, mean_score, score_listings, weighted_scores
 from riskvane.operators.signals import CHANGE_LAGS, retained, series_window
 from riskvane.rules import DEFAULT_RULES, Rules
+from riskvane.storage.scratch import in_bounded_tasks
 
 
 def decision_drivers(scores: DataFrame, count: int = 5) -> DataFrame:
@@ -39,15 +40,17 @@ def decision_lineage(
     """
     lag = CHANGE_LAGS["yoy_change_pct"]
     a_year_on = Window.partitionBy("indicator_id").orderBy("position").rangeBetween(lag, lag)
+    # Spark would move a semi join ahead of the aggregation, and so sort all raw rows of a series in one task.
+    active = active_listings(config).where("first_listing").select("indicator_id")
     evidence = (
         measurements.groupBy("indicator_id", month_start("observation_date").alias("month"), "source")
         .agg(F.count("*").alias("rows"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
         .withColumn("position", F.dense_rank().over(series_window()))
         .withColumn("base_of", F.max("month").over(a_year_on))
-        .join(active_listings(config), "indicator_id", "left_semi")
+        .join(active, "indicator_id")
     )
     roles = F.create_map(F.lit("current"), "month", F.lit("base"), "base_of")
-    return (
+    return in_bounded_tasks(
         evidence.select("source", "rows", "first", "last", F.explode(roles).alias("role", "month"))
         .where(f"month IS NOT NULL AND {retained(as_of, rules)}")
         .groupBy("month", "role", "source")

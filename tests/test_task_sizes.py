@@ -84,3 +84,15 @@ def test_revisions_are_written_in_sized_tasks_and_merged_without_sorting_the_sto
 
     assert partitions == {"8"} and "SortMergeJoin" not in plan_of(merged)
     assert_same_rows(merged.toArrow(), run_sql(odd_dir, definition("merge_revisions")))
+
+
+def test_the_lineage_reduces_observations_before_it_shuffles_them(large, odd_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", 2**40)
+    large.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    above_the_scan = plan_of(all_queries()["decision_lineage"](large, odd_dir)).partition("observations.parquet")[0]
+
+    assert "partial_count" in above_the_scan.rpartition("Exchange")[2]
+
+
+def test_the_lineage_is_traced_in_sized_tasks(large, odd_dir):
+    assert_sized_and_right(large, odd_dir, "decision_lineage")
