@@ -96,3 +96,12 @@ def test_the_lineage_reduces_observations_before_it_shuffles_them(large, odd_dir
 
 def test_the_lineage_is_traced_in_sized_tasks(large, odd_dir):
     assert_sized_and_right(large, odd_dir, "decision_lineage")
+
+
+def test_hit_rates_are_counted_in_sized_tasks_also_for_popular_series(large, odd_dir, monkeypatch):
+    members = read_table(large, odd_dir, "watchlist_members").dropna()
+    popular = large.createDataFrame(joins.hot_keys(members, ["indicator_id"], 1).toArrow())
+    monkeypatch.setattr(joins, "hot_keys", lambda *_: popular)
+
+    assert not popular.isEmpty()
+    assert_sized_and_right(large, odd_dir, "watchlist_hit_rates")
