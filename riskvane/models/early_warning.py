@@ -12,6 +12,7 @@ from riskvane.models.logistic import fit_probability
 from riskvane.operators.scoring import active_listings, weighted_scores
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage.scratch import materialize
+from riskvane.storage.sizing import sized_for
 
 HORIZON_MONTHS = 3
 _CHANGES = ("yoy_change_pct", "standstill_change_pct", "qoq_change_pct")
@@ -46,7 +47,7 @@ def score_risk_model(
     `predict_from`. A series with several listings is judged by the worst of them.
     """
     direction = risk_direction(F.col("interpretation"))
-    examples = materialize(
+    examples = (
         weighted_scores(_warning_signals(means), config, rules)
         .where("yoy_change_pct IS NOT NULL")
         .groupBy("indicator_id", "month")
@@ -58,6 +59,8 @@ def score_risk_model(
         .withColumn("outcome", F.expr(over_months("max(adverse_now)", HORIZON_MONTHS, HORIZON_MONTHS)))
         .where("outcome IS NOT NULL")
     )
+    with sized_for(examples):
+        examples = materialize(examples)
     training = examples.where(F.col("month") < F.add_months(F.lit(predict_from), -HORIZON_MONTHS))
     probability = fit_probability(training, ["adverse_now", "undirected", *_CHANGES], "outcome")
     return examples.where(F.col("month") >= predict_from).select(

@@ -105,3 +105,11 @@ def test_hit_rates_are_counted_in_sized_tasks_also_for_popular_series(large, odd
 
     assert not popular.isEmpty()
     assert_sized_and_right(large, odd_dir, "watchlist_hit_rates")
+
+
+def test_training_examples_are_built_in_sized_tasks(spark, large, odd_dir, monkeypatch):
+    with monkeypatch.context() as small:
+        small.setattr(sizing, "SMALL_BYTES", 2**40)
+        expected = all_queries()["score_risk_model"](spark, odd_dir).toArrow()
+
+    assert_sized_and_right(large, odd_dir, "score_risk_model", expected)
