@@ -9,6 +9,7 @@ from riskvane.operators import clean, decisions, markets, scoring, signals
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.sources.tables import read_table, table_path
 from riskvane.storage.relations import Relation
+from riskvane.storage.sizing import spread
 from riskvane.storage.store import Store
 from riskvane.streaming.runner import replay
 
@@ -57,7 +58,7 @@ class Dataset:
 
     def signals(self, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The signals of every named series that a run on that date keeps."""
-        return signals.monthly_signals(self.means(), as_of, rules)
+        return signals.monthly_signals(spread(self.means(), "indicator_id"), as_of, rules)
 
     def scores(self, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The weighted scores of the active series."""

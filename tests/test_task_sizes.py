@@ -113,3 +113,7 @@ def test_training_examples_are_built_in_sized_tasks(spark, large, odd_dir, monke
         expected = all_queries()["score_risk_model"](spark, odd_dir).toArrow()
 
     assert_sized_and_right(large, odd_dir, "score_risk_model", expected)
+
+
+def test_categories_are_rolled_up_in_sized_tasks(large, odd_dir):
+    assert_sized_and_right(large, odd_dir, "category_rollup")
