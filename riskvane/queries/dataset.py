@@ -54,7 +54,7 @@ class Dataset:
 
     def history(self) -> DataFrame:
         """The signals of every named series over its whole history."""
-        return signals.signal_history(self.means())
+        return signals.signal_history(spread(self.means(), "indicator_id"))
 
     def signals(self, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """The signals of every named series that a run on that date keeps."""

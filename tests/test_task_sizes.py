@@ -117,3 +117,7 @@ def test_training_examples_are_built_in_sized_tasks(spark, large, odd_dir, monke
 
 def test_categories_are_rolled_up_in_sized_tasks(large, odd_dir):
     assert_sized_and_right(large, odd_dir, "category_rollup")
+
+
+def test_months_are_compared_in_sized_tasks(large, odd_dir):
+    assert_sized_and_right(large, odd_dir, "analog_months")
