@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskvane.functions.dates import month_start
 from riskvane.operators import revisions
 from riskvane.operators.clean import clean_observations, measurements
 from riskvane.operators.revisions import FIGURE, RELEASE_ORDER
@@ -13,6 +14,7 @@ from riskvane.operators.signals import monthly_means_of_totals, monthly_signals,
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage import relations
 from riskvane.storage.keyed import KeyedTable
+from riskvane.storage.sizing import spread
 from riskvane.storage.store import Store
 
 
@@ -74,8 +76,9 @@ class RevisedSignals:
 
     def initialize(self, observations: DataFrame) -> None:
         """Build both tables from the raw observations, unless they exist already."""
-        self._figures.initialize(_unrevised(partial_totals(clean_observations(observations), *FIGURE)))
-        self._signals.initialize(self._signals_of(self._figures.read()))
+        totals = partial_totals(spread(clean_observations(observations), *FIGURE), *FIGURE)
+        self._figures.initialize(_unrevised(totals), by_key=True)
+        self._signals.initialize(self._signals_of(self._figures.read()), by_key=True)
 
     def apply(self, batch: DataFrame) -> None:
         """Merge the batch, then replace the signals of the series that it names, and no others.
@@ -85,14 +88,16 @@ class RevisedSignals:
         """
         self._figures.upsert(revisions.as_totals(_not_yet_applied(batch, self._figures)))
         touched = revisions.clean_revisions(batch).select("indicator_id").distinct()
-        self._signals.upsert(self._signals_of(self._figures.read_for(touched)), clear=touched)
+        self._signals.upsert(self._signals_of(self._figures.read_for(touched)), clear=touched, by_key=True)
 
     def read(self) -> DataFrame:
         """The current signals."""
         return self._signals.read()
 
     def _signals_of(self, figures: DataFrame) -> DataFrame:
-        means = monthly_means_of_totals(figures.repartition("indicator_id"))
+        """The signals, partitioned by series, after one shuffle of the figures."""
+        by_series = figures.withColumn("observation_date", month_start("observation_date")).repartition("indicator_id")
+        means = monthly_means_of_totals(spread(by_series, "indicator_id"))
         return monthly_signals(means, self._as_of, self._rules)
 
 

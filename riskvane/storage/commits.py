@@ -65,10 +65,10 @@ class Layout:
         """The subfolder of a row."""
         return F.pmod(F.xxhash64(self.key[0]), self.parts).cast("int").alias("part")
 
-    def save(self, rows: DataFrame, folder: str, options: dict[str, int | str]) -> None:
-        """Write the rows to a new folder in this layout."""
+    def save(self, rows: DataFrame, folder: str, options: dict[str, int | str], by_key: bool = False) -> None:
+        """Write the rows to a new folder in this layout. Rows that are partitioned `by_key` are not shuffled again."""
         is_divided = self.parts > 1 or self.buckets > 1
-        if is_divided:
+        if is_divided and not by_key:
             file = F.struct(self.part(), F.pmod(F.hash(*self.key), self.buckets or 1))
             rows = rows.withColumn("_file", file).hint("rebalance", "_file").drop("_file")
         writer = rows.select("*", self.part()).write.partitionBy("part") if self.parts > 1 else rows.write
@@ -112,14 +112,16 @@ class Commits:
         names = self._names()
         return int(names[-1].partition("-")[0]) + 1 if names else 1
 
-    def write(self, rows: DataFrame, kind: str, *, layout: Layout | None = None, **options: int | str) -> str:
+    def write(
+        self, rows: DataFrame, kind: str, *, layout: Layout | None = None, by_key: bool = False, **options: int | str
+    ) -> str:
         """Commit the rows as a folder of that kind, and return its path."""
         shape = f"-{layout.parts}x{layout.buckets}" if layout else ""
         folder = f"{self.path}/{self.next_number():010d}{shape}-{kind}"
         options[_WRITE_SUCCESS_MARKER] = "true"
         with sizing.sized_for(rows):
             if layout:
-                layout.save(rows, folder, options)
+                layout.save(rows, folder, options, by_key)
             else:
                 rows.write.options(**options).parquet(folder)
         self._expire()

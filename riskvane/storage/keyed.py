@@ -16,6 +16,14 @@ _REWRITE_SHARE = 0.1
 _HASHED_KEYS_PER_BUCKET = 2_000_000
 
 
+def _among(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """The rows that match one of the `count` distinct rows of `wanted`."""
+    if fits_broadcast(count):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    # Spark would move a semi join into the pieces of a union, where a later step by key cannot reuse its shuffle.
+    return possibly_among(rows, wanted).join(wanted, wanted.columns)
+
+
 class KeyedTable:
     """A snapshot plus the upserts since, merged when read.
 
@@ -24,6 +32,8 @@ class KeyedTable:
     does not shuffle it. Repeating an upsert changes nothing, which makes it safe to replay a batch after
     a stop. After `compact_after` upserts, or one that outgrows the layout, the table is compacted to keep
     reads cheap. A new snapshot gets a layout for its size.
+
+    Rows that `sizing.spread` has partitioned by the key can be written `by_key`, which saves their shuffle.
     """
 
     def __init__(self, commits: Commits, relation: Relation, compact_after: int):
@@ -37,12 +47,12 @@ class KeyedTable:
         """Whether anything was ever written to the table."""
         return any(self._commits.current())
 
-    def initialize(self, rows: DataFrame) -> None:
+    def initialize(self, rows: DataFrame, *, by_key: bool = False) -> None:
         """Fill a new table. One that was written before is left as it is."""
         if not self.exists():
-            self._write_snapshot(self._relation.conform(rows), files.input_size(rows))
+            self._write_snapshot(self._relation.conform(rows), files.input_size(rows), by_key)
 
-    def upsert(self, rows: DataFrame, *, clear: DataFrame | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, *, clear: DataFrame | None = None, by_key: bool = False) -> DataFrame:
         """Let `rows` replace all stored rows with the same non-null keys, and return them as stored.
 
         Keys in `clear` that get no new rows are deleted in the same commit.
@@ -54,7 +64,7 @@ class KeyedTable:
         snapshot, earlier = self._commits.current()
         change = change.withColumn("_commit", F.lit(self._commits.next_number()).cast("long"))
         layout = self._change_layout(snapshot)
-        folder = self._commits.write(change, CHANGES, layout=layout)
+        folder = self._commits.write(change, CHANGES, layout=layout, by_key=by_key)
         if len(earlier) + 1 >= self._compact_after or layout.is_outgrown_by(files.size(self._commits.spark, folder)):
             self.compact()
         return self._live_rows(self._scan([folder]))
@@ -95,16 +105,17 @@ class KeyedTable:
         wanted, first = wanted.distinct(), F.col(self.key[0])
         extent = F.count("*").alias("size"), F.min(first).alias("low"), F.max(first).alias("high")
         touched = wanted.groupBy(layout.part()).agg(*extent).collect()
+        count = sum(part.size for part in touched)
         in_range = reduce(Column.__or__, (first.between(part.low, part.high) for part in touched), F.lit(False))
-        rows = self._scan(folders, [part.part for part in touched] if layout.parts > 1 else None).where(in_range)
-        if fits_broadcast(sum(part.size for part in touched)):
-            rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-        else:
-            rows = possibly_among(rows, wanted).join(wanted, wanted.columns, "left_semi")
+        rows = self._scan(folders, [part.part for part in touched] if layout.parts > 1 else None)
+        if merged and len(touched) == layout.parts and sizing.task_count(rows):
+            # No part can be skipped, and a full read merges the changes without shuffling the snapshot.
+            return _among(self.read().where(in_range), wanted, count)
+        rows = _among(rows.where(in_range), wanted, count)
         return self._live_rows(self._newest(rows, folders) if merged else rows)
 
-    def _write_snapshot(self, rows: DataFrame, size: int) -> None:
-        self._commits.write(rows, SNAPSHOT, layout=Layout.for_size(self._relation.key, size))
+    def _write_snapshot(self, rows: DataFrame, size: int, by_key: bool = False) -> None:
+        self._commits.write(rows, SNAPSHOT, layout=Layout.for_size(self._relation.key, size), by_key=by_key)
 
     def _change_layout(self, snapshot: str | None) -> Layout:
         key = self._relation.key

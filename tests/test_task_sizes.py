@@ -121,3 +121,23 @@ def test_categories_are_rolled_up_in_sized_tasks(large, odd_dir):
 
 def test_months_are_compared_in_sized_tasks(large, odd_dir):
     assert_sized_and_right(large, odd_dir, "analog_months")
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 500_000])
+def test_signals_are_updated_by_one_shuffle_of_the_figures(large, odd_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(commits, "BUCKET_BYTES", files.size(large, f"{odd_dir}/observations.parquet") // 3)
+    save, shuffles, placed = commits.Layout.save, [], []
+
+    def noting_save(layout, rows, folder, options, by_key):
+        if "revised_signals" in folder and folder.endswith(commits.CHANGES):
+            shuffles.append(plan_of(rows).partition("partial_sum")[2].partition("Union")[0].count("Exchange"))
+        if "revised_signals" in folder or folder.endswith(commits.SNAPSHOT):
+            placed.append(by_key)
+        save(layout, rows, folder, options, by_key)
+
+    monkeypatch.setattr(commits.Layout, "save", noting_save)
+    signals = all_queries()["incremental_signals"](large, odd_dir)
+
+    assert_same_rows(signals.toArrow(), run_sql(odd_dir, definition("incremental_signals")))
+    assert shuffles == [1, 1] and placed == [True] * 4
