@@ -12,6 +12,8 @@ from riskvane.operators.decisions import monthly_decisions
 from riskvane.operators.scoring import monthly_scorecard, weighted_scores
 from riskvane.operators.signals import CHANGE_LAGS, monthly_means_of_totals, monthly_signals, partial_totals
 from riskvane.rules import DEFAULT_RULES, Rules
+from riskvane.storage.scratch import in_bounded_tasks
+from riskvane.storage.sizing import spread
 
 # The run from which a row without a load time is known: later than any real one.
 NEVER = 2**30
@@ -25,7 +27,8 @@ def first_run_after(loaded_at: Column | str, run_day: int) -> Column:
 def arrival_totals(measurements: DataFrame, known_from: Column) -> DataFrame:
     """Partial totals per series, month and the run, `known_from`, that first sees the rows; partitioned by series."""
     arrivals = measurements.withColumns({"observation_date": month_start("observation_date"), "known_from": known_from})
-    return partial_totals(arrivals, "indicator_id", "observation_date", "known_from").repartition("indicator_id")
+    totals = partial_totals(arrivals, "indicator_id", "observation_date", "known_from")
+    return spread(totals.repartition("indicator_id"), "indicator_id")
 
 
 def month_vintages(totals: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def point_in_time_decisions(
     )
 
     known_regime = regime(F.col("known_score"), rules)
-    return final.join(known, ["month", "age_months"], "left").select(
+    decisions = final.join(known, ["month", "age_months"], "left").select(
         "month",
         "age_months",
         F.coalesce("known_count", F.lit(0)).alias("known_count"),
@@ -121,3 +124,4 @@ def point_in_time_decisions(
         F.col("regime").alias("final_regime"),
         F.coalesce(known_regime != F.col("regime"), F.lit(False)).alias("overturned"),
     )
+    return in_bounded_tasks(decisions)

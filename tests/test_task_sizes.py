@@ -141,3 +141,7 @@ def test_signals_are_updated_by_one_shuffle_of_the_figures(large, odd_dir, monke
 
     assert_same_rows(signals.toArrow(), run_sql(odd_dir, definition("incremental_signals")))
     assert shuffles == [1, 1] and placed == [True] * 4
+
+
+def test_earlier_runs_are_recomputed_in_sized_tasks(large, odd_dir):
+    assert_sized_and_right(large, odd_dir, "point_in_time_decisions")
