@@ -173,21 +173,22 @@ def _mean_of_tallies(tally: Column) -> Column:
 def category_rollup(scores: DataFrame) -> DataFrame:
     """Level and breadth of risk by category and month, with subtotals up to all time.
 
-    The subtotal rows are generated rather than declared as grouping sets. That keeps the scores
-    partitioned by series, so the distinct counts need no shuffle of series ids.
+    A series is counted at its first score in each period, which the month of its previous score gives away.
+    The sums therefore hold one entry per result row, where a distinct count would hold one for each series
+    as well. The scores stay partitioned by series, so no series ids are shuffled.
     """
+    group = ["all_categories", "category"]
+    by_month = Window.partitionBy("indicator_id", *group).orderBy("month")
+    first_in_period = F.expr("previous_month IS NULL OR previous_month < period_start")
     return in_bounded_tasks(
-        scores.select("*", periods("month", "month", "quarter", "year", "all"))
-        .withColumn("all_categories", F.explode(F.lit([False, True])))
-        .groupBy(
-            "grain",
-            "period_start",
-            "all_categories",
-            F.when(~F.col("all_categories"), F.col("category")).alias("category"),
-        )
+        scores.withColumn("all_categories", F.explode(F.lit([False, True])))
+        .withColumn("category", F.when(~F.col("all_categories"), F.col("category")))
+        .withColumn("previous_month", F.lag("month").over(by_month))
+        .select("*", periods("month", "month", "quarter", "year", "all"))
+        .groupBy("grain", "period_start", *group)
         .agg(
             F.sum("weight").alias("score_count"),
-            F.count_distinct("indicator_id").alias("series_count"),
+            F.count_if(first_in_period).alias("series_count"),
             mean_score(F.col("risk_score")).alias("mean_score"),
             mean_score((F.col("risk_score") < 0).cast("int")).alias("adverse_share"),
         )

@@ -1,15 +1,17 @@
 """Large inputs get more tasks instead of larger ones, and give the same rows."""
 
+import re
 import uuid
 
 import pytest
 
 from riskvane.operators import joins
+from riskvane.operators.explain import category_rollup
 from riskvane.queries.catalog import all_queries
 from riskvane.queries.definitions import definition
 from riskvane.sources.tables import read_table
 from riskvane.storage import commits, files, sizing
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, frame, month, rows_of, run_sql
 
 SESSION_PARTITIONS = 7
 
@@ -119,6 +121,34 @@ def test_categories_are_rolled_up_in_sized_tasks(large, odd_dir):
     assert_sized_and_right(large, odd_dir, "category_rollup")
 
 
+def test_the_rollup_counts_each_series_once_without_keeping_a_table_of_series(large):
+    scored = [("A", "GROWTH", 1), ("A", "GROWTH", 1), ("A", "GROWTH", 3), ("A", "GROWTH", 13), ("A", None, 2)]
+    scored += [("B", None, 3), ("B", None, 4)]
+    rows = [(name, category, month(2023, number), -1, 2) for name, category, number in scored]
+    columns = "indicator_id string, category string, month date, risk_score int, weight bigint"
+    rollup = category_rollup(frame(large, columns, rows))
+    grouping_keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(rollup))
+
+    def series_counts(group):
+        return rows_of(rollup.where(group), "grain", "period_start", "series_count")
+
+    assert grouping_keys and not any("indicator_id" in keys for keys in grouping_keys)
+    assert series_counts("all_categories") == [
+        ("all", None, 2),
+        *(("month", month(2023, number), count) for number, count in [(1, 1), (2, 1), (3, 2), (4, 1), (13, 1)]),
+        *(("quarter", month(2023, number), count) for number, count in [(1, 2), (4, 1), (13, 1)]),
+        ("year", month(2023, 1), 2),
+        ("year", month(2024, 1), 1),
+    ]
+    assert series_counts("NOT all_categories AND category IS NULL AND grain != 'month'") == [
+        ("all", None, 2),
+        ("quarter", month(2023, 1), 2),
+        ("quarter", month(2023, 4), 1),
+        ("year", month(2023, 1), 2),
+    ]
+    assert [count for *_, count in series_counts("category = 'GROWTH'")] == [1] * 8
+
+
 def test_months_are_compared_in_sized_tasks(large, odd_dir):
     assert_sized_and_right(large, odd_dir, "analog_months")
 
