@@ -14,6 +14,7 @@ from riskvane.operators.signals import monthly_means_of_totals, monthly_signals,
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage import relations
 from riskvane.storage.keyed import KeyedTable
+from riskvane.storage.scratch import held
 from riskvane.storage.sizing import spread
 from riskvane.storage.store import Store
 
@@ -31,11 +32,14 @@ def _unrevised(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "timestamp(NULL) AS released_at", "bigint(NULL) AS revision_id")
 
 
-def _not_yet_applied(batch: DataFrame, table: KeyedTable) -> DataFrame:
-    """The batch's last revisions that are news to the table, of which only the named figures are read."""
-    feed = revisions.clean_revisions(batch)
-    named = table.read_for(feed.select(FIGURE), merged=False).where("revision_id IS NOT NULL")
-    return revisions.newer_than_stored(revisions.last_revisions(feed), named, FIGURE, RELEASE_ORDER)
+def _last_of(batch: DataFrame) -> DataFrame:
+    return revisions.last_revisions(revisions.clean_revisions(batch))
+
+
+def _not_yet_applied(last: DataFrame, table: KeyedTable) -> DataFrame:
+    """A batch's last revisions that are news to the table, of which only the named figures are read."""
+    named = table.read_for(last.select(FIGURE), merged=False).where("revision_id IS NOT NULL")
+    return revisions.newer_than_stored(last, named, FIGURE, RELEASE_ORDER)
 
 
 class RevisedObservations:
@@ -54,7 +58,7 @@ class RevisedObservations:
 
     def apply(self, batch: DataFrame) -> None:
         """Insert, replace or withdraw each figure of the batch by its last revision, in one commit."""
-        self._table.upsert(revisions.as_observations(_not_yet_applied(batch, self._table)))
+        self._table.upsert(revisions.as_observations(_not_yet_applied(_last_of(batch), self._table)))
 
     def read(self) -> DataFrame:
         """The observations that stand now."""
@@ -86,9 +90,11 @@ class RevisedSignals:
         The series come from the batch and not from what the merge changed, so that a replay
         repairs the signals after a stop between the two commits.
         """
-        self._figures.upsert(revisions.as_totals(_not_yet_applied(batch, self._figures)))
-        touched = revisions.clean_revisions(batch).select("indicator_id").distinct()
-        self._signals.upsert(self._signals_of(self._figures.read_for(touched)), clear=touched, by_key=True)
+        with held(_last_of(batch)) as last:
+            self._figures.upsert(revisions.as_totals(_not_yet_applied(last, self._figures)))
+            touched = last.select("indicator_id").distinct()
+            signals = self._signals_of(self._figures.read_for(touched))
+            self._signals.upsert(signals, clear=touched, listed=True, by_key=True)
 
     def read(self) -> DataFrame:
         """The current signals."""

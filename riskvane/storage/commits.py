@@ -22,7 +22,9 @@ from riskvane.storage import files, sizing
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 FOLDED = "folded"
-_FOLDER_NAME = re.compile(rf"\d{{10}}(?:-(\d+)x(\d+))?-(?:{SNAPSHOT}|{CHANGES}|{FOLDED})")
+# A batch of changes whose deletion rows list every key that it changes.
+LISTED_CHANGES = f"listed-{CHANGES}"
+_FOLDER_NAME = re.compile(rf"\d{{10}}(?:-(\d+)x(\d+))?-(?:{SNAPSHOT}|{CHANGES}|{LISTED_CHANGES}|{FOLDED})")
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 FILE_BYTES = 128 * 2**20

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskvane.operators.joins import fits_broadcast, possibly_among
 from riskvane.storage import files, sizing
-from riskvane.storage.commits import CHANGES, FOLDED, SNAPSHOT, Commits, Layout
+from riskvane.storage.commits import CHANGES, FOLDED, LISTED_CHANGES, SNAPSHOT, Commits, Layout
 from riskvane.storage.relations import Relation
 
 # A snapshot is rewritten only once the changes have grown to this share of its size.
@@ -52,11 +52,16 @@ class KeyedTable:
         if not self.exists():
             self._write_snapshot(self._relation.conform(rows), files.input_size(rows), by_key)
 
-    def upsert(self, rows: DataFrame, *, clear: DataFrame | None = None, by_key: bool = False) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, *, clear: DataFrame | None = None, listed: bool = False, by_key: bool = False
+    ) -> DataFrame:
         """Let `rows` replace all stored rows with the same non-null keys, and return them as stored.
 
-        Keys in `clear` that get no new rows are deleted in the same commit.
+        Keys in `clear` that get no new rows are deleted in the same commit. `listed` promises that `clear`
+        holds every key of `rows`. Readers then learn the changed keys without going through the rows.
         """
+        if listed and clear is None:
+            raise ValueError("A listed upsert needs its keys in `clear`.")
         change = self._relation.conform(rows).withColumn("_deleted", F.lit(False))
         if clear is not None:
             deletions = clear.select(*self.key, F.lit(True).alias("_deleted"))
@@ -64,7 +69,7 @@ class KeyedTable:
         snapshot, earlier = self._commits.current()
         change = change.withColumn("_commit", F.lit(self._commits.next_number()).cast("long"))
         layout = self._change_layout(snapshot)
-        folder = self._commits.write(change, CHANGES, layout=layout, by_key=by_key)
+        folder = self._commits.write(change, LISTED_CHANGES if listed else CHANGES, layout=layout, by_key=by_key)
         if len(earlier) + 1 >= self._compact_after or layout.is_outgrown_by(files.size(self._commits.spark, folder)):
             self.compact()
         return self._live_rows(self._scan([folder]))
@@ -88,8 +93,7 @@ class KeyedTable:
         snapshot, folders = self._commits.current()
         pieces = [self._newest(self._scan(folders), folders)]
         if snapshot and folders:
-            changed = self._scan(folders).select(self.key)
-            pieces.append(self._without(snapshot, changed))
+            pieces.append(self._without(snapshot, self._changed_keys(folders)))
         elif snapshot:
             pieces.append(self._scan([snapshot]))
         return self._live_rows(reduce(DataFrame.unionByName, pieces))
@@ -121,6 +125,12 @@ class KeyedTable:
         key = self._relation.key
         return Layout(key, Layout.of(key, snapshot).parts if snapshot else 1)
 
+    def _changed_keys(self, folders: list[str]) -> DataFrame:
+        """The keys that these folders replace or delete, some more than once."""
+        listed = self._scan([folder for folder in folders if folder.endswith(LISTED_CHANGES)])
+        others = self._scan([folder for folder in folders if not folder.endswith(LISTED_CHANGES)])
+        return others.unionByName(listed.where("_deleted")).select(self.key)
+
     def _without(self, snapshot: str, keys: DataFrame) -> DataFrame:
         """The snapshot less these keys, which are broadcast or else sent to its buckets.
 

@@ -31,6 +31,14 @@ def store(spark):
     return Store.scratch(spark)
 
 
+@pytest.fixture
+def paged_store(spark):
+    """A store in which even small files have many pages, which a scan can skip."""
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", 100)
+    return Store.scratch(session)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

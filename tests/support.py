@@ -15,6 +15,7 @@ from riskvane import schemas
 from riskvane.queries.definitions import definition
 from riskvane.rules import HIGHER_IS_RISKIER
 from riskvane.storage.commits import Commits
+from riskvane.storage.store import Store
 
 NAN, INF = float("nan"), float("inf")
 MEANS = "indicator_id string, month date, current_value double"
@@ -90,6 +91,28 @@ def rows_of(result, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that counts each of them whenever it is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), reads
+
+
+def rows_scanned(store, relation):
+    """How many stored rows the plan of a keyed table's full read takes from its files."""
+    session = store.spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = Store(session, store.location).read(relation)
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for name in schemas.INPUT_TABLES:

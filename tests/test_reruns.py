@@ -2,6 +2,7 @@
 
 import pytest
 
+from riskvane import schemas
 from riskvane.plans.build import initial_build, monthly_update
 from riskvane.plans.layers import publish_layers
 from riskvane.plans.revisions import RevisedObservations, RevisedSignals, split_by_arrival
@@ -9,7 +10,20 @@ from riskvane.plans.watchlists import raise_regime_alerts
 from riskvane.queries.dataset import AS_OF, REFRESH_AS_OF, Dataset
 from riskvane.queries.definitions import definition
 from riskvane.storage import relations
-from tests.support import assert_same_rows, frame, month, rows_of, run_sql, stopped_before_write, utc
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    counting_reads,
+    frame,
+    month,
+    observations,
+    rows_of,
+    rows_scanned,
+    run_sql,
+    series,
+    stopped_before_write,
+    utc,
+)
 
 
 @pytest.fixture
@@ -69,6 +83,37 @@ def test_signals_are_repaired_by_replaying_a_half_applied_batch(data, store):
     assert "RISK_SPREAD" in rewritten and "FLAT" not in rewritten
 
 
+def feed(spark, *revisions):
+    return frame(spark, schemas.REVISIONS, [(*row, utc(2025, 1, 1), utc(2025, 1, 2)) for row in revisions])
+
+
+def test_a_batch_and_the_signals_that_it_rewrote_are_each_read_once(paged_store):
+    spark, table = paged_store.spark, RevisedSignals(paged_store, AS_OF)
+    table.initialize(observations(spark, series("A", range(1000))))
+    batch, reads = counting_reads(feed(spark, (1, "a", month(2023, 1), 5.0), (2, "a", month(2023, 2), 6.0)))
+    table.apply(batch)
+    first_built, rewritten, one_page = 1000, 1000, 100
+
+    assert reads.value == 2
+    assert rows_scanned(paged_store, relations.REVISED_SIGNALS) <= first_built + rewritten + one_page
+
+
+def test_signals_follow_empty_repeated_and_nameless_revisions(spark, store):
+    first, second = month(2023, 1), month(2023, 2)
+    table = RevisedSignals(store, AS_OF)
+    table.initialize(observations(spark, [*series("A", [1, 2]) * 2, *series("B", [3]), *series(None, [4])]))
+    table.apply(feed(spark, (1, " a", second, 3.0), (1, " a", second, 3.0), (2, None, first, 9.0), (3, "A", None, 9.0)))
+    table.apply(feed(spark))
+    table.apply(feed(spark, (4, "B", first, NAN), (5, "", first, 7.0)))
+
+    assert rows_of(table.read(), "indicator_id", "month", "current_value", "mom_change_pct") == [
+        (None, first, 4.0, None),
+        ("", first, 7.0, None),
+        ("A", first, 1.0, None),
+        ("A", second, 3.0, 200.0),
+    ]
+
+
 def test_an_alert_is_raised_once(spark, store):
     def alerts_after(*regimes):
         decisions = [(1, month(2024, n), 1, 0.0, regime, "LOW") for n, regime in enumerate(regimes, 1)]

@@ -86,6 +86,31 @@ def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, rows, compact_af
     assert len(store.commits(KEYED).current()[1]) == 3 % compact_after
 
 
+@pytest.mark.parametrize("compact_after, filler", [(99, 0), (3, 0), (3, 50_000)])
+def test_listed_and_plain_upserts_can_be_mixed_and_compacted(spark, tmp_path, rows, compact_after, filler):
+    table = Store(spark, str(tmp_path), compact_after=compact_after).keyed(KEYED)
+    others = spark.range(filler).selectExpr("string(id) AS name", "int(-id) AS amount")
+    table.initialize(rows(("a", 1), ("b", 2), ("c", 3), ("d", 4), (None, 5)).union(others))
+    table.upsert(rows(("a", 6)))
+    table.upsert(rows(("b", 7), ("b", 7), ("e", 8)), clear=rows(("b",), ("b",), ("c",), ("e",)), listed=True)
+    table.upsert(rows(), clear=rows(), listed=True)
+    table.upsert(rows(("d", 9)), clear=rows(("d",), ("e",)), listed=True)
+
+    assert rows_of(table.read().where("amount > 0")) == [(None, 5), ("a", 6), ("b", 7), ("b", 7), ("d", 9)]
+    with pytest.raises(ValueError, match="needs its keys"):
+        table.upsert(rows(("a", 1)), listed=True)
+
+
+def test_held_rows_stay_out_of_memory_and_are_released_even_after_a_failure(spark, rows):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(setting)
+    with pytest.raises(RuntimeError), scratch.held(rows(("a", 1))) as kept:
+        assert kept.storageLevel.useDisk and not kept.storageLevel.useMemory
+        raise RuntimeError("stopped on purpose")
+
+    assert not kept.storageLevel.useDisk and spark.conf.get(setting) == before
+
+
 def test_small_upserts_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, rows):
     store = Store(spark, str(tmp_path), compact_after=2)
     table, versions = store.keyed(KEYED), store.commits(KEYED)
