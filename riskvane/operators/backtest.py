regime_backtest: shuffle only what can steer a watchlist

Symptom: regime_backtest wrote 291 MB of shuffle and read 388 MB for 0.06 GB of input.
Evidence: The monthly totals of all series crossed two shuffles of 97 MB, though a third belong to series that no list scores. The salted join read the second one twice and computed the signals twice, once for only 666 rows. The monthly returns travelled with every list through two more shuffles.
Fix: Keep unneeded data out of the shuffles: drop unscored series and late rows at the scan, by the bit filter of bounded size; join popular and other series in one pass; attach the returns after the last shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1803 -> 1170 s, shuffle 3.30 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.64 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 772 -> 705 MB; at 6 GB of input CPU 8918 -> 5180 s, shuffle 20.37 -> 16.14 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.82 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1809 -> 1034 s, shuffle 2.81 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.63 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 772 -> 503 MB.

@@ -5,11 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskvane.functions.dates import utc_day
+from riskvane.operators.joins import possibly_among
 from riskvane.operators.scoring import weighted_scores
 from riskvane.operators.vintages import signals_known_later
 from riskvane.operators.watchlists import DECISION, watchlist_decisions, watchlist_window
 from riskvane.rules import DEFAULT_RULES, Rules
 from riskvane.storage.scratch import materialize
+from riskvane.storage.sizing import spread
 
 # The asset classes held, in equal parts, under each regime and under any other.
 HOLDINGS = {"RISK_ON": ("STOCKS",), "RISK_OFF": ("BONDS", "METALS")}
@@ -26,6 +29,19 @@ def _wealth(return_pct: str) -> Column:
     return F.product(1 + F.col(return_pct) / 100).over(watchlist_window())
 
 
+def _able_to_steer(measurements: DataFrame, config: DataFrame, members: DataFrame, last_month: Column) -> DataFrame:
+    """Drop, without shuffling them, rows that come too late for `last_month` or whose series no list scores.
+
+    A few other series pass by chance. They drop out at the joins with the config and the members.
+    """
+    active = config.where("is_active").select("indicator_id").distinct()
+    scored = members.select("indicator_id").distinct().join(active, "indicator_id")
+    in_time = measurements.where(
+        (utc_day("loaded_at") < last_month) & (F.col("observation_date") < F.add_months(last_month, 1 - DELAY_MONTHS))
+    )
+    return possibly_among(in_time, scored)
+
+
 def regime_backtest(
     measurements: DataFrame,
     config: DataFrame,
@@ -45,16 +61,19 @@ def regime_backtest(
         .agg(_mix_return(FIXED_MIX).alias("fixed"), *(_mix_return(held).alias(call) for call, held in HOLDINGS.items()))
     )
     # There is one row a month, whatever the size of the data.
-    span = (F.lit(month).cast("date") for month in mixes.agg(F.min("month"), F.max("month")).first())
-    months = F.explode(F.sequence(*span, F.expr("INTERVAL 1 MONTH"))).alias("month")
-    grid = members.select("watchlist_id").distinct().select("*", months).join(F.broadcast(mixes), "month")
+    first, last = (F.lit(month).cast("date") for month in mixes.agg(F.min("month"), F.max("month")).first())
+    months = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    grid = members.select("watchlist_id").distinct().select("*", months)
 
-    scores = weighted_scores(signals_known_later(measurements, first_month, DELAY_MONTHS), config, rules)
-    calls = watchlist_decisions(scores.withColumn("month", F.add_months("month", DELAY_MONTHS)), members, rules)
+    signals = signals_known_later(_able_to_steer(measurements, config, members, last), first_month, DELAY_MONTHS)
+    scores = weighted_scores(signals, config, rules).withColumn("month", F.add_months("month", DELAY_MONTHS))
+    calls = watchlist_decisions(scores, members, rules, single_pass=True)
+    # The returns are the same for every list, so they are attached only after the last shuffle.
+    by_list = spread(grid.join(calls, DECISION, "left").repartition("watchlist_id"), "watchlist_id")
     earned = F.coalesce(*(F.when(F.col("regime") == call, F.col(call)) for call in HOLDINGS), "fixed")
     peak = F.greatest(F.max("wealth").over(watchlist_window()), F.lit(1.0))
     return (
-        grid.join(calls, DECISION, "left")
+        by_list.join(F.broadcast(mixes), "month")
         .withColumn("return_pct", earned)
         .withColumns({"wealth": _wealth("return_pct"), "benchmark_wealth": _wealth("fixed")})
         .select(*DECISION, "regime", "return_pct", "wealth", "benchmark_wealth")

@@ -34,6 +34,7 @@ def salted_join(
     *,
     hot: DataFrame | None = None,
     split_copies: bool = False,
+    single_pass: bool = False,
     tasks: int | None = None,
 ) -> DataFrame:
     """Equi-join that spreads each hot key of `rows` over many tasks, with the result of a plain join.
@@ -50,6 +51,8 @@ def salted_join(
         hot: The `hot_keys` of `rows`, if a cheaper table tells them, by all of the keys or only some.
         split_copies: Also spread identical rows of one partition, at the price of sorting it. That
             pays when each row is matched with much data.
+        single_pass: If any key is hot, shuffle all others along with the slices, as one slice each. The
+            sides are then computed once instead of twice, which pays when `lookup` is small for its cost.
         tasks: How many tasks share the slices; by default the session's shuffle partitions.
     """
     spark, found = rows.sparkSession, (hot_keys(rows, keys) if hot is None else hot).toArrow()
@@ -64,13 +67,18 @@ def salted_join(
         # Left to itself, Spark may broadcast or coalesce a side of few bytes, and so reunite the slices.
         return salted.repartition(tasks, *keys, "_slice").hint("merge")
 
-    ordinary = rows.join(hot, counted, "left").where("_slices IS NULL").select(rows.columns)
-    crowded = rows.join(hot, counted)
+    def to_slice(side: DataFrame) -> DataFrame:
+        return side.join(hot, counted, "left").fillna(1, "_slices") if single_pass else side.join(hot, counted)
+
+    crowded = to_slice(rows)
     if split_copies:
         crowded = crowded.sortWithinPartitions(rows.columns).withColumn("_position", F.monotonically_increasing_id())
     one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *crowded.columns), "_slices")
     every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1))
-    spread = sliced(crowded, one_slice).join(sliced(lookup.join(hot, counted), every_slice), [*keys, "_slice"], how)
+    spread = sliced(crowded, one_slice).join(sliced(to_slice(lookup), every_slice), [*keys, "_slice"], how)
+    if single_pass:
+        return spread.drop("_slice")
+    ordinary = rows.join(hot, counted, "left").where("_slices IS NULL").select(rows.columns)
     return ordinary.join(lookup, keys, how).unionByName(spread.drop("_slice"))
 
 

@@ -17,10 +17,10 @@ def watchlist_window():
     return Window.partitionBy("watchlist_id").orderBy("month")
 
 
-def for_each_member(members: DataFrame, monthly: DataFrame) -> DataFrame:
+def for_each_member(members: DataFrame, monthly: DataFrame, *, single_pass: bool = False) -> DataFrame:
     """Repeat a series' monthly rows for every list that names it. Popular series are salted."""
     distinct_members = members.select("watchlist_id", "indicator_id").dropna().distinct()
-    return salted_join(distinct_members, monthly, ["indicator_id"], tasks=task_count(monthly))
+    return salted_join(distinct_members, monthly, ["indicator_id"], single_pass=single_pass, tasks=task_count(monthly))
 
 
 def series_points(scores: DataFrame) -> DataFrame:
@@ -43,9 +43,15 @@ def decision_columns(rules: Rules = DEFAULT_RULES) -> list[Column]:
     ]
 
 
-def watchlist_decisions(scores: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Mean score, regime and confidence of every watchlist and month."""
-    return for_each_member(members, series_points(scores)).groupBy(DECISION).agg(*decision_columns(rules))
+def watchlist_decisions(
+    scores: DataFrame, members: DataFrame, rules: Rules = DEFAULT_RULES, *, single_pass: bool = False
+) -> DataFrame:
+    """Mean score, regime and confidence of every watchlist and month.
+
+    `single_pass` is for scores that cost more to compute again than to shuffle; see `salted_join`.
+    """
+    shares = for_each_member(members, series_points(scores), single_pass=single_pass)
+    return shares.groupBy(DECISION).agg(*decision_columns(rules))
 
 
 def regime_changes(decisions: DataFrame) -> DataFrame:
