@@ -15,6 +15,7 @@ from riskvane.operators.revisions import newer_than_stored
 from riskvane.rules import DEFAULT_RULES, PROVIDER_SOURCE, Rules
 from riskvane.sources.replies import kept_entries, parse_replies
 from riskvane.storage import relations
+from riskvane.storage.scratch import held
 from riskvane.storage.store import Store
 from riskvane.streaming import runner
 
@@ -24,15 +25,16 @@ def _named_series(config: DataFrame) -> DataFrame:
 
 
 def _series_of(replies: DataFrame, config: DataFrame) -> DataFrame:
+    """The normalised id and the provider's id of each active series that the replies name."""
     answered = replies.select("fred_series_id").distinct()
-    return _named_series(config).join(answered, "fred_series_id", "left_semi").select("indicator_id")
+    return _named_series(config).join(answered, "fred_series_id", "left_semi")
 
 
-def _last_good_reply(replies: DataFrame, config: DataFrame, as_of: date, rules: Rules) -> DataFrame:
-    """The id and entries of the last good reply for each active series, under normalised ids."""
+def _last_good_reply(replies: DataFrame, series: DataFrame, as_of: date, rules: Rules) -> DataFrame:
+    """The id and entries of the last good reply for each of the series."""
     latest = latest_replies(replies.where("error IS NULL"), as_of, rules)
     return (
-        salted_join(_named_series(config), latest, ["fred_series_id"])
+        salted_join(series, latest, ["fred_series_id"])
         .groupBy("indicator_id")
         .agg(F.max("response_id").alias("response_id"), F.max_by("entries", "response_id").alias("entries"))
     )
@@ -57,19 +59,23 @@ def start_ingest(
     applied = store.keyed(relations.APPLIED_REPLIES)
     table.initialize(clean_observations(observations).withColumn("response_id", F.lit(None).cast("long")))
 
+    def replace_series(newer: DataFrame) -> None:
+        # A reply without usable entries leaves one empty row, so that it still replaces the series.
+        entries = F.inline_outer(kept_entries(F.col("entries")))
+        source = F.lit(PROVIDER_SOURCE).alias("source")
+        table.upsert(newer.select("indicator_id", "response_id", source, entries), clear=newer, listed=True)
+        # Replies are marked last, so a stop in between only makes the replay write the same rows again.
+        applied.upsert(newer.select("indicator_id", "response_id"))
+
     def ingest(replies: DataFrame) -> None:
         replies.persist()
         try:
             failures.upsert(replies.where("error IS NOT NULL"))
-            last = _last_good_reply(replies, config, run_date(as_of), rules)
-            known = applied.read_for(_series_of(replies, config), merged=False)
-            newer = newer_than_stored(last, known, ["indicator_id"], ["response_id"])
-            # A reply without usable entries leaves one empty row, so that it still replaces the series.
-            entries = F.inline_outer(kept_entries(F.col("entries")))
-            source = F.lit(PROVIDER_SOURCE).alias("source")
-            written = table.upsert(newer.select("indicator_id", "response_id", source, entries))
-            # Replies are marked last, so a stop in between only makes the replay write the same rows again.
-            applied.upsert(written.select("indicator_id", "response_id").distinct())
+            with held(_series_of(replies, config)) as series:
+                last = _last_good_reply(replies, series, run_date(as_of), rules)
+                known = applied.read_for(series.select("indicator_id"), merged=False)
+                with held(newer_than_stored(last, known, ["indicator_id"], ["response_id"])) as newer:
+                    replace_series(newer)
         finally:
             replies.unpersist()
 

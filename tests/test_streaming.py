@@ -11,6 +11,7 @@ from riskvane.operators.signals import monthly_means, monthly_signals
 from riskvane.queries.dataset import Dataset
 from riskvane.schemas import INPUT_TABLES
 from riskvane.storage import relations
+from riskvane.storage.commits import Commits
 from riskvane.streaming.observations import start_cleaning, start_decisions, start_monthly_means
 from riskvane.streaming.prices import start_price_bars
 from riskvane.streaming.replies import live_observations, start_ingest
@@ -19,11 +20,13 @@ from riskvane.streaming.runner import await_all, read_stream, start
 from tests.support import (
     arrow_table,
     config,
+    counting_reads,
     listing,
     observations,
     reply,
     reply_body,
     rows_of,
+    rows_scanned,
     series,
     stopped_before_write,
     utc,
@@ -171,6 +174,41 @@ def test_a_redelivery_is_recognised_after_a_restart(store, land):
     assert rows_of(store.read(relations.RELEASE_DELAYS)) == [(date(2024, 3, 1), 2, 1, 1, 7200.0)]
 
 
+def test_ingesting_reads_the_config_and_the_new_rows_once(paged_store, tmp_path, land, monkeypatch):
+    spark, write, files_read = paged_store.spark, Commits.write, []
+
+    def noting_write(commits, rows, kind, **options):
+        files_read.extend(rows.inputFiles())
+        return write(commits, rows, kind, **options)
+
+    monkeypatch.setattr(Commits, "write", noting_write)
+    first_stored, ingested, one_page = 1, 1000, 100
+    # The reply is made up for the test.
+    land("provider_responses", reply(1, "A", reply_body(*[("2024-01-01", "2")] * ingested)))
+    landing = read_stream(spark, "provider_responses", str(tmp_path))
+    listings, config_reads = counting_reads(config(spark, listing("A")))
+    start_ingest(landing, listings, observations(spark, series("A", [1])), paged_store, FEBRUARY).awaitTermination()
+
+    assert config_reads.value == 1
+    assert not any(relations.LIVE_OBSERVATIONS.name in path for path in files_read)
+    assert rows_scanned(paged_store, relations.LIVE_OBSERVATIONS) <= first_stored + ingested + one_page
+    assert rows_of(live_observations(paged_store), "value") == [(2.0,)] * ingested
+
+
+@pytest.mark.parametrize("sharing", [1, 2500])
+def test_repeated_and_nameless_listings_multiply_no_reply(spark, store, land, sharing):
+    aliases = [f"ALIAS_{number:04d}" for number in range(sharing)]
+    listings = config(spark, listing("B"), *(listing(name, provider_id="P") for name in ("A", " a", None, *aliases)))
+    stored = observations(spark, [(name, JANUARY, 1.0) for name in (None, "A", "B", "C", "C")])
+    # The replies are made up for the test.
+    replies = reply(1, "P", reply_body(("2024-01-01", "2"))), reply(2, "B", reply_body()), reply(3, "C", reply_body())
+    start_ingest(land("provider_responses", *replies), listings, stored, store, FEBRUARY).awaitTermination()
+    replaced = [(name, 2.0) for name in ("A", *aliases)]
+
+    assert rows_of(live_observations(store), "indicator_id", "value") == [(None, 1.0), *replaced, *[("C", 1.0)] * 2]
+    assert rows_of(store.read(relations.APPLIED_REPLIES)) == [*((name, 1) for name, _ in replaced), ("B", 2)]
+
+
 @pytest.mark.parametrize("stop_at", [2, 4])
 def test_only_a_newer_good_reply_replaces_a_series(spark, store, land, stop_at):
     stored = observations(spark, [(name, JANUARY, 1.0) for name in "ABC"])
